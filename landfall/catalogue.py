@@ -1,0 +1,34 @@
+"""Finding the library's queries by name."""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+PACKAGES = ("plans", "audits", "marts", "estimates", "streaming")
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] in (["spark", "source"], ["spark", "data_dir"])
+        and signature.return_annotation == "DataFrame"
+    )
+
+
+def queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that turns a session and a data folder into a DataFrame."""
+    found = {}
+    for name in PACKAGES:
+        package = import_module(f"{__package__}.{name}")
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for function in vars(import_module(listed.name)).values():
+                is_own = inspect.isfunction(function) and function.__module__ == listed.name
+                if is_own and _is_query(function):
+                    found[function.__name__] = function
+    return found
