@@ -52,12 +52,13 @@ def unused_members(spark: SparkSession, source: Source) -> DataFrame:
     data = open_arrivals(spark, source)
     member = ["key_column", "member_id"]
     rows = data.dimensions.with_keys(data.rows().where("cicid IS NOT NULL"), *DIMENSIONS)
-    used = rows.unpivot([], [each.key for each in DIMENSIONS], *member).distinct()
+    used = value_counts(rows, [each.key for each in DIMENSIONS]).drop("count").toDF(*member)
     listed = union_all(
         data.dimensions.keys(each).select(F.lit(each.key), each.key).toDF(*member)
         for each in DIMENSIONS
     )
-    return listed.join(used, member, "left_anti")
+    # Without the cut, the optimizer would copy the scan into each branch of the union.
+    return listed.join(materialize(used, "used-keys"), member, "left_anti")
 
 
 def orphan_code_suggestions(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.arrivals import COLUMNS, DIMENSIONS
-from landfall.functions.numbers import INTEGER_BITS, is_numeral, text_to_integer
+from landfall.functions.numbers import INTEGER_BITS, is_numeral, whole_part
 from landfall.model import SOURCE_FILE
 from landfall.operators.frames import from_dicts
 from landfall.operators.joins import splittable
@@ -23,7 +23,7 @@ def _cast_outcome(column: str, sql_type: str) -> Column:
     return (
         F.when(F.expr(f"`{column}` IS NULL OR trim(`{column}`) = ''"), 0)
         .when(~is_numeral(column), 1)
-        .when(F.isnull(text_to_integer(column, sql_type)), 2)
+        .when(F.isnull(whole_part(column, sql_type)), 2)
         .when(F.rlike(column, F.lit(r"\.0*+[1-9]")), 3)
         .otherwise(4)
     )

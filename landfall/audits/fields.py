@@ -56,7 +56,7 @@ def _invalid_values(data: Arrivals, fields: tuple[CheckedField, ...]) -> DataFra
     """Checks come before the removal of copies, so only the few faulty rows are shuffled."""
     rows = conform(data.rows().where("cicid IS NOT NULL"), data.star, data.dimensions)
     faulty = rows.where(is_invalid(*fields))
-    records = faulty.select(*data.star.row_types, *(field.check for field in fields)).distinct()
+    records = faulty.select(*data.star.row_types, *(field.invalid for field in fields)).distinct()
     return invalid_values(records, fields, SOURCE_FILE, "cicid")
 
 

@@ -49,7 +49,7 @@ def record_revisions(spark: SparkSession, source: Source) -> DataFrame:
     rows, attributes = data.rows(), data.star.attributes
     resent = rows.join(splittable(resent_keys(rows, "cicid")), "cicid", "left_semi")
     history = Window.partitionBy("cicid").orderBy(SOURCE_FILE)
-    steps = file_versions(resent, "cicid", attributes).withColumns(
+    steps = file_versions(splittable(resent), "cicid", attributes).withColumns(
         {"previous_file": F.lag(SOURCE_FILE).over(history), "old": F.lag("version").over(history)}
     )
     pairs = ", ".join(f"'{name}', string(old.{name}), string(version.{name})" for name in attributes)

@@ -53,9 +53,10 @@ def port_arrivals_forecast(
     seven_weekdays = F.broadcast(days.groupBy("weekday").agg(F.expr(factor)))
     own = "OVER (PARTITION BY port_id, weekday)"
     blended = f"(sum(observed) {own} + {PORT_PRIOR} * national) / (sum(flat) {own} + {PORT_PRIOR})"
-    return days.join(seven_weekdays, "weekday").selectExpr(
-        PORTS.key,
-        "arr_date",
-        "arrival_count AS actual_count",
-        f"level * coalesce({blended}, 1) AS forecast_count",
+    forecast = F.expr(f"level * coalesce({blended}, 1)")
+    return (
+        days.join(seven_weekdays, "weekday")
+        .withColumn("forecast_count", forecast)
+        .where(~trains)
+        .selectExpr(PORTS.key, "arr_date", "arrival_count AS actual_count", "forecast_count")
     )

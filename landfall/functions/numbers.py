@@ -15,10 +15,14 @@ def is_numeral(column: str) -> Column:
     return F.rlike(column, F.lit(_NUMERAL))
 
 
+def whole_part(numeral: str, sql_type: str) -> Column:
+    """A numeral up to its point, or null if too large. Long ids never pass through a double."""
+    return F.expr(f"try_cast(substring_index(trim(`{numeral}`), '.', 1) AS {sql_type})")
+
+
 def text_to_integer(column: str, sql_type: str = "int") -> Column:
-    """The whole part of a numeral. It never passes through a double, so long ids stay exact."""
-    whole = f"substring_index(trim(`{column}`), '.', 1)"
-    return F.when(is_numeral(column), F.expr(f"try_cast({whole} AS {sql_type})"))
+    """The whole part of a numeral, and null for all other text."""
+    return F.when(is_numeral(column), whole_part(column, sql_type))
 
 
 def float_to_integer(column: str, sql_type: str = "int") -> Column:

@@ -98,14 +98,16 @@ def overstay_rates(spark: SparkSession, source: Source) -> DataFrame:
     records = data.dimensions.with_keys(data.current_records(), VISA_TYPES).withColumns(
         {"due": date_to_day(parse_mmddyyyy("dtaddto")), "gone": valid_day("depdate", data.run_day)}
     )
+    # Counting conditionally parses each date once; a filter would be pushed down and parse it again.
+    was_due = f"due >= 0 AND due < {data.run_day}"
     return (
-        records.where(F.col("due").between(0, data.run_day - 1))
-        .groupBy(VISA_TYPES.key)
+        records.groupBy(VISA_TYPES.key)
         .agg(
-            F.expr("count(*) AS expected"),
-            F.expr("count_if(gone > due) AS left_late"),
-            F.expr("count_if(gone IS NULL) AS no_departure"),
+            F.expr(f"count_if({was_due}) AS expected"),
+            F.expr(f"count_if({was_due} AND gone > due) AS left_late"),
+            F.expr(f"count_if({was_due} AND gone IS NULL) AS no_departure"),
         )
+        .where("expected > 0")
         .withColumn("overstay_rate", F.expr("(left_late + no_departure) / expected"))
     )
 

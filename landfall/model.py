@@ -16,12 +16,40 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
 
 
+class CheckedField:
+    """A ``raw`` fact column that is checked, and then replaced by its repaired ``output`` column.
+
+    The properties name the columns in which conforming records what it found.
+    """
+
+    @property
+    def check(self) -> str:
+        """The result of the check, which is null if the check failed."""
+        return f"check_{self.output}"
+
+    @property
+    def missing(self) -> str:
+        """Whether the raw value is null."""
+        return f"missing_{self.raw}"
+
+    @property
+    def incorrect(self) -> str:
+        """Whether the check failed."""
+        return f"incorrect_{self.raw}"
+
+    @property
+    def invalid(self) -> str:
+        """The raw value if the check failed, else null."""
+        return f"invalid_{self.raw}"
+
+
 @dataclass(frozen=True)
-class Dimension:
+class Dimension(CheckedField):
     """A dimension table and the raw fact column that refers to it.
 
     Keys are always text. The fact refers to a ``numeric`` dimension by the key's integer value,
-    so 2 finds the member '02'. Codes that find no member are replaced by ``default``.
+    so 2 finds the member '02'. The check gives the member found. Codes that find none are replaced
+    by ``default``.
     """
 
     name: str
@@ -39,23 +67,13 @@ class Dimension:
     def output(self) -> str:
         return self.key
 
-    @property
-    def check(self) -> str:
-        """Column holding the member that the code found, before any repair."""
-        return f"check_{self.key}"
-
-    @property
-    def unmatched(self) -> str:
-        """Column of the saved fact that keeps a code which found no member."""
-        return f"unmatched_{self.raw}"
-
 
 @dataclass(frozen=True)
-class DayColumn:
+class DayColumn(CheckedField):
     """A raw column of day numbers, valid from day 0 through ``last_day``.
 
-    ``fallback`` names a year and a month column. Missing and invalid days then become the first
-    of that month instead of null.
+    The check gives 1 for a valid day and -1 for a missing one. ``fallback`` names a year and a month
+    column; missing and invalid days then become the first of that month instead of null.
     """
 
     name: str
@@ -64,14 +82,6 @@ class DayColumn:
     last_day: int
     fallback: tuple[str, str] | None = None
 
-    @property
-    def check(self) -> str:
-        """Column holding 1 for a valid day, -1 for a missing one and null for an invalid one."""
-        return f"check_{self.output}"
-
-
-CheckedField = Dimension | DayColumn
-
 
 @dataclass(frozen=True)
 class Star:
@@ -110,6 +120,12 @@ class Star:
             SOURCE_FILE: "string",
         }
 
+    @property
+    def saved_types(self) -> dict[str, str]:
+        """Columns of the saved fact. It keeps unknown codes for when their members turn up."""
+        unknown_codes = {each.invalid: self.columns[each.raw] for each in self.dimensions}
+        return {**self.fact_types, **unknown_codes}
+
     def with_dimensions(self, *dimensions: Dimension) -> Star:
         """The same fact, keyed by these dimensions only."""
         return replace(self, dimensions=dimensions)

@@ -27,28 +27,31 @@ def with_dates(rows: DataFrame, *days: DayColumn) -> DataFrame:
 def conform(rows: DataFrame, star: Star, dimensions: Dimensions) -> DataFrame:
     """Check and repair every field of typed rows, batch or streaming, one row out per row in.
 
-    Raw value, check and repaired value of each field stand side by side, so the fact and all its
-    audits come from this one frame.
+    Raw value, findings and repaired value of each field stand side by side, so the fact and all its
+    audits are projections of this one frame. Columns that nobody selects are never computed.
     """
-    return with_dates(dimensions.with_keys(rows, *star.dimensions), *star.days)
+    findings = (
+        finding
+        for field in star.fields
+        for finding in (
+            f"`{field.raw}` IS NULL AS `{field.missing}`",
+            f"`{field.check}` IS NULL AS `{field.incorrect}`",
+            f"if(`{field.check}` IS NULL, `{field.raw}`, NULL) AS `{field.invalid}`",
+        )
+    )
+    checked = with_dates(dimensions.with_keys(rows, *star.dimensions), *star.days)
+    return checked.selectExpr("*", *findings)
 
 
-def _invalid(field: CheckedField) -> str:
-    return f"(`{field.raw}` IS NOT NULL AND `{field.check}` IS NULL)"
+def audited_columns(star: Star) -> list[str]:
+    """The columns of conformed rows that the saved fact and its reports need."""
+    findings = (name for each in star.fields for name in (each.missing, each.incorrect, each.invalid))
+    return [*star.fact_types, *findings]
 
 
 def is_invalid(*fields: CheckedField) -> Column:
     """Whether any of the fields holds a value that failed its check. Nulls are not invalid."""
-    return F.expr(" OR ".join(map(_invalid, fields)))
-
-
-def to_fact(conformed: DataFrame, star: Star) -> DataFrame:
-    """Drop raw and check columns. Unknown codes are kept, for when their member turns up."""
-    unmatched = (
-        f"if({_invalid(dimension)}, `{dimension.raw}`, NULL) AS `{dimension.unmatched}`"
-        for dimension in star.dimensions
-    )
-    return conformed.selectExpr(*(f"`{name}`" for name in star.fact_types), *unmatched)
+    return F.expr(" OR ".join(f"`{field.invalid}` IS NOT NULL" for field in fields))
 
 
 def calendar_of(rows: DataFrame, date: str) -> DataFrame:
@@ -61,8 +64,8 @@ def quality_counts(conformed: DataFrame, star: Star) -> DataFrame:
     """Per file and field: values missing, incorrect and missing after repair, in one pass."""
     per_field = (
         f"named_struct('field', '{field.name}',"
-        f" 'null_before', count(*) - count(`{field.raw}`),"
-        f" 'incorrect', count(*) - count(`{field.check}`),"
+        f" 'null_before', sum(int(`{field.missing}`)),"
+        f" 'incorrect', sum(int(`{field.incorrect}`)),"
         f" 'null_after', count(*) - count(`{field.output}`))"
         for field in star.fields
     )
@@ -72,10 +75,7 @@ def quality_counts(conformed: DataFrame, star: Star) -> DataFrame:
 
 def invalid_values(conformed: DataFrame, fields: Sequence[CheckedField], *keep: str) -> DataFrame:
     """One row per invalid value: the ``keep`` columns, ``column_name`` and ``raw_value``."""
-    values = (
-        f"if({_invalid(field)}, cast(`{field.raw}` AS string), NULL) AS `{field.raw}`"
-        for field in fields
-    )
+    values = (f"string(`{field.invalid}`) AS `{field.raw}`" for field in fields)
     faulty = conformed.where(is_invalid(*fields)).selectExpr(*keep, *values)
     return faulty.unpivot(list(keep), None, "column_name", "raw_value").dropna(subset="raw_value")
 

@@ -13,13 +13,13 @@ BROADCAST_SETTING = "spark.landfall.broadcastFileBytes"
 BROADCAST_FILE_BYTES = 8 << 20
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a shuffle join so that hot keys of the other side get split.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Detach the small input or output of a shuffle join from it, so that hot keys get split.
 
-    Adaptive execution splits a skewed partition only if both sides were shuffled for the join.
-    An aggregate on the join key brings its own partitioning and would switch the splitting off.
+    Adaptive execution splits a skewed partition only if the join has its shuffles to itself. An
+    aggregate on the join key, before or after, would share them and switch the splitting off.
     """
-    return lookup.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def lookup_side(lookup: DataFrame) -> DataFrame:

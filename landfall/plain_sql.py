@@ -1,7 +1,8 @@
 """Each query's result stated a second time, as plain DuckDB SQL over the same data folder.
 
-The SQL is written for clarity rather than scale. It documents what a query returns, and the tests
-hold the Spark code to it. It lies in the ``sql`` folder beside the query's module.
+The SQL is written for clarity rather than scale. It documents what a query returns with its
+default arguments, and the tests hold the Spark code to it. It lies in the ``sql`` folder beside
+the query's module.
 """
 
 from __future__ import annotations
@@ -10,9 +11,21 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def plain_sql(query: Callable) -> str:
-    """The statement for a query function, complete with the definitions that all of them share."""
-    package = query.__module__.rpartition(".")[0]
+def _file_of(query: Callable):
+    return files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+
+
+def with_shared_definitions(statement: str) -> str:
+    """Let a statement use the tables that all share, such as ``records`` and ``fact``."""
     shared = (files(__package__) / "sql" / "shared_definitions.sql").read_text("utf-8")
-    own = (files(package) / "sql" / f"{query.__name__}.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
+def has_plain_sql(query: Callable) -> bool:
+    """Samples, sketches and models have none."""
+    return _file_of(query).is_file()
+
+
+def plain_sql(query: Callable) -> str:
+    """The complete statement for a query function."""
+    return with_shared_definitions(_file_of(query).read_text("utf-8"))

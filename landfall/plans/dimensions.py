@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,12 @@ from pyspark.sql import functions as F
 from landfall.arrivals import PORTS, arrivals_star
 from landfall.model import SOURCE_FILE, Dimension
 from landfall.operators.conform import with_dates
-from landfall.operators.dimensions import UNKNOWN
-from landfall.operators.frames import from_dicts, union_all
-from landfall.runtime.scratch import cached, materialize, scratch_folder
-from landfall.runtime.session import run_together
+from landfall.operators.frames import union_all
+from landfall.runtime.scratch import materialize, scratch_folder
 from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Source, open_arrivals, open_code_lists
 from landfall.sources.export import export_code_lists
+from landfall.warehouse.integrity import insert_default_members
 from landfall.warehouse.loader import save_dimensions
 from landfall.warehouse.star import Warehouse
 
@@ -54,22 +52,6 @@ def dimension_build(
     return union_all(map(members, warehouse.star.dimensions))
 
 
-def insert_default_members(warehouse: Warehouse) -> list[Dimension]:
-    """Add its default member to each saved dimension that lacks it, and return those dimensions."""
-
-    def repair(dimension: Dimension) -> bool:
-        table = warehouse.dimension(dimension)
-        lacking = table.read().where(F.col(dimension.key) == dimension.default).isEmpty()
-        if lacking:
-            member = {dimension.key: dimension.default, dimension.labels[0]: UNKNOWN}
-            table.append(from_dicts(warehouse.spark, [member], dimension.types))
-        return lacking
-
-    dimensions = warehouse.star.dimensions
-    repaired = run_together(warehouse.spark, (partial(repair, each) for each in dimensions))
-    return [dimension for dimension, lacked in zip(dimensions, repaired) if lacked]
-
-
 def unknown_member_repair(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,7 +77,7 @@ def calendar_build(spark: SparkSession, source: Source, output_dir: str | None =
     data = open_arrivals(spark, source)
     warehouse = _warehouse(spark, output_dir)
     dated = with_dates(data.rows().where("cicid IS NOT NULL"), *data.star.days)
-    with cached(dated.select(SOURCE_FILE, "arr_date").distinct()) as dates:
-        for (name,) in sorted(dates.select(SOURCE_FILE).distinct().collect()):
-            warehouse.extend_calendar(dates.where(F.col(SOURCE_FILE) == name))
+    dates = materialize(dated.select(SOURCE_FILE, "arr_date").distinct(), "dates")
+    for (name,) in sorted(dates.select(SOURCE_FILE).distinct().collect()):
+        warehouse.extend_calendar(dates.where(F.col(SOURCE_FILE) == name))
     return warehouse.calendar.read()

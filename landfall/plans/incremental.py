@@ -61,7 +61,7 @@ def fact_upsert(
     """
     data = open_arrivals(spark, source)
     path = filesystem.join(output_dir or scratch_folder(spark, "merged"), "current_entries")
-    table = Table(spark, path, _ENTRY_TYPES, "parquet", ("inserted_by",))
+    table = Table(spark, path, _ENTRY_TYPES, "parquet", ("inserted_by",), rebalance=False)
     attributes = data.star.attributes
     update = {
         **{
@@ -72,16 +72,19 @@ def fact_upsert(
         **_ADD_FILE,
     }
 
-    for name in _unmerged(table, data.deliveries.names()) if names is None else names:
-        entries = file_versions(data.records([name]), "cicid", attributes).selectExpr(
-            "cicid",
-            "version.*",
-            SOURCE_FILE,
-            "versions",
-            f"array({SOURCE_FILE}) AS files",
-            f"{SOURCE_FILE} AS inserted_by",
-        )
-        merge_into(table, materialize(entries, "entries"), ["cicid"], update, _NOT_MERGED_YET)
+    names = _unmerged(table, data.deliveries.names()) if names is None else names
+    entries = file_versions(data.records(names), "cicid", attributes).selectExpr(
+        "cicid",
+        "version.*",
+        SOURCE_FILE,
+        "versions",
+        f"array({SOURCE_FILE}) AS files",
+        f"{SOURCE_FILE} AS inserted_by",
+    )
+    entries = materialize(entries, "entries", partition_by="inserted_by")
+    for name in names:
+        delivery = entries.where(F.col("inserted_by") == name)
+        merge_into(table, delivery, ["cicid"], update, _NOT_MERGED_YET)
 
     first_file = F.array_min("files").alias("first_file")
     return table.read().select(*COLUMNS, SOURCE_FILE, first_file, "versions")

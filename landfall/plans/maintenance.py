@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from landfall.model import SOURCE_FILE
 from landfall.operators.dimensions import Dimensions
 from landfall.plans.load import open_loader
 from landfall.runtime.scratch import scratch_folder
+from landfall.runtime.session import run_together
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.warehouse.compaction import compact_fact
 from landfall.warehouse.integrity import check_foreign_keys, insert_members, rekey_fact
@@ -17,6 +20,11 @@ from landfall.warehouse.loader import StarLoader, save_dimensions
 from landfall.warehouse.star import Warehouse
 
 
+def _save_tables(loader: StarLoader) -> None:
+    dimensions = partial(save_dimensions, loader.dimensions, loader.warehouse)
+    run_together(loader.warehouse.spark, [loader.load_fact, dimensions])
+
+
 def star_integrity_check(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,8 +33,7 @@ def star_integrity_check(
     Keys dangle where a dimension does not list its own default member.
     """
     loader = open_loader(spark, source, output_dir)
-    save_dimensions(loader.dimensions, loader.warehouse)
-    loader.load_fact()
+    _save_tables(loader)
     return check_foreign_keys(loader.warehouse)
 
 
@@ -41,8 +48,7 @@ def late_member_rekey(
     star = data.star.with_dimensions(PORTS)
     warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "star"), star)
     listed_only = Dimensions(lambda _: data.dimensions.listed_ports())
-    save_dimensions(listed_only, warehouse)
-    StarLoader(data.deliveries, listed_only, warehouse).load_fact()
+    _save_tables(StarLoader(data.deliveries, listed_only, warehouse))
 
     insert_members(warehouse, PORTS, data.dimensions.members(PORTS))
     moved = rekey_fact(warehouse, PORTS)

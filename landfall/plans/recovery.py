@@ -18,7 +18,6 @@ from landfall.plans.load import PEAK_DELIVERY, open_loader
 from landfall.runtime.scratch import scratch_folder
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.sources.deliveries import DeliveriesBefore
-from landfall.warehouse.loader import save_dimensions
 
 
 class _Interruption(Exception):
@@ -38,8 +37,7 @@ def load_restart(spark: SparkSession, source: Source, output_dir: str | None = N
     first = open_loader(spark, source, output_dir)
     names = first.deliveries.names()
     middle = (len(names) - 1) // 2
-    save_dimensions(first.dimensions, first.warehouse)
-    first.load(names[:middle])
+    first.load(names[:middle], with_dimensions=True)
     with suppress(_Interruption):
         first.load(names[middle : middle + 1], after_fact=_interrupt)
 

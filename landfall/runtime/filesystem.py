@@ -33,9 +33,16 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and has more in it than hidden entries and markers."""
     system, location = locate(spark, path)
-    return system.exists(location)
+    if not system.exists(location):
+        return False
+    return any(_is_visible(status.getPath().getName()) for status in system.listStatus(location))
 
 
 def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
@@ -48,7 +55,7 @@ def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
         Entry(status.getPath().getName(), status.getPath().toString(), status.getLen())
         for status in system.listStatus(location)
     )
-    visible = (entry for entry in entries if not entry.name.startswith((".", "_")))
+    visible = (entry for entry in entries if _is_visible(entry.name))
     return sorted(visible, key=lambda entry: entry.name)
 
 

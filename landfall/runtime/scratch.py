@@ -55,20 +55,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and continue from that table.
 
     This cuts the lineage, and later joins see the true size of the rows instead of an estimate.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of a block. Lost partitions are recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,17 +1,29 @@
-"""Exact deduplication of a stream."""
+"""Exact deduplication of a stream, however late the copies come."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.warehouse.table import Table, has_values_of
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+BATCH = "batch"
 
-    ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregation
-    merges copies before the shuffle. The clock stands still during a batch, so a row is new exactly
-    if its earliest and latest sighting are the same.
+
+def first_sightings(batch: DataFrame, batch_id: int, folder: str, scope: str) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had. A repeated batch gets them again.
+
+    Without a watermark, ``dropDuplicates`` would hold every row ever seen in the executors' state
+    stores, and send all copies of a row to one task. Here the rows seen are a Parquet table in
+    ``folder``, partitioned by the column ``scope``. A batch reads only the scopes that it has
+    itself, and copies are merged before the shuffle.
     """
-    sightings = stream.withColumn("_at", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg(F.expr("min(_at) = max(_at) AS _new")).where("_new").drop("_new")
+    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    types = dict(rows.dtypes)
+    seen = Table(batch.sparkSession, folder, types, "parquet", (scope, BATCH), rebalance=False)
+    if seen.exists():
+        earlier = seen.read().where((F.col(BATCH) < batch_id) & has_values_of(batch, [scope]))
+        rows = rows.union(earlier)
+    first = rows.groupBy(*batch.columns).agg(F.min(BATCH).alias(BATCH))
+    seen.overwrite_partitions(first.where(F.col(BATCH) == batch_id))
+    return seen.read().where(F.col(BATCH) == batch_id).drop(BATCH)

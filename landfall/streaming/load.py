@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model import SOURCE_FILE
-from landfall.operators.conform import conform, is_invalid, to_fact, with_dates
-from landfall.runtime.scratch import cached
-from landfall.streaming.distinct import first_sightings
+from landfall.operators.conform import conform, is_invalid, with_dates
+from landfall.runtime.session import run_together
+from landfall.streaming.distinct import BATCH
 from landfall.streaming.runner import StreamJob, replay
 from landfall.warehouse.star import Warehouse
 from landfall.warehouse.table import Table
 
-BATCH = "batch"
 ALERT_PERCENT = 10
 
 
@@ -25,14 +24,19 @@ class StarLoad(StreamJob):
         return Warehouse(self.spark, self.output_dir, self.data.star, batch_column=BATCH)
 
     def changes(self) -> DataFrame:
-        return first_sightings(self.data.rows().where("cicid IS NOT NULL"))
+        return self.data.rows().where("cicid IS NOT NULL")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         star, name = self.data.star, str(batch_id)
-        with cached(batch) as records:
-            fact = to_fact(conform(records, star, self.data.dimensions), star)
-            self.warehouse.save_fact(fact.withColumn(BATCH, F.lit(name)), [name])
-            self.warehouse.extend_calendar(with_dates(records, *star.days))
+        records = self.unseen(batch, batch_id)
+        fact = conform(records, star, self.data.dimensions).withColumn(BATCH, F.lit(name))
+        run_together(
+            self.spark,
+            [
+                lambda: self.warehouse.save_fact(fact, [name]),
+                lambda: self.warehouse.extend_calendar(with_dates(records, *star.days)),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.read_fact()

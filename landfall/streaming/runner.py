@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.arrivals import RUN_DATE
-from landfall.model import ddl
+from landfall.model import SOURCE_FILE, ddl
 from landfall.runtime import filesystem
 from landfall.runtime.scratch import scratch_folder
 from landfall.runtime.session import settings
@@ -20,14 +20,14 @@ from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Arrivals
 from landfall.sources.deliveries import DeliveryTable
 from landfall.sources.tables import TABLES, read_table
+from landfall.streaming.distinct import first_sightings
 from landfall.warehouse.table import Table
 
-# State outgrows the heap, so it lives on disk, and a batch uploads only what it changed.
+# State per entry or visitor outgrows the heap, so it lives on disk unless the session says otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -87,6 +87,10 @@ class StreamJob(ABC):
         with settings(self.spark, chosen):
             return writer.start()
 
+    def unseen(self, batch: DataFrame, batch_id: int, scope: str = SOURCE_FILE) -> DataFrame:
+        """The batch's distinct rows that this job has not had before."""
+        return first_sightings(batch, batch_id, filesystem.join(self.output_dir, "seen"), scope)
+
     def table(self, name: str, types: Mapping[str, str], *partition_by: str) -> Table:
         path = filesystem.join(self.output_dir, name)
         return Table(self.spark, path, types, "parquet", partition_by)

@@ -67,7 +67,7 @@ def compact_fact(
     same = F.expr("rows_before <=> rows_after AND hashes_before <=> hashes_after")
     comparison = comparison.withColumns({"verified": same, "copy": F.lit(new.path)})
 
-    report = warehouse.save_report("compaction", load_id, comparison)
+    report = warehouse.save_report("compaction", comparison, load_id)
     if not report.where("NOT verified").isEmpty():
         raise ReconciliationError(f"{new.path} differs from the JSON fact")
     return report

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.model import SOURCE_FILE, Dimension
+from landfall.operators.dimensions import UNKNOWN
+from landfall.operators.frames import from_dicts
 from landfall.operators.joins import lookup_side
 from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
 from landfall.warehouse.star import Warehouse
+from landfall.warehouse.table import has_values_of
 
 
 def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
@@ -31,6 +37,22 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("passed", F.expr("null_rows = 0 AND dangling_rows = 0"))
 
 
+def insert_default_members(warehouse: Warehouse) -> list[Dimension]:
+    """Add its default member to each saved dimension that lacks it, and return those dimensions."""
+
+    def repair(dimension: Dimension) -> bool:
+        table = warehouse.dimension(dimension)
+        lacking = table.read().where(F.col(dimension.key) == dimension.default).isEmpty()
+        if lacking:
+            member = {dimension.key: dimension.default, dimension.labels[0]: UNKNOWN}
+            table.append(from_dicts(warehouse.spark, [member], dimension.types))
+        return lacking
+
+    dimensions = warehouse.star.dimensions
+    repaired = run_together(warehouse.spark, (partial(repair, each) for each in dimensions))
+    return [dimension for dimension, lacked in zip(dimensions, repaired) if lacked]
+
+
 def insert_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
     """Append those of the members whose key the saved dimension lacks."""
     table = warehouse.dimension(dimension)
@@ -44,12 +66,12 @@ def rekey_fact(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     whose key changed, with the former key as ``old_<key>``.
     """
     fact, key, old_key = warehouse.fact, dimension.key, f"old_{dimension.key}"
-    found = F.isnotnull(dimension.unmatched) & F.isnotnull(dimension.check)
+    found = F.isnotnull(dimension.invalid) & F.isnotnull(dimension.check)
     dimensions = warehouse.dimensions
 
     def look_up(rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed(key, old_key)
-        rows = rows.withColumn(dimension.raw, F.col(dimension.unmatched))
+        rows = rows.withColumn(dimension.raw, F.col(dimension.invalid))
         return dimensions.with_keys(rows, dimension)
 
     saved = fact.read()
@@ -60,8 +82,8 @@ def rekey_fact(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     if not moved.isEmpty():
         repaired = {
             key: F.when(found, F.col(key)).otherwise(F.col(old_key)),
-            dimension.unmatched: F.when(~found, F.col(dimension.unmatched)),
+            dimension.invalid: F.when(~found, F.col(dimension.invalid)),
         }
-        rows = look_up(saved.where(fact.partitions_of(moved)))
+        rows = look_up(saved.where(has_values_of(moved, fact.partition_by)))
         fact.overwrite_partitions(rows.withColumns(repaired).select(*fact.types))
     return moved

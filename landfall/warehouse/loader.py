@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from landfall.model import SOURCE_FILE
 from landfall.operators.conform import (
+    audited_columns,
     conform,
     invalid_examples,
     invalid_values,
     quality_counts,
-    to_fact,
 )
 from landfall.operators.dimensions import Dimensions
 from landfall.operators.frames import from_dicts
 from landfall.operators.keys import COPIES, clean_rows, count_copies
-from landfall.runtime.scratch import cached
+from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load_id
@@ -43,7 +43,7 @@ def save_dimensions(dimensions: Dimensions, warehouse: Warehouse) -> None:
     declared = warehouse.star.dimensions
 
     def audit() -> None:
-        report = warehouse.save_report("dimension_keys", new_load_id(), dimensions.audit(*declared))
+        report = warehouse.save_report("dimension_keys", dimensions.audit(*declared))
         for row in report.collect():
             if row.null_keys:
                 log.warning("%s: dropped %d rows without key", row.dimension, row.null_keys)
@@ -77,8 +77,7 @@ class StarLoader:
             if absent := sorted(set(names) - set(found)):
                 log.warning("no such delivery: %s", ", ".join(absent))
             found = sorted(set(names) & set(found))
-        save_dimensions(self.dimensions, self.warehouse)
-        self.load(found)
+        self.load(found, with_dimensions=True)
 
     def pending(self) -> list[str]:
         """The deliveries that the load log does not list."""
@@ -90,17 +89,16 @@ class StarLoader:
         """Load what is pending, in name order, and return the names.
 
         ``per_commit`` deliveries are loaded and logged at a time, which limits both the data
-        cached at once and the work that a crash can cost. By default all go together.
+        staged at once and the work that a crash can cost. By default all go together.
         """
         names = self.pending()
         if not names:
             log.info("no new deliveries")
             return names
         run_no = run_no or self._next_run_no()
-        save_dimensions(self.dimensions, self.warehouse)
         step = per_commit or len(names)
         for start in range(0, len(names), step):
-            self.load(names[start : start + step], run_no)
+            self.load(names[start : start + step], run_no, with_dimensions=start == 0)
         return names
 
     def load_fact(self, names: Sequence[str] | None = None) -> None:
@@ -108,44 +106,55 @@ class StarLoader:
         star = self.warehouse.star
         names = self.deliveries.names() if names is None else names
         records = clean_rows(self.deliveries.read(star.row_types, names), star.key)
-        self.warehouse.save_fact(to_fact(conform(records, star, self.dimensions), star), names)
+        self.warehouse.save_fact(conform(records, star, self.dimensions), names)
 
     def load(
         self,
         names: Sequence[str],
         run_no: int | None = None,
-        after_fact: Callable[[], None] | None = None,
+        with_dimensions: bool = False,
+        after_fact: Callable[[], None] = lambda: None,
     ) -> None:
-        """Load deliveries together: they are read and conformed once, for all outputs.
+        """Load deliveries together. They are read and conformed once, into a staging table.
 
-        ``after_fact`` runs when the fact rows are saved; by raising it keeps the load unfinished.
+        ``after_fact`` runs when the fact rows are saved; by raising it leaves the load unfinished.
         """
-        if not names:
-            return
         warehouse, star = self.warehouse, self.warehouse.star
-        load_id = new_load_id()
-        distinct_rows = count_copies(self.deliveries.read(star.row_types, names))
 
-        with cached(conform(distinct_rows, star, self.dimensions)) as conformed:
-            records = conformed.where(F.isnotnull(star.key))
-            warehouse.save_fact(to_fact(records, star), names)
-            if after_fact:
-                after_fact()
-            invalid = invalid_values(records, star.fields, SOURCE_FILE, star.key)
-            examples = invalid_examples(invalid, star.key, EXAMPLES_PER_FIELD)
-            quality = quality_counts(records, star)
-            read, saved, new_dates, *_ = run_together(
-                warehouse.spark,
-                [
-                    self._rows_read(conformed).collect,
-                    lambda: warehouse.saved_rows(names).collect(),
-                    partial(self._extend_calendar, records),
-                    partial(warehouse.save_report, "quality", load_id, quality),
-                    partial(warehouse.save_report, "invalid_examples", load_id, examples),
-                ],
-            )
+        def rebuild_dimensions() -> None:
+            if with_dimensions:
+                save_dimensions(self.dimensions, warehouse)
+
+        if not names:
+            return rebuild_dimensions()
+        staged, _ = run_together(warehouse.spark, [lambda: self._save_fact(names), rebuild_dimensions])
+        after_fact()
+
+        load_id = new_load_id()
+        records = staged.where(F.isnotnull(star.key))
+        invalid = invalid_values(records, star.fields, SOURCE_FILE, star.key)
+        examples = invalid_examples(invalid, star.key, EXAMPLES_PER_FIELD)
+        new_dates, saved, read, *_ = run_together(
+            warehouse.spark,
+            [
+                lambda: self._extend_calendar(records),
+                lambda: warehouse.saved_rows(names).collect(),
+                lambda: self._rows_read(staged).collect(),
+                lambda: warehouse.save_report("quality", quality_counts(records, star), load_id),
+                lambda: warehouse.save_report("invalid_examples", examples, load_id),
+            ],
+        )
         self._commit(names, load_id, run_no or self._next_run_no(), [*read, *saved, *new_dates])
 
+    def _save_fact(self, names: Sequence[str]) -> DataFrame:
+        """Stage the distinct rows with their findings, save those with a key, and return all."""
+        star = self.warehouse.star
+        distinct_rows = count_copies(self.deliveries.read(star.row_types, names))
+        conformed = conform(distinct_rows, star, self.dimensions)
+        staged = materialize(conformed.select(*audited_columns(star), COPIES), "conformed")
+        self.warehouse.save_fact(staged.where(F.isnotnull(star.key)), names)
+        return staged
+
     def _next_run_no(self) -> int:
         load_log = self.warehouse.load_log
         last = load_log.read().agg(F.max("run_no")).first()[0] if load_log.exists() else None
@@ -162,11 +171,10 @@ class StarLoader:
     def _extend_calendar(self, records: DataFrame) -> list[Row]:
         """Add new dates, and count each for the first delivery that has it."""
         day = self.warehouse.star.calendar_date
-        first_seen = records.select(day, SOURCE_FILE).distinct().groupBy(day)
-        with cached(first_seen.agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))) as dates:
-            new = self.warehouse.new_dates(dates)
-            counts = new.groupBy(SOURCE_FILE).agg(F.count("*").alias("new_dates")).collect()
-            self.warehouse.extend_calendar(dates)
+        dates = materialize(records.select(day, SOURCE_FILE).distinct(), "dates")
+        first = self.warehouse.new_dates(dates).groupBy(day).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+        counts = first.groupBy(SOURCE_FILE).agg(F.count("*").alias("new_dates")).collect()
+        self.warehouse.extend_calendar(dates)
         return counts
 
     def _commit(self, names: Sequence[str], load_id: str, run_no: int, counts: list[Row]) -> None:

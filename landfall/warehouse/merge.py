@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.warehouse.table import Table
+from landfall.operators.joins import lookup_side, null_safe_join
+from landfall.runtime.scratch import materialize
+from landfall.warehouse.table import Table, has_values_of
 
 
 def merge_into(
@@ -18,36 +20,36 @@ def merge_into(
     update_if: str = "true",
     keep_if: str = "true",
 ) -> None:
-    """Merge ``changes``, one row per key, into a partitioned table.
+    """Merge ``changes``, a materialized frame with one row per key, into a partitioned table.
 
     A new key is inserted as it is. For a known key the columns in ``update`` get the value of
     their SQL expression over ``saved.`` and ``new.``, provided that ``update_if`` holds; this is
     where a caller makes a repeated merge harmless. A row stays in the partition it was inserted
     in. Rows without a partner on the other side are kept only if ``keep_if`` holds for them.
 
-    ``changes`` is read more than once, so it should be materialized.
+    While the updates are few enough to broadcast, the saved rows are not shuffled.
     """
     if not table.exists():
         table.overwrite_partitions(changes.where(keep_if).select(*table.types))
         return
 
-    same_key = F.expr(" AND ".join(f"saved.`{name}` <=> new.`{name}`" for name in key))
-    saved = table.read()
-    touched = changes.select(*table.partition_by)
-    if not set(table.partition_by) <= set(key):
-        known = saved.alias("saved").join(changes.alias("new"), same_key, "left_semi")
-        touched = touched.union(known.select(*table.partition_by))
-
-    old = saved.where(table.partitions_of(touched))
-    old = old.withColumn("_saved", F.lit(True)).alias("saved")
-    new = changes.withColumn("_new", F.lit(True)).alias("new")
+    saved, partition = table.read(), table.partition_by
+    if set(partition) <= set(key):
+        saved = saved.where(has_values_of(changes, partition))
+        updates, known_keys = changes, saved.select(*key)
+    else:
+        located = null_safe_join(changes.drop(*partition), saved.select(*key, *partition), key)
+        updates = materialize(located, "updates")
+        saved = saved.where(has_values_of(changes.unionByName(updates), partition))
+        known_keys = lookup_side(updates.select(*key))
+
+    new = lookup_side(updates.select(*key, F.struct("*").alias("new")))
+    paired = null_safe_join(saved.alias("saved"), new, key, "left")
+    paired = paired.where(f"new IS NOT NULL OR ({keep_if})")
     columns = (
-        f"CASE WHEN _saved IS NULL THEN new.`{name}`"
-        f" WHEN _new AND ({update_if}) THEN {update.get(name, f'saved.`{name}`')}"
-        f" ELSE saved.`{name}` END AS `{name}`"
+        f"if(_update, {update[name]}, `{name}`) AS `{name}`" if name in update else f"`{name}`"
         for name in table.types
     )
-    merged = old.join(new, same_key, "full_outer").selectExpr(*columns, "_saved", "_new")
-    table.overwrite_partitions(
-        merged.where(f"(_saved AND _new) OR ({keep_if})").select(*table.types)
-    )
+    kept = paired.withColumn("_update", F.expr(f"new IS NOT NULL AND ({update_if})"))
+    inserted = null_safe_join(changes.where(keep_if), known_keys, key, "left_anti")
+    table.overwrite_partitions(kept.selectExpr(*columns).union(inserted.select(*table.types)))

@@ -63,10 +63,9 @@ class Warehouse:
         self.root = root
         self.star = star
         self.batch_column = batch_column
-        unmatched = {each.unmatched: star.columns[each.raw] for each in star.dimensions}
         self.fact = self.table(
             star.fact_name,
-            {**star.fact_types, **unmatched, batch_column: "string"},
+            {**star.saved_types, batch_column: "string"},
             partition_by=(*star.partition_by, batch_column),
             options={"compression": compression},
         )
@@ -83,9 +82,10 @@ class Warehouse:
     def dimension(self, dimension: Dimension) -> Table:
         return self.table(dimension.name, dimension.types)
 
-    def save_report(self, name: str, load_id: str, findings: DataFrame) -> DataFrame:
+    def save_report(self, name: str, findings: DataFrame, load_id: str | None = None) -> DataFrame:
         """File the findings of one load or check beside earlier ones, and return them as saved."""
-        table = self.table(f"reports/{name}/{LOAD_ID}={load_id}", dict(findings.dtypes))
+        folder = f"reports/{name}/{LOAD_ID}={load_id or new_load_id()}"
+        table = self.table(folder, dict(findings.dtypes))
         table.create(findings)
         return table.read()
 
@@ -105,7 +105,7 @@ class Warehouse:
         return self.read_fact()
 
     def save_fact(self, rows: DataFrame, batches: Sequence[str]) -> None:
-        """Make ``rows`` the whole content of the named batches."""
+        """Make the conformed ``rows`` the whole content of the named batches."""
         partition = self.fact.partition_by
         if self.fact.exists():
             earlier = self.fact.files().where(F.col(self.batch_column).isin(list(batches)))
@@ -115,7 +115,7 @@ class Warehouse:
                 vacated = earlier.select(*partition).subtract(rows.select(*partition))
                 as_text = replace(self.fact, format="text")
                 as_text.overwrite_partitions(vacated.withColumn("value", F.lit("")))
-        self.fact.overwrite_partitions(rows)
+        self.fact.overwrite_partitions(rows.select(*self.fact.types))
 
     def saved_rows(self, batches: Sequence[str]) -> DataFrame:
         """Per batch, the rows in the fact's files as ``rec_saved``, counted without parsing them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +21,16 @@ _FILE_COLUMNS = {
 }
 
 
+def has_values_of(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
+    """A filter for the partitions that ``rows`` fall in, which prunes the scan of a table.
+
+    Runs a job that fetches one short text per partition.
+    """
+    partition = F.to_json(F.struct(*partition_columns))
+    touched = rows.select(*partition_columns).distinct().select(partition)
+    return partition.isin([name for (name,) in touched.collect()])
+
+
 @dataclass(frozen=True)
 class Table:
     """A saved table. It is always read with its declared ``types``.
@@ -39,7 +49,7 @@ class Table:
     rebalance: bool = True
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self.path)
+        return filesystem.holds_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
@@ -56,14 +66,6 @@ class Table:
             return empty(self.spark, types)
         return self.spark.read.format(file_format).schema(ddl(types)).load(self.path)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` fall in, which prunes a scan of the table.
-
-        Runs a job that fetches one short text per partition.
-        """
-        partition = F.to_json(F.struct(*self.partition_by))
-        return partition.isin([name for (name,) in rows.select(partition).distinct().collect()])
-
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""
         self._writer(rows).save(self.path)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from importlib.resources import files
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from landfall.operators.frames import from_dicts
+from landfall.plain_sql import with_shared_definitions
 from landfall.sources.tables import TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -23,9 +25,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def fetch(data_dir: str, statement: str) -> list[tuple]:
     """Run a statement that may use the shared definitions, such as ``records`` and ``keyed``."""
-    shared = (files("landfall") / "sql" / "shared_definitions.sql").read_text("utf-8")
     with connect(data_dir) as connection:
-        return connection.sql(f"{shared} SELECT * FROM ({statement})").fetchall()
+        return connection.sql(with_shared_definitions(statement)).fetchall()
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -63,3 +64,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         expected = list(zip(answer.columns, types))
         assert frame.dtypes == expected, f"got {frame.dtypes}, expected {expected}"
         assert_same_rows(frame.collect(), answer.fetchall())
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    types = dict(column.split() for column in schema.split(", "))
+    return from_dicts(spark, (dict(zip(types, row)) for row in rows), types)
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The data files below a folder, with the time at which each was written."""
+    files = (path for path in folder.rglob("part-*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
