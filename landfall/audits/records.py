@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.arrivals import LAST_DEPARTURE_DAY
+from landfall.arrivals import LAST_DEPARTURE_DAY, VISA_CATEGORIES, VISA_TYPES
 from landfall.functions.days import day_to_date, valid_day
 from landfall.model import SOURCE_FILE
 from landfall.operators.joins import splittable
 from landfall.operators.keys import COPIES, count_copies, file_versions, resent_keys
+from landfall.operators.ranking import share_within
+from landfall.runtime.scratch import materialize
 from landfall.sources.dataset import Source, open_arrivals
 
 # What must hold within a record. A rule that gives null lacks a usable value and is not checked.
 CONSISTENCY_RULES = {
     "departure_order": "departure >= arrival",
-    "reporting_month": "abs(year(arrival) - bigint(i94yr)) + abs(month(arrival) - bigint(i94mon)) = 0",
+    "reporting_month": (
+        "abs(year(arrival) - bigint(i94yr)) + abs(month(arrival) - bigint(i94mon)) = 0"
+    ),
     "age": "abs(bigint(i94yr) - biryear - i94bir) <= 1",
     "match_flag": "(matflag <=> 'M') = (departure IS NOT NULL)",
 }
@@ -52,10 +56,11 @@ def record_revisions(spark: SparkSession, source: Source) -> DataFrame:
     steps = file_versions(splittable(resent), "cicid", attributes).withColumns(
         {"previous_file": F.lag(SOURCE_FILE).over(history), "old": F.lag("version").over(history)}
     )
-    pairs = ", ".join(f"'{name}', string(old.{name}), string(version.{name})" for name in attributes)
+    pairs = (f"'{name}', string(old.{name}), string(version.{name})" for name in attributes)
+    stacked = f"stack({len(attributes)}, {', '.join(pairs)}) AS (column_name, old_value, new_value)"
     return (
         steps.where("previous_file IS NOT NULL")
-        .selectExpr("*", f"stack({len(attributes)}, {pairs}) AS (column_name, old_value, new_value)")
+        .selectExpr("*", stacked)
         .where("old_value IS DISTINCT FROM new_value")
         .select("cicid", SOURCE_FILE, "column_name", "previous_file", "old_value", "new_value")
     )
@@ -77,7 +82,7 @@ def record_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def late_record_report(spark: SparkSession, source: Source) -> DataFrame:
-    """How each arrival month filled up, file by file, to judge when its figures can be called final.
+    """How each arrival month filled up, file by file, to judge when its figures are final.
 
     An entry counts for the first file that gives it a valid arrival day.
     """
@@ -94,3 +99,65 @@ def late_record_report(spark: SparkSession, source: Source) -> DataFrame:
             {"entries_so_far": so_far, "completeness": so_far / F.sum("new_entries").over(month)}
         )
     )
+
+
+def visa_category_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Per visa type, the records that name another category than most records of that type do.
+
+    A type belongs to one category, but no code list says which, so both codes can be valid and
+    still contradict each other. ``share`` is of the type's records with a known category.
+    """
+    visa_type, category = VISA_TYPES.key, VISA_CATEGORIES.key
+    known = (F.col(visa_type) != VISA_TYPES.default) & (F.col(category) != VISA_CATEGORIES.default)
+    by_use = Window.partitionBy(visa_type).orderBy(F.desc("records"), category)
+    return (
+        open_arrivals(spark, source)
+        .keyed(VISA_TYPES, VISA_CATEGORIES)
+        .where(known)
+        .groupBy(visa_type, category)
+        .agg(F.count("*").alias("records"))
+        .withColumn("share", share_within("records", visa_type))
+        .withColumn("usual_category_id", F.first(category).over(by_use))
+        .where(f"{category} != usual_category_id")
+    )
+
+
+def shared_admission_numbers(spark: SparkSession, source: Source) -> DataFrame:
+    """The admission numbers that cannot be one person's, and so make visitor counts too low.
+
+    Those are numbers with at least two entries, and either years of birth more than a year apart
+    or both a female and a male visitor.
+    """
+    return (
+        open_arrivals(spark, source)
+        .admissions()
+        .groupBy("admnum")
+        .agg(
+            F.count_distinct("cicid").alias("entry_count"),
+            F.min("biryear").alias("earliest_birth_year"),
+            F.max("biryear").alias("latest_birth_year"),
+            F.expr("bool_or(gender <=> 'F') AND bool_or(gender <=> 'M') AS both_genders"),
+        )
+        .where("entry_count > 1")
+        .where("both_genders OR bigint(latest_birth_year) - earliest_birth_year > 1")
+    )
+
+
+def revision_overcount(spark: SparkSession, source: Source) -> DataFrame:
+    """Per reporting month, how far the count of records overstates the number of entries.
+
+    The marts count a corrected entry once per version. Here each entry counts once, in the month
+    of its latest version; of several in one file, in the latest month.
+    """
+    month = ["i94yr", "i94mon"]
+    versions = open_arrivals(spark, source).records().select("cicid", SOURCE_FILE, *month)
+    versions = materialize(versions, "versions")
+    latest = versions.groupBy("cicid").agg(F.max(F.struct(SOURCE_FILE, *month)).alias("latest"))
+    as_records = versions.select(*month, F.lit(False).alias("is_entry"))
+    as_entries = latest.select("latest.i94yr", "latest.i94mon", F.lit(True))
+    return (
+        as_records.union(as_entries)
+        .groupBy(*month)
+        .agg(F.expr("count_if(NOT is_entry) AS records"), F.expr("count_if(is_entry) AS entries"))
+        .withColumn("overcount", F.expr("try_divide(records - entries, entries)"))
+    )

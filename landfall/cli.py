@@ -17,7 +17,12 @@ from landfall.sources.code_lists import CodeLists
 from landfall.sources.deliveries import DeliveryFolder
 from landfall.sources.tables import CODE_LISTS
 from landfall.warehouse.compaction import compact_fact
-from landfall.warehouse.integrity import check_foreign_keys, insert_default_members, rekey_fact
+from landfall.warehouse.integrity import (
+    check_calendar,
+    check_foreign_keys,
+    insert_default_members,
+    rekey_fact,
+)
 from landfall.warehouse.loader import StarLoader
 from landfall.warehouse.star import Warehouse
 
@@ -44,10 +49,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.star, arrivals_star())
-    findings = warehouse.save_report("integrity", check_foreign_keys(warehouse))
-    _show(findings)
-    if not findings.where("NOT passed").isEmpty():
-        raise SystemExit("some foreign keys find no member")
+    failed = []
+    for name, check in (("foreign_keys", check_foreign_keys), ("calendar", check_calendar)):
+        findings = warehouse.save_report(name, check(warehouse))
+        _show(findings.orderBy("passed", findings.columns[0]))
+        if not findings.where("NOT passed").isEmpty():
+            failed.append(name)
+    if failed:
+        raise SystemExit(f"failed checks: {', '.join(failed)}")
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(run=_load)
 
     for name, run, purpose in (
-        ("check", _check, "verify the foreign keys of a saved star; fails if any dangle"),
+        ("check", _check, "verify that all keys and dates of a saved star find their rows"),
         ("repair", _repair, "add missing default members, and rekey codes that are known by now"),
         ("compact", _compact, "write a verified Parquet copy of the saved fact"),
     ):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.arrivals import STATES
@@ -19,10 +19,17 @@ from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.sources.dataset import Arrivals, Source, open_arrivals
 
-# How many records the wider context counts for when it smooths a narrower one. A port says much
-# about the destination and is trusted early; a country at a port has to earn its say.
-PORT_PRIOR = 1.0
-COUNTRY_PRIOR = 50.0
+# A port says much about the destination, and a country at that port has to earn its say: it needs
+# this many records to be heard at all, and the port's distribution counts for as many again.
+COUNTRY_PRIOR = 50
+
+# What a destination is predicted from. ``port`` is the tidied code; the baseline uses the raw one.
+_CONTEXTS = {
+    "overall": [],
+    "for_port": ["port"],
+    "for_country": ["port", "i94res"],
+    "commonest": ["i94port"],
+}
 
 
 def _with_answer(data: Arrivals) -> DataFrame:
@@ -34,8 +41,8 @@ def _with_answer(data: Arrivals) -> DataFrame:
 def destination_allocation(spark: SparkSession, source: Source, passes: int = 20) -> DataFrame:
     """Arrivals per state, with the unanswered records shared out among the states.
 
-    The answered records are weighted, as in an opinion poll, until they add up to all records of each
-    port and of each country of residence.
+    The answered records are weighted, as in an opinion poll, until they add up to all records of
+    each port and of each country of residence.
     """
     margins = ["i94port", "i94res"]
     records = _with_answer(open_arrivals(spark, source))
@@ -55,16 +62,57 @@ def destination_allocation(spark: SparkSession, source: Source, passes: int = 20
     )
 
 
-def _smoothed(wider: str, prior: float) -> Column:
-    """A state's share of its context, drawn toward its probability in the wider context."""
-    return F.expr(f"(n + {prior} * {wider}) / (seen + {prior})")
+def _likeliest(states: DataFrame, score: str, name: str) -> DataFrame:
+    """Per context, a struct of the best ``state``, its ``score`` and the records ``seen``."""
+    best = f"min(struct(-{score} AS loss, state))"
+    choice = F.expr(f"struct({best}.state AS state, -{best}.loss AS score, sum(n) AS seen)")
+    return materialize(states.groupBy(*_CONTEXTS[name]).agg(choice.alias(name)), name)
+
+
+def _learn(answered: DataFrame) -> dict[str, DataFrame]:
+    """The likeliest state for each of the ``_CONTEXTS``."""
+    cells = answered.groupBy("i94port", "port", "i94res", F.col("known_addr_id").alias("state"))
+    cells = materialize(cells.agg(F.count("*").alias("n")), "destinations")
+
+    def states_by(name: str) -> DataFrame:
+        return cells.groupBy(*_CONTEXTS[name], "state").agg(F.sum("n").alias("n"))
+
+    # The windows span at most one row per listed state. The extra record keeps a port that was
+    # seen once from being certain.
+    p_port = "n / (sum(n) OVER (PARTITION BY port) + 1)"
+    seen = "sum(n) OVER (PARTITION BY port, i94res)"
+    by_port = states_by("for_port").withColumn("p_port", F.expr(p_port))
+    by_country = states_by("for_country").withColumn("seen", F.expr(seen))
+    by_country = by_country.where(F.col("seen") >= COUNTRY_PRIOR)
+    by_country = by_country.join(by_port.drop("n"), ["port", "state"])
+    scores = {
+        "overall": (states_by("overall"), "n"),
+        "for_port": (by_port, "p_port"),
+        "for_country": (by_country, f"(n + {COUNTRY_PRIOR} * p_port) / (seen + {COUNTRY_PRIOR})"),
+        "commonest": (states_by("commonest"), "n"),
+    }
+    choices = (partial(_likeliest, *scored, name) for name, scored in scores.items())
+    return dict(zip(scores, run_together(answered.sparkSession, choices)))
 
 
-def _likeliest(states: DataFrame, context: list[str], score: str, name: str) -> DataFrame:
-    """Per context, the struct ``name``: the best state, its score and the records seen."""
-    best = f"min(struct(-{score} AS loss, state))"
-    choice = F.expr(f"struct({best}.state AS state, -{best}.loss AS score, sum(n) AS seen) AS {name}")
-    return materialize(states.groupBy(*context).agg(choice), name)
+def _predict(records: DataFrame, choices: dict[str, DataFrame]) -> DataFrame:
+    for name, choice in choices.items():
+        if _CONTEXTS[name]:
+            records = records.join(lookup_side(choice), _CONTEXTS[name], "left")
+        else:
+            records = records.withColumn(name, choice.scalar())
+    # The port's best state may never have been seen with the country, and still be the likeliest.
+    inherited = f"for_port.score / (1 + coalesce(for_country.seen, 0) / {COUNTRY_PRIOR})"
+    state = f"if(for_country.score >= {inherited}, for_country.state, for_port.state)"
+    score = f"coalesce(greatest(for_country.score, {inherited}), overall.score / overall.seen, 0)"
+    return records.selectExpr(
+        "cicid",
+        SOURCE_FILE,
+        "known_addr_id",
+        f"coalesce({state}, overall.state) AS predicted_addr_id",
+        f"least({score}, 1) AS confidence",
+        "coalesce(commonest.state, overall.state) AS baseline",
+    )
 
 
 def destination_imputation(
@@ -76,53 +124,26 @@ def destination_imputation(
     """The likeliest destination, with its probability, for every record not used in training.
 
     Answered records that arrived before ``holdout_start`` give the distribution of states
-    nationally, per port, and per port and country; each is smoothed by the one before, which also
-    stands in for unseen codes. Accuracy on the later answered records is reported beside that of
-    naming the port's commonest state.
+    nationally, per port, and per port and country; each stands in where the next has too little to
+    go on. Accuracy on the later answered records is reported beside that of naming the port's
+    commonest state.
     """
-    records = _with_answer(open_arrivals(spark, source)).withColumn("port", tidy_code("i94port"))
     early = f"arrdate >= 0 AND arrdate < {day_number(holdout_start)}"
-    trains = F.expr(f"coalesce(known_addr_id IS NOT NULL AND {early}, false)")
-    cells = records.where(trains).groupBy("i94port", "port", "i94res", "known_addr_id").count()
-    cells = materialize(cells.toDF("i94port", "port", "i94res", "state", "n"), "destinations")
-
-    def states_by(*context: str) -> DataFrame:
-        """Records per context and state. A context has at most one row for each listed state."""
-        counts = cells.groupBy(*context, "state").agg(F.sum("n").alias("n"))
-        return counts.withColumn("seen", F.sum("n").over(Window.partitionBy(*context)))
-
-    national = states_by().withColumn("p_national", F.expr("n / seen"))
-    by_port = states_by("port").join(national.select("state", "p_national"), "state")
-    by_port = by_port.withColumn("p_port", _smoothed("p_national", PORT_PRIOR))
-    by_country = states_by("port", "i94res").join(by_port.drop("n", "seen"), ["port", "state"])
-    by_country = by_country.withColumn("p_country", _smoothed("p_port", COUNTRY_PRIOR))
-    contexts = [
-        (by_port, ["port"], "p_port", "for_port"),
-        (by_country, ["port", "i94res"], "p_country", "for_country"),
-        (states_by("i94port"), ["i94port"], "n", "commonest"),
-    ]
-    overall, *choices = run_together(
-        spark, (partial(_likeliest, *each) for each in [(national, [], "p_national", "overall"), *contexts])
-    )
-
-    scored = records.where(~trains).withColumn("overall", overall.scalar())
-    for (_, context, *_), choice in zip(contexts, choices):
-        scored = scored.join(lookup_side(choice), context, "left")
-    # The port's best state may never have been seen with the country, and still be the likeliest.
-    inherited = f"for_port.score * {COUNTRY_PRIOR} / (coalesce(for_country.seen, 0) + {COUNTRY_PRIOR})"
-    own_is_better = f"for_country.score >= {inherited}"
-    predictions = scored.selectExpr(
+    records = _with_answer(open_arrivals(spark, source)).select(
         "cicid",
         SOURCE_FILE,
         "known_addr_id",
-        f"coalesce(if({own_is_better}, for_country.state, for_port.state), overall.state)"
-        " AS predicted_addr_id",
-        f"least(coalesce(greatest(for_country.score, {inherited}), overall.score, 0), 1) AS confidence",
-        "coalesce(commonest.state, overall.state) AS baseline",
+        "i94res",
+        "i94port",
+        tidy_code("i94port").alias("port"),
+        F.expr(f"coalesce(known_addr_id IS NOT NULL AND {early}, false) AS trains"),
     )
+    records = materialize(records, "answers")
+    predictions = _predict(records.where("NOT trains"), _learn(records.where("trains")))
     scores = {
         "held_out": "count(known_addr_id)",
         "model_accuracy": "avg(int(predicted_addr_id = known_addr_id))",
         "baseline_accuracy": "avg(int(baseline = known_addr_id))",
     }
-    return save_and_score(predictions, scores, "destination_imputation", output_dir).drop("baseline")
+    saved = save_and_score(predictions, scores, "destination_imputation", output_dir)
+    return saved.drop("baseline")

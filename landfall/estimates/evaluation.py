@@ -24,7 +24,8 @@ def save_and_score(
     """Save ``predictions`` and their ``scores``, given as SQL aggregates; return the former."""
     spark = predictions.sparkSession
     folder = output_dir or scratch_folder(spark, "model")
-    saved = Table(spark, filesystem.join(folder, "predictions"), dict(predictions.dtypes), "parquet")
+    path = filesystem.join(folder, "predictions")
+    saved = Table(spark, path, dict(predictions.dtypes), "parquet")
     saved.create(predictions)
     measured = saved.read().selectExpr(*(f"{score} AS {name}" for name, score in scores.items()))
     report = Table(spark, filesystem.join(folder, "scores"), dict(measured.dtypes))

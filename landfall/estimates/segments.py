@@ -41,7 +41,8 @@ def market_segments(
         return points.withColumn("segment", F.lit(0)).drop("features")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=200, tol=1e-6, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-6, predictionCol="segment")
+        return k_means.fit(points)
 
     models = run_together(spark, (partial(fit, seed) for seed in range(restarts)))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -68,13 +68,17 @@ def approx_returning_visitors(spark: SparkSession, source: Source) -> DataFrame:
     grid = sketches.select("month").distinct().withColumn("shard", every_shard)
     grid = grid.join(sketches, ["month", "shard"], "left")
 
-    pairs = grid.toDF("first_month", "shard", "a").join(grid.toDF("second_month", "shard", "b"), "shard")
-    sizes = {"in_either": "coalesce(theta_union(a, b), a, b)", "in_both": "theta_intersection(a, b)"}
+    first, second = grid.toDF("first_month", "shard", "a"), grid.toDF("second_month", "shard", "b")
+    pairs = first.join(second, "shard").where("first_month < second_month")
+    sizes = {
+        "in_either": "coalesce(theta_union(a, b), a, b)",
+        "in_both": "theta_intersection(a, b)",
+    }
     totals = (
         F.expr(f"bigint(round(coalesce(sum(theta_sketch_estimate({sketch})), 0))) AS {name}")
         for name, sketch in sizes.items()
     )
-    return pairs.where("first_month < second_month").groupBy("first_month", "second_month").agg(*totals)
+    return pairs.groupBy("first_month", "second_month").agg(*totals)
 
 
 def approx_stay_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -37,4 +37,5 @@ def float_to_integer(column: str, sql_type: str = "int") -> Column:
 
 def band(column: str, width: int, highest: int) -> Column:
     """The lower edge of the value's band; null for values outside 0..``highest``."""
-    return F.expr(f"if(`{column}` BETWEEN 0 AND {highest}, `{column}` - `{column}` % {width}, NULL)")
+    edge = f"`{column}` - `{column}` % {width}"
+    return F.expr(f"if(`{column}` BETWEEN 0 AND {highest}, {edge}, NULL)")

@@ -81,7 +81,8 @@ def arrivals_cube(spark: SparkSession, source: StarSource) -> DataFrame:
     dimensions = (PORTS, MODES, STATES, VISA_TYPES)
     fields = [*(dimension.key for dimension in dimensions), "age_band"]
     records = open_star(spark, source).keyed(*dimensions)
-    cells = records.withColumn("age_band", F.coalesce(age_band(), F.lit(-1))).groupBy(*fields).count()
+    records = records.withColumn("age_band", F.coalesce(age_band(), F.lit(-1)))
+    cells = records.groupBy(*fields).count()
     return cells.cube(*fields).agg(
         F.grouping_id().cast("int").alias("rolled_up"), F.sum("count").alias("arrival_count")
     )

@@ -22,7 +22,7 @@ def residence_rollup(spark: SparkSession, source: StarSource) -> DataFrame:
     star = open_star(spark, source)
     records = star.dimensions.with_labels(star.keyed(COUNTRIES), COUNTRIES)
     levels = ["i94yr", "region_name", COUNTRIES.key]
-    grain = "CASE grouping_id() WHEN 0 THEN 'country' WHEN 1 THEN 'region' ELSE 'total' END AS grain"
+    grain = "decode(grouping_id(), 0, 'country', 1, 'region', 'total') AS grain"
     return (
         records.groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(F.expr(grain), arrival_count(), admissions())
@@ -43,9 +43,10 @@ def monthly_region_series(spark: SparkSession, source: StarSource) -> DataFrame:
 
     by_month = Window.partitionBy("region_name").orderBy(F.expr("bigint(i94yr) * 12 + i94mon"))
     before = F.sum("arrival_count").over(by_month.rangeBetween(-1, -1))
+    in_year = Window.partitionBy(*year).orderBy("i94mon")
     return months.withColumns(
         {
-            "year_to_date": F.sum("arrival_count").over(Window.partitionBy(*year).orderBy("i94mon")),
+            "year_to_date": F.sum("arrival_count").over(in_year),
             "month_change": F.try_divide(F.col("arrival_count") - before, before),
         }
     )
@@ -98,6 +99,7 @@ def port_market_similarity(spark: SparkSession, source: StarSource, peers: int =
     """For each port, the ports with the most similar mix of source countries, by cosine."""
     records = open_star(spark, source).keyed(PORTS, COUNTRIES)
     known = (F.col(PORTS.key) != PORTS.default) & (F.col(COUNTRIES.key) != COUNTRIES.default)
-    profiles = materialize(records.where(known).groupBy(PORTS.key, COUNTRIES.key).count(), "profiles")
+    profiles = records.where(known).groupBy(PORTS.key, COUNTRIES.key).count()
+    profiles = materialize(profiles, "profiles")
     nearest = nearest_by_cosine(profiles, PORTS.key, COUNTRIES.key, "count", peers)
     return nearest.withColumnRenamed("peer", "peer_port_id")

@@ -9,5 +9,6 @@ reachable AS (
 visitors AS (SELECT admnum, min(other) AS visitor_id FROM reachable GROUP BY admnum)
 SELECT admnum, visitor_id, number_count, entry_count
 FROM visitors
-JOIN (SELECT visitor_id, count(DISTINCT admnum) AS number_count, count(DISTINCT cicid) AS entry_count
+JOIN (SELECT visitor_id, count(DISTINCT admnum) AS number_count,
+             count(DISTINCT cicid) AS entry_count
       FROM visitors JOIN pairs USING (admnum) GROUP BY visitor_id) USING (visitor_id)

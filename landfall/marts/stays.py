@@ -33,16 +33,16 @@ def stay_length_stats(spark: SparkSession, source: Source) -> DataFrame:
     group = [VISA_TYPES.key, MODES.key]
     histogram = data.stays(data.keyed(VISA_TYPES, MODES)).groupBy(*group, "nights").count()
     whole = Window.partitionBy(*group)
-    sums = {"so_far": F.sum("count").over(whole.orderBy("nights")), "all": F.sum("count").over(whole)}
     return (
-        histogram.withColumns(sums)
+        histogram.withColumn("so_far", F.sum("count").over(whole.orderBy("nights")))
+        .withColumn("stays", F.sum("count").over(whole))
         .groupBy(*group)
         .agg(
             F.expr("sum(count) AS stay_count"),
             F.expr("sum(count * nights) AS total_nights"),
             F.expr("sum(count * nights) / sum(count) AS mean_nights"),
-            F.expr("min(if(so_far * 100 >= `all` * 50, nights, NULL)) AS median_nights"),
-            F.expr("min(if(so_far * 100 >= `all` * 90, nights, NULL)) AS p90_nights"),
+            F.expr("min(if(so_far * 100 >= stays * 50, nights, NULL)) AS median_nights"),
+            F.expr("min(if(so_far * 100 >= stays * 90, nights, NULL)) AS p90_nights"),
         )
     )
 
@@ -83,7 +83,8 @@ def visitor_nights_by_month(spark: SparkSession, source: Source) -> DataFrame:
     stays = data.dimensions.with_keys(data.stays(data.current_records()), COUNTRIES)
     spans = stays.where("nights > 0").groupBy(COUNTRIES.key, "arrdate", "depdate").count()
     months = "explode(sequence(trunc(arrival, 'month'), date_sub(departure, 1), INTERVAL 1 MONTH))"
-    nights = "datediff(least(departure, add_months(month_start, 1)), greatest(arrival, month_start))"
+    next_month = "add_months(month_start, 1)"
+    nights = f"datediff(least(departure, {next_month}), greatest(arrival, month_start))"
     return (
         spans.withColumns({"arrival": day_to_date("arrdate"), "departure": day_to_date("depdate")})
         .withColumn("month_start", F.expr(months))
@@ -98,7 +99,7 @@ def overstay_rates(spark: SparkSession, source: Source) -> DataFrame:
     records = data.dimensions.with_keys(data.current_records(), VISA_TYPES).withColumns(
         {"due": date_to_day(parse_mmddyyyy("dtaddto")), "gone": valid_day("depdate", data.run_day)}
     )
-    # Counting conditionally parses each date once; a filter would be pushed down and parse it again.
+    # Conditional counts parse each date once; a filter would be pushed down and parse it again.
     was_due = f"due >= 0 AND due < {data.run_day}"
     return (
         records.groupBy(VISA_TYPES.key)

@@ -50,7 +50,8 @@ def admission_linkage(spark: SparkSession, source: Source) -> DataFrame:
 
     # Each entry is counted with its lowest number, so that a visitor's counts can be added up.
     credited = entries.groupBy(F.col("lowest").alias("admnum")).agg(F.count("*").alias("entries"))
-    numbers = materialize(credited.join(components, "admnum", "full_outer").fillna(0, "entries"), "numbers")
+    numbers = credited.join(components, "admnum", "full_outer").fillna(0, "entries")
+    numbers = materialize(numbers, "numbers")
     linked = numbers.where("component IS NOT NULL")
     visitors = linked.groupBy("component").agg(
         F.min("admnum").alias("visitor_id"),

@@ -72,8 +72,8 @@ class Dimension(CheckedField):
 class DayColumn(CheckedField):
     """A raw column of day numbers, valid from day 0 through ``last_day``.
 
-    The check gives 1 for a valid day and -1 for a missing one. ``fallback`` names a year and a month
-    column; missing and invalid days then become the first of that month instead of null.
+    The check gives 1 for a valid day and -1 for a missing one. ``fallback`` names a year and a
+    month column; missing and invalid days then become the first of that month instead of null.
     """
 
     name: str

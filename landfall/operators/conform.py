@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def conform(rows: DataFrame, star: Star, dimensions: Dimensions) -> DataFrame:
 
 def audited_columns(star: Star) -> list[str]:
     """The columns of conformed rows that the saved fact and its reports need."""
-    findings = (name for each in star.fields for name in (each.missing, each.incorrect, each.invalid))
-    return [*star.fact_types, *findings]
+    findings = ((field.missing, field.incorrect, field.invalid) for field in star.fields)
+    return [*star.fact_types, *chain.from_iterable(findings)]
 
 
 def is_invalid(*fields: CheckedField) -> Column:

@@ -69,8 +69,10 @@ def broken_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def layout_summary(headers: DataFrame, broken: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file: its line counts by kind, and the required columns that its header lacks."""
-    counts = {f"{reason}_lines": F.count_if(F.col("reason") == reason) for reason in REASONS}
-    by_file = broken.groupBy(SOURCE_FILE).agg(*(count.alias(name) for name, count in counts.items()))
+    counts = {f"{reason}_lines": f"count_if(reason = '{reason}')" for reason in REASONS}
+    by_file = broken.groupBy(SOURCE_FILE).agg(
+        *(F.expr(count).alias(name) for name, count in counts.items())
+    )
     present = F.coalesce("names", F.array())
     missing = F.array_except(F.lit(sorted(name.lower() for name in required)), present)
     return (

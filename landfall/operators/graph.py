@@ -58,7 +58,8 @@ def _simple_edges(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    around = edges.selectExpr("stack(4, low, low, low, high, high, high, high, low) AS (node, other)")
+    both_ways_and_self = "stack(4, low, high, high, low, low, low, high, high) AS (node, other)"
+    around = edges.selectExpr(both_ways_and_self)
     leader = F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("leader")
     return materialize(around.groupBy("node").agg(leader), "leaders")
 

@@ -24,7 +24,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str], *group: str) -> DataFr
         for number, name in enumerate(columns)
     )
     stacked = f"stack({len(columns)}, {', '.join(cells)}) AS (_column, _integer, _text)"
-    counts = rows.selectExpr(*group, stacked).groupBy(*group, "_column", "_integer", "_text").count()
+    values = rows.selectExpr(*group, stacked)
+    counts = values.groupBy(*values.columns).count()
     return counts.select(
         *group,
         F.get(F.lit(list(columns)), F.col("_column")).alias("column_name"),

@@ -11,7 +11,9 @@ from landfall.runtime.scratch import materialize
 PASSES_PER_JOB = 4
 
 
-def rake(cells: DataFrame, margins: Sequence[str], total: str, weight: str, passes: int) -> DataFrame:
+def rake(
+    cells: DataFrame, margins: Sequence[str], total: str, weight: str, passes: int
+) -> DataFrame:
     """Scale ``weight`` so that along each margin in turn it sums to what ``total`` sums to.
 
     ``cells`` is the contingency table, with one row per combination of the margins' values. All

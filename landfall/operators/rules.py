@@ -23,18 +23,19 @@ def association_rules(
     """
     cells = materialize(rows.groupBy(*columns).count(), "combinations")
     (total,) = cells.selectExpr("coalesce(sum(count), 0)").first()
-    items = F.array_compact(F.array(*(F.expr(f"'{name}=' || string(`{name}`)") for name in columns)))
+    items = F.array(*(F.expr(f"'{name}=' || string(`{name}`)") for name in columns))
     frequent = (
         cells.cube(*columns)
         .agg(F.sum("count").alias("n"), F.bit_count(F.grouping_id()).alias("left_out"))
         .where(F.col("n") >= math.ceil(Decimal(str(min_support)) * total))
-        .withColumn("items", items)
+        .withColumn("items", F.array_compact(items))
         .where(f"size(items) + left_out = {len(columns)} AND size(items) > 0")
     )
     frequent = materialize(frequent.select("items", "n"), "itemsets")
     return (
         frequent.selectExpr("items", "explode(items) AS consequent", "n AS support_count")
-        .withColumns({"given": F.array_remove("items", F.col("consequent")), "then": F.array("consequent")})
+        .withColumn("given", F.array_remove("items", F.col("consequent")))
+        .withColumn("then", F.array("consequent"))
         .join(frequent.toDF("given", "given_count"), "given")
         .join(frequent.toDF("then", "then_count"), "then")
         .selectExpr(

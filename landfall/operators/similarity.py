@@ -55,7 +55,7 @@ def nearest_by_cosine(
     as_peers = cells.toDF(*cells.columns).withColumn("row", every).withColumn("column", own)
 
     def unit_rows(part: pd.DataFrame) -> pd.DataFrame:
-        matrix = part.pivot(index="item", columns="feature", values="weight").fillna(0).astype(float)
+        matrix = part.pivot(index="item", columns="feature", values="weight").fillna(0)
         return matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
 
     def best_in_tile(items: pd.DataFrame, peers: pd.DataFrame) -> pd.DataFrame:

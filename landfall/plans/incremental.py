@@ -6,7 +6,7 @@ matter, and a merge can be repeated, whether it had finished or not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +16,12 @@ from landfall.functions.days import valid_day
 from landfall.model import SOURCE_FILE
 from landfall.operators.keys import file_versions
 from landfall.runtime import filesystem
-from landfall.runtime.scratch import materialize, scratch_folder
+from landfall.runtime.scratch import scratch_folder, scratch_scope
 from landfall.sources.dataset import Source, open_arrivals
+from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.merge import merge_into
 from landfall.warehouse.table import Table
 
-_NOT_MERGED_YET = "NOT arrays_overlap(saved.files, new.files)"
-_ADD_FILE = {"files": "concat(saved.files, new.files)"}
-
 _ENTRY_TYPES = {
     **COLUMNS,
     SOURCE_FILE: "string",
@@ -42,9 +40,28 @@ _PORT_MONTH_TYPES = {
 }
 
 
-def _unmerged(table: Table, names: Sequence[str]) -> list[str]:
-    merged = {name for (name,) in table.read().select(F.explode("files")).distinct().collect()}
-    return [name for name in names if name not in merged]
+def _merge_deliveries(
+    table: Table,
+    deliveries: Deliveries,
+    names: Sequence[str] | None,
+    changes_of: Callable[[Sequence[str]], DataFrame],
+    key: Sequence[str],
+    update: Mapping[str, str],
+) -> None:
+    """Work out the changes of all the deliveries in one scan, then merge them one by one."""
+    if names is None:
+        merged = {name for (name,) in table.read().select(F.explode("files")).distinct().collect()}
+        names = [name for name in deliveries.names() if name not in merged]
+    update = {**update, "files": "concat(saved.files, new.files)"}
+    with scratch_scope(table.spark):
+        changes = changes_of(names).withColumn("files", F.array(SOURCE_FILE))
+        path, types = scratch_folder(table.spark, "changes"), dict(changes.dtypes)
+        staged = Table(table.spark, path, types, "parquet", (SOURCE_FILE,), rebalance=False)
+        staged.create(changes)
+        changes = staged.read()
+        for name in names:
+            delivery = changes.where(F.col(SOURCE_FILE) == name)
+            merge_into(table, delivery, key, update, "NOT arrays_overlap(saved.files, new.files)")
 
 
 def fact_upsert(
@@ -69,23 +86,14 @@ def fact_upsert(
             for column in (*attributes, SOURCE_FILE)
         },
         "versions": "saved.versions + new.versions",
-        **_ADD_FILE,
     }
 
-    names = _unmerged(table, data.deliveries.names()) if names is None else names
-    entries = file_versions(data.records(names), "cicid", attributes).selectExpr(
-        "cicid",
-        "version.*",
-        SOURCE_FILE,
-        "versions",
-        f"array({SOURCE_FILE}) AS files",
-        f"{SOURCE_FILE} AS inserted_by",
-    )
-    entries = materialize(entries, "entries", partition_by="inserted_by")
-    for name in names:
-        delivery = entries.where(F.col("inserted_by") == name)
-        merge_into(table, delivery, ["cicid"], update, _NOT_MERGED_YET)
+    def entries_of(names: Sequence[str]) -> DataFrame:
+        return file_versions(data.records(names), "cicid", attributes).selectExpr(
+            "cicid", "version.*", SOURCE_FILE, "versions", f"{SOURCE_FILE} AS inserted_by"
+        )
 
+    _merge_deliveries(table, data.deliveries, names, entries_of, ["cicid"], update)
     first_file = F.array_min("files").alias("first_file")
     return table.read().select(*COLUMNS, SOURCE_FILE, first_file, "versions")
 
@@ -105,21 +113,16 @@ def mart_incremental_refresh(
     path = filesystem.join(output_dir or scratch_folder(spark, "merged"), "port_months")
     table = Table(spark, path, _PORT_MONTH_TYPES, "parquet", ("i94yr",))
     key, counts = ["i94yr", "i94mon", "port_id"], ["arrival_count", "departure_count"]
-    update = {**{count: f"saved.{count} + new.{count}" for count in counts}, **_ADD_FILE}
+    update = {count: f"saved.{count} + new.{count}" for count in counts}
 
-    names = _unmerged(table, data.deliveries.names()) if names is None else names
-    totals = (
-        data.dimensions.with_keys(data.records(names), PORTS)
-        .groupBy(SOURCE_FILE, *key)
-        .agg(
+    def totals_of(names: Sequence[str]) -> DataFrame:
+        records = data.dimensions.with_keys(data.records(names), PORTS)
+        return records.groupBy(SOURCE_FILE, *key).agg(
             F.count("*").alias("arrival_count"),
             F.count(valid_day("depdate", LAST_DEPARTURE_DAY)).alias("departure_count"),
         )
-    )
-    totals = materialize(totals.withColumn("files", F.array(SOURCE_FILE)), "port-months")
-    for name in names:
-        merge_into(table, totals.where(F.col(SOURCE_FILE) == name), key, update, _NOT_MERGED_YET)
 
+    _merge_deliveries(table, data.deliveries, names, totals_of, key, update)
     return table.read().selectExpr(
         *key, *counts, "cast(size(files) AS bigint) AS file_count", "array_max(files) AS last_file"
     )

@@ -26,7 +26,7 @@ from landfall.warehouse.table import Table
 
 
 def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text deliveries in the fact's types, row for row. What is no plain number becomes null."""
+    """The text deliveries in the fact's types, row for row, with null for what is no number."""
     return select_typed(read_table(spark, data_dir, "arrivals_text"), arrivals_star().row_types)
 
 
@@ -61,7 +61,8 @@ def stage_deliveries(deliveries: DeliveryFolder, output_dir: str) -> DataFrame:
     staging = Table(spark, filesystem.join(output_dir, "staging"), dict(rows.dtypes), PARQUET)
     staging.create(rows)
 
-    counts = staging.read().groupBy(SOURCE_FILE, "source_format").agg(F.count("*").alias("rec_read"))
+    files = staging.read().groupBy(SOURCE_FILE, "source_format")
+    counts = files.agg(F.count("*").alias("rec_read"))
     report = Table(spark, filesystem.join(output_dir, "reports", "rows_read"), dict(counts.dtypes))
     report.create(counts)
     return staging.read()

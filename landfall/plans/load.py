@@ -52,7 +52,8 @@ def star_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = scratch_folder(spark, "deliveries")
     aliases = export_deliveries(read_table(spark, data_dir, "arrivals_text"), folder, CSV)
     deliveries = DeliveryFolder(spark, folder, multiline_csv=True, aliases=aliases)
-    return star_load(spark, Arrivals(deliveries, CodeLists.from_tables(spark, data_dir)), output_dir)
+    data = Arrivals(deliveries, CodeLists.from_tables(spark, data_dir))
+    return star_load(spark, data, output_dir)
 
 
 def completeness_report(

@@ -15,7 +15,12 @@ from landfall.runtime.scratch import scratch_folder
 from landfall.runtime.session import run_together
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.warehouse.compaction import compact_fact
-from landfall.warehouse.integrity import check_foreign_keys, insert_members, rekey_fact
+from landfall.warehouse.integrity import (
+    check_calendar,
+    check_foreign_keys,
+    insert_members,
+    rekey_fact,
+)
 from landfall.warehouse.loader import StarLoader, save_dimensions
 from landfall.warehouse.star import Warehouse
 
@@ -37,6 +42,15 @@ def star_integrity_check(
     return check_foreign_keys(loader.warehouse)
 
 
+def calendar_integrity_check(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Load what is pending, then verify that the calendar has each saved arrival date just once."""
+    loader = open_loader(spark, source, output_dir)
+    loader.load_pending()
+    return check_calendar(loader.warehouse)
+
+
 def late_member_rekey(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

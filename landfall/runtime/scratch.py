@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from landfall.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scopes: list[str] = []
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,7 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nobody has used before."""
-    parent = _scopes[-1] if _scopes else _shared_folder(spark)
+    parent = _scope.get() or _shared_folder(spark)
     return filesystem.join(parent, f"landfall-{purpose}-{uuid.uuid4().hex}")
 
 
@@ -41,25 +42,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch data of a block in one new folder, and remove that folder afterwards.
 
-    Results are lazy and may read scratch data, so consume them inside the block. A scope covers
-    all threads of the application.
+    Results are lazy and may read scratch data, so consume them inside the block.
     """
     folder = scratch_folder(spark, "run")
     system, location = filesystem.locate(spark, folder)
     system.mkdirs(location)
-    _scopes.append(folder)
+    outer = _scope.set(folder)
     try:
         yield
     finally:
-        _scopes.remove(folder)
+        _scope.reset(outer)
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and continue from that table.
 
     This cuts the lineage, and later joins see the true size of the rows instead of an estimate.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

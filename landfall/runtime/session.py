@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,5 +43,6 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Returns their results in order. A failure is raised after all of them have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_job_group = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [future.result() for future in futures]

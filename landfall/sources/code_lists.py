@@ -52,7 +52,7 @@ class CodeLists(Dimensions):
     def from_csv(
         cls, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
     ) -> CodeLists:
-        """Read ``<list>.csv`` from a folder; ``file_names`` names lists that are called otherwise."""
+        """Read ``<list>.csv`` from a folder, or the file that ``file_names`` gives for a list."""
 
         def read(name: str) -> DataFrame:
             path = filesystem.join(folder, (file_names or {}).get(name, f"{name}.csv"))

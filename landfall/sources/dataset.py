@@ -84,4 +84,6 @@ def open_arrivals(spark: SparkSession, source: Source) -> Arrivals:
 
 def open_code_lists(spark: SparkSession, source: Source) -> CodeLists:
     """The code lists alone, for jobs that need no deliveries."""
-    return source.dimensions if isinstance(source, Arrivals) else CodeLists.from_tables(spark, source)
+    if isinstance(source, Arrivals):
+        return source.dimensions
+    return CodeLists.from_tables(spark, source)

@@ -110,7 +110,8 @@ class DeliveryFolder:
             if schema.names:
                 layouts[_format_of(entry), schema].append(entry)
         scans = [self._scan(*layout, group) for layout, group in layouts.items()]
-        return union_all([select_typed(scan, types) for scan in scans] or [empty(self.spark, types)])
+        typed = [select_typed(scan, types) for scan in scans]
+        return union_all(typed) if typed else empty(self.spark, types)
 
     def _name(self, entry: Entry) -> str:
         return self.aliases.get(entry.name, entry.name)

@@ -7,6 +7,7 @@ pages that start in its range. The decoding itself is done by pandas.
 
 from __future__ import annotations
 
+import io
 import math
 import re
 import sys
@@ -26,6 +27,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 SPLIT_BYTES = 128 << 20
 _BATCH_BYTES = 16 << 20
+_BUFFER_BYTES = 4 << 20
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,7 +74,7 @@ def _uri(path: str) -> str:
 def _open(path: str) -> Iterator[_RangeReader]:
     """Open a Hadoop path through Arrow's file systems: local, HDFS, S3 or GCS."""
     system, location = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", _uri(path)))
-    with system.open_input_file(location) as stream:
+    with io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES) as stream:
         yield _RangeReader(stream, convert_dates=False, convert_text=False, compression=None)
 
 

@@ -41,4 +41,5 @@ TABLES = {**DELIVERIES, **CODE_LISTS}
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(filesystem.join(data_dir, f"{name}.parquet"))
+    path = filesystem.join(data_dir, f"{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)

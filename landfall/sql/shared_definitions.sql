@@ -93,11 +93,12 @@ defaults (dimension, key_column, member_id) AS (
 ),
 numbered AS (
     SELECT column_name, min(member_id) AS member_id,
-           try_cast(regexp_extract(member_id, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT) AS code
+           try_cast(regexp_extract(member_id, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS BIGINT)
+               AS code
     FROM members
     GROUP BY ALL
 ),
--- Typed rows of either origin with their repaired keys and dates, and their invalid values as bad_*.
+-- Typed rows of either origin with their repaired keys and dates, and invalid values as bad_*.
 conformed AS (
     SELECT t.*,
         coalesce(a.member_id, '99') AS addr_id,

@@ -40,7 +40,8 @@ class _RunningCounts(StreamJob):
     def counts(self) -> Table:
         day, member = self.key
         numbers = dict.fromkeys((*self.measures, "batch"), "bigint")
-        return self.table("counts", {day: "date", member: "string", **numbers, "year": "int"}, "year")
+        types = {day: "date", member: "string", **numbers, "year": "int"}
+        return self.table("counts", types, "year")
 
     def dated_rows(self) -> DataFrame:
         return self.data.rows().where("cicid IS NOT NULL").where(self.data.has_arrival_day)
@@ -69,7 +70,8 @@ class DailyPortCounts(_RunningCounts):
 
     def changes(self) -> DataFrame:
         rows = self.data.dimensions.with_keys(self.dated_rows(), PORTS)
-        return rows.selectExpr("cicid", "arrdate", PORTS.key, f"arrdate DIV {PERIOD_DAYS} AS period")
+        period = f"arrdate DIV {PERIOD_DAYS} AS period"
+        return rows.selectExpr("cicid", "arrdate", PORTS.key, period)
 
     def count(self, batch: DataFrame) -> DataFrame:
         days = batch.groupBy(day_to_date("arrdate").alias("arr_date"), PORTS.key)

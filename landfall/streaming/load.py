@@ -74,7 +74,9 @@ class QualityMonitor(StreamJob):
         return self.report.read()
 
 
-def stream_star_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The fact that :class:`StarLoad` saves when all arrivals are replayed to it."""
     return replay(StarLoad, spark, data_dir, output_dir)
 

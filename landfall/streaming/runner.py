@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.arrivals import RUN_DATE
 from landfall.model import SOURCE_FILE, ddl
 from landfall.runtime import filesystem
-from landfall.runtime.scratch import scratch_folder
-from landfall.runtime.session import settings
+from landfall.runtime.scratch import scratch_folder, scratch_scope
+from landfall.runtime.session import is_local, settings
 from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Arrivals
 from landfall.sources.deliveries import DeliveryTable
@@ -23,7 +23,7 @@ from landfall.sources.tables import TABLES, read_table
 from landfall.streaming.distinct import first_sightings
 from landfall.warehouse.table import Table
 
-# State per entry or visitor outgrows the heap, so it lives on disk unless the session says otherwise.
+# State per entry or visitor outgrows the heap, so by default it is kept on disk.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,13 +80,20 @@ class StreamJob(ABC):
             self.changes()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", filesystem.join(self.output_dir, "_checkpoint"))
-            .foreachBatch(self.save)
+            .foreachBatch(self._save_and_tidy)
             .trigger(**trigger)
         )
         chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        if is_local(self.spark):
+            # Every batch opens all state partitions, and one machine gains nothing from hundreds.
+            chosen["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with settings(self.spark, chosen):
             return writer.start()
 
+    def _save_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.save(batch, batch_id)
+
     def unseen(self, batch: DataFrame, batch_id: int, scope: str = SOURCE_FILE) -> DataFrame:
         """The batch's distinct rows that this job has not had before."""
         return first_sightings(batch, batch_id, filesystem.join(self.output_dir, "seen"), scope)

@@ -80,8 +80,8 @@ class EntrySessions(StreamJob):
     def changes(self) -> DataFrame:
         visitors = self.data.admissions().where(self.data.has_arrival_day).groupBy("admnum")
         # Positions in the sorted days at which a session starts, and the one past the last day.
-        breaks = f"""filter(sequence(0, size(days)),
-                            i -> coalesce(get(days, i) - get(days, i - 1) > {SESSION_GAP_DAYS}, true))"""
+        long_gap = f"get(days, i) - get(days, i - 1) > {SESSION_GAP_DAYS}"
+        breaks = f"filter(sequence(0, size(days)), i -> coalesce({long_gap}, true))"
         sessions = """transform(slice(breaks, 2, size(breaks)), (stop, i) -> struct(
                           days[breaks[i]] AS first_day,
                           days[stop - 1] AS last_day,

@@ -37,6 +37,27 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("passed", F.expr("null_rows = 0 AND dangling_rows = 0"))
 
 
+def check_calendar(warehouse: Warehouse) -> DataFrame:
+    """Per calendar month, the fact's dates and those that the calendar lacks, repeats or has spare.
+
+    Spare dates are left behind when a corrected delivery no longer has them, and are no fault.
+    """
+    day = warehouse.star.calendar_date
+    used = warehouse.read_fact().select(day).dropna().distinct().withColumn("used", F.lit(True))
+    listed = warehouse.calendar.read().groupBy(day).agg(F.count("*").alias("listed"))
+    return (
+        used.join(listed, day, "full_outer")
+        .groupBy(F.trunc(day, "month").alias("month_start"))
+        .agg(
+            F.expr("count(used) AS fact_dates"),
+            F.expr("count_if(listed IS NULL) AS missing_dates"),
+            F.expr("count_if(listed > 1) AS repeated_dates"),
+            F.expr("count_if(used IS NULL) AS spare_dates"),
+        )
+        .withColumn("passed", F.expr("missing_dates = 0 AND repeated_dates = 0"))
+    )
+
+
 def insert_default_members(warehouse: Warehouse) -> list[Dimension]:
     """Add its default member to each saved dimension that lacks it, and return those dimensions."""
 

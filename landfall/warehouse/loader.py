@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ from landfall.operators.conform import (
 from landfall.operators.dimensions import Dimensions
 from landfall.operators.frames import from_dicts
 from landfall.operators.keys import COPIES, clean_rows, count_copies
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import run_together
 from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load_id
@@ -80,9 +80,8 @@ class StarLoader:
         self.load(found, with_dimensions=True)
 
     def pending(self) -> list[str]:
-        """The deliveries that the load log does not list."""
-        logged = self.warehouse.load_log.read().select(SOURCE_FILE).distinct()
-        finished = {name for (name,) in logged.collect()}
+        """The deliveries whose last load, if there was one, did not finish."""
+        finished = self._finished_runs()
         return [name for name in self.deliveries.names() if name not in finished]
 
     def load_pending(self, run_no: int | None = None, per_commit: int | None = None) -> list[str]:
@@ -92,13 +91,10 @@ class StarLoader:
         staged at once and the work that a crash can cost. By default all go together.
         """
         names = self.pending()
-        if not names:
-            log.info("no new deliveries")
-            return names
-        run_no = run_no or self._next_run_no()
-        step = per_commit or len(names)
+        log.info("%d deliveries to load", len(names))
+        step = per_commit or len(names) or 1
         for start in range(0, len(names), step):
-            self.load(names[start : start + step], run_no, with_dimensions=start == 0)
+            run_no = self.load(names[start : start + step], run_no, with_dimensions=start == 0)
         return names
 
     def load_fact(self, names: Sequence[str] | None = None) -> None:
@@ -114,37 +110,41 @@ class StarLoader:
         run_no: int | None = None,
         with_dimensions: bool = False,
         after_fact: Callable[[], None] = lambda: None,
-    ) -> None:
-        """Load deliveries together. They are read and conformed once, into a staging table.
+    ) -> int:
+        """Load deliveries together, and return the run number under which they are logged.
 
+        They are read and conformed once, into a staging table that feeds all outputs.
         ``after_fact`` runs when the fact rows are saved; by raising it leaves the load unfinished.
         """
-        warehouse, star = self.warehouse, self.warehouse.star
+        spark, finished = self.warehouse.spark, self._finished_runs()
+        run_no = run_no or max(finished.values(), default=0) + 1
 
         def rebuild_dimensions() -> None:
             if with_dimensions:
-                save_dimensions(self.dimensions, warehouse)
+                save_dimensions(self.dimensions, self.warehouse)
 
         if not names:
-            return rebuild_dimensions()
-        staged, _ = run_together(warehouse.spark, [lambda: self._save_fact(names), rebuild_dimensions])
-        after_fact()
+            rebuild_dimensions()
+            return run_no
+        if reloaded := finished.keys() & set(names):
+            # An entry without counts makes a delivery pending again, in case this load stops.
+            self._log({SOURCE_FILE: name, LOAD_ID: new_load_id()} for name in reloaded)
 
         load_id = new_load_id()
-        records = staged.where(F.isnotnull(star.key))
-        invalid = invalid_values(records, star.fields, SOURCE_FILE, star.key)
-        examples = invalid_examples(invalid, star.key, EXAMPLES_PER_FIELD)
-        new_dates, saved, read, *_ = run_together(
-            warehouse.spark,
-            [
-                lambda: self._extend_calendar(records),
-                lambda: warehouse.saved_rows(names).collect(),
-                lambda: self._rows_read(staged).collect(),
-                lambda: warehouse.save_report("quality", quality_counts(records, star), load_id),
-                lambda: warehouse.save_report("invalid_examples", examples, load_id),
-            ],
-        )
-        self._commit(names, load_id, run_no or self._next_run_no(), [*read, *saved, *new_dates])
+        with scratch_scope(spark):
+            staged, _ = run_together(spark, [partial(self._save_fact, names), rebuild_dimensions])
+            after_fact()
+            counts = self._save_calendar_and_reports(staged, names, load_id)
+        self._log(_reconciled(names, counts, {LOAD_ID: load_id, "run_no": run_no}))
+        return run_no
+
+    def _finished_runs(self) -> dict[str, int]:
+        if not self.warehouse.load_log.exists():
+            return {}
+        return dict(self.warehouse.finished_loads().select(SOURCE_FILE, "run_no").collect())
+
+    def _log(self, entries: Iterable[dict]) -> None:
+        self.warehouse.load_log.append(from_dicts(self.warehouse.spark, entries, LOAD_LOG_TYPES))
 
     def _save_fact(self, names: Sequence[str]) -> DataFrame:
         """Stage the distinct rows with their findings, save those with a key, and return all."""
@@ -155,38 +155,51 @@ class StarLoader:
         self.warehouse.save_fact(staged.where(F.isnotnull(star.key)), names)
         return staged
 
-    def _next_run_no(self) -> int:
-        load_log = self.warehouse.load_log
-        last = load_log.read().agg(F.max("run_no")).first()[0] if load_log.exists() else None
-        return (last or 0) + 1
-
-    def _rows_read(self, distinct_rows: DataFrame) -> DataFrame:
-        no_key = f"`{self.warehouse.star.key}` IS NULL"
-        return distinct_rows.groupBy(SOURCE_FILE).agg(
+    def _save_calendar_and_reports(
+        self, staged: DataFrame, names: Sequence[str], load_id: str
+    ) -> list[Row]:
+        """Returns the counts for the load log, in up to three rows per delivery."""
+        warehouse, star = self.warehouse, self.warehouse.star
+        records = staged.where(F.isnotnull(star.key))
+        invalid = invalid_values(records, star.fields, SOURCE_FILE, star.key)
+        examples = invalid_examples(invalid, star.key, EXAMPLES_PER_FIELD)
+        rows_read = staged.groupBy(SOURCE_FILE).agg(
             F.expr(f"sum({COPIES}) AS rec_read"),
-            F.expr(f"sum(if({no_key}, {COPIES}, 0)) AS null_key_rows"),
-            F.expr(f"sum(if({no_key}, 0, {COPIES} - 1)) AS repeated_rows"),
+            F.expr(f"sum(if(`{star.key}` IS NULL, {COPIES}, 0)) AS null_key_rows"),
+            F.expr(f"sum(if(`{star.key}` IS NULL, 0, {COPIES} - 1)) AS repeated_rows"),
         )
+        new_dates, saved, read, *_ = run_together(
+            warehouse.spark,
+            [
+                lambda: self._extend_calendar(records),
+                lambda: warehouse.saved_rows(names).collect(),
+                rows_read.collect,
+                lambda: warehouse.save_report("quality", quality_counts(records, star), load_id),
+                lambda: warehouse.save_report("invalid_examples", examples, load_id),
+            ],
+        )
+        return [*read, *saved, *new_dates]
 
     def _extend_calendar(self, records: DataFrame) -> list[Row]:
         """Add new dates, and count each for the first delivery that has it."""
         day = self.warehouse.star.calendar_date
-        dates = materialize(records.select(day, SOURCE_FILE).distinct(), "dates")
-        first = self.warehouse.new_dates(dates).groupBy(day).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
-        counts = first.groupBy(SOURCE_FILE).agg(F.count("*").alias("new_dates")).collect()
-        self.warehouse.extend_calendar(dates)
+        dates = self.warehouse.new_dates(records.select(day, SOURCE_FILE).distinct())
+        dates = materialize(dates.groupBy(day).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE)), "dates")
+        counts = dates.groupBy(SOURCE_FILE).agg(F.count("*").alias("new_dates")).collect()
+        if counts:
+            self.warehouse.extend_calendar(dates)
         return counts
 
-    def _commit(self, names: Sequence[str], load_id: str, run_no: int, counts: list[Row]) -> None:
-        """Reconcile the counts of each delivery, then enter them all in the load log."""
-        blank = {**dict.fromkeys(LOAD_LOG_TYPES, 0), LOAD_ID: load_id, "run_no": run_no}
-        entries = {name: {**blank, SOURCE_FILE: name} for name in names}
-        for row in counts:
-            entries[row[SOURCE_FILE]].update(row.asDict())
-        for name, entry in entries.items():
-            expected = entry["rec_read"] - entry["null_key_rows"] - entry["repeated_rows"]
-            if entry["rec_saved"] != expected:
-                raise ReconciliationError(f"{name}: saved {entry['rec_saved']} of {expected} records")
-            log.info("%s: read %d rows, saved %d", name, entry["rec_read"], entry["rec_saved"])
-        load_log = self.warehouse.load_log
-        load_log.append(from_dicts(load_log.spark, entries.values(), LOAD_LOG_TYPES))
+
+def _reconciled(names: Sequence[str], counts: Iterable[Row], stamp: dict) -> list[dict]:
+    """A log entry per delivery. Raises unless its saved and dropped rows add up to those read."""
+    blank = dict.fromkeys(LOAD_LOG_TYPES, 0)
+    entries = {name: {**blank, **stamp, SOURCE_FILE: name} for name in names}
+    for row in counts:
+        entries[row[SOURCE_FILE]].update(row.asDict())
+    for name, entry in entries.items():
+        expected = entry["rec_read"] - entry["null_key_rows"] - entry["repeated_rows"]
+        if entry["rec_saved"] != expected:
+            raise ReconciliationError(f"{name}: saved {entry['rec_saved']} of {expected} records")
+        log.info("%s: read %d rows, saved %d", name, entry["rec_read"], entry["rec_saved"])
+    return list(entries.values())

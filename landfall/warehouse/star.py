@@ -104,6 +104,13 @@ class Warehouse:
             raise ValueError(f"the saved fact has no keys for {', '.join(missing)}")
         return self.read_fact()
 
+    def create_views(self) -> None:
+        """Let this session's SQL name the saved tables as their folders are named."""
+        self.read_fact().createOrReplaceTempView(self.star.fact_name)
+        self.calendar.read().createOrReplaceTempView("dates")
+        for each in self.star.dimensions:
+            self.dimension(each).read().createOrReplaceTempView(each.name)
+
     def save_fact(self, rows: DataFrame, batches: Sequence[str]) -> None:
         """Make the conformed ``rows`` the whole content of the named batches."""
         partition = self.fact.partition_by
@@ -118,7 +125,7 @@ class Warehouse:
         self.fact.overwrite_partitions(rows.select(*self.fact.types))
 
     def saved_rows(self, batches: Sequence[str]) -> DataFrame:
-        """Per batch, the rows in the fact's files as ``rec_saved``, counted without parsing them."""
+        """Per batch, the rows in the fact's files as ``rec_saved``, counted as plain lines."""
         lines = self.fact.scan("text", {"value": "string"}).where("value != ''")
         lines = lines.where(F.col(self.batch_column).isin(list(batches)))
         return lines.groupBy(self.batch_column).agg(F.count("*").alias("rec_saved"))
@@ -133,6 +140,7 @@ class Warehouse:
         self.calendar.append(self.new_dates(calendar_of(rows, self.star.calendar_date)))
 
     def finished_loads(self) -> DataFrame:
-        """The log entry of each delivery's last finished load."""
+        """The last log entry of each delivery, unless it marks a reload that has not finished."""
         latest = F.row_number().over(Window.partitionBy(SOURCE_FILE).orderBy(F.desc(LOAD_ID)))
-        return self.load_log.read().withColumn("_age", latest).where("_age = 1").drop("_age")
+        entries = self.load_log.read().withColumn("_age", latest)
+        return entries.where("_age = 1 AND rec_saved IS NOT NULL").drop("_age")

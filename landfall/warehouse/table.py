@@ -64,7 +64,9 @@ class Table:
         types = {**types, **{name: self.types[name] for name in self.partition_by}}
         if not self.exists():
             return empty(self.spark, types)
-        return self.spark.read.format(file_format).schema(ddl(types)).load(self.path)
+        rows = self.spark.read.format(file_format).schema(ddl(types)).load(self.path)
+        # A partition of empty text is read back as null. No table here has null text to tell apart.
+        return rows.fillna("", list(self.partition_by))
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""

@@ -23,30 +23,47 @@ CODE_LISTS = {
         ("99", "Not stated"), (None, "No key"), (None, None), ("AB", "Two\nlines"),
     ],
     "countries": [
-        ("101", "Aria", "North"), ("0101", None, "East"), (" 102", "Boria", None),
-        ("103.9", "Coria", "North"), ("103.9", "Coria", "Far north"), ("tbd", "Doria", "South"),
-        ("999", "Not stated", None), ("0999", "Also not stated", "Nowhere"), (None, "Eoria", "East"),
-        ("1e2", "Exponent", "South"), ("4294967397", "Wraps to 101", "South"), ("-5", "Below", "South"),
+        ("101", "Aria", "North"),
+        ("0101", None, "East"),
+        (" 102", "Boria", None),
+        ("103.9", "Coria", "North"),
+        ("103.9", "Coria", "Far north"),
+        ("tbd", "Doria", "South"),
+        ("999", "Not stated", None),
+        ("0999", "Also not stated", "Nowhere"),
+        (None, "Eoria", "East"),
+        ("1e2", "Exponent", "South"),
+        ("4294967397", "Wraps to 101", "South"),
+        ("-5", "Below", "South"),
     ],
     "arrival_modes": [("1", "Air"), ("2", "Sea"), ("02", "Ferry"), ("9", "Not stated"), ("x", "?")],
     "visa_categories": [("1", "Business"), ("2", "Leisure"), ("2", "Leisure"), ("+3.0", None)],
-    "visa_types": [("B1", "Trade", "§ 1"), ("B2", "Visit", None), ("B2", "Holiday", "§ 2"), ("F", None, None)],
+    "visa_types": [
+        ("B1", "Trade", "§ 1"),
+        ("B2", "Visit", None),
+        ("B2", "Holiday", "§ 2"),
+        ("F", None, None),
+    ],
     "entry_ports": [
-        ("AAA", "Alba harbour"), ("AAA", "Alba harbour"), ("AAA", "No PORT Code"), ("888", "Unknown"),
+        ("AAA", "Alba harbour"), ("AAA", "Alba harbour"), ("AAA", "No PORT Code"),
         ("BBB", "Collapsed (AAA)"), ("CCC", "Collapsed (BBB) (ZZZ)"), ("CCC", "Collapsed (DDD)"),
         ("DDD", "collapsed (AAA)"), ("EEE", "Collapsed (FFF)"), ("FFF", "Collapsed (EEE)"),
         ("GGG", "Collapsed (EEE)"), ("HHH", "Collapsed (HHH)"), ("III", "Collapsed (QQQ)"),
         ("JJJ", "Collapsed () (AAA)"), ("KKK", ") Collapsed\n(a(b) c)"), ("LLL", None), ("MMM", ""),
-        ("NNN", "Collapsed (CCC"), ("OOO", "(CCC) Collapsed"), (None, "No key"),
+        ("NNN", "Collapsed (CCC"), ("OOO", "(CCC) Collapsed"), ("888", "Unknown"), (None, "No key"),
     ],
     "airport_codes": [
         ("1", "large_airport", "Alba Field", "Alba", "X-A", "AAA", "1"),
         ("2", "small_airport", "Boria Strip", None, "X-B", "BBB", None),
         ("3", "small_airport", "Boria Field", "", "X-B", "BBB", None),
-        ("4", "airport", None, None, None, "WEB", None), ("5", "heliport", "Pad", None, None, "HEL", None),
-        ("6", "Airport", "Upper", None, None, "UPP", None), ("7", "airport", "Dash", None, None, "-", None),
-        ("8", "airport", "Zero", None, None, "0", None), ("9", None, "Untyped", None, None, "NUL", None),
-        ("10", "airport", None, None, None, "EEE", None), ("11", "airport", "Lost", None, None, None, None),
+        ("4", "airport", None, None, None, "WEB", None),
+        ("5", "heliport", "Pad", None, None, "HEL", None),
+        ("6", "Airport", "Upper", None, None, "UPP", None),
+        ("7", "airport", "Dash", None, None, "-", None),
+        ("8", "airport", "Zero", None, None, "0", None),
+        ("9", None, "Untyped", None, None, "NUL", None),
+        ("10", "airport", None, None, None, "EEE", None),
+        ("11", "airport", "Lost", None, None, None, None),
         ("12", "airport", "Only here", None, None, "LLL", None),
     ],
 }
@@ -67,7 +84,9 @@ ODD_VALUES = {
     "arrdate": [-1, 0, 20400, 20453, 20819, 20820, 21000, 21000.9, 21001, *BAD_NUMBERS],
     "depdate": [-1, 0, 20454, 20820, 21000, 21001, 36525, 36526, None, None, None, *BAD_NUMBERS],
     "i94res": [100, 102, 103, 999, -5, 777, *BAD_NUMBERS],
-    "i94port": ["aaa", " AAA", "AA", "AAAA", "ABA", "BAB", "HEL", "888", "-", "LLL", "III", *BAD_TEXT],
+    "i94port": [
+        "aaa", " AAA", "AA", "AAAA", "ABA", "BAB", "HEL", "888", "-", "LLL", "III", *BAD_TEXT,
+    ],
     "i94mode": [2, 3, 9, *BAD_NUMBERS],
     "i94addr": ["99", "CC", "CC ", "çÇ", "ÇÇ", "😀A", "😁A", "ba", "A", "AC", *BAD_TEXT],
     "i94visa": [1, 3, 9, *BAD_NUMBERS],
@@ -84,18 +103,23 @@ ODD_VALUES = {
     "admnum": [None, 0, -1, 2**62],
 }
 ODD_NUMERALS = [
-    None, "", "  ", " +07 ", "-0.5", "7.", ".5", "1e3", "1,204", "12 3", "7\n", "\t7", "٧", "nan", "-",
-    "2147483647.99", "2147483648", "-2147483648", "9007199254740993.0", "9223372036854775808",
+    None, "", "  ", " +07 ", "-0.5", "7.", ".5", "1e3", "1,204", "12 3", "7\n", "\t7", "٧", "nan",
+    "-", "2147483647.99", "2147483648", "-2147483648", "9007199254740993.0", "9223372036854775808",
     "0" * 30 + "1", "1.0000001", "1.2.3",
 ]
-FILES = [JANUARY, FEBRUARY, AUGUST, "arrivals_2016_11.sas7bdat", "007", "_b é=%41+[x]*.csv", ".hidden"]
+ODD_NAMES = ["007", "_b é=%41+[x]*.csv", ".hidden", ""]
+FILES = [JANUARY, FEBRUARY, AUGUST, "arrivals_2016_11.sas7bdat", *ODD_NAMES]
 
 HEADER = ",".join(COLUMNS)
 LINES = {
-    "plain.csv": [HEADER, ",".join("abcdefghijklmnopqr"), "", "1,2", "," * 30, HEADER, 'a"b,c', " "],
+    "plain.csv": [HEADER, ",".join("abcdefghijklmnopqr"), "", "1,2", "," * 30, HEADER, 'a",c', " "],
     "quoted.csv": [
         '"I94PORT",x,"cicid",cicid,"ad""mnum",İnsnum,gender',
-        '"a,""b""",,"",7,8,9," NA\\"', '"""",",",""""""', '"a" ,b', '"open', '"' + 'x""' * 9000 + '",1,2',
+        '"a,""b""",,"",7,8,9," NA\\"',
+        '"""",",",""""""',
+        '"a" ,b',
+        '"open',
+        '"' + 'x""' * 9000 + '",1,2',
     ],
     "header_only.csv": [HEADER.upper()],
     "broken_header.csv": ['cicid,"gender', "1,F", "", '"'],
@@ -152,9 +176,11 @@ def odd_folder(folder: Path, seed: int = 1) -> str:
     def spell(column: str, value) -> str | None:
         if COLUMNS.get(column, "string") != "string" and dice.random() < 0.04:
             return dice.choice(ODD_NUMERALS)
-        return f"{value}{dice.choice(['', '.0'])}" if isinstance(value, int) else value and str(value)
+        if isinstance(value, int):
+            return f"{value}{dice.choice(['', '.0'])}"
+        return None if value is None else str(value)
 
-    text = [{name: spell(name, value) for name, value in row.items()} for row in odd_arrivals(dice, 300)]
+    text = [{name: spell(name, row[name]) for name in row} for row in odd_arrivals(dice, 300)]
     lines = [
         (name, number, line)
         for name, content in LINES.items()

@@ -34,7 +34,7 @@ def test_load_check_repair_and_compact(spark, tmp_path, capsys):
     deliver("b.csv", cicid=2)
     write_csv(tmp_path / "lists" / "more.csv", TABLES["states"], [("AA", "Alba"), ("NW", "New")])
     main([*load, "--code-list", "states=more.csv"])
-    with pytest.raises(SystemExit, match="find no member"):
+    with pytest.raises(SystemExit, match="failed checks: foreign_keys$"):
         main(["check", star])
     main(["repair", star])
     main(["check", star])
@@ -42,7 +42,8 @@ def test_load_check_repair_and_compact(spark, tmp_path, capsys):
 
     assert "addr: rekeyed 1 records" in capsys.readouterr().out
     fact = Warehouse(spark, star, arrivals_star()).read_fact()
-    assert rows_of(fact.select("cicid", "addr_id", "visatype_id")) == [(1, "NW", "888"), (2, "AA", "B2")]
+    keys = rows_of(fact.select("cicid", "addr_id", "visatype_id"))
+    assert keys == [(1, "NW", "888"), (2, "AA", "B2")]
 
 
 def test_query_saves_its_result(spark, odd_dir, tmp_path):

@@ -85,7 +85,8 @@ def test_month_overlap_is_close_when_the_sketches_are_full(spark, odd_dir):
 
 
 def test_stay_quantiles_are_real_stays_of_nearly_the_right_rank(spark, data_dir):
-    stays = dict(fetch(data_dir, f"SELECT country_id, list(nights ORDER BY nights) FROM {STAYS} GROUP BY 1"))
+    per_country = f"SELECT country_id, list(nights ORDER BY nights) FROM {STAYS} GROUP BY 1"
+    stays = dict(fetch(data_dir, per_country))
     estimates = approx_stay_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(stays)
     for country, count, *quantiles in estimates:
@@ -121,7 +122,8 @@ def test_extract_is_a_fair_sample_and_loads_as_a_delivery(spark, data_dir, tmp_p
         expected = 1000 * count / len(rows)
         assert abs(per_file[name] - expected) <= 4 * math.sqrt(expected) + 1
     numbers = {name: kind for name, kind in COLUMNS.items() if kind != "string"}
-    assert rows_of(DeliveryFolder(spark, str(tmp_path), True).read(numbers)) == rows_of(drawn.select(*numbers))
+    saved = DeliveryFolder(spark, str(tmp_path), multiline_csv=True).read(numbers)
+    assert rows_of(saved) == rows_of(drawn.select(*numbers))
 
 
 def test_stay_model_is_no_worse_than_the_visa_type_mean(spark, data_dir, tmp_path):
@@ -129,21 +131,24 @@ def test_stay_model_is_no_worse_than_the_visa_type_mean(spark, data_dir, tmp_pat
         data_dir,
         f"""WITH train AS (SELECT visatype, ln(1 + nights) AS y FROM {STAYS} WHERE arrdate < 20728)
             SELECT cicid, source_file, nights, ln(1 + nights) - coalesce(
-                (SELECT avg(y) FROM train t WHERE t.visatype = s.visatype), (SELECT avg(y) FROM train))
+                (SELECT avg(y) FROM train t WHERE t.visatype = s.visatype),
+                (SELECT avg(y) FROM train))
             FROM {STAYS} s WHERE arrdate >= 20728""",
     )
     predictions = stay_length_model(spark, data_dir, str(tmp_path)).collect()
     assert_same_rows([row[:3] for row in predictions], [row[:3] for row in held_out])
     assert all(0 <= row.predicted_nights < math.inf for row in predictions)
     errors = [math.log1p(row.predicted_nights) - math.log1p(row.nights) for row in predictions]
-    model, baseline = (np.sqrt(np.mean(np.square(e))) for e in (errors, [row[3] for row in held_out]))
+    baseline_errors = [row[3] for row in held_out]
+    model, baseline = (np.sqrt(np.mean(np.square(each))) for each in (errors, baseline_errors))
     assert model <= 1.02 * baseline
     reported = scores(spark, tmp_path)
     assert (reported.model_rmse, reported.baseline_rmse) == pytest.approx((model, baseline))
 
 
 def test_stay_model_does_not_see_the_departures_it_predicts(spark, small_dir):
-    later = altered(spark, small_dir, depdate="if(arrdate >= 20728 AND depdate BETWEEN arrdate AND 30000, depdate + 9, depdate)")
+    held_out = "arrdate >= 20728 AND depdate BETWEEN arrdate AND 30000"
+    later = altered(spark, small_dir, depdate=f"if({held_out}, depdate + 9, depdate)")
     before, after = (stay_length_model(spark, data).drop("nights") for data in (small_dir, later))
     assert_same_rows(after.collect(), before.collect())
 
@@ -151,18 +156,23 @@ def test_stay_model_does_not_see_the_departures_it_predicts(spark, small_dir):
 def test_imputation_is_no_worse_than_the_commonest_state_of_the_port(spark, data_dir, tmp_path):
     scored = fetch(
         data_dir,
-        """WITH marked AS (SELECT *, coalesce(addr_id <> '99' AND arrdate BETWEEN 0 AND 20727, false) AS trains FROM keyed)
+        """WITH marked AS (
+               SELECT *, coalesce(addr_id <> '99' AND arrdate BETWEEN 0 AND 20727, false) AS trains
+               FROM keyed)
            SELECT cicid, source_file, nullif(addr_id, '99'), coalesce(
                (SELECT addr_id FROM marked t WHERE trains AND t.i94port = m.i94port
                 GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
-               (SELECT addr_id FROM marked WHERE trains GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1))
+               (SELECT addr_id FROM marked WHERE trains
+                GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1))
            FROM marked m WHERE NOT trains""",
     )
     predictions = destination_imputation(spark, data_dir, str(tmp_path)).collect()
     assert_same_rows([row[:3] for row in predictions], [row[:3] for row in scored])
-    assert all(row.predicted_addr_id not in (None, "99") and 0 < row.confidence <= 1 for row in predictions)
+    assert all(row.predicted_addr_id not in (None, "99") for row in predictions)
+    assert all(0 < row.confidence <= 1 for row in predictions)
     model, baseline = (
-        np.mean([row[2] == row[3] for row in rows if row[2] is not None]) for rows in (predictions, scored)
+        np.mean([row[2] == row[3] for row in rows if row[2] is not None])
+        for rows in (predictions, scored)
     )
     assert model >= baseline - 0.03
     reported = scores(spark, tmp_path)
@@ -171,14 +181,17 @@ def test_imputation_is_no_worse_than_the_commonest_state_of_the_port(spark, data
 
 def test_imputation_does_not_see_the_destinations_it_predicts(spark, small_dir):
     hidden = altered(spark, small_dir, i94addr="if(arrdate >= 20728, '?' || i94addr, i94addr)")
-    before, after = (destination_imputation(spark, data).drop("known_addr_id") for data in (small_dir, hidden))
+    before, after = (
+        destination_imputation(spark, data).drop("known_addr_id") for data in (small_dir, hidden)
+    )
     assert_same_rows(after.collect(), before.collect())
 
 
 def test_forecast_is_no_worse_than_the_recent_mean(spark, data_dir):
     days = fetch(
         data_dir,
-        """SELECT *, avg(arrival_count) FILTER (arr_date BETWEEN '2016-10-04' AND '2016-10-31') OVER port
+        """SELECT *, avg(arrival_count) FILTER (arr_date BETWEEN '2016-10-04' AND '2016-10-31')
+                     OVER port
            FROM port_days WINDOW port AS (PARTITION BY port_id)
            QUALIFY arr_date BETWEEN '2016-11-01' AND '2016-11-28'
                AND sum(arrival_count) FILTER (arr_date < '2016-11-01') OVER port > 0""",
@@ -192,7 +205,9 @@ def test_forecast_is_no_worse_than_the_recent_mean(spark, data_dir):
 
 def test_forecast_does_not_see_the_days_it_predicts(spark, small_dir):
     blind = altered(spark, small_dir, arrdate="if(arrdate > 20758, NULL, arrdate)")
-    before, after = (port_arrivals_forecast(spark, data).drop("actual_count") for data in (small_dir, blind))
+    before, after = (
+        port_arrivals_forecast(spark, data).drop("actual_count") for data in (small_dir, blind)
+    )
     assert_same_rows(after.collect(), before.collect())
 
 

@@ -20,7 +20,8 @@ def assert_maps(spark, expression, sql_type, cases):
 
 
 def test_text_becomes_an_integer_only_if_it_is_a_plain_numeral(spark):
-    numerals = [("5748517.0", 5748517), (" +07 ", 7), ("-0.9", 0), ("7.", 7), ("-2147483648", -(2**31))]
+    numerals = [("5748517.0", 5748517), (" +07 ", 7), ("-0.9", 0), ("7.", 7)]
+    numerals += [("-2147483648", -(2**31))]
     others = ["", " ", "x", "1e3", ".5", "1,204", "1 2", "7\n", "\t7", "٧", "2147483648", None]
     cases = [*numerals, *((other, None) for other in others)]
     assert_maps(spark, numbers.text_to_integer("x"), "string", cases)
@@ -34,7 +35,8 @@ def test_long_ids_keep_every_digit(spark):
 def test_floats_are_cut_toward_zero_and_never_saturate(spark):
     unusable = [float("nan"), float("inf"), -float("inf"), 2.0**31, -(2.0**31) - 1, None]
     cases = [(1.9, 1), (-1.9, -1), (2.0**31 - 0.5, 2**31 - 1), (-(2.0**31) - 0.5, -(2**31))]
-    assert_maps(spark, numbers.float_to_integer("x"), "double", cases + [(v, None) for v in unusable])
+    cases += [(value, None) for value in unusable]
+    assert_maps(spark, numbers.float_to_integer("x"), "double", cases)
     wide = [(-(2.0**63), -(2**63)), (2.0**63, None), (5e10, 50_000_000_000)]
     assert_maps(spark, numbers.float_to_integer("x", "bigint"), "double", wide)
 
@@ -70,7 +72,8 @@ def test_case_folding_leaves_other_letters_alone(spark):
 def test_csv_fields_undo_what_a_csv_writer_does(spark):
     dice, cases = random.Random(0), []
     for _ in range(300):
-        fields = ["".join(dice.choices('a", \\é', k=dice.randint(0, 4))) for _ in range(dice.randint(1, 5))]
+        lengths = dice.choices(range(5), k=dice.randint(1, 5))
+        fields = ["".join(dice.choices('a", \\é', k=length)) for length in lengths]
         line = io.StringIO()
         quoting = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)

@@ -36,8 +36,8 @@ def out(tmp_path):
 
 def json_rows(folder):
     """What any JSON reader finds in a folder, without the help of the library."""
-    lines = (line for name in data_files(folder) for line in (folder / name).read_text().split("\n"))
-    return [json.loads(line) for line in lines if line]
+    texts = ((folder / name).read_text("utf-8") for name in data_files(folder))
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
 def saved_ids(out):
@@ -49,7 +49,8 @@ def test_load_writes_tables_and_reports(spark, data_dir, out, caplog):
 
     assert saved_ids(out) == [1, 2, 3, 4, 5]
     assert len(json_rows(out / "i94records" / "i94yr=2016" / "i94mon=1")) == 3
-    assert json_rows(out / "dates" / "year=2016" / "month=2") == [{"arr_date": "2016-02-01", "day": 1}]
+    february = json_rows(out / "dates" / "year=2016" / "month=2")
+    assert february == [{"arr_date": "2016-02-01", "day": 1}]
     assert len(json_rows(out / "dates")) == 3
     assert len(json_rows(out / "visa_categories")) == 3
     quality = {(r["source_file"], r["field"]): r for r in json_rows(out / "reports" / "quality")}
@@ -58,7 +59,8 @@ def test_load_writes_tables_and_reports(spark, data_dir, out, caplog):
     examples = json_rows(out / "reports" / "invalid_examples")
     assert sorted((row["cicid"], row["raw_value"]) for row in examples) == [(2, "???"), (4, "-1")]
     (january,) = (row for row in json_rows(out / "load_log") if row["source_file"] == JANUARY)
-    assert [january[n] for n in ("rec_read", "null_key_rows", "repeated_rows", "rec_saved")] == [4, 1, 1, 2]
+    counts = {"rec_read": 4, "null_key_rows": 1, "repeated_rows": 1, "rec_saved": 2}
+    assert counts.items() <= january.items()
     assert "addr: dropped 2 rows without key" in caplog.text
     assert "visa_types: 4 rows share 3 keys" in caplog.text
 
@@ -72,9 +74,10 @@ def test_single_files_accumulate_and_a_second_load_adds_nothing(spark, data_dir,
     assert len(json_rows(out / "visa_categories")) == 3
 
 
-def test_corrected_file_leaves_its_old_months_and_touches_no_other_file(spark, data_dir, out, tmp_path):
+def test_corrected_file_leaves_its_old_months_and_touches_no_other(spark, data_dir, out, tmp_path):
     star_load(spark, data_dir, str(out))
-    others = {name: at for name, at in data_files(out / "i94records").items() if FEBRUARY not in name}
+    written = data_files(out / "i94records")
+    others = {name: at for name, at in written.items() if FEBRUARY not in name}
 
     corrected = [arrival(cicid=9, source_file=FEBRUARY, i94mon=3, arrdate=20520)]
     loader = open_loader(spark, write_folder(tmp_path / "corrected", arrivals=corrected), str(out))
@@ -96,8 +99,21 @@ def test_restart_loads_only_what_is_unfinished(spark, data_dir, out):
     assert runs == [(JANUARY, 1), (FEBRUARY, 2), (AUGUST, 2)]
 
 
+def test_interrupted_reload_is_pending_again(spark, data_dir, out):
+    def stop():
+        raise InterruptedError
+
+    loader = open_loader(spark, data_dir, str(out))
+    loader.load_pending()
+    with pytest.raises(InterruptedError):
+        loader.load([FEBRUARY], after_fact=stop)
+    assert loader.load_pending() == [FEBRUARY]
+    assert loader.pending() == [] and saved_ids(out) == [1, 2, 3, 4, 5]
+
+
 def test_run_without_new_files_writes_nothing(spark, data_dir, out):
-    assert open_loader(spark, data_dir, str(out)).load_pending(per_commit=2) == [JANUARY, FEBRUARY, AUGUST]
+    loaded = open_loader(spark, data_dir, str(out)).load_pending(per_commit=2)
+    assert loaded == [JANUARY, FEBRUARY, AUGUST]
     before = data_files(out)
     assert open_loader(spark, data_dir, str(out)).load_pending() == []
     assert data_files(out) == before

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,12 @@ from landfall.plans.publish import star_catalog_publish, warehouse_export
 from landfall.sources.tables import read_table
 from landfall.warehouse.compaction import compact_fact
 from landfall.warehouse.external import trial_warehouse
-from landfall.warehouse.integrity import check_foreign_keys, insert_default_members, rekey_fact
+from landfall.warehouse.integrity import (
+    check_calendar,
+    check_foreign_keys,
+    insert_default_members,
+    rekey_fact,
+)
 from landfall.warehouse.star import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files, fetch, rows_of
 from tests.made_up import AUGUST, FEBRUARY, JANUARY, arrival, write_folder
@@ -82,9 +88,26 @@ def test_default_members_make_every_key_find_a_row(spark, odd_dir, out):
     assert [row.passed for row in check_foreign_keys(loader.warehouse).collect()] == [True] * 6
 
 
+def test_calendar_check_finds_missing_repeated_and_spare_dates(spark, data_dir, out):
+    loader = open_loader(spark, data_dir, str(out))
+    loader.load_fact()
+    stray = spark.sql("SELECT DATE '2016-01-31' AS arr_date, 2016 AS year, 1 AS month, 31 AS day")
+    loader.warehouse.calendar.append(stray.union(stray))
+    assert rows_of(check_calendar(loader.warehouse)) == [(date(2016, 1, 1), 1, 1, 1, 1, False)]
+
+
+def test_saved_tables_can_be_queried_by_name(spark, data_dir, out):
+    loader = open_loader(spark, data_dir, str(out))
+    loader.run()
+    loader.warehouse.create_views()
+    ports = "SELECT DISTINCT location FROM i94records JOIN ports USING (port_id) WHERE cicid = 1"
+    assert rows_of(spark.sql(ports)) == [("Alba Field, Alba, X-A",), ("Alba harbour",)]
+
+
 def test_compaction_keeps_each_month_in_fewer_files(spark, odd_dir, out):
     report = fact_compaction(spark, odd_dir, str(out)).collect()
-    months = "SELECT i94yr, i94mon, count(*), count(*), count(dep_date), max(dep_date) FROM fact GROUP BY ALL"
+    months = """SELECT i94yr, i94mon, count(*), count(*), count(dep_date), max(dep_date)
+                FROM fact GROUP BY ALL"""
     assert_same_rows([row[:6] for row in report], fetch(odd_dir, months))
     assert {row.files_after for row in report} == {1}
     assert sum(row.files_before for row in report) == len(data_files(out / "i94records"))
@@ -105,14 +128,16 @@ def test_quarantine_keeps_every_row_as_delivered(spark, odd_dir, out):
     record_quarantine(spark, odd_dir, str(out))
     raw = read_table(spark, odd_dir, "arrivals")
     saved = spark.read.parquet(str(out / "screened"))
-    assert rows_of(saved.selectExpr("verdict", "reasons = ''").distinct()) == [("faulty", False), ("sound", True)]
+    verdicts = saved.selectExpr("verdict", "reasons = ''").distinct()
+    assert rows_of(verdicts) == [("faulty", False), ("sound", True)]
     saved = saved.select(*raw.columns)
     assert saved.exceptAll(raw).isEmpty() and raw.exceptAll(saved).isEmpty()
 
 
 def test_broken_lines_are_saved_with_their_reason(spark, tmp_path, out):
     # Made-up lines, broken on purpose.
-    lines = [("f", number, line) for number, line in enumerate(["a,b", "1", "1,2", "", ",,", '"'], 1)]
+    texts = ["a,b", "1", "1,2", "", ",,", '"']
+    lines = [("f", number, text) for number, text in enumerate(texts, start=1)]
     csv_layout_audit(spark, write_folder(tmp_path / "data", arrival_lines=lines), str(out))
     assert rows_of(spark.read.parquet(str(out / "broken_lines"))) == [
         ("f", 2, "short", "1"),
@@ -126,7 +151,8 @@ def test_a_publication_replaces_the_one_before(spark, odd_dir, data_dir, out):
     counts = star_catalog_publish(spark, data_dir, str(out), "published")
     assert_matches_sql(counts, plain_sql(star_catalog_publish), data_dir)
     assert spark.sql("SHOW PARTITIONS published.fact").count() == 2
-    by_day = "SELECT day, count(*) FROM published.fact JOIN published.dates USING (arr_date) GROUP BY 1"
+    by_day = """SELECT day, count(*) FROM published.fact JOIN published.dates USING (arr_date)
+                GROUP BY day"""
     assert rows_of(spark.sql(by_day)) == [(7, 6)]
 
 

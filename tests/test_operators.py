@@ -48,7 +48,8 @@ def test_any_star_can_be_conformed_without_multiplying_rows(spark):
         (3, "0", None, 77),
         (4, "0", date(1960, 1, 1), None),
     ]
-    assert rows_of(quality_counts(conformed, SALES)) == [("f", "shops", 1, 2, 0), ("f", "sold", 1, 1, 1)]
+    quality = rows_of(quality_counts(conformed, SALES))
+    assert quality == [("f", "shops", 1, 2, 0), ("f", "sold", 1, 1, 1)]
 
 
 def test_audit_reports_an_empty_dimension(spark):
@@ -94,7 +95,8 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, final_edges):
     found = {}
     for node, component in labels.collect():
         found.setdefault(component, []).append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(map(frozenset, groups.values()))))
+    expected = set(map(frozenset, groups.values()))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
 def test_one_edit_matches_are_all_found(spark):
@@ -105,9 +107,8 @@ def test_one_edit_matches_are_all_found(spark):
         return {head + letter + tail for head, tail in cuts for letter in ("", *"aé😀")}
 
     texts = [*words, "aaaa", "aaaaa", "x"]
-    found = within_one_edit(
-        frame(spark, "text string", zip(texts)), "text", frame(spark, "word string", zip(words)), "word", []
-    )
+    left, right = frame(spark, "text string", zip(texts)), frame(spark, "word string", zip(words))
+    found = within_one_edit(left, "text", right, "word", [])
     expected = [(t, w, int(t != w)) for t in texts for w in words if w in neighbours(t)]
     assert_same_rows(found.collect(), expected)
 
@@ -115,12 +116,14 @@ def test_one_edit_matches_are_all_found(spark):
 def test_blocked_cosine_search_equals_comparing_all_pairs(spark):
     weights = np.random.default_rng(0).integers(0, 3, (40, 4)) * (np.arange(40)[:, None] % 3 + 1)
     weights = {f"p{number:02}": row for number, row in enumerate(weights) if row.any()}
-    cells = [(item, f"f{i}", int(w)) for item, row in weights.items() for i, w in enumerate(row) if w]
+    cells = [(item, f"f{i}", int(row[i])) for item, row in weights.items() for i in range(4)]
+    cells = [cell for cell in cells if cell[2]]
     unit = {item: row / np.linalg.norm(row) for item, row in weights.items()}
     expected = []
     for item in unit:
         cosines = {peer: float(unit[item] @ unit[peer]) for peer in unit if peer != item}
-        best = sorted(filter(cosines.get, cosines), key=lambda peer: (-round(cosines[peer], 9), peer))
+        peers = filter(cosines.get, cosines)
+        best = sorted(peers, key=lambda peer: (-round(cosines[peer], 9), peer))
         expected += [(item, rank, peer, cosines[peer]) for rank, peer in enumerate(best[:5], 1)]
     profiles = frame(spark, "port string, f string, n int", [*cells, ("lonely", "own", 1)])
     assert_same_rows(nearest_by_cosine(profiles, "port", "f", "n", 5, block=6).collect(), expected)

@@ -51,7 +51,8 @@ def lopsided(spark, odd_dir):
         "xxhash64(id) AS admnum",
         "if(id < 3, 'b', 'a') AS source_file",
     )
-    return replace(open_arrivals(spark, odd_dir), deliveries=DeliveryTable(materialize(rows, "test")))
+    deliveries = DeliveryTable(materialize(rows, "test"))
+    return replace(open_arrivals(spark, odd_dir), deliveries=deliveries)
 
 
 def test_conforming_neither_shuffles_the_fact_nor_leaves_the_jvm(spark, small_dir):
@@ -86,7 +87,8 @@ def test_scans_are_pruned_and_filtered_where_copies_do_not_matter(spark, small_d
 
 
 def test_examples_are_limited_before_the_shuffle(spark, small_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(queries()["invalid_value_sample"](spark, small_dir)))
+    plan = plan_of(queries()["invalid_value_sample"](spark, small_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_marts_run_on_a_saved_star_without_deduplicating(spark, odd_dir):

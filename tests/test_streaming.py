@@ -28,7 +28,8 @@ def feed(spark, tmp_path):
     def land_and_run(job_class, *rows):
         if rows:
             write_folder(tmp_path / "next", arrivals=rows)
-            shutil.copy(tmp_path / "next" / "arrivals.parquet", watched / f"{next(numbers)}.parquet")
+            landed = watched / f"{next(numbers)}.parquet"
+            shutil.copy(tmp_path / "next" / "arrivals.parquet", landed)
         job = job_class(spark, watch_folder(spark, str(watched), code_lists), str(tmp_path / "out"))
         job.start().awaitTermination()
         return job
