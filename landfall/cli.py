@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.arrivals import arrivals_star
 from landfall.catalogue import queries
 from landfall.runtime.scratch import scratch_scope
-from landfall.sources.code_lists import CodeLists
-from landfall.sources.deliveries import DeliveryFolder
+from landfall.sources.dataset import open_folders
 from landfall.sources.tables import CODE_LISTS
 from landfall.warehouse.compaction import compact_fact
 from landfall.warehouse.integrity import (
@@ -34,12 +33,16 @@ def _show(rows: DataFrame) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    star = arrivals_star(options.run_date)
-    loader = StarLoader(
-        DeliveryFolder(spark, options.deliveries, options.multiline_csv),
-        CodeLists.from_csv(spark, options.code_lists, dict(options.code_list)),
-        Warehouse(spark, options.star, star, compression=options.compression),
+    data = open_folders(
+        spark,
+        options.deliveries,
+        options.code_lists,
+        options.run_date,
+        dict(options.code_list),
+        options.multiline_csv,
     )
+    warehouse = Warehouse(spark, options.star, data.star, compression=options.compression)
+    loader = StarLoader(data.deliveries, data.dimensions, warehouse)
     if options.file or options.all:
         loader.run(options.file or None)
     else:

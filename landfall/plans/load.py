@@ -31,7 +31,8 @@ def star_load(spark: SparkSession, source: Source, output_dir: str | None = None
 
     Copies and rows without id are dropped, unknown codes become default members and day numbers
     become dates. The dimensions, the calendar, the quality reports and the reconciled row counts
-    are saved beside the fact. The run date is that of the source.
+    are saved beside the fact. ``open_folders`` makes a source of an input folder, a folder of code
+    lists and a run date.
     """
     loader = open_loader(spark, source, output_dir)
     loader.run()

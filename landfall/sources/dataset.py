@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +15,7 @@ from landfall.model import SOURCE_FILE, Dimension, Star
 from landfall.operators.joins import splittable
 from landfall.operators.keys import clean_rows, superseded
 from landfall.sources.code_lists import CodeLists
-from landfall.sources.deliveries import Deliveries, DeliveryTable
+from landfall.sources.deliveries import Deliveries, DeliveryFolder, DeliveryTable
 from landfall.sources.tables import read_table
 
 
@@ -82,6 +82,20 @@ def open_arrivals(spark: SparkSession, source: Source) -> Arrivals:
     return Arrivals(deliveries, CodeLists.from_tables(spark, source))
 
 
+def open_folders(
+    spark: SparkSession,
+    deliveries_dir: str,
+    code_lists_dir: str,
+    run_date: date,
+    code_list_files: Mapping[str, str] | None = None,
+    multiline_csv: bool = False,
+) -> Arrivals:
+    """The arrivals as suppliers send them: a folder of deliveries and one of CSV code lists."""
+    deliveries = DeliveryFolder(spark, deliveries_dir, multiline_csv)
+    code_lists = CodeLists.from_csv(spark, code_lists_dir, code_list_files)
+    return Arrivals(deliveries, code_lists, run_date)
+
+
 def open_code_lists(spark: SparkSession, source: Source) -> CodeLists:
     """The code lists alone, for jobs that need no deliveries."""
     if isinstance(source, Arrivals):

@@ -112,12 +112,12 @@ class SlidingDestinationCounts(_RunningCounts):
 def stream_daily_port_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The counts that :class:`DailyPortCounts` saves when all arrivals are replayed to it."""
+    """Replay all arrivals as a stream, and return the distinct entries per day and port."""
     return replay(DailyPortCounts, spark, data_dir, output_dir)
 
 
 def stream_sliding_destination_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The counts that :class:`SlidingDestinationCounts` saves when all arrivals are replayed."""
+    """Replay all arrivals as a stream, and return the seven-day totals per destination state."""
     return replay(SlidingDestinationCounts, spark, data_dir, output_dir)

@@ -77,12 +77,12 @@ class QualityMonitor(StreamJob):
 def stream_star_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The fact that :class:`StarLoad` saves when all arrivals are replayed to it."""
+    """Replay all arrivals as a stream into the star, and return the saved fact."""
     return replay(StarLoad, spark, data_dir, output_dir)
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The report that :class:`QualityMonitor` saves when all arrivals are replayed to it."""
+    """Replay all arrivals as a stream, and return each file's bad rows and alert."""
     return replay(QualityMonitor, spark, data_dir, output_dir)

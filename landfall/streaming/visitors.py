@@ -109,12 +109,12 @@ class EntrySessions(StreamJob):
 def stream_open_stays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The list that :class:`OpenStays` saves when all arrivals are replayed to it."""
+    """Replay all arrivals as a stream, and return the entries that still lack a departure."""
     return replay(OpenStays, spark, data_dir, output_dir)
 
 
 def stream_entry_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The sessions that :class:`EntrySessions` saves when all arrivals are replayed to it."""
+    """Replay all arrivals as a stream, and return each visitor's spells of frequent crossing."""
     return replay(EntrySessions, spark, data_dir, output_dir)
