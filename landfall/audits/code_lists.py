@@ -17,7 +17,7 @@ from landfall.sources.dataset import Source, open_arrivals, open_code_lists
 
 
 def dimension_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each dimension's key is filled and unique. Ports are judged after their merge."""
+    """Whether each dimension's key is filled and unique. Ports are checked after their merge."""
     return open_code_lists(spark, source).audit(*DIMENSIONS)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.arrivals import LAST_DEPARTURE_DAY, VISA_CATEGORIES, VISA_TYPES
@@ -14,14 +14,15 @@ from landfall.operators.ranking import share_within
 from landfall.runtime.scratch import materialize
 from landfall.sources.dataset import Source, open_arrivals
 
-# What must hold within a record. A rule that gives null lacks a usable value and is not checked.
+# What must hold within a record, and the columns that must be usable for it to be checked.
 CONSISTENCY_RULES = {
-    "departure_order": "departure >= arrival",
+    "departure_order": ("departure >= arrival", ("arrival", "departure")),
     "reporting_month": (
-        "abs(year(arrival) - bigint(i94yr)) + abs(month(arrival) - bigint(i94mon)) = 0"
+        "year(arrival) = i94yr AND month(arrival) = i94mon",
+        ("arrival", "i94yr", "i94mon"),
     ),
-    "age": "abs(bigint(i94yr) - biryear - i94bir) <= 1",
-    "match_flag": "(matflag <=> 'M') = (departure IS NOT NULL)",
+    "age": ("abs(bigint(i94yr) - biryear - i94bir) <= 1", ("i94yr", "biryear", "i94bir")),
+    "match_flag": ("(matflag <=> 'M') = (departure IS NOT NULL)", ()),
 }
 
 
@@ -66,6 +67,15 @@ def record_revisions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _tally(name: str, condition: str, needed: tuple[str, ...]) -> Column:
+    usable = " AND ".join(["true", *(f"{column} IS NOT NULL" for column in needed)])
+    return F.struct(
+        F.lit(name).alias("rule_name"),
+        F.expr(f"count_if({usable}) AS checked"),
+        F.expr(f"count_if({usable} AND NOT ({condition})) AS failed"),
+    )
+
+
 def record_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per file and rule of ``CONSISTENCY_RULES``, the records checked and those that break it."""
     data = open_arrivals(spark, source)
@@ -73,16 +83,13 @@ def record_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
         "arrival": day_to_date(valid_day("arrdate", data.run_day)),
         "departure": day_to_date(valid_day("depdate", LAST_DEPARTURE_DAY)),
     }
-    per_rule = ", ".join(
-        f"struct('{name}' AS rule_name, count({rule}) AS checked, count_if(NOT ({rule})) AS failed)"
-        for name, rule in CONSISTENCY_RULES.items()
-    )
+    tallies = (_tally(name, *rule) for name, rule in CONSISTENCY_RULES.items())
     files = data.records().withColumns(dates).groupBy(SOURCE_FILE)
-    return files.agg(F.expr(f"array({per_rule}) AS rules")).select(SOURCE_FILE, F.inline("rules"))
+    return files.agg(F.array(*tallies).alias("rules")).select(SOURCE_FILE, F.inline("rules"))
 
 
 def late_record_report(spark: SparkSession, source: Source) -> DataFrame:
-    """How each arrival month filled up, file by file, to judge when its figures are final.
+    """How each arrival month filled up, file by file, to tell when its figures are final.
 
     An entry counts for the first file that gives it a valid arrival day.
     """

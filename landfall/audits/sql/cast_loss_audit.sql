@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT source_file, column_name,
            regexp_extract(value, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1) AS whole,
            CASE WHEN coalesce(trim(value, ' '), '') = '' THEN 'missing'
@@ -16,5 +16,5 @@ SELECT source_file, column_name,
        count(*) FILTER (outcome = 'overflow') AS n_overflow,
        count(*) FILTER (outcome = 'truncated') AS n_truncated,
        count(*) FILTER (outcome = 'clean') AS n_clean
-FROM judged
+FROM classified
 GROUP BY ALL

@@ -47,7 +47,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         loader.run(options.file or None)
     else:
         loader.load_pending(per_commit=options.per_commit)
-    _show(loader.warehouse.finished_loads().orderBy("source_file"))
+    if options.default_members:
+        insert_default_members(warehouse)
+    _show(warehouse.finished_loads().orderBy("source_file"))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="LIST=FILE",
         help="a code list whose file is not called LIST.csv",
     )
+    load.add_argument(
+        "--default-members", action="store_true", help="add those that the code lists lack"
+    )
     load.add_argument("--multiline-csv", action="store_true", help="CSV fields may span lines")
     load.add_argument("--compression", default="none", help="codec of the JSON fact, such as gzip")
     load.set_defaults(run=_load)

@@ -13,7 +13,7 @@ from landfall.estimates.evaluation import HOLDOUT_START, save_and_score
 from landfall.functions.days import day_number
 from landfall.functions.text import tidy_code
 from landfall.model import SOURCE_FILE
-from landfall.operators.joins import lookup_side, null_safe_join
+from landfall.operators.joins import null_safe_join
 from landfall.operators.raking import rake
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
@@ -98,7 +98,7 @@ def _learn(answered: DataFrame) -> dict[str, DataFrame]:
 def _predict(records: DataFrame, choices: dict[str, DataFrame]) -> DataFrame:
     for name, choice in choices.items():
         if _CONTEXTS[name]:
-            records = records.join(lookup_side(choice), _CONTEXTS[name], "left")
+            records = records.join(choice, _CONTEXTS[name], "left")
         else:
             records = records.withColumn(name, choice.scalar())
     # The port's best state may never have been seen with the country, and still be the likeliest.

@@ -11,7 +11,6 @@ from landfall.estimates.evaluation import HOLDOUT_START, save_and_score
 from landfall.functions.days import day_number
 from landfall.marts.measures import age_band
 from landfall.model import SOURCE_FILE
-from landfall.operators.joins import lookup_side
 from landfall.runtime.scratch import materialize
 from landfall.sources.dataset import Source, open_arrivals
 
@@ -27,7 +26,7 @@ STAGES = (
 
 def _add_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
     """Move ``fitted`` by the effect of each row's group. Null and unseen codes have none."""
-    rows = rows.join(lookup_side(effects), effects.columns[:-1], "left")
+    rows = rows.join(effects, effects.columns[:-1], "left")
     return rows.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
 
 

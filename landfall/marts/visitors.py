@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.arrivals import LAST_DEPARTURE_DAY
 from landfall.functions.days import day_to_date
 from landfall.operators.graph import connected_components
-from landfall.operators.joins import lookup_side, splittable
+from landfall.operators.joins import splittable
 from landfall.runtime.scratch import materialize
 from landfall.sources.dataset import Source, open_arrivals
 
@@ -61,4 +61,4 @@ def admission_linkage(spark: SparkSession, source: Source) -> DataFrame:
     single = numbers.where("component IS NULL").selectExpr(
         "admnum", "admnum AS visitor_id", "1L AS number_count", "entries AS entry_count"
     )
-    return single.union(linked.join(lookup_side(visitors), "component").select(*single.columns))
+    return single.union(linked.join(splittable(visitors), "component").select(*single.columns))

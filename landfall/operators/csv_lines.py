@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import ascii_lower, csv_fields, csv_value, is_well_formed
 from landfall.model import SOURCE_FILE
-from landfall.operators.joins import lookup_side
+from landfall.runtime.scratch import materialize
 
 REASONS = ("malformed", "short", "long")
 
@@ -30,14 +30,20 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.expr("count_if(line_text = '') AS empty_lines"),
     )
     names = F.when(F.col("header") == "", F.array()).otherwise(csv_fields(ascii_lower("header")))
-    return files.withColumns(
-        {"names": names, "empty_lines": F.expr("empty_lines - if(header = '', 1, 0)")}
-    ).withColumn("header_fields", F.coalesce(F.array_size("names"), F.lit(0)))
+    headers = files.withColumn("names", names).selectExpr(
+        SOURCE_FILE,
+        "header_no",
+        "names",
+        "coalesce(array_size(names), 0) AS header_fields",
+        "data_lines",
+        "empty_lines - if(header = '', 1, 0) AS empty_lines",
+    )
+    return materialize(headers, "headers")
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines below the header that are not empty, split into ``fields``."""
-    below = lines.join(lookup_side(headers), SOURCE_FILE).where("line_no > header_no")
+    below = lines.join(headers, SOURCE_FILE).where("line_no > header_no")
     return below.where("line_text != ''").withColumn("fields", csv_fields(F.col("line_text")))
 
 

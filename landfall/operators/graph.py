@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup_side
 from landfall.runtime.scratch import materialize
 
 FINAL_EDGES = 500_000
@@ -39,7 +38,7 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
         if running in (0, running_before):
             break
         running_before = running
-        onward = lookup_side(jumps.toDF("target", "next_target", "next_hops", "next_ended"))
+        onward = jumps.toDF("target", "next_target", "next_hops", "next_ended")
         jumps = jumps.join(onward, "target", "left").selectExpr(
             "node",
             "coalesce(next_target, target) AS target",
@@ -99,12 +98,12 @@ def connected_components(
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
         for end in ("low", "high"):
-            edges = edges.join(lookup_side(leaders.toDF(end, f"{end}_leader")), end)
+            edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
         edges = _simple_edges(edges, "low_leader", "high_leader")
 
     labels = _label_small_graph(edges)
     for leaders in reversed(contractions):
-        later = lookup_side(materialize(labels, "labels").toDF("leader", "component"))
+        later = materialize(labels, "labels").toDF("leader", "component")
         labels = leaders.join(later, "leader", "left")
         labels = labels.selectExpr("node", "coalesce(component, leader) AS component")
     return labels

@@ -33,7 +33,7 @@ def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_parse_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded CSV lines as the fact's columns, each found by its own file's header."""
     lines = read_table(spark, data_dir, "arrival_lines")
-    return parse_lines(lines, materialize(file_headers(lines), "headers"), list(COLUMNS))
+    return parse_lines(lines, file_headers(lines), list(COLUMNS))
 
 
 def csv_layout_audit(
@@ -44,7 +44,7 @@ def csv_layout_audit(
     The lines themselves are saved under ``broken_lines``, with their position and what is wrong.
     """
     lines = read_table(spark, data_dir, "arrival_lines")
-    headers = materialize(file_headers(lines), "headers")
+    headers = file_headers(lines)
     broken = broken_lines(lines, headers)
     path = filesystem.join(output_dir or scratch_folder(spark, "layout"), "broken_lines")
     table = Table(spark, path, dict(broken.dtypes), PARQUET)

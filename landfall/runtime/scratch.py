@@ -58,7 +58,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and continue from that table.
 
-    This cuts the lineage, and later joins see the true size of the rows instead of an estimate.
+    This cuts the lineage. A later join also sees the table's true size, so Spark broadcasts it only
+    if it is below the session's threshold, and else shuffles it with hot keys split.
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)

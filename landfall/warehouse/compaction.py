@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup_side, null_safe_join
+from landfall.operators.joins import null_safe_join
 from landfall.runtime.scratch import materialize
 from landfall.warehouse.loader import ReconciliationError
 from landfall.warehouse.star import Warehouse, new_load_id
@@ -54,7 +54,7 @@ def compact_fact(
     plan = materialize(sizes.agg(F.count("*").alias("files_before"), F.expr(wanted)), "file-plan")
     (total_files,) = plan.agg(F.sum("_files")).first()
 
-    rows = null_safe_join(old.read(), lookup_side(plan), month)
+    rows = null_safe_join(old.read(), plan, month)
     file_no = F.pmod(F.xxhash64(*new.types), F.col("_files"))
     new.create(rows.repartition(total_files or 1, *month, file_no).select(*new.types))
 

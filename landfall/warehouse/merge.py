@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup_side, null_safe_join
+from landfall.operators.joins import null_safe_join
 from landfall.runtime.scratch import materialize
 from landfall.warehouse.table import Table, has_values_of
 
@@ -41,9 +41,9 @@ def merge_into(
         located = null_safe_join(changes.drop(*partition), saved.select(*key, *partition), key)
         updates = materialize(located, "updates")
         saved = saved.where(has_values_of(changes.unionByName(updates), partition))
-        known_keys = lookup_side(updates.select(*key))
+        known_keys = updates.select(*key)
 
-    new = lookup_side(updates.select(*key, F.struct("*").alias("new")))
+    new = updates.select(*key, F.struct("*").alias("new"))
     paired = null_safe_join(saved.alias("saved"), new, key, "left")
     paired = paired.where(f"new IS NOT NULL OR ({keep_if})")
     columns = (

@@ -31,6 +31,15 @@ def has_values_of(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
     return partition.isin([name for (name,) in touched.collect()])
 
 
+def require_table_folder(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse to overwrite a folder that holds anything but a table written by Spark."""
+    expected = f"{partition_by[0]}=" if partition_by else "part-"
+    if filesystem.holds_data(spark, path):
+        for entry in filesystem.visible_entries(spark, path):
+            if not entry.name.startswith(expected):
+                raise FileExistsError(f"will not replace {path}, as it holds {entry.name}")
+
+
 @dataclass(frozen=True)
 class Table:
     """A saved table. It is always read with its declared ``types``.
@@ -76,6 +85,7 @@ class Table:
         self._writer(rows).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
+        require_table_folder(self.spark, self.path, self.partition_by)
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:

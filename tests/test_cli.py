@@ -38,6 +38,8 @@ def test_load_check_repair_and_compact(spark, tmp_path, capsys):
         main(["check", star])
     main(["repair", star])
     main(["check", star])
+    main([*load, "--code-list", "states=more.csv", "--file", "b.csv", "--default-members"])
+    main(["check", star])
     main(["compact", star])
 
     assert "addr: rekeyed 1 records" in capsys.readouterr().out

@@ -137,6 +137,14 @@ def test_rows_that_appear_on_disk_stop_the_load(spark, data_dir, out):
     assert JANUARY in loader.pending()
 
 
+def test_a_foreign_folder_is_not_taken_for_an_old_dimension(spark, data_dir, out):
+    (out / "ports").mkdir(parents=True)
+    (out / "ports" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        star_load(spark, data_dir, str(out))
+    assert (out / "ports" / "notes.txt").exists() and not (out / "load_log").exists()
+
+
 def test_reading_months_opens_no_others(spark, data_dir, out):
     loader = open_loader(spark, data_dir, str(out))
     loader.load_fact()
