@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.arrivals import arrivals_star
-from landfall.catalogue import queries
+from landfall.registry import queries
 from landfall.runtime.scratch import scratch_scope
 from landfall.sources.dataset import open_folders
 from landfall.sources.tables import CODE_LISTS

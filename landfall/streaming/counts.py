@@ -41,7 +41,7 @@ class _RunningCounts(StreamJob):
         day, member = self.key
         numbers = dict.fromkeys((*self.measures, "batch"), "bigint")
         types = {day: "date", member: "string", **numbers, "year": "int"}
-        return self.table("counts", types, "year")
+        return self.table("counts", types, partition_by=("year",))
 
     def dated_rows(self) -> DataFrame:
         return self.data.rows().where("cicid IS NOT NULL").where(self.data.has_arrival_day)

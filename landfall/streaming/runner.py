@@ -32,6 +32,14 @@ STATE_DEFAULTS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    chosen = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+    if is_local(spark):
+        # Every batch opens all state partitions, and one machine gains nothing from hundreds.
+        chosen["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return chosen
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,
@@ -59,7 +67,7 @@ class StreamJob(ABC):
     data: Arrivals
     output_dir: str
 
-    output_mode = "update"
+    output_mode = "append"
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -83,11 +91,8 @@ class StreamJob(ABC):
             .foreachBatch(self._save_and_tidy)
             .trigger(**trigger)
         )
-        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
-        if is_local(self.spark):
-            # Every batch opens all state partitions, and one machine gains nothing from hundreds.
-            chosen["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, chosen):
+        is_stateful = self.output_mode != "append"
+        with settings(self.spark, _state_settings(self.spark) if is_stateful else {}):
             return writer.start()
 
     def _save_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
@@ -98,9 +103,8 @@ class StreamJob(ABC):
         """The batch's distinct rows that this job has not had before."""
         return first_sightings(batch, batch_id, filesystem.join(self.output_dir, "seen"), scope)
 
-    def table(self, name: str, types: Mapping[str, str], *partition_by: str) -> Table:
-        path = filesystem.join(self.output_dir, name)
-        return Table(self.spark, path, types, "parquet", partition_by)
+    def table(self, name: str, types: Mapping[str, str], **layout) -> Table:
+        return Table(self.spark, filesystem.join(self.output_dir, name), types, "parquet", **layout)
 
 
 def replay(

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from landfall.arrivals import LAST_DEPARTURE_DAY
 from landfall.functions.days import day_to_date, valid_day
 from landfall.model import SOURCE_FILE
-from landfall.runtime.scratch import materialize
+from landfall.runtime.scratch import scratch_folder
 from landfall.streaming.runner import StreamJob, replay
 from landfall.warehouse.merge import merge_into
 from landfall.warehouse.table import Table
 
-OPEN_STAY_SHARDS = 8
 SESSION_GAP_DAYS = 30
 
 
@@ -22,13 +21,17 @@ class OpenStays(StreamJob):
 
     An entry's state is a single maximum: latest file first, then whether it departed, then its
     earliest arrival. Order and repeats cannot change a maximum, and it merges before the shuffle.
-    A stay that closes is marked in the saved list, and left out when its shard is next written.
+
+    The saved list is partitioned by the file that opened each stay, and a batch rewrites only the
+    partitions it changes. A stay that closes is marked, and left out at the next rewrite.
     """
 
+    output_mode = "update"
+
     @property
     def stays(self) -> Table:
         types = {"cicid": "bigint", SOURCE_FILE: "string", "arrdate": "int", "is_open": "boolean"}
-        return self.table("open_stays", {**types, "shard": "int"}, "shard")
+        return self.table("stays", {**types, "opened_by": "string"}, partition_by=("opened_by",))
 
     def changes(self) -> DataFrame:
         standing = F.struct(
@@ -42,13 +45,16 @@ class OpenStays(StreamJob):
             f"latest.{SOURCE_FILE}",
             "-latest.earliness AS arrdate",
             "NOT latest.departed AND latest.earliness IS NOT NULL AS is_open",
-            f"int(pmod(xxhash64(cicid), {OPEN_STAY_SHARDS})) AS shard",
+            f"{SOURCE_FILE} AS opened_by",
         )
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         update = {name: f"new.{name}" for name in (SOURCE_FILE, "arrdate", "is_open")}
-        changed = materialize(batch, "stays")
-        merge_into(self.stays, changed, ["shard", "cicid"], update, keep_if="is_open")
+        # The merge runs in the job's session, as that of a stateful batch lacks adaptive execution.
+        path = scratch_folder(self.spark, "stays")
+        changed = Table(self.spark, path, self.stays.types, "parquet")
+        changed.create(batch)
+        merge_into(self.stays, changed.read(), ["cicid"], update, keep_if="is_open")
 
     def result(self) -> DataFrame:
         return (
@@ -71,11 +77,13 @@ class EntrySessions(StreamJob):
     late row can join two sessions without the other visitors being written again.
     """
 
+    output_mode = "update"
+
     @property
     def sessions(self) -> Table:
         spells = "array<struct<first_day: int, last_day: int, entry_days: int>>"
         types = {"admnum": "bigint", "sessions": spells, "batch": "bigint"}
-        return self.table("sessions", types, "batch")
+        return self.table("sessions", types, partition_by=("batch",), rebalance=False)
 
     def changes(self) -> DataFrame:
         visitors = self.data.admissions().where(self.data.has_arrival_day).groupBy("admnum")

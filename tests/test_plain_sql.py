@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from landfall.catalogue import queries
 from landfall.plain_sql import has_plain_sql, plain_sql
+from landfall.registry import queries
 from tests.comparison import assert_matches_sql
 
 STATED = [name for name, query in queries().items() if has_plain_sql(query)]

@@ -10,12 +10,12 @@ from urllib.parse import urlsplit
 import pytest
 
 from landfall.arrivals import PORTS
-from landfall.catalogue import queries
 from landfall.marts.arrivals import arrivals_by_port
 from landfall.operators.conform import conform
 from landfall.operators.joins import BROADCAST_SETTING
 from landfall.plain_sql import plain_sql
 from landfall.plans.load import open_loader
+from landfall.registry import queries
 from landfall.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from landfall.runtime.session import settings
 from landfall.sources.dataset import open_arrivals
