@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.arrivals import arrivals_star
 from landfall.registry import queries
 from landfall.runtime.scratch import scratch_scope
+from landfall.runtime.session import session_builder
 from landfall.sources.dataset import open_folders
 from landfall.sources.tables import CODE_LISTS
 from landfall.warehouse.compaction import compact_fact
@@ -156,6 +157,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("landfall").getOrCreate()
+    spark = session_builder().getOrCreate()
     with scratch_scope(spark):
         options.run(spark, options)

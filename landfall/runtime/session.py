@@ -13,9 +13,21 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
 
+# One load generates more classes than Spark keeps by default, so the next would compile them all
+# again. Recording the Python line of every column costs milliseconds each while plans are built.
+START_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Result = TypeVar("Result")
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that speed these jobs up. They run on any other session too."""
+    return SparkSession.builder.appName("landfall").config(map=START_SETTINGS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from landfall.runtime.scratch import scratch_scope
+from landfall.runtime.session import session_builder
 from tests.made_up import odd_folder
 
 
@@ -14,7 +15,8 @@ from tests.made_up import odd_folder
 def spark_session(tmp_path_factory) -> SparkSession:
     """A session in a time zone far from UTC, as no result may depend on the zone."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "Pacific/Pago_Pago")
