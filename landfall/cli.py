@@ -33,6 +33,14 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=60)
 
 
+def _loaded_star(spark: SparkSession, folder: str) -> Warehouse:
+    """Tables that don't exist read as empty, so a mistyped path would pass every check."""
+    warehouse = Warehouse(spark, folder, arrivals_star())
+    if not warehouse.load_log.exists():
+        raise SystemExit(f"no load has finished in {folder}")
+    return warehouse
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     data = open_folders(
         spark,
@@ -54,7 +62,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.star, arrivals_star())
+    warehouse = _loaded_star(spark, options.star)
     failed = []
     for name, check in (("foreign_keys", check_foreign_keys), ("calendar", check_calendar)):
         findings = warehouse.save_report(name, check(warehouse))
@@ -66,7 +74,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.star, arrivals_star())
+    warehouse = _loaded_star(spark, options.star)
     for dimension in insert_default_members(warehouse):
         print(f"{dimension.name}: added the default member {dimension.default}")
     for dimension in warehouse.star.dimensions:
@@ -74,7 +82,7 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(compact_fact(Warehouse(spark, options.star, arrivals_star())))
+    _show(compact_fact(_loaded_star(spark, options.star)))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

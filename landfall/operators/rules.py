@@ -12,26 +12,34 @@ from pyspark.sql import functions as F
 from landfall.runtime.scratch import materialize
 
 
+def _frequent_itemsets(cells: DataFrame, columns: Sequence[str], least: int) -> DataFrame:
+    """``items`` and their count ``n``, for the itemsets that at least ``least`` rows have.
+
+    This is a cube built one column at a time: each step keeps the cells that have a value and adds
+    their totals over the column. So rows are doubled and merged again, never multiplied by all
+    subsets at once, and afterwards null stands for a column that is not in the itemset.
+    """
+    for name in columns:
+        kept_and_total = F.explode(F.expr(f"array_distinct(array(`{name}`, NULL))"))
+        cells = cells.withColumn(name, kept_and_total).groupBy(*columns).agg(F.sum("n").alias("n"))
+    items = F.array(*(F.expr(f"'{name}=' || string(`{name}`)") for name in columns))
+    itemsets = cells.where(F.col("n") >= least).select(F.array_compact(items).alias("items"), "n")
+    return itemsets.where("size(items) > 0")
+
+
 def association_rules(
     rows: DataFrame, columns: Sequence[str], min_support: float, min_confidence: float
 ) -> DataFrame:
     """Rules of the form ``a=1 & b=x`` => ``c=2``, with exact support, confidence and lift.
 
-    A row has one item per column that is not null, so a cube counts all itemsets in one
-    aggregation. Each set of columns has at most 1 / ``min_support`` frequent itemsets, whatever
-    the size of the data, and the rules are derived from those alone.
+    A row has one item per column that is not null. Each set of columns has at most
+    1 / ``min_support`` frequent itemsets, whatever the size of the data, and the rules are derived
+    from those alone.
     """
-    cells = materialize(rows.groupBy(*columns).count(), "combinations")
-    (total,) = cells.selectExpr("coalesce(sum(count), 0)").first()
-    items = F.array(*(F.expr(f"'{name}=' || string(`{name}`)") for name in columns))
-    frequent = (
-        cells.cube(*columns)
-        .agg(F.sum("count").alias("n"), F.bit_count(F.grouping_id()).alias("left_out"))
-        .where(F.col("n") >= math.ceil(Decimal(str(min_support)) * total))
-        .withColumn("items", F.array_compact(items))
-        .where(f"size(items) + left_out = {len(columns)} AND size(items) > 0")
-    )
-    frequent = materialize(frequent.select("items", "n"), "itemsets")
+    cells = materialize(rows.groupBy(*columns).agg(F.count("*").alias("n")), "combinations")
+    (total,) = cells.selectExpr("coalesce(sum(n), 0)").first()
+    least = math.ceil(Decimal(str(min_support)) * total)
+    frequent = materialize(_frequent_itemsets(cells, columns, least), "itemsets")
     return (
         frequent.selectExpr("items", "explode(items) AS consequent", "n AS support_count")
         .withColumn("given", F.array_remove("items", F.col("consequent")))

@@ -17,7 +17,11 @@ ALERT_PERCENT = 10
 
 
 class StarLoad(StreamJob):
-    """Adds each record once to the JSON fact, and each new date once to the calendar."""
+    """Adds each record once to the JSON fact, and each new date once to the calendar.
+
+    Code lists are opened when the job starts, and ``save_dimensions`` publishes them. The fact has
+    a folder per batch instead of per delivery, so batch loads must not share it.
+    """
 
     @property
     def warehouse(self) -> Warehouse:

@@ -1,4 +1,4 @@
-"""The load of a star schema: dimensions first, then deliveries with their calendar and reports."""
+"""The load of a star schema: its dimensions, and deliveries with their calendar and reports."""
 
 from __future__ import annotations
 

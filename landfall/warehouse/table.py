@@ -61,7 +61,7 @@ class Table:
         return filesystem.holds_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
+        """All rows; none if the table has not been written yet. A damaged row fails the read."""
         return self.scan(self.format, self.types).select(*self.types)
 
     def files(self) -> DataFrame:
@@ -73,7 +73,8 @@ class Table:
         types = {**types, **{name: self.types[name] for name in self.partition_by}}
         if not self.exists():
             return empty(self.spark, types)
-        rows = self.spark.read.format(file_format).schema(ddl(types)).load(self.path)
+        reader = self.spark.read.format(file_format).schema(ddl(types))
+        rows = reader.load(filesystem.escape_glob(self.path), mode="FAILFAST")
         # A partition of empty text is read back as null. No table here has null text to tell apart.
         return rows.fillna("", list(self.partition_by))
 

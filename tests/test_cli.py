@@ -48,6 +48,11 @@ def test_load_check_repair_and_compact(spark, tmp_path, capsys):
     assert keys == [(1, "NW", "888"), (2, "AA", "B2")]
 
 
+def test_check_of_a_wrong_path_does_not_pass(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no load has finished"):
+        main(["check", str(tmp_path / "mistyped")])
+
+
 def test_query_saves_its_result(spark, odd_dir, tmp_path):
     main(["query", "dimension_key_audit", odd_dir, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6

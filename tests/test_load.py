@@ -150,6 +150,8 @@ def test_reading_months_opens_no_others(spark, data_dir, out):
     loader.load_fact()
     # A made-up broken file, on which any read of January fails.
     folder = out / "i94records" / "i94yr=2016" / "i94mon=1" / f"source_file={JANUARY}"
-    (folder / "part-broken.json.gz").write_text("not compressed")
+    (folder / "part-broken.json").write_text('{"cicid": ')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_months(loader.warehouse, 2016, 1, 7).collect()
     february = read_months(loader.warehouse, 2016, 2, 7).select("cicid", "arr_date", "insnum")
     assert rows_of(february) == [(4, date(2016, 2, 1), None)]
