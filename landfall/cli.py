@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.arrivals import arrivals_star
+from landfall.marts.source import StarSource
 from landfall.registry import queries
 from landfall.runtime.scratch import scratch_scope
 from landfall.runtime.session import session_builder
-from landfall.sources.dataset import open_folders
+from landfall.sources.dataset import Arrivals, open_folders
 from landfall.sources.tables import CODE_LISTS
 from landfall.warehouse.compaction import compact_fact
 from landfall.warehouse.integrity import (
@@ -41,15 +42,19 @@ def _loaded_star(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    data = open_folders(
+def _delivered(spark: SparkSession, folder: str, options: argparse.Namespace) -> Arrivals:
+    return open_folders(
         spark,
-        options.deliveries,
+        folder,
         options.code_lists,
         options.run_date,
         dict(options.code_list),
         options.multiline_csv,
     )
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    data = _delivered(spark, options.deliveries, options)
     warehouse = Warehouse(spark, options.star, data.star, compression=options.compression)
     loader = StarLoader(data.deliveries, data.dimensions, warehouse)
     if options.file or options.all:
@@ -85,12 +90,27 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(compact_fact(_loaded_star(spark, options.star)))
 
 
+def _source(spark: SparkSession, options: argparse.Namespace, accepted: str) -> StarSource:
+    """What the path stands for. ``accepted`` is the annotation of the query's source parameter."""
+    if options.from_star:
+        if accepted != "StarSource":
+            raise SystemExit(f"{options.name} needs raw values, which a saved star no longer has")
+        return _loaded_star(spark, options.path)
+    if options.code_lists:
+        if accepted == "str":
+            raise SystemExit(f"{options.name} runs only on a data folder")
+        return _delivered(spark, options.path, options)
+    return options.path
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = queries()[options.name]
-    if options.output_dir and "output_dir" not in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if options.output_dir and "output_dir" not in parameters:
         raise SystemExit(f"{options.name} writes no tables; use --save to keep its result")
     extra = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = query(spark, options.data_dir, **extra)
+    _, source, *_ = parameters.values()
+    result = query(spark, _source(spark, options, source.annotation), **extra)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -104,25 +124,15 @@ def _renamed_list(text: str) -> tuple[str, str]:
     return name, file_name
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="landfall", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    load = commands.add_parser("load", help="load new deliveries into a star, or resume a load")
-    load.add_argument("deliveries", help="folder of .csv, .sas7bdat or .parquet deliveries")
-    load.add_argument("code_lists", help="folder of the seven CSV code lists")
-    load.add_argument("star", help="folder of the star schema")
-    which = load.add_mutually_exclusive_group()
-    which.add_argument("--file", action="append", help="load this delivery, even if loaded before")
-    which.add_argument("--all", action="store_true", help="load every delivery again")
-    which.add_argument("--per-commit", type=int, help="load this many new deliveries at a time")
-    load.add_argument(
+def _add_delivery_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("reading a folder of deliveries")
+    group.add_argument(
         "--run-date",
         type=date.fromisoformat,
         default=date.today(),
         help="last valid arrival day (default: today)",
     )
-    load.add_argument(
+    group.add_argument(
         "--code-list",
         type=_renamed_list,
         action="append",
@@ -130,10 +140,25 @@ def _parser() -> argparse.ArgumentParser:
         metavar="LIST=FILE",
         help="a code list whose file is not called LIST.csv",
     )
+    group.add_argument("--multiline-csv", action="store_true", help="CSV fields may span lines")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="landfall", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    load = commands.add_parser("load", help="load new deliveries into a star, or resume a load")
+    load.add_argument("deliveries", help="folder of .csv, .sas7bdat or .parquet deliveries")
+    load.add_argument("code_lists", help="folder of the seven CSV code lists")
+    load.add_argument("star", help="folder of the star schema")
+    which = load.add_mutually_exclusive_group()
+    which.add_argument("--file", action="append", help="load this delivery, even if loaded before")
+    which.add_argument("--all", action="store_true", help="load every delivery again")
+    which.add_argument("--per-commit", type=int, help="load this many new deliveries at a time")
+    _add_delivery_options(load)
     load.add_argument(
         "--default-members", action="store_true", help="add those that the code lists lack"
     )
-    load.add_argument("--multiline-csv", action="store_true", help="CSV fields may span lines")
     load.add_argument("--compression", default="none", help="codec of the JSON fact, such as gzip")
     load.set_defaults(run=_load)
 
@@ -146,9 +171,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("star", help="folder of the star schema")
         command.set_defaults(run=run)
 
-    query = commands.add_parser("query", help="run a query on a data folder")
+    query = commands.add_parser("query", help="run a query")
     query.add_argument("name", choices=queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir", help="folder of the raw inputs as Parquet tables")
+    query.add_argument("path", help="by default a data folder: the raw inputs as Parquet tables")
+    kind = query.add_mutually_exclusive_group()
+    kind.add_argument("--from-star", action="store_true", help="the path is a saved star")
+    kind.add_argument("--code-lists", help="the path holds deliveries, and this their code lists")
+    _add_delivery_options(query)
     query.add_argument("--output-dir", help="keep the tables that the job writes in this folder")
     query.add_argument("--save", help="write the whole result to this new folder as Parquet")
     query.set_defaults(run=_query)

@@ -6,7 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -43,12 +43,17 @@ class DeliveryTable:
     raw: DataFrame
 
     def names(self) -> list[str]:
-        return sorted(name for (name,) in self.raw.select(SOURCE_FILE).distinct().collect())
+        return list(self._names)
 
     def read(self, types: Mapping[str, str], names: Sequence[str] | None = None) -> DataFrame:
         raw = self.raw if names is None else self.raw.where(F.col(SOURCE_FILE).isin(list(names)))
         return select_typed(raw, types)
 
+    @cached_property
+    def _names(self) -> list[str]:
+        """Finding them takes a scan, and a frame's files are fixed when it is opened."""
+        return sorted(name for (name,) in self.raw.select(SOURCE_FILE).distinct().collect())
+
 
 @dataclass(frozen=True)
 class DeliveriesBefore:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -83,7 +84,9 @@ class Table:
         self._writer(rows).save(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+        # A commit takes all task output of its attempt number, even that of a dead application.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows).mode("append").save(self.path, **attempt)
 
     def overwrite(self, rows: DataFrame) -> None:
         require_table_folder(self.spark, self.path, self.partition_by)

@@ -20,7 +20,7 @@ def write_csv(path, header, rows):
         csv.writer(file).writerows([header, *rows])
 
 
-def test_load_check_repair_and_compact(spark, tmp_path, capsys):
+def test_load_check_repair_compact_and_query(spark, tmp_path, capsys):
     def deliver(name, **changes):
         write_csv(tmp_path / "in" / name, COLUMNS, [map(arrival(**changes).get, COLUMNS)])
 
@@ -47,6 +47,13 @@ def test_load_check_repair_and_compact(spark, tmp_path, capsys):
     keys = rows_of(fact.select("cicid", "addr_id", "visatype_id"))
     assert keys == [(1, "NW", "888"), (2, "AA", "B2")]
 
+    sources = {"saved": [star, "--from-star"], "raw": [load[1], "--code-lists", load[2]]}
+    for name, source in sources.items():
+        main(["query", "arrivals_by_mode", *source, "--save", str(tmp_path / name)])
+        assert rows_of(spark.read.parquet(str(tmp_path / name))) == [(2016, 1, "1", "Air", 2, 1.0)]
+    with pytest.raises(SystemExit, match="needs raw values"):
+        main(["query", "quality_report", star, "--from-star"])
+
 
 def test_check_of_a_wrong_path_does_not_pass(spark, tmp_path):
     with pytest.raises(SystemExit, match="no load has finished"):

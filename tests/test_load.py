@@ -99,6 +99,15 @@ def test_restart_loads_only_what_is_unfinished(spark, data_dir, out):
     assert runs == [(JANUARY, 1), (FEBRUARY, 2), (AUGUST, 2)]
 
 
+def test_task_output_of_a_dead_application_is_not_committed_by_the_next(spark, data_dir, out):
+    task = out / "dates" / "_temporary" / "0" / "task_201701010000_0001_m_000000"
+    (task / "year=2016" / "month=1").mkdir(parents=True)
+    stale = {"arr_date": "2016-01-07", "day": 7}
+    (task / "year=2016" / "month=1" / "part-stale.json").write_text(json.dumps(stale))
+    star_load(spark, data_dir, str(out))
+    assert json_rows(out / "dates" / "year=2016" / "month=1") == [stale]
+
+
 def test_interrupted_reload_is_pending_again(spark, data_dir, out):
     def stop():
         raise InterruptedError
