@@ -15,6 +15,7 @@ from landfall.marts.source import StarSource
 from landfall.registry import queries
 from landfall.runtime.scratch import scratch_scope
 from landfall.runtime.session import session_builder
+from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Arrivals, open_folders
 from landfall.sources.tables import CODE_LISTS
 from landfall.warehouse.compaction import compact_fact
@@ -25,6 +26,7 @@ from landfall.warehouse.integrity import (
     rekey_fact,
 )
 from landfall.warehouse.loader import StarLoader
+from landfall.warehouse.preview import preview_changes
 from landfall.warehouse.star import Warehouse
 
 ROWS_SHOWN = 50
@@ -66,6 +68,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(warehouse.finished_loads().orderBy("source_file"))
 
 
+def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
+    code_lists = CodeLists.from_csv(spark, options.code_lists, dict(options.code_list))
+    warehouse = _loaded_star(spark, options.star)
+    changes = warehouse.save_report("preview", preview_changes(warehouse, code_lists))
+    _show(changes.orderBy("records", ascending=False))
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _loaded_star(spark, options.star)
     failed = []
@@ -124,15 +133,8 @@ def _renamed_list(text: str) -> tuple[str, str]:
     return name, file_name
 
 
-def _add_delivery_options(command: argparse.ArgumentParser) -> None:
-    group = command.add_argument_group("reading a folder of deliveries")
-    group.add_argument(
-        "--run-date",
-        type=date.fromisoformat,
-        default=date.today(),
-        help="last valid arrival day (default: today)",
-    )
-    group.add_argument(
+def _add_code_list_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
         "--code-list",
         type=_renamed_list,
         action="append",
@@ -140,7 +142,17 @@ def _add_delivery_options(command: argparse.ArgumentParser) -> None:
         metavar="LIST=FILE",
         help="a code list whose file is not called LIST.csv",
     )
-    group.add_argument("--multiline-csv", action="store_true", help="CSV fields may span lines")
+
+
+def _add_delivery_options(command: argparse.ArgumentParser) -> None:
+    _add_code_list_option(command)
+    command.add_argument(
+        "--run-date",
+        type=date.fromisoformat,
+        default=date.today(),
+        help="last valid arrival day in a folder of deliveries (default: today)",
+    )
+    command.add_argument("--multiline-csv", action="store_true", help="CSV fields may span lines")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -162,6 +174,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--compression", default="none", help="codec of the JSON fact, such as gzip")
     load.set_defaults(run=_load)
 
+    preview = commands.add_parser("preview", help="show what new code lists would change in a star")
+    preview.add_argument("code_lists", help="folder of the seven CSV code lists")
+    preview.add_argument("star", help="folder of the star schema")
+    _add_code_list_option(preview)
+    preview.set_defaults(run=_preview)
+
     for name, run, purpose in (
         ("check", _check, "verify that all keys and dates of a saved star find their rows"),
         ("repair", _repair, "add missing default members, and rekey codes that are known by now"),

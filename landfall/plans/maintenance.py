@@ -13,7 +13,7 @@ from landfall.operators.dimensions import Dimensions
 from landfall.plans.load import open_loader
 from landfall.runtime.scratch import scratch_folder
 from landfall.runtime.session import run_together
-from landfall.sources.dataset import Source, open_arrivals
+from landfall.sources.dataset import Arrivals, Source, open_arrivals
 from landfall.warehouse.compaction import compact_fact
 from landfall.warehouse.integrity import (
     check_calendar,
@@ -22,6 +22,7 @@ from landfall.warehouse.integrity import (
     rekey_fact,
 )
 from landfall.warehouse.loader import StarLoader, save_dimensions
+from landfall.warehouse.preview import preview_changes
 from landfall.warehouse.star import Warehouse
 
 
@@ -51,6 +52,28 @@ def calendar_integrity_check(
     return check_calendar(loader.warehouse)
 
 
+def _save_with_listed_ports(
+    spark: SparkSession, data: Arrivals, output_dir: str | None
+) -> Warehouse:
+    """The star as it stands before the airport catalogue arrives, keyed by port alone."""
+    star = data.star.with_dimensions(PORTS)
+    warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "star"), star)
+    listed_only = Dimensions(lambda _: data.dimensions.listed_ports())
+    _save_tables(StarLoader(data.deliveries, listed_only, warehouse))
+    return warehouse
+
+
+def dimension_changes(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Save the fact knowing only the agency's ports, and preview what the catalogue would change.
+
+    Returns each port that would be added or relabelled, with the saved records that it concerns.
+    """
+    data = open_arrivals(spark, source)
+    return preview_changes(_save_with_listed_ports(spark, data, output_dir), data.dimensions)
+
+
 def late_member_rekey(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,11 +82,7 @@ def late_member_rekey(
     Returns the records that have moved from the default port to their true one.
     """
     data = open_arrivals(spark, source)
-    star = data.star.with_dimensions(PORTS)
-    warehouse = Warehouse(spark, output_dir or scratch_folder(spark, "star"), star)
-    listed_only = Dimensions(lambda _: data.dimensions.listed_ports())
-    _save_tables(StarLoader(data.deliveries, listed_only, warehouse))
-
+    warehouse = _save_with_listed_ports(spark, data, output_dir)
     insert_members(warehouse, PORTS, data.dimensions.members(PORTS))
     moved = rekey_fact(warehouse, PORTS)
     return moved.select("cicid", SOURCE_FILE, "i94yr", "i94mon", "old_port_id", "port_id")

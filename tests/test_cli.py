@@ -33,6 +33,8 @@ def test_load_check_repair_compact_and_query(spark, tmp_path, capsys):
     main(load)
     deliver("b.csv", cicid=2)
     write_csv(tmp_path / "lists" / "more.csv", TABLES["states"], [("AA", "Alba"), ("NW", "New")])
+    main(["preview", load[2], star, "--code-list", "states=more.csv"])
+    assert "|addr|NW|added|1|" in capsys.readouterr().out.replace(" ", "")
     main([*load, "--code-list", "states=more.csv"])
     with pytest.raises(SystemExit, match="failed checks: foreign_keys$"):
         main(["check", star])

@@ -16,6 +16,7 @@ from landfall.plans.ingest import csv_layout_audit, record_quarantine
 from landfall.plans.load import open_loader
 from landfall.plans.maintenance import fact_compaction, late_member_rekey
 from landfall.plans.publish import star_catalog_publish, warehouse_export
+from landfall.sources.code_lists import CodeLists
 from landfall.sources.tables import read_table
 from landfall.warehouse.compaction import compact_fact
 from landfall.warehouse.external import trial_warehouse
@@ -25,6 +26,7 @@ from landfall.warehouse.integrity import (
     insert_default_members,
     rekey_fact,
 )
+from landfall.warehouse.preview import preview_changes
 from landfall.warehouse.star import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files, fetch, rows_of
 from tests.made_up import AUGUST, FEBRUARY, JANUARY, arrival, write_folder
@@ -79,6 +81,20 @@ def test_rekeyed_fact_equals_a_fresh_load(spark, odd_dir, out):
     assert rekey_fact(warehouse, PORTS).isEmpty() and data_files(out) == before
 
 
+def test_preview_counts_the_records_behind_each_change(spark, tmp_path, out):
+    rows = [arrival(cicid=n, i94mode=mode) for n, mode in enumerate([1, 2, 2, 3, 3, 3, 9])]
+    loader = open_loader(spark, write_folder(tmp_path / "old", arrivals=rows), str(out))
+    loader.run()
+    modes = [("1", "By air"), ("003", "Land"), ("9", "Not stated"), ("x", "?"), (None, "No key")]
+    new = CodeLists.from_tables(spark, write_folder(tmp_path / "new", arrival_modes=modes))
+    assert rows_of(preview_changes(loader.warehouse, new)) == [
+        ("arrival_modes", "003", "added", 3),
+        ("arrival_modes", "02", "removed", 2),
+        ("arrival_modes", "1", "relabelled", 1),
+        ("arrival_modes", "2", "removed", 0),
+    ]
+
+
 def test_default_members_make_every_key_find_a_row(spark, odd_dir, out):
     added = unknown_member_repair(spark, odd_dir, str(out)).where("added").select("dimension")
     assert rows_of(added) == [(VISA_CATEGORIES.name,), (VISA_TYPES.name,)]
