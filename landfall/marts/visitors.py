@@ -41,10 +41,9 @@ def admission_linkage(spark: SparkSession, source: Source) -> DataFrame:
     entries with several numbers enter the graph.
     """
     pairs = open_arrivals(spark, source).admissions().select("cicid", "admnum")
-    entries = pairs.groupBy("cicid").agg(
-        F.min("admnum").alias("lowest"), F.max("admnum").alias("highest")
-    )
-    renewed = splittable(entries.where("lowest < highest"))
+    extremes = F.min("admnum").alias("lowest"), F.max("admnum").alias("highest")
+    entries = materialize(pairs.groupBy("cicid").agg(*extremes), "entries")
+    renewed = entries.where("lowest < highest")
     links = pairs.join(renewed, "cicid").where("admnum > lowest")
     components = connected_components(links, "lowest", "admnum").withColumnRenamed("node", "admnum")
 

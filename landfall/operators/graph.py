@@ -6,17 +6,11 @@ of executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.runtime.scratch import materialize
 
-FINAL_EDGES = 500_000
-
 
 def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
     """For each node, the ``end`` of its chain of successors and the ``hops`` to it.
@@ -55,55 +49,38 @@ def _simple_edges(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return materialize(ends.where("low < high").distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours in this step's order.
+
+    The first order is that of the nodes themselves, and all later ones are random. Each serves for
+    two steps, which is what a star of any size needs to collapse.
+    """
     both_ways_and_self = "stack(4, low, high, high, low, low, low, high, high) AS (node, other)"
     around = edges.selectExpr(both_ways_and_self)
-    leader = F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("leader")
-    return materialize(around.groupBy("node").agg(leader), "leaders")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Components of a graph that has been counted and fits one task, by hooking and jumping."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["low"], batch["high"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    order = F.col("other") if step < 2 else F.xxhash64("other", F.lit(step // 2))
+    leaders = around.groupBy("node").agg(F.min_by("other", order).alias("leader"))
+    return materialize(leaders, "leaders")
 
 
-def connected_components(
-    pairs: DataFrame, left: str, right: str, final_edges: int = FINAL_EDGES
-) -> DataFrame:
-    """``node`` and ``component`` for all bigint nodes that are paired with another.
+def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """``node`` and ``component``, one of its members, for all nodes that are paired with another.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each step merges nodes with their leaders and so removes a constant share of
-    them, from long chains and giant stars alike; no neighbourhood is ever gathered. Once at most
-    ``final_edges`` edges are left, one task finishes what would take many more tiny steps.
+    analysis", 2020) until no edge is left. Each step merges nodes with their leaders and so removes
+    a constant share of them, from long chains and giant stars alike; no neighbourhood is ever
+    gathered.
     """
     edges, contractions = _simple_edges(pairs, left, right), []
-    while not contractions or edges.count() > final_edges:
-        leaders = _leaders(edges, seed=len(contractions))
+    while not contractions or not edges.isEmpty():
+        leaders = _leaders(edges, step=len(contractions))
         contractions.append(leaders)
         for end in ("low", "high"):
             edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
         edges = _simple_edges(edges, "low_leader", "high_leader")
 
-    labels = _label_small_graph(edges)
+    labels = contractions.pop().toDF("node", "component")
     for leaders in reversed(contractions):
-        later = materialize(labels, "labels").toDF("leader", "component")
-        labels = leaders.join(later, "leader", "left")
+        labels = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = labels.selectExpr("node", "coalesce(component, leader) AS component")
+        labels = materialize(labels, "labels")
     return labels

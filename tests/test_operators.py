@@ -81,8 +81,7 @@ def test_long_chains_end_and_loops_do_not(spark):
     assert_same_rows(ends.collect(), expected + [(node, None, None) for node, _ in loop[:-1]])
 
 
-@pytest.mark.parametrize("final_edges", [0, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, final_edges):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     dice = random.Random(0)
     pairs = [(i, i + 1) for i in range(300)] + [(-1, -i) for i in range(2, 300)]
     pairs += [(dice.randint(1000, 1300), dice.randint(1301, 1600)) for _ in range(250)]
@@ -91,7 +90,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, final_edges):
         joined = groups[left] | groups[right]
         groups.update(dict.fromkeys(joined, joined))
 
-    labels = connected_components(frame(spark, "a bigint, b bigint", pairs), "a", "b", final_edges)
+    labels = connected_components(frame(spark, "a bigint, b bigint", pairs), "a", "b")
     found = {}
     for node, component in labels.collect():
         found.setdefault(component, []).append(node)
