@@ -75,6 +75,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file that must not exist yet, and return its full address."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(location).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     system, origin = locate(spark, source)

@@ -22,7 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that has none is given one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -34,7 +35,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nobody has used before."""
-    parent = _scope.get() or _shared_folder(spark)
+    parent = _scope.get() or shared_folder(spark)
     return filesystem.join(parent, f"landfall-{purpose}-{uuid.uuid4().hex}")
 
 
