@@ -1,0 +1,35 @@
+WITH RECURSIVE worded AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'
+           ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i : i + 3], ' ')
+                   FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    FROM worded
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY ALL
+), links AS (
+    SELECT shared.doc_id, other
+    FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
+), reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reachable.other
+)
+SELECT doc_id,
+       n_shingles,
+       (SELECT min(other) FROM reachable WHERE reachable.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes
