@@ -160,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     load = commands.add_parser("load", help="load new deliveries into a star, or resume a load")
-    load.add_argument("deliveries", help="folder of .csv, .sas7bdat or .parquet deliveries")
+    load.add_argument("deliveries", help="folder of .csv or .parquet deliveries")
     load.add_argument("code_lists", help="folder of the seven CSV code lists")
     load.add_argument("star", help="folder of the star schema")
     which = load.add_mutually_exclusive_group()

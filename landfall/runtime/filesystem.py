@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers leave beside their data files.
+MARKERS = ("_SUCCESS", "_temporary", "_metadata", "_common_metadata", "_spark_metadata")
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -15,7 +18,6 @@ class Entry:
 
     name: str
     path: str
-    size: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -34,7 +36,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def _is_visible(name: str) -> bool:
-    return not name.startswith((".", "_"))
+    return not name.startswith(".") and name not in MARKERS
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
@@ -46,13 +48,13 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 
 def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's entries in name order, without hidden ones and markers such as ``_SUCCESS``.
+    """A folder's entries in name order, without Spark's markers and names that begin with a dot.
 
     The path of a file gives that file.
     """
     system, location = locate(spark, path)
     entries = (
-        Entry(status.getPath().getName(), status.getPath().toString(), status.getLen())
+        Entry(status.getPath().getName(), status.getPath().toString())
         for status in system.listStatus(location)
     )
     visible = (entry for entry in entries if _is_visible(entry.name))

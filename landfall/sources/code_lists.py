@@ -56,7 +56,7 @@ class CodeLists(Dimensions):
 
         def read(name: str) -> DataFrame:
             path = filesystem.join(folder, (file_names or {}).get(name, f"{name}.csv"))
-            return csv_reader(spark, multiline=True).load(path)
+            return csv_reader(spark).load(path)
 
         tables = run_together(spark, (partial(read, name) for name in CODE_LISTS))
         return cls(dict(zip(CODE_LISTS, tables)).__getitem__)

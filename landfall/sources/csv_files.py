@@ -2,15 +2,66 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.functions.text import csv_fields, csv_value, is_well_formed
+
+FILE_PATH = "_file_path"
+CHARACTERS_SHOWN = 200
+
+
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads every field as text and empty fields as null, and fails on a quote out of place.
+
+    A quoted field may span lines, so a file can't be split between tasks.
+    """
+    return spark.read.format("csv").options(
+        header=True, escape='"', multiLine=True, unescapedQuoteHandling="RAISE_ERROR"
+    )
 
 
-def csv_reader(spark: SparkSession, multiline: bool = False) -> DataFrameReader:
-    """Reads every field as text and empty fields as null.
+def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    return spark.read.text(paths).where("trim(value) != ''")
 
-    With ``multiline`` a quoted field may span lines, but a file can't be split between tasks.
+
+def header_line(spark: SparkSession, path: str) -> str:
+    """The first line that is not blank, or empty text if there is none."""
+    first = _lines(spark, path).first()
+    return first.value if first else ""
+
+
+def header_names(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def scan_by_line(
+    spark: SparkSession, paths: Sequence[str], header: str, columns: Iterable[str]
+) -> DataFrame:
+    """Those of ``columns`` that ``header`` names in any case, as text, and ``FILE_PATH``.
+
+    Each line is one row, so a large file is read by many tasks. A line whose quotes don't close
+    fails the read, as it may be part of a row and the next line would pass for another.
     """
-    return spark.read.format("csv").options(header=True, escape='"', multiLine=multiline)
+    line, path = F.col("value"), F.col("_metadata.file_path")
+    complaint = F.format_string(
+        "%s has a line with broken quotes, or a field that spans lines: %s",
+        path,
+        F.left(line, F.lit(CHARACTERS_SHOWN)),
+    )
+    is_row = F.when(line == header, False).when(is_well_formed(line), True)
+    rows = _lines(spark, paths).where(is_row.otherwise(F.raise_error(complaint)))
+    names = [name.lower() for name in header_names(header)]
+    values = (
+        csv_value(F.get("fields", names.index(column.lower()))).alias(column)
+        for column in columns
+        if column.lower() in names
+    )
+    split = rows.select(csv_fields(line).alias("fields"), path.alias(FILE_PATH))
+    return split.select(*values, FILE_PATH)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -19,12 +19,17 @@ from landfall.operators.typed import select_typed
 from landfall.runtime import filesystem
 from landfall.runtime.filesystem import Entry
 from landfall.runtime.session import run_together
-from landfall.sources.csv_files import csv_reader
-from landfall.sources.sas import read_sas, sas_schema
+from landfall.sources.csv_files import (
+    FILE_PATH,
+    csv_reader,
+    header_line,
+    header_names,
+    scan_by_line,
+)
 
 log = logging.getLogger(__name__)
 
-CSV, PARQUET, SAS = "csv", "parquet", "sas7bdat"
+CSV, PARQUET = "csv", "parquet"
 FILE_FORMAT = "file_format"
 
 
@@ -86,10 +91,11 @@ def _uri_segment(uri: Column, depth: int) -> Column:
 class DeliveryFolder:
     """A folder in which each delivery is a file, or a folder of parts with one layout.
 
-    The suffix tells the format: ``.csv``, ``.sas7bdat`` or ``.parquet``. Hidden entries are
-    skipped. Columns are found by name, so deliveries may differ in their order, case and number;
-    all deliveries of one layout share a scan. A delivery is called like its file, unless
-    ``aliases`` gives that file name another.
+    The suffix tells the format: ``.csv`` or ``.parquet``. Only Spark's markers and names that
+    begin with a dot are skipped; anything else that can't be read is refused by name. Columns are
+    found by name, so deliveries may differ in their order, case and number; all deliveries of one
+    layout share a scan. A delivery is called like its file, unless ``aliases`` gives that file name
+    another. With ``multiline_csv`` a quoted field may span lines, and each file is one task.
     """
 
     spark: SparkSession
@@ -106,15 +112,16 @@ class DeliveryFolder:
         if names is not None:
             wanted = set(names)
             entries = [entry for entry in entries if self._name(entry) in wanted]
-        schemas = run_together(self.spark, (partial(self._schema, entry) for entry in entries))
-        layouts = defaultdict(list)
-        for entry, schema in zip(entries, schemas):
-            found = {SOURCE_FILE, FILE_FORMAT, *map(str.lower, schema.names)}
+        layouts = run_together(self.spark, (partial(self._layout, entry) for entry in entries))
+        groups = defaultdict(list)
+        for entry, layout in zip(entries, layouts):
+            columns = header_names(layout) if isinstance(layout, str) else layout.names
+            found = {SOURCE_FILE, FILE_FORMAT, *map(str.lower, columns)}
             if missing := [name for name in types if name.lower() not in found]:
                 log.warning("%s lacks the columns %s", entry.name, ", ".join(missing))
-            if schema.names:
-                layouts[_format_of(entry), schema].append(entry)
-        scans = [self._scan(*layout, group) for layout, group in layouts.items()]
+            if columns:
+                groups[_format_of(entry), layout].append(entry)
+        scans = [self._scan(*alike, group, types) for alike, group in groups.items()]
         typed = [select_typed(scan, types) for scan in scans]
         return union_all(typed) if typed else empty(self.spark, types)
 
@@ -124,31 +131,36 @@ class DeliveryFolder:
     def _entries(self) -> list[Entry]:
         entries = filesystem.visible_entries(self.spark, self.path)
         for entry in entries:
-            if _format_of(entry) not in (CSV, PARQUET, SAS):
-                raise ValueError(f"{entry.path} is not a .{CSV}, .{PARQUET} or .{SAS} delivery")
+            if _format_of(entry) not in (CSV, PARQUET):
+                raise ValueError(f"{entry.path} is not a .{CSV} or .{PARQUET} delivery")
         return entries
 
     def _reader(self, file_format: str) -> DataFrameReader:
-        if file_format == CSV:
-            return csv_reader(self.spark, self.multiline_csv)
-        return self.spark.read.format(file_format)
-
-    def _parts(self, *entries: Entry) -> dict[str, int]:
-        listings = (filesystem.visible_entries(self.spark, entry.path) for entry in entries)
-        return {part.path: part.size for listing in listings for part in listing}
-
-    def _schema(self, entry: Entry) -> StructType:
-        if _format_of(entry) == SAS:
-            return sas_schema(min(self._parts(entry)))
-        return self._reader(_format_of(entry)).load(filesystem.escape_glob(entry.path)).schema
-
-    def _scan(self, file_format: str, schema: StructType, entries: list[Entry]) -> DataFrame:
+        return csv_reader(self.spark) if file_format == CSV else self.spark.read.format(file_format)
+
+    def _layout(self, entry: Entry) -> StructType | str:
+        """A delivery's schema, or its header if it is read line by line."""
+        for part in (entry, *filesystem.visible_entries(self.spark, entry.path)):
+            if part.name.startswith("_"):
+                raise ValueError(f"Spark passes over names that begin with '_'; rename {part.path}")
+        path = filesystem.escape_glob(entry.path)
+        if _format_of(entry) == CSV and not self.multiline_csv:
+            return header_line(self.spark, path)
+        return self._reader(_format_of(entry)).load(path).schema
+
+    def _scan(
+        self,
+        file_format: str,
+        layout: StructType | str,
+        entries: list[Entry],
+        types: Mapping[str, str],
+    ) -> DataFrame:
         """One scan of deliveries with the same layout, each row named after its delivery."""
-        if file_format == SAS:
-            rows, uri = read_sas(self.spark, self._parts(*entries), schema), F.col("_uri")
+        paths = [filesystem.escape_glob(entry.path) for entry in entries]
+        if isinstance(layout, str):
+            rows, uri = scan_by_line(self.spark, paths, layout, types), F.col(FILE_PATH)
         else:
-            paths = [filesystem.escape_glob(entry.path) for entry in entries]
-            rows = self._reader(file_format).schema(schema).load(paths)
+            rows = self._reader(file_format).schema(layout).load(paths)
             uri = F.col("_metadata.file_path")
         name = _uri_segment(uri, entries[0].path.count("/"))
         rows = rows.withColumns({SOURCE_FILE: name, FILE_FORMAT: F.lit(file_format)})

@@ -37,7 +37,7 @@ def export_deliveries(raw: DataFrame, folder: str, file_format: str) -> dict[str
     position = F.array_position(F.lit(names).cast("array<string>"), F.col(SOURCE_FILE))
     rows = raw.withColumn(SOURCE_FILE, position)
     writer = csv_writer(rows) if file_format == CSV else rows.write.format(file_format)
-    hidden = filesystem.join(folder, f"_export-{uuid.uuid4().hex}")
+    hidden = filesystem.join(folder, f".export-{uuid.uuid4().hex}")
     writer.partitionBy(SOURCE_FILE).save(hidden)
 
     aliases = {}

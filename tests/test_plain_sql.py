@@ -7,6 +7,7 @@ import pytest
 from landfall.plain_sql import has_plain_sql, plain_sql
 from landfall.registry import queries
 from tests.comparison import assert_matches_sql
+from tests.made_up import write_folder
 
 STATED = [name for name, query in queries().items() if has_plain_sql(query)]
 
@@ -16,3 +17,12 @@ STATED = [name for name, query in queries().items() if has_plain_sql(query)]
 def test_query_matches_its_sql(spark, request, name, folder):
     data_dir, query = request.getfixturevalue(folder), queries()[name]
     assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+
+
+@pytest.mark.parametrize("name", queries())
+def test_query_runs_without_any_delivered_row(spark, tmp_path, name):
+    data_dir, query = write_folder(tmp_path), queries()[name]
+    if name in STATED:
+        assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+    else:
+        assert query(spark, data_dir).collect() == []

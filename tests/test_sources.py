@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from landfall.runtime.session import settings
 from landfall.sources.deliveries import CSV, DeliveryFolder
 from landfall.sources.export import export_deliveries
 from tests.comparison import frame, rows_of
@@ -60,3 +61,38 @@ def test_text_survives_the_way_through_csv_files(spark, tmp_path):
     raw = frame(spark, "cicid bigint, gender string, source_file string", rows)
     aliases = export_deliveries(raw, str(tmp_path), CSV)
     assert rows_of(DeliveryFolder(spark, str(tmp_path), True, aliases).read(TYPES)) == rows
+
+
+@pytest.mark.parametrize("name", ["_late.csv", "parts.csv/_late.csv"])
+def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, folder, name):
+    (folder / name).parent.mkdir(exist_ok=True)
+    (folder / name).write_text("cicid,gender\n6,F\n")
+    with pytest.raises(ValueError, match=name):
+        DeliveryFolder(spark, str(folder)).read(TYPES)
+
+
+def test_a_field_that_spans_lines_never_becomes_two_records(spark, tmp_path):
+    # A made-up address with a line break in it.
+    (tmp_path / "a.csv").write_text('cicid,gender,admnum\n1,"flat 4\n12,high street",500\n')
+    with pytest.raises(Exception, match="a.csv has a line with broken quotes"):
+        DeliveryFolder(spark, str(tmp_path)).read(TYPES).count()
+    whole = DeliveryFolder(spark, str(tmp_path), multiline_csv=True).read(TYPES)
+    assert rows_of(whole) == [(1, "flat 4\n12,high street", "a.csv")]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_quote_that_is_left_open_fails_the_read(spark, tmp_path, multiline):
+    # Made-up lines, broken on purpose.
+    (tmp_path / "a.csv").write_text('cicid,gender\n1,"F\n2,"M"\n3,"X"\n')
+    with pytest.raises(Exception, match="quote"):
+        DeliveryFolder(spark, str(tmp_path), multiline).read(TYPES).collect()
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = "".join(f'{number},"F"\r\n' for number in range(20_000))
+    (tmp_path / "a.csv").write_text(f"\ufeffcicid,gender\r\n{lines}", "utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = DeliveryFolder(spark, str(tmp_path)).read(TYPES)
+        tasks = rows.selectExpr("cicid", "gender", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in tasks) == [(number, "F") for number in range(20_000)]
+    assert len({row.task for row in tasks}) > 4
