@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.arrivals import arrivals_star
 from landfall.marts.source import StarSource
@@ -23,6 +24,7 @@ from landfall.warehouse.integrity import (
     check_calendar,
     check_foreign_keys,
     insert_default_members,
+    refresh_code_lists,
     rekey_fact,
 )
 from landfall.warehouse.loader import StarLoader
@@ -39,7 +41,7 @@ def _show(rows: DataFrame) -> None:
 def _loaded_star(spark: SparkSession, folder: str) -> Warehouse:
     """Tables that don't exist read as empty, so a mistyped path would pass every check."""
     warehouse = Warehouse(spark, folder, arrivals_star())
-    if not warehouse.load_log.exists():
+    if not warehouse.load_log.exists() and not warehouse.fact.exists():
         raise SystemExit(f"no load has finished in {folder}")
     return warehouse
 
@@ -66,6 +68,26 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.default_members:
         insert_default_members(warehouse)
     _show(warehouse.finished_loads().orderBy("source_file"))
+    _show_quality(warehouse)
+
+
+def _show_quality(warehouse: Warehouse) -> None:
+    """The figures of the latest deliveries come first."""
+    figures = warehouse.current_quality().orderBy(F.desc("source_file"), "column_name")
+    figures.show(ROWS_SHOWN * len(warehouse.star.fields), truncate=60)
+
+
+def _show_rekeyed(changes: DataFrame) -> None:
+    _show(changes.groupBy("key_column").agg(F.count("*").alias("rekeyed")).orderBy("key_column"))
+
+
+def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show_quality(_loaded_star(spark, options.star))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    code_lists = CodeLists.from_csv(spark, options.code_lists, dict(options.code_list))
+    _show_rekeyed(refresh_code_lists(_loaded_star(spark, options.star), code_lists))
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,8 +113,7 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _loaded_star(spark, options.star)
     for dimension in insert_default_members(warehouse):
         print(f"{dimension.name}: added the default member {dimension.default}")
-    for dimension in warehouse.star.dimensions:
-        print(f"{dimension.name}: rekeyed {rekey_fact(warehouse, dimension).count()} records")
+    _show_rekeyed(rekey_fact(warehouse))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,15 +195,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--compression", default="none", help="codec of the JSON fact, such as gzip")
     load.set_defaults(run=_load)
 
-    preview = commands.add_parser("preview", help="show what new code lists would change in a star")
-    preview.add_argument("code_lists", help="folder of the seven CSV code lists")
-    preview.add_argument("star", help="folder of the star schema")
-    _add_code_list_option(preview)
-    preview.set_defaults(run=_preview)
+    for name, run, purpose in (
+        ("preview", _preview, "show what new code lists would change in a star"),
+        ("refresh", _refresh, "replace the dimensions by new code lists, and rekey the fact"),
+    ):
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("code_lists", help="folder of the seven CSV code lists")
+        command.add_argument("star", help="folder of the star schema")
+        _add_code_list_option(command)
+        command.set_defaults(run=run)
 
     for name, run, purpose in (
+        ("quality", _quality, "show the quality figures of each delivery's last load"),
         ("check", _check, "verify that all keys and dates of a saved star find their rows"),
-        ("repair", _repair, "add missing default members, and rekey codes that are known by now"),
+        ("repair", _repair, "add missing default members, and bring the keys in line"),
         ("compact", _compact, "write a verified Parquet copy of the saved fact"),
     ):
         command = commands.add_parser(name, help=purpose)

@@ -9,11 +9,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 SOURCE_FILE = "source_file"
+BATCH = "batch"
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def ddl(types: Mapping[str, str]) -> str:
     """Spell a mapping of column names to SQL types as a schema string."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
 
 
 class CheckedField:
@@ -29,7 +35,7 @@ class CheckedField:
 
     @property
     def missing(self) -> str:
-        """Whether the raw value is null."""
+        """True if the raw value is null, else null, which takes no room in a saved row."""
         return f"missing_{self.raw}"
 
     @property
@@ -122,9 +128,15 @@ class Star:
 
     @property
     def saved_types(self) -> dict[str, str]:
-        """Columns of the saved fact. It keeps unknown codes for when their members turn up."""
+        """Columns of the saved fact, from which its raw codes can be recovered for new lists."""
         unknown_codes = {each.invalid: self.columns[each.raw] for each in self.dimensions}
-        return {**self.fact_types, **unknown_codes}
+        missing_codes = {each.missing: "boolean" for each in self.dimensions}
+        return {**self.fact_types, **unknown_codes, **missing_codes}
+
+    @property
+    def run_day(self) -> int:
+        """The last valid day of the date that the calendar is made of."""
+        return next(day.last_day for day in self.days if day.output == self.calendar_date)
 
     def with_dimensions(self, *dimensions: Dimension) -> Star:
         """The same fact, keyed by these dimensions only."""

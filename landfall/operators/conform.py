@@ -14,6 +14,8 @@ from landfall.operators.dimensions import Dimensions
 from landfall.operators.keys import clean_rows
 from landfall.operators.ranking import top_per_group
 
+QUALITY_FIGURES = ("null_before", "incorrect", "null_after")
+
 
 def with_dates(rows: DataFrame, *days: DayColumn) -> DataFrame:
     """Add the check and the date of each day-number column."""
@@ -35,7 +37,7 @@ def conform(rows: DataFrame, star: Star, dimensions: Dimensions) -> DataFrame:
         finding
         for field in star.fields
         for finding in (
-            f"`{field.raw}` IS NULL AS `{field.missing}`",
+            f"if(`{field.raw}` IS NULL, true, NULL) AS `{field.missing}`",
             f"`{field.check}` IS NULL AS `{field.incorrect}`",
             f"if(`{field.check}` IS NULL, `{field.raw}`, NULL) AS `{field.invalid}`",
         )
@@ -61,19 +63,40 @@ def calendar_of(rows: DataFrame, date: str) -> DataFrame:
     return clean_rows(rows.select(date), date).withColumns(parts)
 
 
-def quality_counts(conformed: DataFrame, star: Star) -> DataFrame:
-    """Per file and field: values missing, incorrect and missing after repair, in one pass."""
+def quality_tallies(star: Star) -> list[Column]:
+    """Aggregates over conformed rows that count each field's figures among those with a key."""
+    return [
+        F.count_if(F.isnotnull(star.key) & condition).alias(f"{figure}_{field.raw}")
+        for field in star.fields
+        for figure, condition in zip(
+            QUALITY_FIGURES, (F.col(field.missing), F.col(field.incorrect), F.isnull(field.output))
+        )
+    ]
+
+
+def quality_figures(tallies: DataFrame, star: Star) -> DataFrame:
+    """Per file and field: values missing, incorrect and missing after repair.
+
+    ``tallies`` holds the :func:`quality_tallies` of each file, or of parts of it.
+    """
     per_field = (
-        f"named_struct('field', '{field.name}',"
-        f" 'null_before', sum(int(`{field.missing}`)),"
-        f" 'incorrect', sum(int(`{field.incorrect}`)),"
-        f" 'null_after', count(*) - count(`{field.output}`))"
+        F.struct(
+            F.lit(field.name).alias("field"),
+            F.lit(field.raw).alias("column_name"),
+            *(F.sum(f"{figure}_{field.raw}").alias(figure) for figure in QUALITY_FIGURES),
+        )
         for field in star.fields
     )
-    counts = conformed.groupBy(SOURCE_FILE).agg(F.expr(f"array({', '.join(per_field)}) AS fields"))
+    counts = tallies.groupBy(SOURCE_FILE).agg(F.array(*per_field).alias("fields"))
     return counts.select(SOURCE_FILE, F.inline("fields"))
 
 
+def quality_counts(conformed: DataFrame, star: Star) -> DataFrame:
+    """The :func:`quality_figures` of conformed records by field name, in one pass."""
+    tallies = conformed.groupBy(SOURCE_FILE).agg(*quality_tallies(star))
+    return quality_figures(tallies, star).drop("column_name")
+
+
 def invalid_values(conformed: DataFrame, fields: Sequence[CheckedField], *keep: str) -> DataFrame:
     """One row per invalid value: the ``keep`` columns, ``column_name`` and ``raw_value``."""
     values = (f"string(`{field.invalid}`) AS `{field.raw}`" for field in fields)

@@ -70,7 +70,7 @@ class Dimensions:
             rows.select(
                 F.lit(dimension.name).alias("dimension"),
                 F.col(dimension.key).alias("key"),
-                F.array(*rows.columns).alias("row"),
+                F.array("*").alias("row"),
             )
             for dimension, rows in zip(dimensions, map(self.read, dimensions))
         )

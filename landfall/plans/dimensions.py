@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +17,19 @@ from landfall.warehouse.integrity import insert_default_members
 from landfall.warehouse.loader import save_dimensions
 from landfall.warehouse.star import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or scratch_folder(spark, "star"), arrivals_star())
 
 
-def ports_merge(spark: SparkSession, source: Source) -> DataFrame:
-    """The ports dimension: the agency's list, completed and corrected by the airport catalogue."""
+def ports_merge(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """The ports dimension: the agency's list, completed and corrected by the airport catalogue.
+
+    Its numbers of rows and of null keys are saved under ``reports/ports_merge``.
+    """
     ports = materialize(open_code_lists(spark, source).read(PORTS), "ports")
-    rows, keys = ports.agg(F.count("*"), F.count(PORTS.key)).first()
-    log.info("ports: %d rows after the merge, %d without key", rows, rows - keys)
+    counts = ports.selectExpr("count(*) AS rows", f"count_if({PORTS.key} IS NULL) AS null_keys")
+    _warehouse(spark, output_dir).save_report("ports_merge", counts)
     return ports
 
 
@@ -52,6 +51,24 @@ def dimension_build(
     return union_all(map(members, warehouse.star.dimensions))
 
 
+def load_attributes(
+    spark: SparkSession, code_lists_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the dimensions of CSV code lists, and list every value of every label column they have.
+
+    The columns are learnt from the headers, and again from the saved files when they are read back.
+    """
+    warehouse = _warehouse(spark, output_dir)
+    save_dimensions(CodeLists.from_csv(spark, code_lists_dir), warehouse)
+
+    def attributes(dimension: Dimension) -> DataFrame:
+        saved = warehouse.read_dimension(dimension).unpivot(dimension.key, None, "name", "value")
+        listed = saved.select(F.lit(dimension.name), "*")
+        return listed.toDF("dimension", "member_id", "attribute", "attribute_value")
+
+    return union_all(map(attributes, warehouse.star.dimensions)).dropna().distinct()
+
+
 def unknown_member_repair(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

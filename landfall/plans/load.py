@@ -45,7 +45,7 @@ def star_load_one_file(
     """Load one delivery beside those saved already, and return its saved rows."""
     loader = open_loader(spark, source, output_dir)
     loader.run([name])
-    return loader.warehouse.read_fact().where(F.col(SOURCE_FILE) == name)
+    return loader.warehouse.read_fact([name])
 
 
 def star_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def completeness_report(
 ) -> DataFrame:
     """Load all deliveries and account for each one's rows: saved, without id, or copies."""
     loader = open_loader(spark, source, output_dir)
-    loader.load(loader.deliveries.names())
+    loader.load(None)
     return loader.warehouse.finished_loads().selectExpr(
         SOURCE_FILE,
         "rec_read",

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from landfall.arrivals import PORTS
 from landfall.model import SOURCE_FILE
 from landfall.operators.dimensions import Dimensions
+from landfall.operators.joins import lookup_side
 from landfall.plans.load import open_loader
-from landfall.runtime.scratch import scratch_folder
+from landfall.runtime.scratch import materialize, scratch_folder
 from landfall.runtime.session import run_together
 from landfall.sources.dataset import Arrivals, Source, open_arrivals
 from landfall.warehouse.compaction import compact_fact
@@ -19,7 +20,9 @@ from landfall.warehouse.integrity import (
     check_calendar,
     check_foreign_keys,
     insert_members,
+    refresh_code_lists,
     rekey_fact,
+    with_raw_codes,
 )
 from landfall.warehouse.loader import StarLoader, save_dimensions
 from landfall.warehouse.preview import preview_changes
@@ -84,8 +87,28 @@ def late_member_rekey(
     data = open_arrivals(spark, source)
     warehouse = _save_with_listed_ports(spark, data, output_dir)
     insert_members(warehouse, PORTS, data.dimensions.members(PORTS))
-    moved = rekey_fact(warehouse, PORTS)
-    return moved.select("cicid", SOURCE_FILE, "i94yr", "i94mon", "old_port_id", "port_id")
+    return rekey_fact(warehouse).selectExpr(
+        "cicid", SOURCE_FILE, "i94yr", "i94mon", "old_key AS old_port_id", "new_key AS port_id"
+    )
+
+
+def verified_refresh(warehouse: Warehouse, edition: Dimensions) -> DataFrame:
+    """Refresh the code lists, and list the changed keys as the saved fact shows them.
+
+    Within a delivery a key depends on its code alone, so only these pairs are kept to compare.
+    """
+    dimensions = warehouse.star.dimensions
+
+    def saved_keys(name: str) -> DataFrame:
+        keys = ", ".join(f"'{each.key}', string({each.raw}), {each.key}" for each in dimensions)
+        stacked = f"stack({len(dimensions)}, {keys}) AS (key_column, code, {name})"
+        return with_raw_codes(warehouse).selectExpr("cicid", SOURCE_FILE, stacked)
+
+    code = [SOURCE_FILE, "key_column", "code"]
+    before = materialize(saved_keys("old_key").select(*code, "old_key").distinct(), "old-keys")
+    refresh_code_lists(warehouse, edition)
+    changed = saved_keys("new_key").join(lookup_side(before), code).where("old_key != new_key")
+    return changed.select("cicid", SOURCE_FILE, "key_column", "old_key", "new_key")
 
 
 def fact_compaction(

@@ -18,6 +18,10 @@ from landfall.plans.load import PEAK_DELIVERY, open_loader
 from landfall.runtime.scratch import scratch_folder
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.sources.deliveries import DeliveriesBefore
+from landfall.warehouse.star import Warehouse
+
+# A run date in the middle of the peak delivery's month.
+EARLY_RUN_DATE = date(2016, 8, 15)
 
 
 class _Interruption(Exception):
@@ -76,23 +80,44 @@ def new_files_load(
     return load_log.select(SOURCE_FILE, "run_no", "rec_read", "rec_saved", "new_dates")
 
 
+def _load_early_and_correct(
+    spark: SparkSession, source: Source, output_dir: str | None, name: str, wrong_run_date: date
+) -> Warehouse:
+    data = open_arrivals(spark, source)
+    mistaken = open_loader(spark, replace(data, run_date=wrong_run_date), output_dir)
+    mistaken.run()
+    corrected = open_loader(spark, data, mistaken.warehouse.root)
+    if name in data.deliveries.names():
+        corrected.load([name])
+    return corrected.warehouse
+
+
 def file_reload(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
     name: str = PEAK_DELIVERY,
-    wrong_run_date: date = date(2016, 8, 15),
+    wrong_run_date: date = EARLY_RUN_DATE,
 ) -> DataFrame:
     """Load everything with too early a run date, correct one delivery, and count by file and day.
 
     The early date makes later arrivals fall back to the first of their month. Reloading restores
     them for the one delivery and leaves all other rows of its months as they were.
     """
-    data = open_arrivals(spark, source)
-    mistaken = open_loader(spark, replace(data, run_date=wrong_run_date), output_dir)
-    mistaken.run()
-    corrected = open_loader(spark, data, mistaken.warehouse.root)
-    if name in data.deliveries.names():
-        corrected.load([name])
-    fact = corrected.warehouse.read_fact()
+    fact = _load_early_and_correct(spark, source, output_dir, name, wrong_run_date).read_fact()
     return fact.groupBy(SOURCE_FILE, "arr_date").agg(F.count("*").alias("records"))
+
+
+def saved_quality_read(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    name: str = PEAK_DELIVERY,
+    wrong_run_date: date = EARLY_RUN_DATE,
+) -> DataFrame:
+    """Load and correct as ``file_reload`` does, then read each file's current quality figures.
+
+    They come from the saved reports alone, and show only the last load of each file.
+    """
+    warehouse = _load_early_and_correct(spark, source, output_dir, name, wrong_run_date)
+    return warehouse.current_quality()

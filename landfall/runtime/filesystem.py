@@ -18,6 +18,7 @@ class Entry:
 
     name: str
     path: str
+    size: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -54,7 +55,7 @@ def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
     """
     system, location = locate(spark, path)
     entries = (
-        Entry(status.getPath().getName(), status.getPath().toString())
+        Entry(status.getPath().getName(), status.getPath().toString(), status.getLen())
         for status in system.listStatus(location)
     )
     visible = (entry for entry in entries if _is_visible(entry.name))

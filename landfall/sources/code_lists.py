@@ -12,6 +12,7 @@ from landfall.arrivals import COUNTRIES, MODES, PORTS, STATES, VISA_CATEGORIES,
 from landfall.model import Dimension
 from landfall.operators.dimensions import Dimensions
 from landfall.operators.precedence import merge_labels
+from landfall.operators.typed import with_types
 from landfall.runtime import filesystem
 from landfall.runtime.session import run_together
 from landfall.sources.csv_files import csv_reader
@@ -52,7 +53,10 @@ class CodeLists(Dimensions):
     def from_csv(
         cls, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
     ) -> CodeLists:
-        """Read ``<list>.csv`` from a folder, or the file that ``file_names`` gives for a list."""
+        """Read ``<list>.csv`` from a folder, or the file that ``file_names`` gives for a list.
+
+        Besides its key, a dimension's list may have any label columns, and all of them are kept.
+        """
 
         def read(name: str) -> DataFrame:
             path = filesystem.join(folder, (file_names or {}).get(name, f"{name}.csv"))
@@ -77,7 +81,8 @@ class CodeLists(Dimensions):
         if dimension == PORTS:
             listed, web = self.listed_ports(), self.web_ports()
             return merge_labels(listed, web, PORTS.key, "location", PLACEHOLDER_MARKERS)
-        return self.table(_LIST_OF[dimension])
+        labels = dict.fromkeys(dimension.labels, "string")
+        return with_types(self.table(_LIST_OF[dimension]), labels)
 
     def _key_rows(self, dimension: Dimension) -> DataFrame:
         if dimension == PORTS:

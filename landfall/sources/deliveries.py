@@ -37,6 +37,9 @@ class Deliveries(Protocol):
     def names(self) -> list[str]:
         """The names of all deliveries, in the order in which they are to be loaded."""
 
+    def listed(self) -> list[str]:
+        """The names that are known without reading rows, which include all empty deliveries."""
+
     def read(self, types: Mapping[str, str], names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named deliveries, or of all, as the given columns and types."""
 
@@ -50,6 +53,9 @@ class DeliveryTable:
     def names(self) -> list[str]:
         return list(self._names)
 
+    def listed(self) -> list[str]:
+        return []
+
     def read(self, types: Mapping[str, str], names: Sequence[str] | None = None) -> DataFrame:
         raw = self.raw if names is None else self.raw.where(F.col(SOURCE_FILE).isin(list(names)))
         return select_typed(raw, types)
@@ -70,6 +76,9 @@ class DeliveriesBefore:
     def names(self) -> list[str]:
         return [name for name in self.deliveries.names() if name < self.cutoff]
 
+    def listed(self) -> list[str]:
+        return [name for name in self.deliveries.listed() if name < self.cutoff]
+
     def read(self, types: Mapping[str, str], names: Sequence[str] | None = None) -> DataFrame:
         names = self.deliveries.names() if names is None else names
         return self.deliveries.read(types, [name for name in names if name < self.cutoff])
@@ -106,6 +115,9 @@ class DeliveryFolder:
     def names(self) -> list[str]:
         return sorted({self._name(entry) for entry in self._entries()})
 
+    def listed(self) -> list[str]:
+        return self.names()
+
     def read(self, types: Mapping[str, str], names: Sequence[str] | None = None) -> DataFrame:
         """As :meth:`Deliveries.read`; ``types`` may also ask for the column ``file_format``."""
         entries = self._entries()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.frames import from_dicts
 from landfall.operators.joins import null_safe_join
 from landfall.runtime.scratch import materialize
 from landfall.warehouse.loader import ReconciliationError
-from landfall.warehouse.star import Warehouse, new_load_id
+from landfall.warehouse.star import LOAD_ID, Warehouse, new_load_id
 from landfall.warehouse.table import Table
 
 # The fact shrinks about fifteenfold from JSON to Parquet, so this gives files of some 256 MB.
@@ -44,25 +45,27 @@ def compact_fact(
     The JSON fact and earlier copies are left as they are. Each month gets as many files as its
     size calls for, and never more than it had. Saves and returns a report with the rows and files
     of both copies per month, the ``copy`` path and any ``measures`` of it. Raises if they differ.
+    Otherwise readers of the warehouse use the copy until the JSON fact changes.
     """
     old, month, load_id = warehouse.fact, warehouse.star.partition_by, new_load_id()
-    new = warehouse.table(
-        f"compacted/{load_id}", old.types, format="parquet", partition_by=month, rebalance=False
-    )
+    new, edition = warehouse.compacted(load_id), warehouse.fact_edition()
     sizes = old.files().groupBy(*month)
     wanted = f"greatest(1, least(count(*), ceil(sum(length) / {json_bytes_per_file}))) AS _files"
-    plan = materialize(sizes.agg(F.count("*").alias("files_before"), F.expr(wanted)), "file-plan")
+    plan = sizes.agg(F.count("*").alias("files_before"), F.expr(wanted))
+    # Every file gets a task of its own. The window spans one row per month.
+    first_task = F.sum("_files").over(Window.orderBy(*month)) - F.col("_files")
+    plan = materialize(plan.withColumn("_first_task", first_task), "file-plan")
     (total_files,) = plan.agg(F.sum("_files")).first()
 
     rows = null_safe_join(old.read(), plan, month)
-    file_no = F.pmod(F.xxhash64(*new.types), F.col("_files"))
-    new.create(rows.repartition(total_files or 1, *month, file_no).select(*new.types))
+    task = F.col("_first_task") + F.pmod(F.xxhash64(*new.types), F.col("_files"))
+    new.create(rows.repartitionById(total_files or 1, task.cast("int")).select(*new.types))
 
     extra = (measure.alias(name) for name, measure in (measures or {}).items())
     before, after = _fingerprints(old, month, "before"), _fingerprints(new, month, "after", *extra)
     files_after = new.files().groupBy(*month).agg(F.count("*").alias("files_after"))
     comparison = null_safe_join(before, after, month, "full_outer")
-    for files in (plan.drop("_files"), files_after):
+    for files in (plan.drop("_files", "_first_task"), files_after):
         comparison = null_safe_join(comparison, files, month, "left")
     same = F.expr("rows_before <=> rows_after AND hashes_before <=> hashes_after")
     comparison = comparison.withColumns({"verified": same, "copy": F.lit(new.path)})
@@ -70,4 +73,6 @@ def compact_fact(
     report = warehouse.save_report("compaction", comparison, load_id)
     if not report.where("NOT verified").isEmpty():
         raise ReconciliationError(f"{new.path} differs from the JSON fact")
+    entry, log = {LOAD_ID: load_id, "edition": edition}, warehouse.compaction_log
+    log.append(from_dicts(warehouse.spark, [entry], log.types))
     return report

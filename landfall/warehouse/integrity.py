@@ -1,4 +1,4 @@
-"""Foreign keys of a saved fact: verifying them, and repairing them when members arrive late."""
+"""Foreign keys of a saved fact: verifying them, and repairing them when members change."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.numbers import text_to_integer
 from landfall.model import SOURCE_FILE, Dimension
-from landfall.operators.dimensions import UNKNOWN
+from landfall.operators.dimensions import UNKNOWN, Dimensions
 from landfall.operators.frames import from_dicts
 from landfall.operators.joins import lookup_side
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
+from landfall.warehouse.loader import ReconciliationError, save_dimensions
 from landfall.warehouse.star import Warehouse
 from landfall.warehouse.table import has_values_of
 
@@ -80,31 +82,51 @@ def insert_members(warehouse: Warehouse, dimension: Dimension, members: DataFram
     table.append(members.join(table.read(), dimension.key, "left_anti"))
 
 
-def rekey_fact(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """Give their true key to saved rows whose unknown code has since become a member.
+def with_raw_codes(warehouse: Warehouse) -> DataFrame:
+    """The saved fact with the codes as they were delivered, recovered from keys and findings."""
+    codes = {}
+    for each in warehouse.star.dimensions:
+        raw_type = warehouse.star.columns[each.raw]
+        member = text_to_integer(each.key, raw_type) if each.numeric else F.col(each.key)
+        codes[each.raw] = F.when(F.isnull(each.missing), F.coalesce(each.invalid, member))
+    return warehouse.fact.read().withColumns(codes)
 
-    Only the partitions that hold such rows are read a second time and rewritten. Returns the rows
-    whose key changed, with the former key as ``old_<key>``.
-    """
-    fact, key, old_key = warehouse.fact, dimension.key, f"old_{dimension.key}"
-    found = F.isnotnull(dimension.invalid) & F.isnotnull(dimension.check)
-    dimensions = warehouse.dimensions
 
-    def look_up(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed(key, old_key)
-        rows = rows.withColumn(dimension.raw, F.col(dimension.invalid))
-        return dimensions.with_keys(rows, dimension)
+def rekey_fact(warehouse: Warehouse) -> DataFrame:
+    """Give the saved rows the keys that a fresh load under the saved dimensions would give them.
 
-    saved = fact.read()
+    One scan finds the changes for all dimensions, and only the partitions that have any are
+    rewritten. Returns a row per record and changed ``key_column``, with ``old_key`` and
+    ``new_key``. Raises if the rewritten partitions don't hold as many rows as before.
+    """
+    fact, dimensions = warehouse.fact, warehouse.star.dimensions
+    former = {name: f"old_{name}" for each in dimensions for name in (each.key, each.invalid)}
+    saved = with_raw_codes(warehouse).withColumnsRenamed(former)
+    rekeyed = warehouse.dimensions.with_keys(saved, *dimensions).withColumns(
+        {each.invalid: F.when(F.isnull(each.check), F.col(each.raw)) for each in dimensions}
+    )
     identity = dict.fromkeys((warehouse.star.key, SOURCE_FILE, *fact.partition_by))
-    moved = look_up(saved).where(found & (F.col(key) != F.col(old_key)))
-    moved = materialize(moved.select(*identity, old_key, key), "rekeyed")
-
-    if not moved.isEmpty():
-        repaired = {
-            key: F.when(found, F.col(key)).otherwise(F.col(old_key)),
-            dimension.invalid: F.when(~found, F.col(dimension.invalid)),
-        }
-        rows = look_up(saved.where(has_values_of(moved, fact.partition_by)))
-        fact.overwrite_partitions(rows.withColumns(repaired).select(*fact.types))
-    return moved
+    differs = " OR ".join(f"`{new}` IS DISTINCT FROM `{old}`" for new, old in former.items())
+    changed = rekeyed.where(differs).select(*identity, *former, *former.values())
+    changed = materialize(changed, "rekeyed")
+
+    if not changed.isEmpty():
+        touched = has_values_of(changed, fact.partition_by)
+        before = warehouse.fact_lines().where(touched).count()
+        fact.overwrite_partitions(rekeyed.where(touched).select(*fact.types))
+        if (after := warehouse.fact_lines().where(touched).count()) != before:
+            raise ReconciliationError(f"rekeying turned {before} rows into {after}")
+
+    keys = ", ".join(f"'{each.key}', `{former[each.key]}`, `{each.key}`" for each in dimensions)
+    stacked = f"stack({len(dimensions)}, {keys}) AS (key_column, old_key, new_key)"
+    return changed.selectExpr(*identity, stacked).where("old_key != new_key")
+
+
+def refresh_code_lists(warehouse: Warehouse, edition: Dimensions) -> DataFrame:
+    """Replace the saved dimensions by a new edition and rekey the fact; needs no delivery.
+
+    Codes of added members leave the default, and those of removed members fall to it. Returns the
+    changes as :func:`rekey_fact` does. A second call changes no row.
+    """
+    save_dimensions(edition, warehouse)
+    return rekey_fact(warehouse)

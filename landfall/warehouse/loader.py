@@ -6,17 +6,20 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.model import SOURCE_FILE
 from landfall.operators.conform import (
+    QUALITY_FIGURES,
     audited_columns,
     conform,
     invalid_examples,
     invalid_values,
-    quality_counts,
+    quality_figures,
+    quality_tallies,
 )
 from landfall.operators.dimensions import Dimensions
 from landfall.operators.frames import from_dicts
@@ -29,6 +32,7 @@ from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load
 log = logging.getLogger(__name__)
 
 EXAMPLES_PER_FIELD = 10
+ROWS_READ = ("rec_read", "null_key_rows", "repeated_rows")
 
 
 class ReconciliationError(RuntimeError):
@@ -72,12 +76,12 @@ class StarLoader:
 
     def run(self, names: Sequence[str] | None = None) -> None:
         """Rebuild the dimensions and load the named deliveries, or all, loaded before or not."""
-        found = self.deliveries.names()
         if names is not None:
+            found = self.deliveries.names()
             if absent := sorted(set(names) - set(found)):
                 log.warning("no such delivery: %s", ", ".join(absent))
-            found = sorted(set(names) & set(found))
-        self.load(found, with_dimensions=True)
+            names = sorted(set(names) & set(found))
+        self.load(names, with_dimensions=True)
 
     def pending(self) -> list[str]:
         """The deliveries whose last load, if there was one, did not finish."""
@@ -102,16 +106,16 @@ class StarLoader:
         star = self.warehouse.star
         names = self.deliveries.names() if names is None else names
         records = clean_rows(self.deliveries.read(star.row_types, names), star.key)
-        self.warehouse.save_fact(conform(records, star, self.dimensions), names)
+        self.warehouse.save_deliveries(conform(records, star, self.dimensions), names)
 
     def load(
         self,
-        names: Sequence[str],
+        names: Sequence[str] | None,
         run_no: int | None = None,
         with_dimensions: bool = False,
         after_fact: Callable[[], None] = lambda: None,
     ) -> int:
-        """Load deliveries together, and return the run number under which they are logged.
+        """Load the named deliveries, or all, together, and return the run number in the log.
 
         They are read and conformed once, into a staging table that feeds all outputs.
         ``after_fact`` runs when the fact rows are saved; by raising it leaves the load unfinished.
@@ -123,19 +127,33 @@ class StarLoader:
             if with_dimensions:
                 save_dimensions(self.dimensions, self.warehouse)
 
-        if not names:
+        if names is not None and not names:
             rebuild_dimensions()
             return run_no
-        if reloaded := finished.keys() & set(names):
-            # An entry without counts makes a delivery pending again, in case this load stops.
-            self._log({SOURCE_FILE: name, LOAD_ID: new_load_id()} for name in reloaded)
 
-        load_id = new_load_id()
         with scratch_scope(spark):
-            staged, _ = run_together(spark, [partial(self._save_fact, names), rebuild_dimensions])
+            staged, _ = run_together(spark, [partial(self._stage, names), rebuild_dimensions])
+            records, summary = staged
+            totals = (F.sum(count).alias(count) for count in ROWS_READ)
+            read = _as_dicts(summary.groupBy(SOURCE_FILE).agg(*totals))
+            if names is None:
+                names = sorted({*self.deliveries.listed(), *(row[SOURCE_FILE] for row in read)})
+            if reloaded := finished.keys() & set(names):
+                # An entry without counts makes a delivery pending again, in case this load stops.
+                self._log({SOURCE_FILE: name, LOAD_ID: new_load_id()} for name in reloaded)
+
+            load_id = new_load_id()
+            outputs = (
+                partial(self.warehouse.save_deliveries, records, names),
+                partial(self._report_quality, summary, load_id),
+                partial(self._report_examples, records, load_id),
+            )
+            run_together(spark, outputs)
             after_fact()
-            counts = self._save_calendar_and_reports(staged, names, load_id)
-        self._log(_reconciled(names, counts, {LOAD_ID: load_id, "run_no": run_no}))
+            count_saved = partial(self.warehouse.saved_rows, names)
+            saved, dated = run_together(spark, [count_saved, partial(self._add_dates, summary)])
+        stamp = {LOAD_ID: load_id, "run_no": run_no}
+        self._log(_reconciled(names, [*read, *saved, *dated], stamp))
         return run_no
 
     def _finished_runs(self) -> dict[str, int]:
@@ -146,57 +164,59 @@ class StarLoader:
     def _log(self, entries: Iterable[dict]) -> None:
         self.warehouse.load_log.append(from_dicts(self.warehouse.spark, entries, LOAD_LOG_TYPES))
 
-    def _save_fact(self, names: Sequence[str]) -> DataFrame:
-        """Stage the distinct rows with their findings, save those with a key, and return all."""
+    def _stage(self, names: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
+        """The conformed records, and per delivery and date all counts that the load reports."""
         star = self.warehouse.star
         distinct_rows = count_copies(self.deliveries.read(star.row_types, names))
         conformed = conform(distinct_rows, star, self.dimensions)
         staged = materialize(conformed.select(*audited_columns(star), COPIES), "conformed")
-        self.warehouse.save_fact(staged.where(F.isnotnull(star.key)), names)
-        return staged
-
-    def _save_calendar_and_reports(
-        self, staged: DataFrame, names: Sequence[str], load_id: str
-    ) -> list[Row]:
-        """Returns the counts for the load log, in up to three rows per delivery."""
-        warehouse, star = self.warehouse, self.warehouse.star
-        records = staged.where(F.isnotnull(star.key))
-        invalid = invalid_values(records, star.fields, SOURCE_FILE, star.key)
-        examples = invalid_examples(invalid, star.key, EXAMPLES_PER_FIELD)
-        rows_read = staged.groupBy(SOURCE_FILE).agg(
+        summary = staged.groupBy(SOURCE_FILE, star.calendar_date).agg(
+            F.expr(f"count(`{star.key}`) AS records"),
             F.expr(f"sum({COPIES}) AS rec_read"),
             F.expr(f"sum(if(`{star.key}` IS NULL, {COPIES}, 0)) AS null_key_rows"),
             F.expr(f"sum(if(`{star.key}` IS NULL, 0, {COPIES} - 1)) AS repeated_rows"),
+            *quality_tallies(star),
         )
-        new_dates, saved, read, *_ = run_together(
-            warehouse.spark,
-            [
-                lambda: self._extend_calendar(records),
-                lambda: warehouse.saved_rows(names).collect(),
-                rows_read.collect,
-                lambda: warehouse.save_report("quality", quality_counts(records, star), load_id),
-                lambda: warehouse.save_report("invalid_examples", examples, load_id),
-            ],
-        )
-        return [*read, *saved, *new_dates]
+        return staged.where(F.isnotnull(star.key)), materialize(summary, "summary")
+
+    def _report_quality(self, summary: DataFrame, load_id: str) -> None:
+        """Save the figures, and show them; as a warning for a delivery with incorrect values."""
+        star = self.warehouse.star
+        figures = quality_figures(summary.where("records > 0"), star)
+        figures = figures.withColumn("run_day", F.lit(star.run_day))
+        saved = self.warehouse.save_report("quality", figures, load_id)
+        for name, rows in groupby(sorted(saved.collect()), lambda row: row[SOURCE_FILE]):
+            fields = {row.field: tuple(row[figure] for figure in QUALITY_FIGURES) for row in rows}
+            level = logging.WARNING if any(bad for _, bad, _ in fields.values()) else logging.INFO
+            log.log(level, "%s: nulls before, incorrect values and nulls after: %s", name, fields)
+
+    def _report_examples(self, records: DataFrame, load_id: str) -> None:
+        star = self.warehouse.star
+        invalid = invalid_values(records, star.fields, SOURCE_FILE, star.key)
+        examples = invalid_examples(invalid, star.key, EXAMPLES_PER_FIELD)
+        self.warehouse.save_report("invalid_examples", examples, load_id)
 
-    def _extend_calendar(self, records: DataFrame) -> list[Row]:
-        """Add new dates, and count each for the first delivery that has it."""
+    def _add_dates(self, summary: DataFrame) -> list[dict]:
+        """Extend the calendar, and count each new date for the first delivery that has it."""
         day = self.warehouse.star.calendar_date
-        dates = self.warehouse.new_dates(records.select(day, SOURCE_FILE).distinct())
+        dates = self.warehouse.new_dates(summary.where("records > 0"))
         dates = materialize(dates.groupBy(day).agg(F.min(SOURCE_FILE).alias(SOURCE_FILE)), "dates")
-        counts = dates.groupBy(SOURCE_FILE).agg(F.count("*").alias("new_dates")).collect()
+        counts = _as_dicts(dates.groupBy(SOURCE_FILE).agg(F.count("*").alias("new_dates")))
         if counts:
             self.warehouse.extend_calendar(dates)
         return counts
 
 
-def _reconciled(names: Sequence[str], counts: Iterable[Row], stamp: dict) -> list[dict]:
+def _as_dicts(per_delivery: DataFrame) -> list[dict]:
+    return [row.asDict() for row in per_delivery.collect()]
+
+
+def _reconciled(names: Sequence[str], counts: Iterable[dict], stamp: dict) -> list[dict]:
     """A log entry per delivery. Raises unless its saved and dropped rows add up to those read."""
     blank = dict.fromkeys(LOAD_LOG_TYPES, 0)
     entries = {name: {**blank, **stamp, SOURCE_FILE: name} for name in names}
     for row in counts:
-        entries[row[SOURCE_FILE]].update(row.asDict())
+        entries[row[SOURCE_FILE]].update(row)
     for name, entry in entries.items():
         expected = entry["rec_read"] - entry["null_key_rows"] - entry["repeated_rows"]
         if entry["rec_saved"] != expected:

@@ -32,7 +32,7 @@ def preview_changes(warehouse: Warehouse, new: Dimensions) -> DataFrame:
     """The members that ``new`` adds, relabels or removes, with the saved ``records`` concerned.
 
     For an added member those are the records that a rekey could move off the default. For a removed
-    one they are the records whose key would dangle. The fact is scanned once for all dimensions.
+    one they are the records that would lose their key. One scan serves all dimensions.
     """
     declared = warehouse.star.dimensions
     member = ["dimension", "member_id", "as_key", "as_unknown_code"]

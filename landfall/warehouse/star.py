@@ -2,11 +2,13 @@
 
 ::
 
-    <fact name>/<year>/<month>/<delivery>/   the fact
+    <fact name>/<year>/<month>/<batch>/      the fact
     dates/<year>/<month>/                    the calendar
     <dimension name>/                        one folder per dimension
     reports/<report name>/<load id>/         what each load found
     load_log/                                the deliveries whose load has finished
+    compacted/<load id>/                     Parquet copies of the fact
+    compaction_log/                          the copies that were verified, and against what
 """
 
 from __future__ import annotations
@@ -18,11 +20,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.model import SOURCE_FILE, Dimension, Star
-from landfall.operators.conform import calendar_of
+from landfall.model import BATCH, SOURCE_FILE, Dimension, Star
+from landfall.operators.conform import QUALITY_FIGURES, calendar_of
 from landfall.operators.dimensions import Dimensions
 from landfall.runtime import filesystem
-from landfall.warehouse.table import Table
+from landfall.warehouse.table import Table, batch_of, with_batch
 
 LOAD_ID = "load_id"
 
@@ -46,27 +48,21 @@ def new_load_id() -> str:
 class Warehouse:
     """Reads and writes the tables of a saved star. It expects one writing job at a time.
 
-    Inside a month, every batch of fact rows has a folder of its own, named by ``batch_column``:
-    the delivery, or a stream's batch number. Saving a batch for the first time thus appends, and
-    saving it again replaces its own rows without touching any other.
+    Inside a month, every batch of fact rows has a folder of its own, named by a digest of the
+    delivery's name or by a stream's batch number. Saving a batch for the first time thus appends,
+    and saving it again replaces its own rows without touching any other.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        star: Star,
-        batch_column: str = SOURCE_FILE,
-        compression: str = "none",
+        self, spark: SparkSession, root: str, star: Star, compression: str = "none"
     ) -> None:
         self.spark = spark
         self.root = root
         self.star = star
-        self.batch_column = batch_column
         self.fact = self.table(
             star.fact_name,
-            {**star.saved_types, batch_column: "string"},
-            partition_by=(*star.partition_by, batch_column),
+            {**star.saved_types, BATCH: "string"},
+            partition_by=(*star.partition_by, BATCH),
             options={"compression": compression},
         )
         self.calendar = self.table(
@@ -75,12 +71,25 @@ class Warehouse:
             partition_by=("year", "month"),
         )
         self.load_log = self.table("load_log", LOAD_LOG_TYPES)
+        self.compaction_log = self.table("compaction_log", {LOAD_ID: "string", "edition": "string"})
 
     def table(self, name: str, types: Mapping[str, str], **layout) -> Table:
         return Table(self.spark, filesystem.join(self.root, name), types, **layout)
 
     def dimension(self, dimension: Dimension) -> Table:
-        return self.table(dimension.name, dimension.types)
+        """A dimension's table with its declared columns. Nulls are saved, so no column is lost."""
+        return self.table(dimension.name, dimension.types, options={"ignoreNullFields": "false"})
+
+    def read_dimension(self, dimension: Dimension) -> DataFrame:
+        """A saved dimension with its declared columns, then all others that its list had."""
+        table = self.dimension(dimension)
+        path = filesystem.escape_glob(table.path)
+        found = self.spark.read.json(path).columns if table.exists() else []
+        return replace(table, types=dict.fromkeys([*table.types, *found], "string")).read()
+
+    def compacted(self, load_id: str) -> Table:
+        layout = {"format": "parquet", "partition_by": self.star.partition_by, "rebalance": False}
+        return self.table(f"compacted/{load_id}", self.fact.types, **layout)
 
     def save_report(self, name: str, findings: DataFrame, load_id: str | None = None) -> DataFrame:
         """File the findings of one load or check beside earlier ones, and return them as saved."""
@@ -94,9 +103,28 @@ class Warehouse:
         """The dimensions as they are saved now."""
         return Dimensions(lambda dimension: self.dimension(dimension).read())
 
-    def read_fact(self) -> DataFrame:
-        """The fact with its true types. A filter on year and month reads only those folders."""
-        return self.fact.read().select(*self.star.fact_types)
+    def fact_edition(self) -> str:
+        """A digest of the fact's file listing, which every write changes."""
+        hashes = F.xxhash64(*self.fact.partition_by, "name", "length").cast("decimal(20)")
+        files, total = self.fact.files().agg(F.count("*"), F.sum(hashes)).first()
+        return f"{files}:{total}"
+
+    def read_fact(self, deliveries: Sequence[str] | None = None) -> DataFrame:
+        """The fact, or the rows of some deliveries, with its true types.
+
+        It comes from a verified Parquet copy if the JSON has not changed since that was made. A
+        filter on year and month reads only those folders.
+        """
+        table = self.fact
+        if self.compaction_log.exists():
+            current = self.compaction_log.read().where(F.col("edition") == self.fact_edition())
+            (load_id,) = current.agg(F.max(LOAD_ID)).first()
+            if load_id and self.compacted(load_id).exists():
+                table = self.compacted(load_id)
+        rows = table.read()
+        if deliveries is not None:
+            rows = rows.where(F.col(BATCH).isin(list(map(batch_of, deliveries))))
+        return rows.select(*self.star.fact_types)
 
     def keyed(self, *dimensions: Dimension) -> DataFrame:
         """The fact, for a report that needs the keys of these dimensions."""
@@ -109,13 +137,13 @@ class Warehouse:
         self.read_fact().createOrReplaceTempView(self.star.fact_name)
         self.calendar.read().createOrReplaceTempView("dates")
         for each in self.star.dimensions:
-            self.dimension(each).read().createOrReplaceTempView(each.name)
+            self.read_dimension(each).createOrReplaceTempView(each.name)
 
     def save_fact(self, rows: DataFrame, batches: Sequence[str]) -> None:
         """Make the conformed ``rows`` the whole content of the named batches."""
         partition = self.fact.partition_by
         if self.fact.exists():
-            earlier = self.fact.files().where(F.col(self.batch_column).isin(list(batches)))
+            earlier = self.fact.files().where(F.col(BATCH).isin(list(batches)))
             if not earlier.isEmpty():
                 # A corrected batch may have left a month. Its new content there is a blank line,
                 # which no JSON reader takes for a row.
@@ -124,11 +152,19 @@ class Warehouse:
                 as_text.overwrite_partitions(vacated.withColumn("value", F.lit("")))
         self.fact.overwrite_partitions(rows.select(*self.fact.types))
 
-    def saved_rows(self, batches: Sequence[str]) -> DataFrame:
-        """Per batch, the rows in the fact's files as ``rec_saved``, counted as plain lines."""
-        lines = self.fact.scan("text", {"value": "string"}).where("value != ''")
-        lines = lines.where(F.col(self.batch_column).isin(list(batches)))
-        return lines.groupBy(self.batch_column).agg(F.count("*").alias("rec_saved"))
+    def save_deliveries(self, rows: DataFrame, names: Sequence[str]) -> None:
+        """Make the conformed ``rows`` the whole content of the named deliveries."""
+        self.save_fact(with_batch(rows), list(map(batch_of, names)))
+
+    def fact_lines(self) -> DataFrame:
+        """The partition of each row in the fact's files, found without parsing any."""
+        return self.fact.scan("text", {"value": "string"}).where("value != ''").drop("value")
+
+    def saved_rows(self, names: Sequence[str]) -> list[dict]:
+        """Per delivery that has any, the rows in the fact's files as ``rec_saved``."""
+        batches = {batch_of(name): name for name in names}
+        counts = self.fact_lines().where(F.col(BATCH).isin(list(batches))).groupBy(BATCH).count()
+        return [{SOURCE_FILE: batches[batch], "rec_saved": n} for batch, n in counts.collect()]
 
     def new_dates(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose date the calendar lacks."""
@@ -144,3 +180,12 @@ class Warehouse:
         latest = F.row_number().over(Window.partitionBy(SOURCE_FILE).orderBy(F.desc(LOAD_ID)))
         entries = self.load_log.read().withColumn("_age", latest)
         return entries.where("_age = 1 AND rec_saved IS NOT NULL").drop("_age")
+
+    def current_quality(self) -> DataFrame:
+        """Per delivery and checked column, the figures of its last finished load."""
+        columns = {SOURCE_FILE: "string", "column_name": "string", "run_day": "int"}
+        columns |= dict.fromkeys(QUALITY_FIGURES, "bigint")
+        types = {**columns, LOAD_ID: "string"}
+        figures = self.table("reports/quality", types, partition_by=(LOAD_ID,)).read()
+        current = figures.join(self.finished_loads(), [SOURCE_FILE, LOAD_ID], "left_semi")
+        return current.select(*columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -9,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.model import ddl
+from landfall.model import BATCH, SOURCE_FILE, ddl, quoted
 from landfall.operators.frames import empty
 from landfall.runtime import filesystem
 
@@ -22,6 +23,16 @@ _FILE_COLUMNS = {
 }
 
 
+def batch_of(delivery: str) -> str:
+    """What stands for a delivery in paths. Its own name may be too long, empty or reserved."""
+    return hashlib.md5(delivery.encode(), usedforsecurity=False).hexdigest()
+
+
+def with_batch(rows: DataFrame) -> DataFrame:
+    """Add the :func:`batch_of` each row's delivery."""
+    return rows.withColumn(BATCH, F.md5(SOURCE_FILE))
+
+
 def has_values_of(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
     """A filter for the partitions that ``rows`` fall in, which prunes the scan of a table.
 
@@ -63,11 +74,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet. A damaged row fails the read."""
-        return self.scan(self.format, self.types).select(*self.types)
+        return self.scan(self.format, self.types).select(*map(quoted, self.types))
 
     def files(self) -> DataFrame:
-        """Partition values and ``length`` of each data file, from the listing alone."""
-        return self.scan("binaryFile", _FILE_COLUMNS).select(*self.partition_by, "length")
+        """Partition values, ``name`` and ``length`` of each data file, from the listing alone."""
+        name = F.substring_index("path", "/", -1).alias("name")
+        return self.scan("binaryFile", _FILE_COLUMNS).select(*self.partition_by, name, "length")
 
     def scan(self, file_format: str, types: Mapping[str, str]) -> DataFrame:
         """The table's files taken as any format, with the typed partition columns."""
@@ -75,9 +87,7 @@ class Table:
         if not self.exists():
             return empty(self.spark, types)
         reader = self.spark.read.format(file_format).schema(ddl(types))
-        rows = reader.load(filesystem.escape_glob(self.path), mode="FAILFAST")
-        # A partition of empty text is read back as null. No table here has null text to tell apart.
-        return rows.fillna("", list(self.partition_by))
+        return reader.load(filesystem.escape_glob(self.path), mode="FAILFAST")
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that must not exist yet."""

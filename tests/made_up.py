@@ -107,7 +107,9 @@ ODD_NUMERALS = [
     "-", "2147483647.99", "2147483648", "-2147483648", "9007199254740993.0", "9223372036854775808",
     "0" * 30 + "1", "1.0000001", "1.2.3",
 ]
-ODD_NAMES = ["007", "_b é=%41+[x]*.csv", ".hidden", ""]
+ODD_NAMES = [
+    "007", "_b é=%41+[x]*.csv", ".hidden", "", "__HIVE_DEFAULT_PARTITION__", "n" * 245 + ".csv",
+]
 FILES = [JANUARY, FEBRUARY, AUGUST, "arrivals_2016_11.sas7bdat", *ODD_NAMES]
 
 HEADER = ",".join(COLUMNS)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import csv
+import re
 
 import pytest
 
-from landfall.arrivals import COLUMNS, arrivals_star
+from landfall.arrivals import COLUMNS, STATES, arrivals_star
 from landfall.cli import main
 from landfall.sources.tables import TABLES
 from landfall.warehouse.star import Warehouse
@@ -31,10 +32,18 @@ def test_load_check_repair_compact_and_query(spark, tmp_path, capsys):
 
     deliver("a.csv", cicid=1, i94addr="NW", visatype="?")
     main(load)
-    deliver("b.csv", cicid=2)
-    write_csv(tmp_path / "lists" / "more.csv", TABLES["states"], [("AA", "Alba"), ("NW", "New")])
+    assert re.search(r"\|a.csv\|i94addr\|\d+\|0\|1\|0\|", capsys.readouterr().out.replace(" ", ""))
+    header, states = ["addr_id", "pop. 2016", "unset"], [("AA", "007", ""), ("NW", "12", "")]
+    write_csv(tmp_path / "lists" / "more.csv", header, states)
     main(["preview", load[2], star, "--code-list", "states=more.csv"])
     assert "|addr|NW|added|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["refresh", load[2], star, "--code-list", "states=more.csv"])
+    assert "|addr_id|1|" in capsys.readouterr().out.replace(" ", "")
+    saved = Warehouse(spark, star, arrivals_star()).read_dimension(STATES)
+    assert saved.columns == ["addr_id", "state_name", "pop. 2016", "unset"]
+    assert rows_of(saved) == [("AA", None, "007", None), ("NW", None, "12", None)]
+
+    deliver("b.csv", cicid=2)
     main([*load, "--code-list", "states=more.csv"])
     with pytest.raises(SystemExit, match="failed checks: foreign_keys$"):
         main(["check", star])
@@ -44,7 +53,9 @@ def test_load_check_repair_compact_and_query(spark, tmp_path, capsys):
     main(["check", star])
     main(["compact", star])
 
-    assert "addr: rekeyed 1 records" in capsys.readouterr().out
+    assert "visa_types: added the default member 888" in capsys.readouterr().out
+    main(["quality", star])
+    assert capsys.readouterr().out.count("b.csv") == 8
     fact = Warehouse(spark, star, arrivals_star()).read_fact()
     keys = rows_of(fact.select("cicid", "addr_id", "visatype_id"))
     assert keys == [(1, "NW", "888"), (2, "AA", "B2")]

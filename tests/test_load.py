@@ -10,6 +10,7 @@ import pytest
 from landfall.plans.load import open_loader, read_months, star_load, star_load_one_file
 from landfall.plans.recovery import load_restart
 from landfall.warehouse.loader import ReconciliationError
+from landfall.warehouse.table import batch_of
 from tests.comparison import data_files, rows_of
 from tests.made_up import AUGUST, FEBRUARY, JANUARY, arrival, write_folder
 
@@ -63,6 +64,7 @@ def test_load_writes_tables_and_reports(spark, data_dir, out, caplog):
     assert counts.items() <= january.items()
     assert "addr: dropped 2 rows without key" in caplog.text
     assert "visa_types: 4 rows share 3 keys" in caplog.text
+    assert "'ports': (0, 1, 0)" in caplog.text
 
 
 def test_single_files_accumulate_and_a_second_load_adds_nothing(spark, data_dir, out):
@@ -77,7 +79,7 @@ def test_single_files_accumulate_and_a_second_load_adds_nothing(spark, data_dir,
 def test_corrected_file_leaves_its_old_months_and_touches_no_other(spark, data_dir, out, tmp_path):
     star_load(spark, data_dir, str(out))
     written = data_files(out / "i94records")
-    others = {name: at for name, at in written.items() if FEBRUARY not in name}
+    others = {name: at for name, at in written.items() if batch_of(FEBRUARY) not in name}
 
     corrected = [arrival(cicid=9, source_file=FEBRUARY, i94mon=3, arrdate=20520)]
     loader = open_loader(spark, write_folder(tmp_path / "corrected", arrivals=corrected), str(out))
@@ -89,6 +91,8 @@ def test_corrected_file_leaves_its_old_months_and_touches_no_other(spark, data_d
     assert (date(2016, 3, 7), 2016, 3, 7) in rows_of(loader.warehouse.calendar.read())
     saved = loader.warehouse.finished_loads().select("source_file", "rec_saved")
     assert rows_of(saved) == [(JANUARY, 2), (FEBRUARY, 1), (AUGUST, 1)]
+    figures = loader.warehouse.current_quality().where("column_name = 'arrdate'")
+    assert rows_of(figures) == [(n, "arrdate", 21000, 0, 0, 0) for n in (JANUARY, FEBRUARY, AUGUST)]
 
 
 def test_restart_loads_only_what_is_unfinished(spark, data_dir, out):
@@ -137,7 +141,7 @@ def test_file_without_any_record_counts_as_loaded(spark, tmp_path, out):
 
 def test_rows_that_appear_on_disk_stop_the_load(spark, data_dir, out):
     def plant_a_row():
-        folder = out / "i94records" / "i94yr=2016" / "i94mon=1" / f"source_file={JANUARY}"
+        folder = out / "i94records" / "i94yr=2016" / "i94mon=1" / f"batch={batch_of(JANUARY)}"
         (folder / "part-stray.json").write_text('{"cicid": 77}\n')
 
     loader = open_loader(spark, data_dir, str(out))
@@ -158,7 +162,7 @@ def test_reading_months_opens_no_others(spark, data_dir, out):
     loader = open_loader(spark, data_dir, str(out))
     loader.load_fact()
     # A made-up broken file, on which any read of January fails.
-    folder = out / "i94records" / "i94yr=2016" / "i94mon=1" / f"source_file={JANUARY}"
+    folder = out / "i94records" / "i94yr=2016" / "i94mon=1" / f"batch={batch_of(JANUARY)}"
     (folder / "part-broken.json").write_text('{"cicid": ')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_months(loader.warehouse, 2016, 1, 7).collect()
