@@ -1,67 +1,50 @@
 """Tables that are kept current by merging one delivery after another.
 
-Every saved row lists the deliveries merged into it. The order of the merges therefore does not
-matter, and a merge can be repeated, whether it had finished or not.
+Each table logs the deliveries merged into it. The order of the merges does not matter, and a merge
+can be repeated, whether it had finished or not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.arrivals import COLUMNS, LAST_DEPARTURE_DAY, PORTS
 from landfall.functions.days import valid_day
-from landfall.model import SOURCE_FILE
-from landfall.operators.keys import file_versions
+from landfall.model import BATCH, SOURCE_FILE, ddl
 from landfall.runtime import filesystem
 from landfall.runtime.scratch import scratch_folder, scratch_scope
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.sources.deliveries import Deliveries
-from landfall.warehouse.merge import merge_into
-from landfall.warehouse.table import Table
-
-_ENTRY_TYPES = {
-    **COLUMNS,
-    SOURCE_FILE: "string",
-    "versions": "bigint",
-    "files": "array<string>",
-    "inserted_by": "string",
-}
-
-_PORT_MONTH_TYPES = {
-    "i94yr": "int",
-    "i94mon": "int",
-    "port_id": "string",
-    "arrival_count": "bigint",
-    "departure_count": "bigint",
-    "files": "array<string>",
-}
+from landfall.warehouse.layers import LayeredTable
+from landfall.warehouse.table import Table, batch_of, with_batch
 
 
 def _merge_deliveries(
-    table: Table,
+    table: LayeredTable,
     deliveries: Deliveries,
     names: Sequence[str] | None,
     changes_of: Callable[[Sequence[str]], DataFrame],
-    key: Sequence[str],
-    update: Mapping[str, str],
 ) -> None:
-    """Work out the changes of all the deliveries in one scan, then merge them one by one."""
-    if names is None:
-        merged = {name for (name,) in table.read().select(F.explode("files")).distinct().collect()}
-        names = [name for name in deliveries.names() if name not in merged]
-    update = {**update, "files": "concat(saved.files, new.files)"}
+    """Work out the changes of the new deliveries in one scan, then merge them one by one.
+
+    A merge raises unless it saves as many rows as were staged for its delivery.
+    """
+    merged, wanted = table.merged_names(), deliveries.names() if names is None else names
+    names = [name for name in wanted if name not in merged]
+    if not names:
+        return
     with scratch_scope(table.spark):
-        changes = changes_of(names).withColumn("files", F.array(SOURCE_FILE))
+        changes = with_batch(changes_of(names))
         path, types = scratch_folder(table.spark, "changes"), dict(changes.dtypes)
-        staged = Table(table.spark, path, types, "parquet", (SOURCE_FILE,), rebalance=False)
+        staged = Table(table.spark, path, types, "parquet", (BATCH,), rebalance=False)
         staged.create(changes)
         changes = staged.read()
+        rows = dict(changes.groupBy(SOURCE_FILE).count().collect())
         for name in names:
-            delivery = changes.where(F.col(SOURCE_FILE) == name)
-            merge_into(table, delivery, key, update, "NOT arrays_overlap(saved.files, new.files)")
+            table.merge(name, changes.where(F.col(BATCH) == batch_of(name)), rows.get(name, 0))
 
 
 def fact_upsert(
@@ -73,29 +56,34 @@ def fact_upsert(
     """Keep one current record per entry, and return the table.
 
     Merges the named deliveries, or all that the table has not seen. The latest delivery wins, and
-    within it the greatest record. Entries stay in the partition of the delivery that inserted
-    them; as corrections follow within a few months, older partitions are not written again.
+    within it the greatest record. A merge saves the delivery's new and corrected entries as a
+    layer, and neither reads nor rewrites the entries of earlier ones.
     """
     data = open_arrivals(spark, source)
-    path = filesystem.join(output_dir or scratch_folder(spark, "merged"), "current_entries")
-    table = Table(spark, path, _ENTRY_TYPES, "parquet", ("inserted_by",), rebalance=False)
-    attributes = data.star.attributes
-    update = {
-        **{
-            column: f"if(new.{SOURCE_FILE} > saved.{SOURCE_FILE}, new.{column}, saved.{column})"
-            for column in (*attributes, SOURCE_FILE)
+    version = {SOURCE_FILE: "string", **{name: COLUMNS[name] for name in data.star.attributes}}
+    table = LayeredTable(
+        spark,
+        filesystem.join(output_dir or scratch_folder(spark, "merged"), "current_entries"),
+        types={
+            "cicid": "bigint",
+            "latest": f"struct<{ddl(version)}>",
+            "first_file": "string",
+            "versions": "bigint",
         },
-        "versions": "saved.versions + new.versions",
-    }
+        combine={"latest": "max", "first_file": "min", "versions": "sum"},
+    )
 
     def entries_of(names: Sequence[str]) -> DataFrame:
-        return file_versions(data.records(names), "cicid", attributes).selectExpr(
-            "cicid", "version.*", SOURCE_FILE, "versions", f"{SOURCE_FILE} AS inserted_by"
+        return (
+            data.records(names)
+            .groupBy("cicid", SOURCE_FILE)
+            .agg(F.max(F.struct(*version)).alias("latest"), F.count("*").alias("versions"))
+            .withColumn("first_file", F.col(SOURCE_FILE))
         )
 
-    _merge_deliveries(table, data.deliveries, names, entries_of, ["cicid"], update)
-    first_file = F.array_min("files").alias("first_file")
-    return table.read().select(*COLUMNS, SOURCE_FILE, first_file, "versions")
+    _merge_deliveries(table, data.deliveries, names, entries_of)
+    entries = table.read().select("*", "latest.*")
+    return entries.select(*COLUMNS, SOURCE_FILE, "first_file", "versions")
 
 
 def mart_incremental_refresh(
@@ -107,22 +95,28 @@ def mart_incremental_refresh(
     """Keep monthly arrivals and departures per port current, and return the summary.
 
     Merges the named deliveries, or all that the summary has not seen, and reads no others. Late
-    records are added to the month that they are reported under.
+    records are added to the month that they are reported under. The summary is small, so every
+    merge saves it whole.
     """
     data = open_arrivals(spark, source)
-    path = filesystem.join(output_dir or scratch_folder(spark, "merged"), "port_months")
-    table = Table(spark, path, _PORT_MONTH_TYPES, "parquet", ("i94yr",))
-    key, counts = ["i94yr", "i94mon", "port_id"], ["arrival_count", "departure_count"]
-    update = {count: f"saved.{count} + new.{count}" for count in counts}
+    key = {"i94yr": "int", "i94mon": "int", "port_id": "string"}
+    counts = ("arrival_count", "departure_count", "file_count")
+    table = LayeredTable(
+        spark,
+        filesystem.join(output_dir or scratch_folder(spark, "merged"), "port_months"),
+        types={**key, **dict.fromkeys(counts, "bigint"), "last_file": "string"},
+        combine={**dict.fromkeys(counts, "sum"), "last_file": "max"},
+        max_layers=1,
+    )
 
     def totals_of(names: Sequence[str]) -> DataFrame:
         records = data.dimensions.with_keys(data.records(names), PORTS)
         return records.groupBy(SOURCE_FILE, *key).agg(
             F.count("*").alias("arrival_count"),
             F.count(valid_day("depdate", LAST_DEPARTURE_DAY)).alias("departure_count"),
+            F.lit(1).cast("bigint").alias("file_count"),
+            F.col(SOURCE_FILE).alias("last_file"),
         )
 
-    _merge_deliveries(table, data.deliveries, names, totals_of, key, update)
-    return table.read().selectExpr(
-        *key, *counts, "cast(size(files) AS bigint) AS file_count", "array_max(files) AS last_file"
-    )
+    _merge_deliveries(table, data.deliveries, names, totals_of)
+    return table.read()

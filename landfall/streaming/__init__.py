@@ -1,6 +1,6 @@
 """Structured Streaming jobs on a watched folder of deliveries.
 
 Records come months late and carry dates that are decades off, so no job uses a watermark: it
-would drop true rows. What must be remembered is kept on disk instead, in RocksDB or in Parquet, and
-every sink tolerates a repeated batch.
+would drop true rows. What must be remembered is kept on disk instead, in RocksDB, and every sink
+tolerates a repeated batch.
 """

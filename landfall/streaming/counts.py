@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 
 from landfall.arrivals import LEISURE, PORTS, STATES
 from landfall.functions.days import day_to_date
-from landfall.model import SOURCE_FILE
 from landfall.runtime.scratch import materialize
+from landfall.streaming.distinct import first_sightings
 from landfall.streaming.runner import StreamJob, replay
 from landfall.warehouse.merge import merge_into
 from landfall.warehouse.table import Table
 
 WINDOW_DAYS = 7
 
-# Entries seen are filed by periods of arrival days, so that a batch looks up only its own periods.
-PERIOD_DAYS = 32
-
 
 class _RunningCounts(StreamJob):
     """Adds the counts of each batch's new rows to a saved table, keyed by a date and a member.
@@ -30,7 +27,6 @@ class _RunningCounts(StreamJob):
 
     key: ClassVar[tuple[str, str]]
     measures: ClassVar[tuple[str, ...]]
-    scope: ClassVar[str] = SOURCE_FILE
 
     @abstractmethod
     def count(self, batch: DataFrame) -> DataFrame:
@@ -48,7 +44,7 @@ class _RunningCounts(StreamJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         bookkeeping = {"batch": F.lit(batch_id).cast("bigint"), "year": F.year(self.key[0])}
-        increments = self.count(self.unseen(batch, batch_id, self.scope))
+        increments = self.count(self.staged(batch))
         merge_into(
             self.counts,
             materialize(increments.withColumns(bookkeeping), "counts"),
@@ -66,12 +62,10 @@ class DailyPortCounts(_RunningCounts):
 
     key = ("arr_date", PORTS.key)
     measures = ("entry_count",)
-    scope = "period"
 
     def changes(self) -> DataFrame:
         rows = self.data.dimensions.with_keys(self.dated_rows(), PORTS)
-        period = f"arrdate DIV {PERIOD_DAYS} AS period"
-        return rows.selectExpr("cicid", "arrdate", PORTS.key, period)
+        return first_sightings(rows.select("cicid", "arrdate", PORTS.key))
 
     def count(self, batch: DataFrame) -> DataFrame:
         days = batch.groupBy(day_to_date("arrdate").alias("arr_date"), PORTS.key)
@@ -89,7 +83,7 @@ class SlidingDestinationCounts(_RunningCounts):
     measures = ("arrival_count", "leisure_count")
 
     def changes(self) -> DataFrame:
-        return self.dated_rows()
+        return first_sightings(self.dated_rows())
 
     def count(self, batch: DataFrame) -> DataFrame:
         return (

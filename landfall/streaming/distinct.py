@@ -5,25 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.warehouse.table import Table, has_values_of
 
-BATCH = "batch"
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, the distinct rows of each batch that no earlier batch had.
 
-
-def first_sightings(batch: DataFrame, batch_id: int, folder: str, scope: str) -> DataFrame:
-    """The distinct rows of a batch that no earlier batch had. A repeated batch gets them again.
-
-    Without a watermark, ``dropDuplicates`` would hold every row ever seen in the executors' state
-    stores, and send all copies of a row to one task. Here the rows seen are a Parquet table in
-    ``folder``, partitioned by the column ``scope``. A batch reads only the scopes that it has
-    itself, and copies are merged before the shuffle.
+    The state store keeps each row with the first and the last batch that had it, so a batch costs
+    one look-up per row of its own. Batches are told apart by their timestamps, which a repeated
+    batch gets again. ``dropDuplicates`` would send all copies of a row to one task, whereas an
+    aggregate merges them before the shuffle.
     """
-    rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    types = dict(rows.dtypes)
-    seen = Table(batch.sparkSession, folder, types, "parquet", (scope, BATCH), rebalance=False)
-    if seen.exists():
-        earlier = seen.read().where((F.col(BATCH) < batch_id) & has_values_of(batch, [scope]))
-        rows = rows.union(earlier)
-    first = rows.groupBy(*batch.columns).agg(F.min(BATCH).alias(BATCH))
-    seen.overwrite_partitions(first.where(F.col(BATCH) == batch_id))
-    return seen.read().where(F.col(BATCH) == batch_id).drop(BATCH)
+    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    spans = seen.agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    return spans.where("_first = _last").select(*rows.columns)

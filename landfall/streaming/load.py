@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from landfall.model import SOURCE_FILE
+from landfall.model import BATCH, SOURCE_FILE
 from landfall.operators.conform import conform, is_invalid, with_dates
 from landfall.runtime.session import run_together
-from landfall.streaming.distinct import BATCH
+from landfall.streaming.distinct import first_sightings
 from landfall.streaming.runner import StreamJob, replay
+from landfall.warehouse.loader import save_dimensions
 from landfall.warehouse.star import Warehouse
 from landfall.warehouse.table import Table
 
@@ -19,20 +21,24 @@ ALERT_PERCENT = 10
 class StarLoad(StreamJob):
     """Adds each record once to the JSON fact, and each new date once to the calendar.
 
-    Code lists are opened when the job starts, and ``save_dimensions`` publishes them. The fact has
-    a folder per batch instead of per delivery, so batch loads must not share it.
+    The dimensions are saved when the job starts, so the star can be checked and queried like any
+    other. Its fact has a folder per batch, not per delivery, so batch loads must not share it.
     """
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.output_dir, self.data.star, batch_column=BATCH)
+        return Warehouse(self.spark, self.output_dir, self.data.star)
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        save_dimensions(self.data.dimensions, self.warehouse)
+        return super().start(interval)
 
     def changes(self) -> DataFrame:
-        return self.data.rows().where("cicid IS NOT NULL")
+        return first_sightings(self.data.rows().where("cicid IS NOT NULL"))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         star, name = self.data.star, str(batch_id)
-        records = self.unseen(batch, batch_id)
+        records = self.staged(batch)
         fact = conform(records, star, self.data.dimensions).withColumn(BATCH, F.lit(name))
         run_together(
             self.spark,

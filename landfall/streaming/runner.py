@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.arrivals import RUN_DATE
-from landfall.model import SOURCE_FILE, ddl
+from landfall.model import ddl
 from landfall.runtime import filesystem
 from landfall.runtime.scratch import scratch_folder, scratch_scope
-from landfall.runtime.session import is_local, settings
+from landfall.runtime.session import settings
 from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Arrivals
 from landfall.sources.deliveries import DeliveryTable
 from landfall.sources.tables import TABLES, read_table
-from landfall.streaming.distinct import first_sightings
 from landfall.warehouse.table import Table
 
 # State per entry or visitor outgrows the heap, so by default it is kept on disk.
@@ -32,14 +31,6 @@ STATE_DEFAULTS = {
 }
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    chosen = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
-    if is_local(spark):
-        # Every batch opens all state partitions, and one machine gains nothing from hundreds.
-        chosen["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return chosen
-
-
 def watch_folder(
     spark: SparkSession,
     folder: str,
@@ -67,7 +58,7 @@ class StreamJob(ABC):
     data: Arrivals
     output_dir: str
 
-    output_mode = "append"
+    output_mode = "update"
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -91,17 +82,20 @@ class StreamJob(ABC):
             .foreachBatch(self._save_and_tidy)
             .trigger(**trigger)
         )
-        is_stateful = self.output_mode != "append"
-        with settings(self.spark, _state_settings(self.spark) if is_stateful else {}):
+        state = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        with settings(self.spark, state):
             return writer.start()
 
     def _save_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.save(batch, batch_id)
 
-    def unseen(self, batch: DataFrame, batch_id: int, scope: str = SOURCE_FILE) -> DataFrame:
-        """The batch's distinct rows that this job has not had before."""
-        return first_sightings(batch, batch_id, filesystem.join(self.output_dir, "seen"), scope)
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """The batch, computed once, in the job's session; its own lacks adaptive execution."""
+        path = scratch_folder(self.spark, "batch")
+        table = Table(self.spark, path, dict(batch.dtypes), "parquet")
+        table.create(batch)
+        return table.read()
 
     def table(self, name: str, types: Mapping[str, str], **layout) -> Table:
         return Table(self.spark, filesystem.join(self.output_dir, name), types, "parquet", **layout)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.arrivals import LAST_DEPARTURE_DAY
 from landfall.functions.days import day_to_date, valid_day
 from landfall.model import SOURCE_FILE
-from landfall.runtime.scratch import scratch_folder
+from landfall.runtime import filesystem
 from landfall.streaming.runner import StreamJob, replay
-from landfall.warehouse.merge import merge_into
+from landfall.warehouse.layers import LayeredTable
 from landfall.warehouse.table import Table
 
 SESSION_GAP_DAYS = 30
@@ -22,50 +24,37 @@ class OpenStays(StreamJob):
     An entry's state is a single maximum: latest file first, then whether it departed, then its
     earliest arrival. Order and repeats cannot change a maximum, and it merges before the shuffle.
 
-    The saved list is partitioned by the file that opened each stay, and a batch rewrites only the
-    partitions it changes. A stay that closes is marked, and left out at the next rewrite.
+    A batch adds one layer to the saved list, with the stays that it opens, corrects or closes.
+    Entries that never came without a departure stay out of the list.
     """
 
-    output_mode = "update"
-
-    @property
-    def stays(self) -> Table:
-        types = {"cicid": "bigint", SOURCE_FILE: "string", "arrdate": "int", "is_open": "boolean"}
-        return self.table("stays", {**types, "opened_by": "string"}, partition_by=("opened_by",))
+    @cached_property
+    def stays(self) -> LayeredTable:
+        standing = f"struct<{SOURCE_FILE}: string, departed: boolean, earliness: int>"
+        path, types = filesystem.join(self.output_dir, "stays"), {"cicid": "bigint"}
+        return LayeredTable(self.spark, path, {**types, "latest": standing}, {"latest": "max"})
 
     def changes(self) -> DataFrame:
-        standing = F.struct(
-            SOURCE_FILE,
-            F.isnotnull(valid_day("depdate", LAST_DEPARTURE_DAY)).alias("departed"),
-            F.negative(valid_day("arrdate", self.data.run_day)).alias("earliness"),
-        )
+        departed = F.isnotnull(valid_day("depdate", LAST_DEPARTURE_DAY))
+        earliness = F.negative(valid_day("arrdate", self.data.run_day))
+        standing = F.struct(SOURCE_FILE, departed.alias("departed"), earliness.alias("earliness"))
         entries = self.data.rows().where("cicid IS NOT NULL").groupBy("cicid")
-        return entries.agg(F.max(standing).alias("latest")).selectExpr(
-            "cicid",
-            f"latest.{SOURCE_FILE}",
-            "-latest.earliness AS arrdate",
-            "NOT latest.departed AND latest.earliness IS NOT NULL AS is_open",
-            f"{SOURCE_FILE} AS opened_by",
-        )
+        entries = entries.agg(F.max(standing).alias("latest"), F.min(departed).alias("never_open"))
+        return entries.where("NOT never_open")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        update = {name: f"new.{name}" for name in (SOURCE_FILE, "arrdate", "is_open")}
-        # The merge runs in the job's session, as that of a stateful batch lacks adaptive execution.
-        path = scratch_folder(self.spark, "stays")
-        changed = Table(self.spark, path, self.stays.types, "parquet")
-        changed.create(batch)
-        merge_into(self.stays, changed.read(), ["cicid"], update, keep_if="is_open")
+        # A repeated batch is not merged again, but must still be computed to update the state.
+        changes = self.staged(batch)
+        self.stays.merge(str(batch_id), changes, changes.count())
 
     def result(self) -> DataFrame:
-        return (
-            self.stays.read()
-            .where("is_open")
-            .select(
-                "cicid",
-                SOURCE_FILE,
-                day_to_date("arrdate").alias("arr_date"),
-                F.expr(f"{self.data.run_day} - arrdate AS days_open"),
-            )
+        stays = self.stays.read().select("cicid", "latest.*")
+        still_open = stays.where("NOT departed AND earliness IS NOT NULL")
+        return still_open.withColumn("arrdate", F.negative("earliness")).select(
+            "cicid",
+            SOURCE_FILE,
+            day_to_date("arrdate").alias("arr_date"),
+            F.expr(f"{self.data.run_day} - arrdate AS days_open"),
         )
 
 
@@ -77,8 +66,6 @@ class EntrySessions(StreamJob):
     late row can join two sessions without the other visitors being written again.
     """
 
-    output_mode = "update"
-
     @property
     def sessions(self) -> Table:
         spells = "array<struct<first_day: int, last_day: int, entry_days: int>>"

@@ -8,48 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import null_safe_join
-from landfall.runtime.scratch import materialize
 from landfall.warehouse.table import Table, has_values_of
 
 
 def merge_into(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    update: Mapping[str, str],
-    update_if: str = "true",
-    keep_if: str = "true",
+    table: Table, changes: DataFrame, key: Sequence[str], update: Mapping[str, str], update_if: str
 ) -> None:
-    """Merge ``changes``, a materialized frame with one row per key, into a partitioned table.
+    """Merge ``changes``, a materialized frame with one row per key, into a summary table.
 
-    A new key is inserted as it is. For a known key the columns in ``update`` get the value of
-    their SQL expression over ``saved.`` and ``new.``, provided that ``update_if`` holds; this is
-    where a caller makes a repeated merge harmless. A row stays in the partition it was inserted
-    in. Rows without a partner on the other side are kept only if ``keep_if`` holds for them.
-
-    While the updates are few enough to broadcast, the saved rows are not shuffled.
+    The key must include the partition columns. A new key is inserted as it is. For a known key the
+    columns in ``update`` get the value of their SQL expression over ``saved.`` and ``new.``,
+    provided that ``update_if`` holds; this is where a caller makes a repeated merge harmless.
     """
     if not table.exists():
-        table.overwrite_partitions(changes.where(keep_if).select(*table.types))
+        table.overwrite_partitions(changes.select(*table.types))
         return
 
-    saved, partition = table.read(), table.partition_by
-    if set(partition) <= set(key):
-        saved = saved.where(has_values_of(changes, partition))
-        updates, known_keys = changes, saved.select(*key)
-    else:
-        located = null_safe_join(changes.drop(*partition), saved.select(*key, *partition), key)
-        updates = materialize(located, "updates")
-        saved = saved.where(has_values_of(changes.unionByName(updates), partition))
-        known_keys = updates.select(*key)
-
-    new = updates.select(*key, F.struct("*").alias("new"))
+    saved = table.read().where(has_values_of(changes, table.partition_by))
+    new = changes.select(*key, F.struct("*").alias("new"))
     paired = null_safe_join(saved.alias("saved"), new, key, "left")
-    paired = paired.where(f"new IS NOT NULL OR ({keep_if})")
     columns = (
         f"if(_update, {update[name]}, `{name}`) AS `{name}`" if name in update else f"`{name}`"
         for name in table.types
     )
     kept = paired.withColumn("_update", F.expr(f"new IS NOT NULL AND ({update_if})"))
-    inserted = null_safe_join(changes.where(keep_if), known_keys, key, "left_anti")
+    inserted = null_safe_join(changes, saved.select(*key), key, "left_anti")
     table.overwrite_partitions(kept.selectExpr(*columns).union(inserted.select(*table.types)))

@@ -9,8 +9,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from landfall.arrivals import PORTS, VISA_CATEGORIES, VISA_TYPES, arrivals_star
+from landfall.marts.arrivals import arrivals_by_mode
 from landfall.plain_sql import plain_sql
-from landfall.plans.dimensions import unknown_member_repair
+from landfall.plans import incremental
+from landfall.plans.dimensions import ports_merge, unknown_member_repair
 from landfall.plans.incremental import fact_upsert, mart_incremental_refresh
 from landfall.plans.ingest import csv_layout_audit, record_quarantine
 from landfall.plans.load import open_loader
@@ -24,11 +26,21 @@ from landfall.warehouse.integrity import (
     check_calendar,
     check_foreign_keys,
     insert_default_members,
+    refresh_code_lists,
     rekey_fact,
 )
+from landfall.warehouse.layers import LayeredTable
+from landfall.warehouse.loader import ReconciliationError
 from landfall.warehouse.preview import preview_changes
 from landfall.warehouse.star import Warehouse
-from tests.comparison import assert_matches_sql, assert_same_rows, data_files, fetch, rows_of
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    fetch,
+    frame,
+    rows_of,
+)
 from tests.made_up import AUGUST, FEBRUARY, JANUARY, arrival, write_folder
 
 VERSIONS = [
@@ -61,11 +73,93 @@ def test_merges_may_come_in_any_order_and_more_than_once(spark, data_dir, out, m
     assert data_files(out) == before
 
 
-def test_upsert_leaves_partitions_without_corrections_alone(spark, data_dir, out):
+def test_a_correction_writes_one_row_and_rewrites_no_earlier_delivery(spark, tmp_path, out):
+    rows = [arrival(cicid=n, source_file=(JANUARY, FEBRUARY)[n % 2]) for n in range(50)]
+    rows.append(arrival(cicid=4, gender="X", source_file=AUGUST))
+    data_dir = write_folder(tmp_path / "data", arrivals=rows)
     fact_upsert(spark, data_dir, str(out), [JANUARY, FEBRUARY])
-    january = {name: at for name, at in data_files(out).items() if JANUARY in name}
-    fact_upsert(spark, data_dir, str(out), [AUGUST])
-    assert january and january.items() <= data_files(out).items()
+    before = data_files(out)
+    current = fact_upsert(spark, data_dir, str(out))
+
+    assert before.items() <= data_files(out).items()
+    added = [str(out / name) for name in data_files(out) if name not in before and "layers" in name]
+    assert spark.read.parquet(*added).count() == 1 and current.count() == 50
+    corrected = current.where("versions > 1").select("cicid", "gender", "source_file", "first_file")
+    assert rows_of(corrected) == [(4, "X", AUGUST, JANUARY)]
+
+
+@pytest.mark.parametrize("merge", [fact_upsert, mart_incremental_refresh])
+def test_a_merge_that_loses_rows_raises_and_can_be_repeated(spark, data_dir, out, merge):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ReconciliationError, match="0 of 2"):
+        patch.setattr(incremental, "batch_of", lambda name: "elsewhere")
+        merge(spark, data_dir, str(out))
+    assert_matches_sql(merge(spark, data_dir, str(out)), plain_sql(merge), data_dir)
+
+
+def test_small_layers_are_folded_and_a_large_one_is_left_alone(spark, out):
+    def layers():
+        return {path.split("/")[-2] for path in table.read().inputFiles()}
+
+    table = LayeredTable(spark, str(out), {"k": "int", "n": "bigint"}, {"n": "sum"}, max_layers=3)
+    table.merge("large", frame(spark, "k int, n bigint", [(k, 1) for k in range(100)]), 100)
+    large = layers()
+    for number in range(5):
+        table.merge(str(number), frame(spark, "k int, n bigint", [(0, 10), (None, 1)]), 2)
+    assert large < layers() and len(layers()) <= 3
+    assert rows_of(table.read()) == [(None, 5), (0, 51), *((k, 1) for k in range(1, 100))]
+
+
+def test_a_refreshed_star_equals_a_fresh_load_under_the_new_lists(spark, tmp_path, out):
+    codes = [(1, "AA"), (2, "BB"), (3, "NW"), (9, "99"), (None, None)]
+    rows = [arrival(cicid=n, i94mode=mode, i94addr=state) for n, (mode, state) in enumerate(codes)]
+    rows.append(arrival(cicid=9, source_file=AUGUST))
+    lists = {
+        "arrival_modes": [("1", "Air"), ("2", "Sea"), ("3", "Land"), ("09", "Other")],
+        "states": [("AA", "Alba"), ("NW", "New")],
+    }
+    old = open_loader(spark, write_folder(tmp_path / "old", arrivals=rows), str(out))
+    fresh = open_loader(spark, write_folder(tmp_path / "new", arrivals=rows, **lists))
+    old.load_fact()
+    fresh.load_fact()
+    before = data_files(out / "i94records")
+
+    changes = refresh_code_lists(old.warehouse, fresh.dimensions)
+    assert rows_of(changes.select("cicid", "key_column", "old_key", "new_key")) == [
+        (1, "addr_id", "BB", "99"),
+        (1, "arr_mode_id", "02", "2"),
+        (2, "addr_id", "99", "NW"),
+        (2, "arr_mode_id", "9", "3"),
+        (3, "arr_mode_id", "9", "09"),
+    ]
+    assert rows_of(old.warehouse.fact.read()) == rows_of(fresh.warehouse.fact.read())
+    after = data_files(out / "i94records")
+    assert len(before.items() & after.items()) == 1
+    assert refresh_code_lists(old.warehouse, fresh.dimensions).isEmpty()
+    assert data_files(out / "i94records") == after
+
+
+def test_the_ports_merge_reports_its_rows_and_null_keys(spark, tmp_path, out):
+    listed = [("AAA", "Harbour"), ("AAA", "Pier"), ("BBB", None), (None, "No key")]
+    web = [("1", "airport", "Strip", None, None, "WEB", None)]
+    data_dir = write_folder(tmp_path / "data", entry_ports=listed, airport_codes=web)
+    ports = rows_of(ports_merge(spark, data_dir, str(out)))
+    assert ports == [("AAA", "Harbour"), ("AAA", "Pier"), ("WEB", "Strip")]
+    report = spark.read.json(str(out / "reports" / "ports_merge"))
+    assert rows_of(report.select("rows", "null_keys")) == [(3, 0)]
+
+
+def test_marts_read_the_compacted_copy_until_it_is_stale(spark, data_dir, out):
+    def counted_from_parquet():
+        mart = arrivals_by_mode(spark, loader.warehouse)
+        total = sum(row.arrival_count for row in mart.collect())
+        return total, any("/compacted/" in path for path in mart.inputFiles())
+
+    loader = open_loader(spark, data_dir, str(out))
+    loader.load_fact([JANUARY, FEBRUARY])
+    compact_fact(loader.warehouse)
+    assert counted_from_parquet() == (4, True)
+    loader.load_fact([AUGUST])
+    assert counted_from_parquet() == (6, False)
 
 
 def test_rekeyed_fact_equals_a_fresh_load(spark, odd_dir, out):
@@ -78,7 +172,7 @@ def test_rekeyed_fact_equals_a_fresh_load(spark, odd_dir, out):
     assert_same_rows(warehouse.dimensions.keys(PORTS).collect(), ports)
 
     before = data_files(out)
-    assert rekey_fact(warehouse, PORTS).isEmpty() and data_files(out) == before
+    assert rekey_fact(warehouse).isEmpty() and data_files(out) == before
 
 
 def test_preview_counts_the_records_behind_each_change(spark, tmp_path, out):

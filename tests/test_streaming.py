@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.cli import main
 from landfall.sources.code_lists import CodeLists
 from landfall.streaming.counts import DailyPortCounts, SlidingDestinationCounts
 from landfall.streaming.load import QualityMonitor, StarLoad
@@ -62,6 +63,35 @@ def test_copies_in_later_batches_add_no_rows_and_no_dates(feed):
     saved = rows_of(job.result().select("cicid", "source_file"))
     assert saved == [(1, JANUARY), (1, FEBRUARY), (2, JANUARY), (3, JANUARY)]
     assert job.warehouse.calendar.read().count() == 2
+    main(["check", job.output_dir])
+
+
+def shuffled_rows(plan) -> int:
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_batch_costs_its_own_size_and_copies_merge_before_the_shuffle(spark, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    data = watch_folder(spark, str(watched), CodeLists.from_tables(spark, write_folder(tmp_path)))
+    job, costs = SlidingDestinationCounts(spark, data, str(tmp_path / "out")), []
+    query = job.start("50 milliseconds")
+    try:
+        for batch in range(10):
+            rows = [arrival(cicid=200 * batch + n) for n in range(200)] + [arrival(cicid=-1)] * 5000
+            write_folder(tmp_path / "next", arrivals=rows)
+            (tmp_path / "next" / "arrivals.parquet").rename(watched / f"{batch}.parquet")
+            while not any(p.batchId == batch and p.numInputRows for p in query.recentProgress):
+                query.processAllAvailable()
+            plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+            costs.append(shuffled_rows(plan))
+        read = [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
+    finally:
+        query.stop()
+    assert read == [5200] * 10 and costs == [201] * 10
+    assert {row.arrival_count for row in job.result().collect()} == {2001}
 
 
 @pytest.mark.parametrize(
