@@ -19,8 +19,8 @@ from landfall.runtime.scratch import materialize
 from landfall.runtime.session import run_together
 from landfall.sources.dataset import Arrivals, Source, open_arrivals
 
-# A port says much about the destination, and a country at that port has to earn its say: it needs
-# this many records to be heard at all, and the port's distribution counts for as many again.
+# A port says much about the destination, and a country at that port has to earn its say: against
+# the country's own records, the port's distribution counts for this many.
 COUNTRY_PRIOR = 50
 
 # What a destination is predicted from. ``port`` is the tidied code; the baseline uses the raw one.
@@ -82,8 +82,11 @@ def _learn(answered: DataFrame) -> dict[str, DataFrame]:
     p_port = "n / (sum(n) OVER (PARTITION BY port) + 1)"
     seen = "sum(n) OVER (PARTITION BY port, i94res)"
     by_port = states_by("for_port").withColumn("p_port", F.expr(p_port))
-    by_country = states_by("for_country").withColumn("seen", F.expr(seen))
-    by_country = by_country.where(F.col("seen") >= COUNTRY_PRIOR)
+    # The port's favourite competes in every country, even where nobody has named it yet.
+    favourite = F.expr("min_by(state, struct(-n, state)) AS state")
+    favourites = by_port.groupBy("port").agg(favourite, F.lit(0).alias("n"))
+    favourites = cells.select("port", "i94res").distinct().join(favourites, "port")
+    by_country = states_by("for_country").unionByName(favourites).withColumn("seen", F.expr(seen))
     by_country = by_country.join(by_port.drop("n"), ["port", "state"])
     scores = {
         "overall": (states_by("overall"), "n"),

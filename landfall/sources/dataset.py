@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from landfall.functions.days import day_number
 from landfall.model import SOURCE_FILE, Dimension, Star
 from landfall.operators.joins import splittable
 from landfall.operators.keys import clean_rows, superseded
+from landfall.runtime.scratch import materialize
 from landfall.sources.code_lists import CodeLists
 from landfall.sources.deliveries import Deliveries, DeliveryFolder, DeliveryTable
 from landfall.sources.tables import read_table
@@ -30,6 +31,7 @@ class Arrivals:
     deliveries: Deliveries
     dimensions: CodeLists
     run_date: date = RUN_DATE
+    saved_current: DataFrame | None = None
 
     @property
     def star(self) -> Star:
@@ -56,10 +58,16 @@ class Arrivals:
 
     def current_records(self) -> DataFrame:
         """The records from the last file that holds their entry."""
+        if self.saved_current is not None:
+            return self.saved_current
         rows, key = self.rows(), self.star.key
         outdated = splittable(superseded(rows, key))
         return clean_rows(rows, key).join(outdated, [key, SOURCE_FILE], "left_anti")
 
+    def with_current_saved(self) -> Arrivals:
+        """The same arrivals with their current records in a table, for several marts to share."""
+        return replace(self, saved_current=materialize(self.current_records(), "current-records"))
+
     def admissions(self) -> DataFrame:
         """The rows that have an id and a usable admission number. Copies are still among them."""
         return self.rows().where("cicid IS NOT NULL AND admnum > 0")

@@ -20,7 +20,8 @@ from landfall.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_sc
 from landfall.runtime.session import settings
 from landfall.sources.dataset import open_arrivals
 from landfall.sources.deliveries import DeliveryTable
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
+from tests.made_up import arrival, write_folder
 
 # Makes test data count as large: nothing fits a broadcast, and a few kilobytes are skew.
 LARGE = {
@@ -80,6 +81,22 @@ def test_results_are_the_same_without_any_broadcast(spark, odd_dir, name):
         assert_matches_sql(queries()[name](spark, odd_dir), plain_sql(queries()[name]), odd_dir)
 
 
+def test_a_long_chain_of_renewals_and_a_giant_star_are_linked(spark, tmp_path):
+    chain = [(entry, entry + step) for entry in range(1, 3000) for step in (0, 1)]
+    star = [(entry, number) for entry in range(10_000, 30_000) for number in (entry, 99_999)]
+    rows = [arrival(cicid=entry, admnum=number) for entry, number in chain + star]
+    linked = queries()["admission_linkage"](spark, write_folder(tmp_path, arrivals=rows))
+    visitors = linked.groupBy("visitor_id", "number_count", "entry_count").count()
+    assert rows_of(visitors) == [(1, 3000, 2999, 3000), (10_000, 20_001, 20_000, 20_001)]
+
+
+def test_stay_marts_can_share_one_table_of_current_records(spark, odd_dir):
+    overstay_rates = queries()["overstay_rates"]
+    mart = overstay_rates(spark, open_arrivals(spark, odd_dir).with_current_saved())
+    assert "cicid" not in plan_of(mart)
+    assert_matches_sql(mart, plain_sql(overstay_rates), odd_dir)
+
+
 def test_scans_are_pruned_and_filtered_where_copies_do_not_matter(spark, small_dir):
     plan = plan_of(queries()["repeat_entry_gaps"](spark, small_dir))
     assert "ReadSchema: struct<cicid:bigint,arrdate:double,depdate:double,admnum:bigint>" in plan
