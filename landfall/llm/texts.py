@@ -42,18 +42,25 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column, bulky: bool = False
+) -> Column:
     """The column that ``compute`` makes from slices of ``text``, one value for each text.
 
-    It is marked as not deterministic only so that Spark evaluates it once, however often its value
-    is used.
+    ``bulky`` results are sent back slice by slice, at the price of a Python worker that no other
+    column shares. The column is marked as not deterministic only so that Spark evaluates it once,
+    however often its value is used.
     """
 
-    def over_slices(texts: pa.Array) -> pa.Array:
+    def at_once(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts)])
 
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(part) for texts in batches for part in slices(texts))
+
     ship_package(SparkSession.active())
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(F.make_valid_utf8(text))
+    function = F.arrow_udf(by_slice if bulky else at_once, result_type).asNondeterministic()
+    return function(F.make_valid_utf8(text))
 
 
 def per_partition(

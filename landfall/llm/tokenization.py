@@ -17,6 +17,9 @@ from landfall.runtime.shipping import ship_package
 
 CHUNK = 1 << 14
 
+IDS = "array<int>"
+ROUND_TRIP = f"struct<ids: {IDS}, decoded: string>"
+
 
 def _chunks(items: Sequence) -> Iterator[tuple[Sequence, bool]]:
     """At least one chunk, each with whether it is the last."""
@@ -75,7 +78,7 @@ class BpeTokenizer:
     def encode(self, text: str = "text") -> Column:
         """The ids of a text, as an array of ints."""
         shared = self._shared
-        return per_text(lambda texts: shared.value.encode(texts), "array<int>", F.col(text))
+        return per_text(lambda texts: shared.value.encode(texts), IDS, F.col(text), bulky=True)
 
     def decode(self, ids: str = "ids") -> Column:
         """The text that an array of ids spells."""
@@ -94,4 +97,4 @@ class BpeTokenizer:
             ids = shared.value.encode(texts)
             return struct_array(ids=ids, decoded=shared.value.decode(ids))
 
-        return per_text(there_and_back, "struct<ids: array<int>, decoded: string>", F.col(text))
+        return per_text(there_and_back, ROUND_TRIP, F.col(text), bulky=True)

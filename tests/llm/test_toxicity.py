@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import random
 
 import numpy as np
@@ -12,6 +11,7 @@ from landfall.llm.sparse import SparseRows
 from landfall.llm.tables import read_documents, read_labels
 from landfall.llm.toxicity import CumulativeLink, SeverityModel, grade_by_markers, labelled_examples
 from tests.comparison import frame, rows_of
+from tests.conftest import data_folder
 from tests.llm.corpus import documents, prose, with_clashes
 
 # Insults that are made up for the test, by the grade that they earn.
@@ -64,8 +64,8 @@ def test_without_two_grades_every_text_gets_the_same(spark, rows, grade):
     assert judged(spark, model, []) == []
 
 
-def test_held_out_toxic_documents_are_caught(spark, medium_dir):
-    large_dir = os.path.join(os.path.dirname(medium_dir), "sf0.1")
+def test_held_out_toxic_documents_are_caught(spark):
+    large_dir = data_folder("sf0.1")
     docs, labels = read_documents(spark, large_dir), read_labels(spark, large_dir)
     held_out = in_fold("doc_id", 0, folds=4)
     examples = labelled_examples(docs, labels.where(~held_out), grade="toxic")
