@@ -23,7 +23,7 @@ PIECE_LOOKAHEAD = 2
 PIECE_TAIL = 4
 
 NO_MERGE = sys.maxsize
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 1 << 18
 LONGEST_REMEMBERED = 32
 
 
