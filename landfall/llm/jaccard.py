@@ -6,6 +6,10 @@
 3. Blocks are cut into tiles of bounded size, and a signature tree finds the links in each tile.
 4. Connected components over the links give the groups.
 
+Counting links means visiting them all, but the groups alone need far fewer. For these, each chunk
+of a block first meets only its neighbours. The largest group that this forms in the block is then
+not compared with itself again, so a host of near copies costs in proportion to its size.
+
 A document's set holds its distinct runs of ``width`` words, with A-Z in lower case; a shorter text
 is one shingle. A null text or one without words has the empty set and links with nothing. Shingles
 are compared by 64-bit hashes. Ids only name the results, so they may be null or repeated, and a
@@ -40,6 +44,7 @@ from landfall.llm.texts import (
     split_words,
     struct_array,
 )
+from landfall.operators.graph import connected_components
 from landfall.operators.joins import null_safe_join, splittable
 from landfall.runtime.scratch import materialize
 
@@ -50,6 +55,10 @@ CHUNK_SHINGLES = 1 << 19
 SHINGLE_SET = "struct<size: bigint, digest: binary, shingles: array<bigint>>"
 POSTINGS = "bucket bigint, shingles array<bigint>, nodes array<bigint>"
 
+# The chunks of its block that a chunk meets: all of them, or itself and its neighbours on a ring.
+ALL_CHUNKS = "sequence(0, chunks - 1)"
+NEAR_CHUNKS = "array_distinct(array(pmod(chunk - 1, chunks), chunk, pmod(chunk + 1, chunks)))"
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingle hashes of one text after another, and their number per text."""
@@ -131,6 +140,17 @@ def _repeated_postings(bucket: pa.Table) -> pa.Table:
     return pa.table({"shingle": shingles[repeated], "node": nodes[repeated]})
 
 
+def _seats(members: DataFrame) -> DataFrame:
+    """A row per node and ``block``, with its ``chunk`` there and its earlier blocks as ``tags``."""
+    seats = members.selectExpr("*", "posexplode(blocks) AS (earlier, this)").selectExpr(
+        "*",
+        "this.*",
+        "pmod(xxhash64(node), this.chunks) AS chunk",
+        "slice(blocks.block, 1, earlier) AS tags",
+    )
+    return seats.drop("blocks", "earlier", "this")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles are at least ``threshold`` similar.
@@ -148,13 +168,23 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width must be positive, and threshold above 0 and at most 1")
 
+    def components(self, docs: DataFrame) -> DataFrame:
+        """For every row its id, ``n_shingles``, and the smallest id that links lead to.
+
+        That is ``component_id``. Other columns are ignored; an empty table gives an empty result.
+        """
+        return self._connected(docs).select(
+            F.col("id").alias(self.doc_id), F.col("size").alias("n_shingles"), "component_id"
+        )
+
     def groups(self, docs: DataFrame) -> DataFrame:
-        """For every row its id, ``n_shingles``, ``component_id`` and ``n_links``.
+        """As :meth:`components`, and ``n_links``, the number of rows linked directly.
 
-        ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of rows
-        linked directly. Other columns are ignored, and an empty table gives an empty result.
+        Counting them takes time in proportion to the pairs of different texts in a group.
         """
-        return self._grouped(docs).select(
+        contents, members = self._blocked(docs)
+        links = self._compare_tiles(_seats(self._with_sets(members, docs)), ALL_CHUNKS)
+        return contents.grouped(links).select(
             F.col("id").alias(self.doc_id),
             F.col("size").alias("n_shingles"),
             "component_id",
@@ -166,7 +196,7 @@ class JaccardJoin:
 
         Rows without links pass through without a shuffle.
         """
-        linked = self._grouped(docs).where("n_links > 0").select("id", "origin", "group")
+        linked = self._connected(docs).where("is_linked").select("id", "origin", "group")
         linked = materialize(linked.distinct(), "linked-rows")
         suspects, others = BloomFilter.of(linked, F.col("origin")).split(docs, self._origin)
         suspects = suspects.select(
@@ -193,7 +223,22 @@ class JaccardJoin:
         describe = partial(_describe, width=self.width, threshold=self._fraction, share=share)
         return per_text(describe, SHINGLE_SET, F.col(self.text)).alias("set")
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
+    def _chunks(self, nodes: Column, size: Column) -> Column:
+        """The number of chunks for so many sets with so many shingles in all."""
+        return F.ceil(F.greatest(nodes / self.chunk_rows, size / CHUNK_SHINGLES))
+
+    def _connected(self, docs: DataFrame) -> DataFrame:
+        contents, members = self._blocked(docs)
+        links = self._compare_tiles(_seats(self._with_sets(members, docs)), NEAR_CHUNKS)
+        components = connected_components(links, "node", "root")
+        unsettled = self._unsettled_seats(members, components)
+        if not unsettled.isEmpty():
+            links = self._compare_tiles(self._with_sets(unsettled, docs), ALL_CHUNKS)
+            links = links.select("node", "root").union(components)
+            components = connected_components(links, "node", "root")
+        return contents.labelled(components)
+
+    def _blocked(self, docs: DataFrame) -> tuple[Contents, DataFrame]:
         # Prefixes are chosen from twice as many shingles as they hold, so they avoid boilerplate.
         described = docs.select(
             F.col(self.doc_id).alias("id"),
@@ -202,8 +247,7 @@ class JaccardJoin:
         )
         listed = F.size("set.shingles").alias("listed")
         contents = Contents.of(described.select("id", "origin", "set.*", listed))
-        members = self._members(contents, self._shared_postings(contents))
-        return contents.grouped(self._compare_tiles(self._with_sets(members, docs)))
+        return contents, self._members(contents, self._shared_postings(contents))
 
     @staticmethod
     def _shared_postings(contents: Contents) -> DataFrame:
@@ -248,26 +292,58 @@ class JaccardJoin:
         )
         members = materialize(members.distinct(), "block-members")
 
-        load = F.greatest(F.count("*") / self.chunk_rows, F.sum("size") / CHUNK_SHINGLES)
         blocks = members.groupBy("block").agg(
-            F.count("*").alias("nodes"), F.ceil(load).alias("chunks")
+            F.count("*").alias("nodes"), self._chunks(F.count("*"), F.sum("size")).alias("chunks")
         )
         members = (
             members.join(splittable(blocks.where("nodes > 1")), "block")
-            .groupBy("node", "origin")
+            .groupBy("node", "origin", "size")
             .agg(F.array_sort(F.collect_list(F.struct("block", "chunks"))).alias("blocks"))
         )
         return materialize(members.join(contents.nodes, "node"), "members")
 
+    def _unsettled_seats(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """New seats in the blocks whose chunks have not all met, and that hold several components.
+
+        The block's largest component takes the last chunks, which meet only those of the rest.
+        Every node is also tagged with its component, so no link within one is looked for.
+        """
+        seats = _seats(members).where(f"size({NEAR_CHUNKS}) < chunks")
+        seats = seats.join(components, "node", "left").drop("chunk", "chunks")
+        seats = seats.withColumns(
+            {"component": F.coalesce("component", "node"), "draw": F.xxhash64("node")}
+        )
+        parts = seats.groupBy("block", "component").agg(
+            F.count("*").alias("nodes"), F.sum("size").alias("size")
+        )
+        main = F.max(F.struct("nodes", "size", "component"))
+        rest = self._chunks(F.sum("nodes") - main["nodes"], F.sum("size") - main["size"])
+        blocks = parts.groupBy("block").agg(
+            main["component"].alias("main"),
+            self._chunks(main["nodes"], main["size"]).alias("own"),
+            rest.alias("rest"),
+        )
+        seats = seats.join(splittable(blocks.where("rest > 0")), "block").selectExpr(
+            "node",
+            "origin",
+            "digest",
+            "weight",
+            "block",
+            "if(component = main, rest + pmod(draw, own), pmod(draw, rest)) AS chunk",
+            "if(component = main, rest, rest + own) AS chunks",
+            "array_append(tags, component | shiftleft(1L, 63)) AS tags",
+        )
+        return materialize(seats, "unsettled")
+
     def _with_sets(self, members: DataFrame, docs: DataFrame) -> DataFrame:
         """Add the whole set of ``shingles``, made anew from the texts of just these nodes."""
         wanted = BloomFilter.of(members, F.col("origin"))
         texts, _ = wanted.split(docs.select(self.doc_id, self.text), self._origin)
-        sets = texts.select(self._shingle_set(share=Fraction(1))).select("set.*")
+        sets = texts.select(self._shingle_set(share=Fraction(1))).select("set.*").drop("size")
         return members.join(sets.dropDuplicates(["digest"]), "digest")
 
-    def _compare_tiles(self, members: DataFrame) -> DataFrame:
-        """Rows of ``TILE_LINKS``. A tile is two chunks of a block, or one chunk alone.
+    def _compare_tiles(self, seats: DataFrame, partners: str) -> DataFrame:
+        """Rows of ``TILE_LINKS``. A tile is a chunk with one of its ``partners``, or alone.
 
         Tags keep a pair from being found twice: a node is tagged with its earlier blocks, and with
         its chunk where it meets another chunk.
@@ -279,21 +355,13 @@ class JaccardJoin:
             nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
             return summarise_tile(nodes, weights, tree.similar_pairs(threshold))
 
-        tiles = (
-            members.selectExpr("*", "posexplode(blocks) AS (earlier, this)")
-            .selectExpr(
-                "*",
-                "pmod(xxhash64(node), this.chunks) AS chunk",
-                "explode(sequence(0, this.chunks - 1)) AS other",
-            )
-            .selectExpr(
-                "this.block AS block",
-                "least(chunk, other) AS low",
-                "greatest(chunk, other) AS high",
-                "node",
-                "weight",
-                "shingles",
-                "slice(blocks.block, 1, earlier) || if(chunk = other, array(), array(~chunk)) tags",
-            )
+        tiles = seats.selectExpr("*", f"explode({partners}) AS other").selectExpr(
+            "block",
+            "least(chunk, other) AS low",
+            "greatest(chunk, other) AS high",
+            "node",
+            "weight",
+            "shingles",
+            "tags || if(chunk = other, array(), array(~chunk)) AS tags",
         )
         return tiles.groupBy("block", "low", "high").applyInArrow(compare, TILE_LINKS)

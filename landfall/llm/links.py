@@ -70,28 +70,32 @@ class Contents:
         )
         return cls(rows, materialize(nodes, "nodes"))
 
-    def grouped(self, tile_links: DataFrame) -> DataFrame:
-        """``rows`` with ``n_links``, ``component_id`` and ``group``, from the tiles' reports.
+    def labelled(self, components: DataFrame) -> DataFrame:
+        """``rows`` with ``is_linked``, ``component_id`` and ``group``, from their nodes' components.
 
         ``component_id`` is the smallest id in a row's group. ``group`` tells groups apart even if
-        ids are null or repeated.
+        ids are null or repeated. Further columns of ``components`` are passed on.
         """
-        tile_links = materialize(tile_links, "tile-links")
-        partners = tile_links.groupBy("node").agg(F.sum("links").alias("links"))
-        linked = partners.join(connected_components(tile_links, "node", "root"), "node")
-        nodes = self.nodes.join(linked, "node", "left").selectExpr(
-            "digest",
-            "first_id",
-            "coalesce(component, node) AS `group`",
-            "coalesce(links, 0) + weight - 1 AS n_links",
+        nodes = (
+            self.nodes.join(components, "node", "left")
+            .where("component IS NOT NULL OR weight > 1")
+            .withColumn("group", F.coalesce("component", "node"))
         )
-        nodes = materialize(nodes.where("n_links > 0"), "linked-nodes")
+        nodes = materialize(nodes.drop("node", "component"), "linked-nodes")
         names = nodes.groupBy("group").agg(F.min("first_id").alias("component_id"))
         named = nodes.join(splittable(names), "group").drop("first_id")
         return self.rows.join(named, "digest", "left").withColumns(
             {
-                "n_links": F.coalesce("n_links", F.lit(0)),
+                "is_linked": F.isnotnull("weight"),
                 "component_id": F.coalesce("component_id", "id"),
                 "group": F.coalesce("group", "row"),
             }
         )
+
+    def grouped(self, tile_links: DataFrame) -> DataFrame:
+        """As :meth:`labelled`, with ``n_links``, from tiles that have reported every link once."""
+        tile_links = materialize(tile_links, "tile-links")
+        partners = tile_links.groupBy("node").agg(F.sum("links").alias("links"))
+        linked = partners.join(connected_components(tile_links, "node", "root"), "node")
+        n_links = F.expr("coalesce(links, 0) + coalesce(weight, 1) - 1")
+        return self.labelled(linked).withColumn("n_links", n_links)

@@ -34,7 +34,8 @@ def _sql(name: str) -> str:
 
 # The results that plain DuckDB SQL can state, written for clarity rather than scale.
 EXACT_DUPLICATES_SQL = _sql("exact_duplicates")
-NEAR_DUPLICATE_TEXTS_SQL = _sql("near_duplicate_texts")
+NEAR_DUPLICATE_LINKS_SQL = _sql("near_duplicate_links")
+NEAR_DUPLICATE_TEXTS_SQL = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_DUPLICATE_LINKS_SQL})"
 
 
 def default_mixer(docs: DataFrame) -> Mixer:
@@ -49,8 +50,8 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> BpeToke
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and links, where 4-word shingles are at least 85% similar."""
-    return JaccardJoin(width=4, threshold=0.85).groups(read_documents(spark, data_dir))
+    """Each document's group, where texts link if their 4-word shingles are 85% similar."""
+    return JaccardJoin(width=4, threshold=0.85).components(read_documents(spark, data_dir))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

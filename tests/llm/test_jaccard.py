@@ -12,8 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landfall.llm.jaccard import JaccardJoin, _deal_postings, shingle_sets
-from landfall.llm.queries import NEAR_DUPLICATE_TEXTS_SQL, near_duplicate_texts
+from landfall.llm.queries import (
+    NEAR_DUPLICATE_LINKS_SQL,
+    NEAR_DUPLICATE_TEXTS_SQL,
+    near_duplicate_texts,
+)
 from landfall.llm.signature_tree import Level, SignatureTree
+from landfall.llm.tables import read_documents
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -70,6 +75,41 @@ def test_groups_and_links_equal_those_from_all_pairs(spark, width, percent, chun
     assert_same_rows(found.collect(), by_brute_force(ids, texts, width, percent))
 
 
+@pytest.mark.parametrize("width, percent, chunk_rows", [(4, 85, 3), (1, 40, 8)])
+def test_components_equal_those_from_all_pairs_however_blocks_are_cut(
+    spark, width, percent, chunk_rows
+):
+    texts = awkward_texts()
+    ids = random.Random(1).sample(range(-(10**12), 10**12), len(texts))
+    docs = with_clashes(documents(spark, texts, ids))
+    found = JaccardJoin(width, percent / 100, chunk_rows).components(docs)
+    expected = [row[:3] for row in by_brute_force(ids, texts, width, percent)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_host_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    seated, compare_tiles = [], JaccardJoin._compare_tiles
+
+    def counted(join, seats, partners):
+        seated.append(seats.selectExpr(f"explode({partners})").count())
+        return compare_tiles(join, seats, partners)
+
+    monkeypatch.setattr(JaccardJoin, "_compare_tiles", counted)
+    base = " ".join(f"w{number}" for number in range(100))
+    texts = [f"{base} a{copy} b{copy} c{copy}" for copy in range(2000)]
+    # Each of these is similar enough to just the one copy that it continues.
+    tails = {copy: " ".join(f"x{copy}-{word}" for word in range(22)) for copy in range(1000, 1005)}
+    texts += [f"{texts[copy]} {tail}" for copy, tail in tails.items()]
+    found = JaccardJoin(chunk_rows=20).components(documents(spark, texts))
+    assert found.select("component_id").distinct().count() == 1
+    assert sum(seated) < 5 * len(texts)
+
+
+def test_link_counts_match_their_sql(spark, medium_dir):
+    groups = JaccardJoin(width=4, threshold=0.85).groups(read_documents(spark, medium_dir))
+    assert_matches_sql(groups, NEAR_DUPLICATE_LINKS_SQL, medium_dir)
+
+
 def test_the_query_matches_its_sql(spark, medium_dir):
     groups = near_duplicate_texts(spark, medium_dir)
     assert_matches_sql(groups, NEAR_DUPLICATE_TEXTS_SQL, medium_dir)
@@ -90,6 +130,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(JaccardJoin().groups(documents(spark, []))) == []
+    assert rows_of(JaccardJoin().components(documents(spark, []))) == []
 
 
 @given(st.lists(st.text("aAb \n é", max_size=25), max_size=6), st.integers(1, 5))
