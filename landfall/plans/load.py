@@ -9,7 +9,7 @@ from landfall.model import SOURCE_FILE
 from landfall.runtime.scratch import scratch_folder
 from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Arrivals, Source, open_arrivals
-from landfall.sources.deliveries import CSV, DeliveryFolder
+from landfall.sources.deliveries import CSV, DeliveryFolder, SasArchive
 from landfall.sources.export import export_deliveries
 from landfall.sources.tables import read_table
 from landfall.warehouse.loader import StarLoader
@@ -57,6 +57,16 @@ def star_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return star_load(spark, data, output_dir)
 
 
+def sas_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the SAS7BDAT files of a data folder by their embedded schemas, and load the star.
+
+    Returns the saved fact, as :func:`star_load` does.
+    """
+    deliveries = SasArchive(read_table(spark, data_dir, "arrival_files"))
+    data = Arrivals(deliveries, CodeLists.from_tables(spark, data_dir))
+    return star_load(spark, data, output_dir)
+
+
 def completeness_report(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

@@ -26,10 +26,11 @@ from landfall.sources.csv_files import (
     header_names,
     scan_by_line,
 )
+from landfall.sources.sas import read_sas
 
 log = logging.getLogger(__name__)
 
-CSV, PARQUET = "csv", "parquet"
+CSV, PARQUET, SAS = "csv", "parquet", "sas7bdat"
 FILE_FORMAT = "file_format"
 
 
@@ -66,6 +67,30 @@ class DeliveryTable:
         return sorted(name for (name,) in self.raw.select(SOURCE_FILE).distinct().collect())
 
 
+@dataclass(frozen=True)
+class SasArchive:
+    """A table of undecoded SAS7BDAT files: ``source_file`` and ``content``, one row for each.
+
+    Names that begin with a dot are skipped, as in a folder.
+    """
+
+    files: DataFrame
+
+    def names(self) -> list[str]:
+        return DeliveryTable(self._visible).names()
+
+    def listed(self) -> list[str]:
+        return self.names()
+
+    def read(self, types: Mapping[str, str], names: Sequence[str] | None = None) -> DataFrame:
+        wanted = F.lit(True) if names is None else F.col(SOURCE_FILE).isin(list(names))
+        return read_sas(self._visible.where(wanted), types).select(*types)
+
+    @property
+    def _visible(self) -> DataFrame:
+        return self.files.where(~F.col(SOURCE_FILE).startswith("."))
+
+
 @dataclass(frozen=True)
 class DeliveriesBefore:
     """Those of some deliveries whose names sort below ``cutoff``: what had come by then."""
@@ -100,11 +125,12 @@ def _uri_segment(uri: Column, depth: int) -> Column:
 class DeliveryFolder:
     """A folder in which each delivery is a file, or a folder of parts with one layout.
 
-    The suffix tells the format: ``.csv`` or ``.parquet``. Only Spark's markers and names that
-    begin with a dot are skipped; anything else that can't be read is refused by name. Columns are
-    found by name, so deliveries may differ in their order, case and number; all deliveries of one
-    layout share a scan. A delivery is called like its file, unless ``aliases`` gives that file name
-    another. With ``multiline_csv`` a quoted field may span lines, and each file is one task.
+    The suffix tells the format: ``.csv``, ``.parquet`` or ``.sas7bdat``. Only Spark's markers and
+    names that begin with a dot are skipped; anything else that can't be read is refused by name.
+    Columns are found by name, so deliveries may differ in their order, case and number; all
+    deliveries of one layout share a scan. A delivery is called like its file, unless ``aliases``
+    gives that file name another. With ``multiline_csv`` a quoted field may span lines, and each
+    file is one task.
     """
 
     spark: SparkSession
@@ -124,6 +150,8 @@ class DeliveryFolder:
         if names is not None:
             wanted = set(names)
             entries = [entry for entry in entries if self._name(entry) in wanted]
+        binary = [entry for entry in entries if _format_of(entry) == SAS]
+        entries = [entry for entry in entries if _format_of(entry) != SAS]
         layouts = run_together(self.spark, (partial(self._layout, entry) for entry in entries))
         groups = defaultdict(list)
         for entry, layout in zip(entries, layouts):
@@ -134,6 +162,8 @@ class DeliveryFolder:
             if columns:
                 groups[_format_of(entry), layout].append(entry)
         scans = [self._scan(*alike, group, types) for alike, group in groups.items()]
+        if binary:
+            scans.append(self._scan_sas(binary, types))
         typed = [select_typed(scan, types) for scan in scans]
         return union_all(typed) if typed else empty(self.spark, types)
 
@@ -143,19 +173,23 @@ class DeliveryFolder:
     def _entries(self) -> list[Entry]:
         entries = filesystem.visible_entries(self.spark, self.path)
         for entry in entries:
-            if _format_of(entry) not in (CSV, PARQUET):
-                raise ValueError(f"{entry.path} is not a .{CSV} or .{PARQUET} delivery")
+            if _format_of(entry) not in (CSV, PARQUET, SAS):
+                raise ValueError(f"{entry.path} is not a .{CSV}, .{PARQUET} or .{SAS} delivery")
         return entries
 
     def _reader(self, file_format: str) -> DataFrameReader:
         return csv_reader(self.spark) if file_format == CSV else self.spark.read.format(file_format)
 
-    def _layout(self, entry: Entry) -> StructType | str:
-        """A delivery's schema, or its header if it is read line by line."""
+    def _checked_path(self, entry: Entry) -> str:
+        """The path for Spark's readers, if they would not pass over any part of the delivery."""
         for part in (entry, *filesystem.visible_entries(self.spark, entry.path)):
             if part.name.startswith("_"):
                 raise ValueError(f"Spark passes over names that begin with '_'; rename {part.path}")
-        path = filesystem.escape_glob(entry.path)
+        return filesystem.escape_glob(entry.path)
+
+    def _layout(self, entry: Entry) -> StructType | str:
+        """A delivery's schema, or its header if it is read line by line."""
+        path = self._checked_path(entry)
         if _format_of(entry) == CSV and not self.multiline_csv:
             return header_line(self.spark, path)
         return self._reader(_format_of(entry)).load(path).schema
@@ -174,7 +208,17 @@ class DeliveryFolder:
         else:
             rows = self._reader(file_format).schema(layout).load(paths)
             uri = F.col("_metadata.file_path")
+        return self._named(rows, uri, entries)
+
+    def _scan_sas(self, entries: list[Entry], types: Mapping[str, str]) -> DataFrame:
+        """One scan of all SAS deliveries, as each file carries its own layout."""
+        paths = run_together(self.spark, (partial(self._checked_path, entry) for entry in entries))
+        files = self._reader("binaryFile").load(paths).withColumnRenamed("path", SOURCE_FILE)
+        rows = read_sas(files, {name: kind for name, kind in types.items() if name != FILE_FORMAT})
+        return self._named(rows, F.replace(SOURCE_FILE, F.lit("%"), F.lit("%25")), entries)
+
+    def _named(self, rows: DataFrame, uri: Column, entries: list[Entry]) -> DataFrame:
         name = _uri_segment(uri, entries[0].path.count("/"))
-        rows = rows.withColumns({SOURCE_FILE: name, FILE_FORMAT: F.lit(file_format)})
+        rows = rows.withColumns({SOURCE_FILE: name, FILE_FORMAT: F.lit(_format_of(entries[0]))})
         renamed = {e.name: self._name(e) for e in entries if e.name != self._name(e)}
         return rows.replace(renamed, subset=SOURCE_FILE) if renamed else rows

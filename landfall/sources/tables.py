@@ -26,7 +26,7 @@ CODE_LISTS = {
     ),
 }
 
-# Columns of the deliveries: decoded from binary files, split from CSV files, or unparsed lines.
+# Columns of the deliveries: typed rows, rows of text, unparsed lines, or whole binary files.
 DELIVERIES = {
     "arrivals": {
         **{name: "double" if kind == "int" else kind for name, kind in COLUMNS.items()},
@@ -34,6 +34,7 @@ DELIVERIES = {
     },
     "arrivals_text": _text(*COLUMNS, SOURCE_FILE),
     "arrival_lines": {SOURCE_FILE: "string", "line_no": "bigint", "line_text": "string"},
+    "arrival_files": {SOURCE_FILE: "string", "content": "binary"},
 }
 
 TABLES = {**DELIVERIES, **CODE_LISTS}

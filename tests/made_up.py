@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 from landfall.arrivals import COLUMNS
 from landfall.sources.tables import TABLES
 
-ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
+ARROW_TYPES = {
+    "string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "binary": pa.binary(),
+}
 NAN, INFINITY = float("nan"), float("inf")
 JANUARY, FEBRUARY, AUGUST = (f"arrivals_2016_{month:02}.sas7bdat" for month in (1, 2, 8))
 
