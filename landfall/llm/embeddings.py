@@ -5,6 +5,10 @@ recall needs. Table look-ups give its distance to the codes of their members. A
 only if that distance exceeds the radius by more than the member's own coding error, so coding loses
 no link. Those that remain are decided by their exact cosine in double precision.
 
+A host of near copies lies in a ball whose members all link. Their links come from one sum, and they
+are compared only with vectors outside it. The index is fitted as if the ball were one vector, so it
+neither takes a share of the lists nor raises the number of probes.
+
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
 Vectors of different lengths never link. Ids only name the results, so they may be null or repeated.
 """
@@ -21,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.balls import Balls
 from landfall.llm.links import TILE_LINKS, Contents, summarise_tile
 from landfall.llm.quantiser import Quantiser, unit_rows
 from landfall.llm.sampling import uniform
@@ -34,7 +39,7 @@ QUERIES_AT_ONCE = 128
 # More than single precision can add to a distance between vectors of length 1.
 ROUNDING = 2e-3
 
-INDEX = "node bigint, weight bigint, probed array<int>, codes array<smallint>, error float"
+INDEX = "node bigint, weight bigint, probed array<int>, codes array<smallint>, error float, ball int"
 
 
 def _digest(vector: Column) -> Column:
@@ -61,10 +66,13 @@ def _linked_pairs(
     """Batches of the positions of linked members and queries, in a tile of one list.
 
     Where two vectors probe each other's lists, only the one with the smaller node finds the other.
+    Pairs within one ball are left out.
     """
     is_member = tile["is_member"].to_numpy()
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     nodes, probed = tile["node"].to_numpy(), _matrix(tile["probed"])
+    balls = tile["ball"].to_numpy()
+    cliques = np.where(balls < 0, nodes, ~balls)
     exact = _exact_rows(tile["vector"])
     units, lengths = unit_rows(exact), np.linalg.norm(exact, axis=1)
     codes, home = _matrix(tile["codes"])[members], tile["list"][0].as_py()
@@ -73,7 +81,7 @@ def _linked_pairs(
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         some = queries[start : start + QUERIES_AT_ONCE]
         is_near = quantiser.squared_distances(units[some], home, codes) <= reach**2
-        is_near &= nodes[members, None] != nodes[some]
+        is_near &= cliques[members, None] != cliques[some]
         rows, columns = is_near.any(axis=1), is_near.any(axis=0)
         found, asking = members[rows], some[columns]
         cosines = exact[found] @ exact[asking].T / np.outer(lengths[found], lengths[asking])
@@ -84,12 +92,20 @@ def _linked_pairs(
         yield found[is_own], asking[is_own]
 
 
+def _ball_links(index: DataFrame) -> DataFrame:
+    """Rows of ``TILE_LINKS`` for the links within balls, of which at most ``MAX_BALLS`` exist."""
+    inside = index.where("ball >= 0")
+    balls = inside.groupBy("ball").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    links = inside.join(F.broadcast(balls), "ball").where("total > weight")
+    return links.selectExpr("node", "root", "total - weight AS links")
+
+
 @dataclass(frozen=True)
 class CosineJoin:
     """Links vectors whose cosine is at least ``threshold``, and never any others.
 
-    ``recall`` is the share of links to find among pairs right at the threshold; closer pairs are
-    found more surely. The index is fitted on at most ``max_sample`` vectors and holds all of them.
+    ``recall`` is the share of links to find, both among pairs right at the threshold and among the
+    sample's own. The index is fitted on at most ``max_sample`` vectors and holds all of them.
     A task compares about ``chunk_rows`` members of a list with four times as many queries.
     """
 
@@ -129,29 +145,41 @@ class CosineJoin:
             F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
         )
 
-    def _fit(self, nodes: DataFrame, count: int) -> Quantiser:
+    def _fit(self, nodes: DataFrame, count: int) -> tuple[Balls, Quantiser]:
         draw = uniform(F.xxhash64(F.lit(self.seed), "digest"))
         drawn = nodes.select("vector", draw.alias("draw"))
         drawn = drawn.where(F.col("draw") < self.max_sample / count)
-        sample = drawn.orderBy("draw").limit(self.max_sample).toArrow()["vector"]
-        lists = max(1, min(math.isqrt(count), len(sample) // SAMPLE_ROWS_PER_LIST))
-        sample = unit_rows(_exact_rows(sample))
-        return Quantiser.fit(sample, lists, self.threshold, self.recall, self.seed)
+        sample = _exact_rows(drawn.orderBy("draw").limit(self.max_sample).toArrow()["vector"])
+        balls = Balls.fit(sample, self.threshold)
+        thinned = unit_rows(balls.thinned(sample))
+        lists = max(1, min(math.isqrt(count), len(thinned) // SAMPLE_ROWS_PER_LIST))
+        quantiser = Quantiser.fit(thinned, lists, self.threshold, self.recall, self.seed)
+        links = balls.other_links(sample, self.threshold, np.random.default_rng(self.seed))
+        return balls, quantiser.reaching(*links, self.recall)
 
     def _search(self, nodes: DataFrame, count: int) -> DataFrame:
         """Rows of ``TILE_LINKS`` for ``count`` nodes whose vectors have the same length."""
-        quantiser, threshold = self._fit(nodes, count), self.threshold
+        (balls, quantiser), threshold = self._fit(nodes, count), self.threshold
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                probed, codes, errors = quantiser.encode(unit_rows(_exact_rows(batch["vector"])))
+                exact = _exact_rows(batch["vector"])
+                probed, codes, errors = quantiser.encode(unit_rows(exact))
                 probed, codes = (
                     list_array(values.ravel(), np.full(len(values), values.shape[1]))
                     for values in (probed, codes.astype(np.int16))
                 )
-                columns = [batch["node"], batch["weight"], probed, codes, errors, batch["vector"]]
-                names = ["node", "weight", "probed", "codes", "error", "vector"]
-                yield pa.record_batch(columns, names)
+                yield pa.record_batch(
+                    {
+                        "node": batch["node"],
+                        "weight": batch["weight"],
+                        "probed": probed,
+                        "codes": codes,
+                        "error": errors,
+                        "ball": balls.holding(exact),
+                        "vector": batch["vector"],
+                    }
+                )
 
         def compare(tile: pa.Table) -> pa.Table:
             pairs = _linked_pairs(tile, quantiser, threshold)
@@ -159,30 +187,40 @@ class CosineJoin:
 
         schema = f"{INDEX}, vector {nodes.schema['vector'].dataType.simpleString()}"
         index = nodes.select("node", "weight", "vector").mapInArrow(encode, schema)
-        tiles = self._tiles(materialize(index, "vector-index"))
-        tiles = tiles.groupBy("list", "member_chunk", "query_chunk")
-        return tiles.applyInArrow(compare, TILE_LINKS)
+        index = materialize(index, "vector-index")
+        tiles = self._tiles(index).groupBy("list", "member_chunk", "query_chunk")
+        return tiles.applyInArrow(compare, TILE_LINKS).union(_ball_links(index))
 
     def _tiles(self, index: DataFrame) -> DataFrame:
         """Cut each list's members and queries into chunks, and pair these up.
 
-        So a list that holds a third of all vectors is spread over many tasks. The table of lists
-        that is broadcast has fewer rows than the sample.
+        So a list that holds a third of all vectors is spread over many tasks. The ``main`` ball of
+        a list takes the last chunks on both sides, which meet only those of the ``rest``. The table
+        of lists that is broadcast has fewer rows than the sample.
         """
         visits = index.selectExpr("*", "posexplode(probed) AS (turn, list)")
-        lists = visits.groupBy("list").agg(
-            F.ceil(F.count_if(F.col("turn") == 0) / self.chunk_rows).alias("member_chunks"),
-            F.ceil(F.count("*") / (4 * self.chunk_rows)).alias("query_chunks"),
+        parts = visits.groupBy("list", "ball").agg(
+            F.count_if(F.col("turn") == 0).alias("member"), F.count("*").alias("query")
         )
-        visits = visits.join(F.broadcast(lists.where("member_chunks > 0")), "list")
+        is_at_home = F.expr("ball >= 0 AND member > 0")
+        main = F.max(F.when(is_at_home, F.struct("member", "query", "ball")))
+        chunks = []
+        for side, rows in (("member", self.chunk_rows), ("query", 4 * self.chunk_rows)):
+            in_main = F.coalesce(main[side], F.lit(0))
+            chunks.append(F.ceil(in_main / rows).alias(f"{side}_main"))
+            chunks.append(F.ceil((F.sum(side) - in_main) / rows).alias(f"{side}_rest"))
+        lists = parts.groupBy("list").agg(main["ball"].alias("main"), *chunks)
+        visits = visits.join(F.broadcast(lists), "list").withColumn("draw", F.xxhash64("node"))
 
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-            return rows.selectExpr(
+            chunk = f"if(ball = main, {own}_rest + pmod(draw, {own}_main), pmod(draw, {own}_rest))"
+            partners = f"{other}_rest + if(ball = main, 0, {other}_main)"
+            return rows.where(f"{partners} > 0").selectExpr(
                 *index.columns,
                 "list",
                 f"{own == 'member'} AS is_member",
-                f"pmod(xxhash64(node), {own}_chunks) AS {own}_chunk",
-                f"explode(sequence(0, {other}_chunks - 1)) AS {other}_chunk",
+                f"{chunk} AS {own}_chunk",
+                f"explode(sequence(0, {partners} - 1)) AS {other}_chunk",
             )
 
         members = dealt(visits.where("turn = 0"), "member", "query")

@@ -5,7 +5,7 @@ All vectors here have length 1, so that a bound on the cosine is a bound on the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -44,18 +44,25 @@ def k_means(points: np.ndarray, count: int, dice: np.random.Generator) -> np.nda
     return centres
 
 
+def pairs_at(
+    sample: np.ndarray, cosine: float, dice: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The most distant pairs that link: sample vectors, and partners made at exactly ``cosine``."""
+    vectors = sample[dice.integers(len(sample), size=TRIALS)]
+    noise = dice.standard_normal(vectors.shape)
+    aside = unit_rows(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
+    return vectors, unit_rows(cosine * vectors + np.sqrt(1 - cosine**2) * aside)
+
+
 def sufficient_probes(
-    sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float, dice: np.random.Generator
+    vectors: np.ndarray, partners: np.ndarray, centres: np.ndarray, recall: float
 ) -> int:
-    """How many lists each vector must probe to meet the share ``recall`` of its partners.
+    """How many lists to probe so that the share ``recall`` of these pairs meet.
 
-    It is measured on the hardest pairs: sample vectors, and partners made for them at exactly
-    ``cosine``. Two vectors meet if either probes the other's list.
+    Two vectors meet if either probes the other's list.
     """
-    vectors = sample[dice.integers(len(sample), size=TRIALS)]
-    noise = dice.standard_normal(vectors.shape)
-    aside = unit_rows(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
-    partners = unit_rows(cosine * vectors + np.sqrt(1 - cosine**2) * aside)
+    if not len(vectors):
+        return 1
     own, other = (nearest(side, centres, len(centres)) for side in (vectors, partners))
     needed = np.minimum((own == other[:, :1]).argmax(axis=1), (other == own[:, :1]).argmax(axis=1))
     return int(np.quantile(needed, recall, method="higher")) + 1
@@ -85,7 +92,12 @@ class Quantiser:
         some = sample[:CODEBOOK_ROWS]
         parts = _subspaces(some - centres[nearest(some, centres)[:, 0]])
         codebooks = np.array([k_means(part, CODES, dice) for part in parts])
-        return cls(centres, codebooks, sufficient_probes(sample, centres, cosine, recall, dice))
+        return cls(centres, codebooks, 1).reaching(*pairs_at(sample, cosine, dice), recall)
+
+    def reaching(self, vectors: np.ndarray, partners: np.ndarray, recall: float) -> Quantiser:
+        """The same index, with more probes if the share ``recall`` of these pairs needs them."""
+        needed = sufficient_probes(vectors, partners, self.centres, recall)
+        return replace(self, probes=max(self.probes, needed))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per vector the lists to probe, its own first, its codes, and their distance from it."""

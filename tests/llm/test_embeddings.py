@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from landfall.llm.balls import Balls
 from landfall.llm.embeddings import CosineJoin
 from landfall.llm.quantiser import Quantiser, unit_rows
 from landfall.llm.queries import near_duplicate_vectors
@@ -50,6 +51,33 @@ def test_a_hot_group_split_over_many_tiles_has_each_link_once(spark):
     assert_same_rows(found.collect(), by_brute_force(range(len(vectors)), vectors))
 
 
+def test_a_third_of_near_copies_keeps_its_links_and_costs_no_more_than_others(spark, monkeypatch):
+    dealt, tiles = [], CosineJoin._tiles
+
+    def counted(join, index):
+        dealt.append(tiles(join, index).count())
+        return tiles(join, index)
+
+    monkeypatch.setattr(CosineJoin, "_tiles", counted)
+    dice = np.random.default_rng(3)
+    spread = unit_rows(dice.standard_normal((4500, 48)))
+    crowded = np.vstack([turned(dice, spread[[0] * 1500], np.full(1500, 0.99)), spread[1500:]])
+    join = CosineJoin(chunk_rows=128)
+    join.groups(frame(spark, SCHEMA, enumerate(spread.tolist())))
+    found = join.groups(frame(spark, SCHEMA, enumerate(crowded.tolist())))
+    assert rows_of(found.where("n_links > 0")) == [(id_, 1499, 0, id_ == 0) for id_ in range(1500)]
+    assert dealt[1] < 1.5 * dealt[0]
+
+
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 0.99])
+def test_any_two_vectors_of_a_ball_are_similar(cosine):
+    dice = np.random.default_rng(4)
+    vectors = unit_rows(dice.standard_normal((2000, 2))).astype(np.float64)
+    ball = Balls.fit(vectors, cosine).holding(3 * vectors)
+    together = (ball[:, None] == ball) & (ball >= 0)
+    assert (ball >= 0).mean() > 0.5 and (vectors @ vectors.T)[together].min() >= cosine
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable, 100), (5, [1e300, 1e300]), (3, [1e-300, 1e-300])]
