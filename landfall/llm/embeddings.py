@@ -39,7 +39,9 @@ QUERIES_AT_ONCE = 128
 # More than single precision can add to a distance between vectors of length 1.
 ROUNDING = 2e-3
 
-INDEX = "node bigint, weight bigint, probed array<int>, codes array<smallint>, error float, ball int"
+INDEX = (
+    "node bigint, weight bigint, probed array<int>, codes array<smallint>, error float, ball int"
+)
 
 
 def _digest(vector: Column) -> Column:

@@ -71,7 +71,7 @@ class Contents:
         return cls(rows, materialize(nodes, "nodes"))
 
     def labelled(self, components: DataFrame) -> DataFrame:
-        """``rows`` with ``is_linked``, ``component_id`` and ``group``, from their nodes' components.
+        """``rows`` with ``is_linked``, ``component_id`` and ``group``, from the nodes' components.
 
         ``component_id`` is the smallest id in a row's group. ``group`` tells groups apart even if
         ids are null or repeated. Further columns of ``components`` are passed on.
