@@ -6,7 +6,8 @@ others. A source meets its target with whole repetitions of all its documents, p
 those that come first in a seeded order, and so misses it by at most half a document.
 
 A null source is a source like any other, and a null text has size 0. A source without words or
-weight has target 0 and gives nothing. Rows equal in id and text are repeated equally often.
+weight has target 0 and gives nothing. Rows equal in id and text follow each other in the order. If
+the target is reached among them, just as many as it needs get one more copy; which ones is open.
 """
 
 from __future__ import annotations
@@ -89,7 +90,8 @@ class Mixer:
     def mix(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row, with all its columns, as often as it is taken.
 
-        No text is shuffled as long as the list of sources is small enough to broadcast.
+        As long as the list of sources is small enough to broadcast, no text is shuffled but those
+        of the equal rows among which a target is reached.
         """
         rows = docs.select(F.struct("*").alias("row"), *self._keys())
         taken = self._with_copies(rows, self._plan(self._sized(docs)))
@@ -106,7 +108,10 @@ class Mixer:
         return materialize(sized, "sizes")
 
     def _plan(self, sized: DataFrame) -> DataFrame:
-        """Per source its ``whole`` repetitions, and the ``last_draw`` that gets one more."""
+        """Per source its ``whole`` repetitions, and the ``last_draw`` that gets one more.
+
+        If only some of the rows with that draw do, ``last_rows`` is their number.
+        """
         weights = self.weights.groupBy("source").agg(F.sum("weight").alias("weight"))
         sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = null_safe_join(sources, weights, ["source"], "left")
@@ -118,16 +123,27 @@ class Mixer:
         targets = water_fill(sources, self.share * (total or 0), self.max_epochs).withColumns(
             {"whole": whole, "remainder": F.col("target") - whole * F.col("source_size")}
         )
-        queue = with_total_before(sized, "source", ["draw"], F.col("size"), "before")
+        draws = materialize(sized.groupBy("source", "draw", "size").count(), "draws")
+        queue = with_total_before(draws, "source", "draw", F.expr("size * count"), "before")
+        needed = F.expr("ceil(try_divide(remainder - before, size) - 0.5)")
+        last_rows = F.max_by(F.when(needed < F.col("count"), needed), "draw")
         last_draws = (
             null_safe_join(queue, lookup_side(targets), ["source"])
             .where("before + size / 2 < remainder")
             .groupBy("source")
-            .agg(F.max("draw").alias("last_draw"))
+            .agg(F.max("draw").alias("last_draw"), last_rows.alias("last_rows"))
         )
         return materialize(null_safe_join(targets, last_draws, ["source"], "left"), "mix-plan")
 
     @staticmethod
     def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
         planned = null_safe_join(rows, lookup_side(plan), ["source"])
-        return planned.withColumn("copies", F.expr("whole + if(draw <= last_draw, 1, 0)"))
+        planned = planned.withColumn("copies", F.expr("whole + if(draw <= last_draw, 1, 0)"))
+        if plan.where("last_rows IS NOT NULL").isEmpty():
+            return planned
+
+        is_tied = F.expr("last_rows IS NOT NULL AND draw = last_draw")
+        tied = planned.where(is_tied).withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        tied = with_total_before(materialize(tied, "tied-rows"), "source", "lot", F.lit(1), "turn")
+        tied = tied.withColumn("copies", F.expr("whole + if(turn < last_rows, 1, 0)"))
+        return planned.where(~is_tied).unionByName(tied.drop("lot", "turn"))

@@ -37,17 +37,44 @@ def _by_cells(
     )
 
 
+def _cell_count(rows: DataFrame) -> int:
+    return max(MIN_CELLS, math.isqrt(rows.count()))
+
+
+def _cell_of(draw: str, cells: int) -> Column:
+    return F.floor(uniform(F.col(draw)) * cells)
+
+
 def with_total_before(
-    rows: DataFrame, group: str, order: Sequence[str], amount: Column, name: str
+    rows: DataFrame, group: str, draw: str, amount: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the rows that come earlier in the row's group.
+    """Add the sum of ``amount`` over the rows of the same group that have a smaller ``draw``.
 
-    The first column of ``order`` must be a 64-bit hash. ``rows`` is read three times, so it should
-    be a saved table. Neither a cell nor a list of cells outgrows the root of its row count.
+    That must be a 64-bit hash that no two rows of a group share. ``rows`` is read three times, so
+    it should be a saved table. Neither a cell nor a list of cells outgrows the root of its length.
     """
-    cells = max(MIN_CELLS, math.isqrt(rows.count()))
-    cell = F.floor(uniform(F.col(order[0])) * cells)
-    return _by_cells(rows, F.col(group), cell, order, amount, name)
+    return _by_cells(rows, F.col(group), _cell_of(draw, _cell_count(rows)), [draw], amount, name)
+
+
+def with_rank(rows: DataFrame, group: str, draw: str, serial: str, name: str) -> DataFrame:
+    """Number the rows of each group from 0, by the 64-bit hash ``draw``, which may be repeated.
+
+    ``serial`` is a unique number in the saved table ``rows``. Rows with one draw get consecutive
+    ranks, and cells of their own if they would overfill one. Only about as many draws as there are
+    cells can be so crowded, which bounds the table of them that is broadcast.
+    """
+    cells = _cell_count(rows)
+    number = _cell_of(draw, cells).alias("_number")
+    parts = F.struct(draw, F.ceil(F.col("count") / cells))
+    crowds = rows.groupBy(draw).count().where(F.col("count") > cells)
+    crowds = crowds.groupBy(number).agg(F.map_from_entries(F.collect_list(parts)).alias("_parts"))
+    rows = rows.select("*", number).join(F.broadcast(crowds), "_number", "left")
+
+    passed = F.array_size(F.filter(F.map_keys("_parts"), lambda crowd: crowd < F.col(draw)))
+    part = F.pmod(F.xxhash64(serial), F.try_element_at("_parts", draw))
+    # A null part sorts first, so the rows that precede a crowd stay ahead of it.
+    cell = F.struct("_number", passed.alias("passed"), part.alias("part"))
+    return _by_cells(rows, F.col(group), cell, [draw, serial], F.lit(1), name).drop(*crowds.columns)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.prefix_sums import with_total_before
+from landfall.llm.prefix_sums import with_rank
 from landfall.llm.sampling import uniform
 from landfall.runtime.scratch import materialize
 
@@ -95,16 +95,17 @@ def assign_shards(
     """Add ``shard`` and ``slot`` to every row; columns of these names are replaced.
 
     Slots number a shard's rows from 0 without gaps, in a seeded random order, and are worked out by
-    many tasks per shard. Rows with equal or null keys share a shard and get consecutive slots. The
-    rows are saved and shuffled once, so leave out wide columns that are not needed.
+    many tasks per shard. Rows with equal or null keys share a shard and get consecutive slots, but
+    no task has to take all of them. The rows are saved and shuffled once, so leave out wide columns
+    that are not needed.
     """
     placed = rows.select(
         F.struct("*").alias("row"),
         shard_of(F.col(key), tree, seed).alias("shard"),
         F.xxhash64(F.lit(seed), key).alias("draw"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    placed = materialize(placed, "shards")
-    slotted = with_total_before(placed, "shard", ["draw"], F.lit(1), "slot")
+    slotted = with_rank(materialize(placed, "shards"), "shard", "draw", "serial", "slot")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return slotted.select(row.alias("row")).select("row.*")
 

@@ -83,6 +83,24 @@ def test_repeated_rows_and_null_ids_are_mixed_and_unweighted_sources_are_not(spa
     assert rows_of(mixed) == [(None, "c", "x")] * 2 + [(1, "a b", "x")] * 4
 
 
+def test_a_target_is_met_within_a_host_of_identical_rows(spark):
+    rows = [(id_, "a b", source) for id_ in range(200) for source in ("x", None)]
+    rows += [(7, "c d", "x")] * 3000 + [(None, "e f", None)] * 1000 + [(None, None, "x")] * 1500
+    docs = with_clashes(frame(spark, SCHEMA, rows))
+    mixer = Mixer(frame(spark, "source string, weight double", [("x", 1.0), (None, 1.0)]))
+
+    quotas = mixer.quotas(docs).where("size > 0")
+    assert rows_of(quotas.groupBy("source_size").sum("taken")) == [(2400, 4400), (6400, 4400)]
+    copies = rows_of(quotas.select("source_size", "copies").distinct())
+    assert copies == [(2400, 1), (2400, 2), (6400, 0), (6400, 1)]
+
+    mixed = mixer.mix(docs)
+    assert mixed.dtypes == docs.dtypes
+    worded = mixed.where("text IS NOT NULL")
+    assert rows_of(worded.groupBy("source").count()) == [(None, 2200), ("x", 2200)]
+    assert rows_of(mixer.mix(docs.repartition(3))) == rows_of(mixed)
+
+
 def test_an_empty_table_gives_no_quotas(spark):
     none = frame(spark, SCHEMA, [])
     assert rows_of(default_mixer(none).quotas(none)) == []
