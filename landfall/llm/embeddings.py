@@ -1,9 +1,10 @@
 """Near-duplicate vectors by cosine similarity, searched through a product-quantised index.
 
 Every distinct vector is stored in its nearest list as codes, and probes as many lists as the wanted
-recall needs. Table look-ups give its distance to the codes of their members. A member is dismissed
-only if that distance exceeds the radius by more than the member's own coding error, so coding loses
-no link. Those that remain are decided by their exact cosine in double precision.
+recall needs, with a sketch of one byte per component. Table look-ups give the sketch's distance to
+the codes of their members. A pair is dismissed only if that distance exceeds the radius by more
+than the known errors of codes and sketch, so neither loses a link. Whole vectors are sent only to
+the tiles in which they have a candidate, where the exact cosine decides in double precision.
 
 A host of near copies lies in a ball whose members all link. Their links come from one sum, and they
 are compared only with vectors outside it. The index is fitted as if the ball were one vector, so it
@@ -26,10 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.balls import Balls
+from landfall.llm.bloom import BloomFilter
 from landfall.llm.links import TILE_LINKS, Contents, summarise_tile
-from landfall.llm.quantiser import Quantiser, unit_rows
+from landfall.llm.quantiser import Quantiser, sketch, unit_rows
 from landfall.llm.sampling import uniform
-from landfall.llm.texts import list_array
+from landfall.llm.texts import list_array, struct_array
 from landfall.operators.frames import union_all
 from landfall.runtime.scratch import materialize
 from landfall.runtime.shipping import ship_package
@@ -39,9 +41,10 @@ QUERIES_AT_ONCE = 128
 # More than single precision can add to a distance between vectors of length 1.
 ROUNDING = 2e-3
 
-INDEX = (
-    "node bigint, weight bigint, probed array<int>, codes array<smallint>, error float, ball int"
-)
+CODED = "struct<bytes: binary, error: float>"
+INDEX = f"node bigint, weight bigint, probed array<int>, ball int, codes {CODED}, sketch {CODED}"
+TILE = ("list", "member_chunk", "query_chunk")
+SEAT = (*TILE, "is_member", "node", "ball")
 
 
 def _digest(vector: Column) -> Column:
@@ -62,33 +65,54 @@ def _exact_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(rows, -exponents)
 
 
-def _linked_pairs(
-    tile: pa.Table, quantiser: Quantiser, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the positions of linked members and queries, in a tile of one list.
+def _coded(rows: np.ndarray, errors: np.ndarray) -> pa.StructArray:
+    return struct_array(bytes=pa.array([row.tobytes() for row in rows], pa.binary()), error=errors)
 
-    Where two vectors probe each other's lists, only the one with the smaller node finds the other.
-    Pairs within one ball are left out.
+
+def _joined(values: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8)
+
+
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The positions of a tile's members, of a batch of its queries, and which pairs to compare.
+
+    A vector is compared neither with itself nor with others in its ball.
     """
-    is_member = tile["is_member"].to_numpy()
+    is_member, balls = tile["is_member"].to_numpy(), tile["ball"].to_numpy()
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    cliques = np.where(balls < 0, tile["node"].to_numpy(), ~balls)
+    if len(members):
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            some = queries[start : start + QUERIES_AT_ONCE]
+            yield members, some, cliques[members, None] != cliques[some]
+
+
+def _shortlist(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """The ``SEAT`` of each member and query to which the codes leave a candidate in this tile."""
+    home, errors = tile["list"][0].as_py(), tile["error"].to_numpy()
+    codes = _joined(tile["bytes"].filter(tile["is_member"])).reshape(-1, len(quantiser.codebooks))
+    radius, is_listed = math.sqrt(2 - 2 * threshold) + ROUNDING, np.zeros(len(tile), bool)
+    for members, queries, is_open in _meetings(tile):
+        sketches = _joined(tile["bytes"].take(queries)).view(np.int8).reshape(len(queries), -1)
+        distances = quantiser.squared_distances(unit_rows(sketches), home, codes)
+        is_near = is_open & (distances <= (radius + errors[members, None] + errors[queries]) ** 2)
+        is_listed[members] |= is_near.any(axis=1)
+        is_listed[queries] = is_near.any(axis=0)
+    return tile.select(SEAT).filter(is_listed)
+
+
+def _linked_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the positions of linked members and queries, in a tile's shortlist.
+
+    Where two vectors probe each other's lists, only the one with the smaller node finds the other.
+    """
     nodes, probed = tile["node"].to_numpy(), _matrix(tile["probed"])
-    balls = tile["ball"].to_numpy()
-    cliques = np.where(balls < 0, nodes, ~balls)
     exact = _exact_rows(tile["vector"])
-    units, lengths = unit_rows(exact), np.linalg.norm(exact, axis=1)
-    codes, home = _matrix(tile["codes"])[members], tile["list"][0].as_py()
-    reach = math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members, None] + ROUNDING
-
-    for start in range(0, len(queries), QUERIES_AT_ONCE):
-        some = queries[start : start + QUERIES_AT_ONCE]
-        is_near = quantiser.squared_distances(units[some], home, codes) <= reach**2
-        is_near &= cliques[members, None] != cliques[some]
-        rows, columns = is_near.any(axis=1), is_near.any(axis=0)
-        found, asking = members[rows], some[columns]
-        cosines = exact[found] @ exact[asking].T / np.outer(lengths[found], lengths[asking])
-        row, column = np.nonzero(is_near[np.ix_(rows, columns)] & (cosines >= threshold))
-        found, asking = found[row], asking[column]
+    lengths = np.linalg.norm(exact, axis=1)
+    for members, queries, is_open in _meetings(tile):
+        cosines = exact[members] @ exact[queries].T / np.outer(lengths[members], lengths[queries])
+        row, column = np.nonzero(is_open & (cosines >= threshold))
+        found, asking = members[row], queries[column]
         is_mutual = (probed[found] == probed[asking, :1]).any(axis=1)
         is_own = ~is_mutual | (nodes[asking] < nodes[found])
         yield found[is_own], asking[is_own]
@@ -166,32 +190,39 @@ class CosineJoin:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 exact = _exact_rows(batch["vector"])
-                probed, codes, errors = quantiser.encode(unit_rows(exact))
-                probed, codes = (
-                    list_array(values.ravel(), np.full(len(values), values.shape[1]))
-                    for values in (probed, codes.astype(np.int16))
-                )
+                units = unit_rows(exact)
+                probed, codes, errors = quantiser.encode(units)
                 yield pa.record_batch(
                     {
                         "node": batch["node"],
                         "weight": batch["weight"],
-                        "probed": probed,
-                        "codes": codes,
-                        "error": errors,
+                        "probed": list_array(probed.ravel(), np.full(len(probed), probed.shape[1])),
                         "ball": balls.holding(exact),
-                        "vector": batch["vector"],
+                        "codes": _coded(codes, errors),
+                        "sketch": _coded(*sketch(units)),
                     }
                 )
 
-        def compare(tile: pa.Table) -> pa.Table:
-            pairs = _linked_pairs(tile, quantiser, threshold)
+        def screen(tile: pa.Table) -> pa.Table:
+            return _shortlist(tile, quantiser, threshold)
+
+        def rerank(tile: pa.Table) -> pa.Table:
+            pairs = _linked_pairs(tile, threshold)
             return summarise_tile(tile["node"].to_numpy(), tile["weight"].to_numpy(), pairs)
 
-        schema = f"{INDEX}, vector {nodes.schema['vector'].dataType.simpleString()}"
-        index = nodes.select("node", "weight", "vector").mapInArrow(encode, schema)
-        index = materialize(index, "vector-index")
-        tiles = self._tiles(index).groupBy("list", "member_chunk", "query_chunk")
-        return tiles.applyInArrow(compare, TILE_LINKS).union(_ball_links(index))
+        nodes = nodes.select("node", "weight", "vector")
+        index = materialize(nodes.mapInArrow(encode, INDEX), "vector-index")
+        side = F.expr("if(is_member, codes, sketch)")
+        tiles = self._tiles(index).withColumn("side", side).select(*SEAT, "side.*")
+        seats = tiles.groupBy(*TILE).applyInArrow(screen, tiles.select(*SEAT).schema)
+        seats = materialize(seats, "shortlist")
+
+        key = F.xxhash64("node")
+        wanted = BloomFilter.of(seats, key)
+        for details in (index.select("node", "probed"), nodes):
+            listed, _ = wanted.split(details, key)
+            seats = seats.join(listed, "node")
+        return seats.groupBy(*TILE).applyInArrow(rerank, TILE_LINKS).union(_ball_links(index))
 
     def _tiles(self, index: DataFrame) -> DataFrame:
         """Cut each list's members and queries into chunks, and pair these up.

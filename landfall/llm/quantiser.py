@@ -22,6 +22,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
+def sketch(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's direction in one signed byte per component, and its distance from that."""
+    rounded = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+    return rounded, np.linalg.norm(unit_rows(rounded) - vectors, axis=1)
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """For each point the positions of its ``count`` nearest centres, the nearest first."""
     found = np.empty((len(points), count), np.int32)

@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from landfall.llm import embeddings
 from landfall.llm.balls import Balls
 from landfall.llm.embeddings import CosineJoin
-from landfall.llm.quantiser import Quantiser, unit_rows
+from landfall.llm.quantiser import Quantiser, sketch, unit_rows
 from landfall.llm.queries import near_duplicate_vectors
+from landfall.runtime.scratch import materialize
 from tests.comparison import assert_same_rows, frame, rows_of
 from tests.llm.corpus import link_groups, with_clashes
 
@@ -69,6 +71,31 @@ def test_a_third_of_near_copies_keeps_its_links_and_costs_no_more_than_others(sp
     assert dealt[1] < 1.5 * dealt[0]
 
 
+def test_only_vectors_with_a_candidate_are_reranked(spark, monkeypatch):
+    saved = {}
+
+    def remembered(rows, purpose):
+        saved[purpose] = materialize(rows, purpose)
+        return saved[purpose]
+
+    monkeypatch.setattr(embeddings, "materialize", remembered)
+    dice = np.random.default_rng(5)
+    spread = unit_rows(dice.standard_normal((3000, 64)))
+    vectors = np.vstack([spread, turned(dice, spread[:50], np.full(50, 0.99))])
+    found = CosineJoin().groups(frame(spark, SCHEMA, enumerate(vectors.tolist())))
+    assert rows_of(found.where("NOT kept").select("component_id")) == list(zip(range(50)))
+    assert 100 <= saved["shortlist"].select("node").distinct().count() < 120
+
+
+@pytest.mark.parametrize("width", [1, 3, 768])
+def test_a_sketch_states_its_own_small_error(width):
+    vectors = unit_rows(np.random.default_rng(6).standard_normal((500, width)))
+    rounded, errors = sketch(vectors)
+    directions = rounded / np.sqrt((rounded.astype(float) ** 2).sum(axis=1, keepdims=True))
+    assert errors == pytest.approx(np.linalg.norm(directions - vectors, axis=1), abs=1e-6)
+    assert rounded.nbytes == vectors.size and errors.max() < 0.02
+
+
 @pytest.mark.parametrize("cosine", [0.5, 0.9, 0.99])
 def test_any_two_vectors_of_a_ball_are_similar(cosine):
     dice = np.random.default_rng(4)
