@@ -160,7 +160,9 @@ def _layouts(pages: DataFrame) -> DataFrame:
 def _rows(pages: DataFrame, layouts: DataFrame) -> DataFrame:
     """The bytes of every ``row``, with its file's layout."""
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pages.repartition(tasks, SOURCE_FILE, "page_no").join(lookup_side(layouts), SOURCE_FILE)
+    # A file's pages go to the tasks in turn, so no task gets a second before all have one.
+    task = F.pmod(F.crc32(SOURCE_FILE) + F.col("page_no"), F.lit(tasks)).cast("int")
+    dealt = pages.repartitionById(tasks, task).join(lookup_side(layouts), SOURCE_FILE)
     blocks = _blocks(dealt, "parts + rows")
     # Plain rows begin at the first multiple of eight after the list of parts.
     start = "((4 * word + 8 + parts * 3 * word + 7) & -8) + (block_no - parts) * row_size"
