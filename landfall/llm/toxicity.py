@@ -4,7 +4,8 @@ One weighted sum of sparse term features is shared by all grades: the chance tha
 grade is the logistic function of that sum less the grade's threshold, and thresholds are ordered.
 Terms are runs of letters and digits, case folded, and their stems, which the forms of a word share.
 Only terms that go with toxic examples become features, and weights are never negative, so padding
-an insult with harmless text does not hide it.
+an insult with harmless text does not hide it. Markers of abuse have a part of their weight in
+common, so one that was mostly seen beside others still counts where it stands alone.
 """
 
 from __future__ import annotations
@@ -160,20 +161,33 @@ class CumulativeLink:
     rate: float = 0.3
 
     def fit(
-        self, counts: SparseRows, ranks: np.ndarray, importance: np.ndarray, terms: int
+        self,
+        counts: SparseRows,
+        ranks: np.ndarray,
+        importance: np.ndarray,
+        terms: int,
+        markers: Sequence[int] = (),
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Term weights, and a threshold for each rank above 0. All ranks must occur."""
+        """Term weights, and a threshold for each rank above 0. All ranks must occur.
+
+        The terms at the positions ``markers`` get a common weight on top of their own.
+        """
         values = np.log1p(counts.values)
         sizes = np.bincount(ranks, importance)
         below = np.cumsum(sizes)[:-1] / sizes.sum()
-        # The weights, the first threshold, and the gaps from each threshold to the next.
+        # The own weights, the first threshold, the gaps to the next ones, and the common weight.
         gaps = np.diff(np.log(below / (1 - below)), prepend=0)
-        position = np.concatenate([np.zeros(terms), gaps])
-        floor = np.concatenate([np.zeros(terms), np.where(np.arange(len(gaps)), 1e-3, -np.inf)])
+        position = np.concatenate([np.zeros(terms), gaps, [0]])
+        least_gaps = np.where(np.arange(len(gaps)), 1e-3, -np.inf)
+        floor = np.concatenate([np.zeros(terms), least_gaps, [0]])
+        is_marker = np.isin(np.arange(terms), markers)
+
+        def model(position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return position[:terms] + position[-1] * is_marker, np.cumsum(position[terms:-1])
 
         mean, square = np.zeros((2, len(position)))
         for step in range(1, self.steps + 1):
-            weights, thresholds = position[:terms], np.cumsum(position[terms:])
+            weights, thresholds = model(position)
             sums = counts.totals(values * weights[counts.features])
             bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
             reached, passed = _logistic(sums - bounds[ranks]), _logistic(sums - bounds[ranks + 1])
@@ -181,15 +195,16 @@ class CumulativeLink:
             lower, upper = per_chance * reached * (1 - reached), per_chance * passed * (1 - passed)
 
             by_term = values * np.repeat(upper - lower, counts.lengths)
-            by_weight = np.bincount(counts.features, by_term, terms) + self.l1 + self.l2 * weights
+            by_weight = np.bincount(counts.features, by_term, terms) + self.l2 * weights
             by_threshold = np.bincount(ranks, lower)[1:] - np.bincount(ranks, upper)[:-1]
-            gradient = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
+            by_gap, by_common = np.cumsum(by_threshold[::-1])[::-1], by_weight[is_marker].sum()
+            gradient = np.concatenate([by_weight + self.l1, by_gap, [by_common + self.l1]])
 
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
             position = np.maximum(position - self.rate * (1 - step / self.steps) * move, floor)
-        return position[:terms], np.cumsum(position[terms:])
+        return model(position)
 
 
 @dataclass(frozen=True)
@@ -209,7 +224,9 @@ class SeverityModel:
 
         If all examples have one grade, every text gets it. Without examples that is grade 0.
         """
-        terms = telling_terms(examples, max_terms)["term"].combine_chunks()
+        telling = telling_terms(examples, max_terms)
+        terms = telling["term"].combine_chunks()
+        markers = np.flatnonzero(telling["ratio"].to_numpy() >= MARKER_RATIO)
         counts = per_text(lambda t: _term_counts(t, terms).to_arrow(), SPARSE_ROW, F.col("text"))
         order = F.xxhash64("text", "grade").alias("order")
         sample = examples.select("grade", "weight", counts.alias("counts"), order).toArrow()
@@ -218,9 +235,8 @@ class SeverityModel:
 
         sample = sample.sort_by("order")
         grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
-        weights, thresholds = learner.fit(
-            SparseRows.from_arrow(sample["counts"]), ranks, sample["weight"].to_numpy(), len(terms)
-        )
+        rows, importance = SparseRows.from_arrow(sample["counts"]), sample["weight"].to_numpy()
+        weights, thresholds = learner.fit(rows, ranks, importance, len(terms), markers)
         return cls(terms.filter(weights > 0), weights[weights > 0], grades, thresholds)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
