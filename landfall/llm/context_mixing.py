@@ -4,8 +4,8 @@ Explained", chapter 4).
 A text is coded as its words, with A-Z in lower case, one space between them and a line feed at the
 end. Each bit is predicted from several contexts: the last few bytes, and the word so far.
 
-* **Predictors.** Spark counts over the whole training corpus which half-bytes follow each hashed
-  context. The counts give every bit's log-odds.
+* **Predictors.** Spark counts over the whole training corpus which bytes follow each context. The
+  counts are exact, and give every bit's log-odds.
 * **Gates.** A predictor's weight is selected by how much evidence it has for the bit.
 * **Online mixer.** A second set of weights, selected by the bit's place in its byte, follows the
   gradient after each block of the text being scored. It starts afresh for every text.
@@ -16,41 +16,52 @@ Every bit is predicted from earlier bytes alone, so the total is a true code len
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import (
-    GOLDEN,
-    offsets_of,
-    per_partition,
-    per_text,
-    struct_array,
-    word_lists,
+from landfall.llm.context_counts import (
+    BLOCK,
+    BLOCKS_AT_ONCE,
+    COUNTS,
+    KEY,
+    SYMBOL,
+    Blocks,
+    ContextCounts,
+    Contexts,
+    Events,
+    Followers,
+    pack,
+    unpack,
 )
-
-END = b"\n"
-BLOCK = 256
-BLOCKS_AT_ONCE = 64
-CELLS_PER_PAGE = 1 << 14
+from landfall.llm.texts import struct_array
+from landfall.runtime.scratch import materialize, scratch_scope
+from landfall.runtime.session import settings
 
 # Log-odds are stored in steps of 1 / SCALE, as signed bytes.
 SCALE = 12
 EVIDENCE_LEVELS = 48
+GATES = 2 * EVIDENCE_LEVELS
 STEPS_PER_BIN = 16
+BINS = 256 // STEPS_PER_BIN
+
+EVENTS_PER_PAGE = 1 << 12
+# Newton steps, each of them over all examples.
+GATE_STEPS = 5
+MAP_STEPS = 2
 
-# For each value of a half-byte, the node that decides each of its bits in a binary tree from 1.
-TREE_PATHS = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
 # For each byte and each of its bits: a leading 1, the bits before it, and the bit itself.
 BIT_PREFIXES = (256 + np.arange(256)[:, None]) >> np.arange(7, -1, -1)
 
+# Every step of a fit ends in a table or a sum, so its shuffle files are not read again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 CODE_LENGTH = "struct<bits: double, n_bytes: bigint>"
 
 
@@ -58,212 +69,122 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-class Blocks:
-    """The coded bytes of a slice of texts, in rows of ``BLOCK`` bytes that no two texts share.
-
-    ``histories`` holds for each byte the eight before it, the latest lowest. Filling between the
-    texts is ``END``, so no history reaches into another text.
+def bit_predictors(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From a bit's counts, the log-odds of a 1 and the gate that its evidence selects."""
+    evidence = np.minimum(np.log2(zeros + ones + 1), EVIDENCE_LEVELS - 1).astype(np.uint8)
+    return np.log((ones + 0.2) / (zeros + 0.2)), 2 * evidence + (zeros * ones == 0)
+
+
+def _examples(counts: ContextCounts, events: Events) -> DataFrame:
+    """Pages of the events of each fold, with what the counts of the other folds predict."""
+    contexts = counts.contexts
+
+    def predict(entries: np.ndarray, followers: list[Followers]) -> pa.Table:
+        pages = []
+        for fold, times in enumerate(entries[COUNTS]):
+            longest, symbols = entries[KEY, times > 0], entries[SYMBOL, times > 0].astype(np.uint8)
+            times, shape = times[times > 0], (len(contexts), 8, len(symbols))
+            odds, gates = np.empty(shape, np.int16), np.empty(shape, np.uint8)
+            for context, keys in enumerate(contexts.keys(longest)):
+                zeros, ones, codes = followers[context].bit_counts(keys, symbols, fold)
+                found, gate = bit_predictors(zeros, ones)
+                odds[context] = np.rint(found * SCALE).take(codes, axis=1)
+                gates[context] = gate.take(codes, axis=1)
+            fields = {"odds": odds, "gates": gates, "symbols": symbols, "times": times}
+            for start in range(0, len(symbols), EVENTS_PER_PAGE):
+                some = slice(start, start + EVENTS_PER_PAGE)
+                page = {name: [values[..., some].ravel()] for name, values in fields.items()}
+                pages.append(pack(pa.table(page)))
+        return pa.table({"page": pa.array(pages, pa.binary())})
+
+    return materialize(counts.map_events(predict, "page binary", events), "bits")
+
+
+class _Page:
+    """``odds`` and ``gates`` by context and bit, ``mixed`` by these gate ``weights``."""
+
+    def __init__(self, packed: pa.BinaryScalar, weights: np.ndarray) -> None:
+        odds, gates, symbols, times = (part[0].values.to_numpy() for part in unpack(packed).columns)
+        self.odds = odds.reshape(len(weights), -1) / SCALE
+        self.gates = gates.reshape(len(weights), -1).astype(np.intp)
+        self.prefixes, self.times = BIT_PREFIXES[symbols].T.ravel(), np.tile(times, 8)
+        self.mixed = sum(w.take(g) * o for w, g, o in zip(weights, self.gates, self.odds))
+
+    def derivatives(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slope and the curvature of the cost in each bit's log-odds."""
+        chances = _logistic(odds)
+        return self.times * (chances - (self.prefixes & 1)), self.times * chances * (1 - chances)
+
+
+def _gate_derivatives(page: _Page, total: np.ndarray) -> None:
+    """Add the upper half of the gate weights' Hessian, and their gradient as the last row."""
+    slopes, curvatures = page.derivatives(page.mixed)
+    hessian, size = total[:-1].reshape((len(page.odds), GATES) * 2), len(page.odds)
+    for gradient, gates, odds in zip(total[-1].reshape(size, -1), page.gates, page.odds):
+        gradient += np.bincount(gates, slopes * odds, GATES)
+    rows, curved = page.gates * GATES, page.odds * curvatures
+    for a, b in combinations_with_replacement(range(size), 2):
+        sums = np.bincount(rows[a] + page.gates[b], curved[a] * page.odds[b], GATES**2)
+        hessian[a, :, b] += sums.reshape(GATES, GATES)
+
+
+def _map_derivatives(corrections: np.ndarray, page: _Page, total: np.ndarray) -> None:
+    """Add the slope and the curvature in each of the ``corrections``."""
+    steps = np.clip(page.mixed * SCALE + 128.5, 0, 255).astype(np.int64)
+    bins = (page.prefixes >> 1) * BINS + steps // STEPS_PER_BIN
+    for sums, values in zip(total, page.derivatives(page.mixed + corrections.take(bins))):
+        sums += np.bincount(bins, values, len(sums))
+
+
+def _learn_mixer(examples: DataFrame, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gate weights and then the refining map, by Newton steps that Spark sums over all examples.
+
+    A quadratic penalty holds values with little evidence near their start.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
-        joined = pc.binary_join(word_lists(pc.ascii_lower(texts)), pa.scalar(" ", texts.type))
-        joined = joined.fill_null("").cast(pa.large_binary())
-        self.n_bytes = pc.binary_length(joined).to_numpy() + len(END)
-        self.counts = -(-(self.n_bytes + 8) // BLOCK)
-        self.firsts = offsets_of(self.counts)[:-1]
-
-        filled = (text.ljust(n * BLOCK, END) for text, n in zip(joined.to_pylist(), self.counts))
-        data, shape = b"".join([END * 8, *filled]), (self.counts.sum(), BLOCK)
-        self.symbols = np.frombuffer(data, np.uint8)[8:].reshape(shape)
-        self.histories = np.ndarray(shape, ">u8", data, strides=(BLOCK, 1))
-        ends = np.repeat(self.firsts * BLOCK + self.n_bytes, self.counts)
-        self.is_coded = np.arange(BLOCK) < (ends - np.arange(len(ends)) * BLOCK)[:, None]
-
-    def coded(self, rows: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        """The histories and the bytes of these rows, without the filling."""
-        is_coded = self.is_coded[rows]
-        return self.histories[rows].astype(np.uint64)[is_coded], self.symbols[rows][is_coded]
-
-
-@dataclass(frozen=True)
-class Contexts:
-    """The last ``orders`` bytes and the word so far, each hashed into 2**``bits`` buckets.
-
-    A bucket has a cell for each value of a half-byte.
-    """
-
-    orders: tuple[int, ...] = (1, 3, 5)
-    bits: int = 17
-
-    def __post_init__(self) -> None:
-        if not all(0 <= order <= 8 for order in self.orders) or not 10 <= self.bits <= 26:
-            raise ValueError("orders must be from 0 to 8, and bits from 10 to 26")
-
-    @property
-    def shape(self) -> tuple[int, int]:
-        return len(self.orders) + 1, 16 << self.bits
-
-    def cells(self, histories: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """Per context, the cells of all upper half-bytes stacked on those of all lower ones.
-
-        The buckets for the lower half follow that for the upper half, one for each of its values.
-        """
-        ones = np.uint64(0x0101010101010101)
-        spaces = histories ^ ones * np.uint64(ord(" "))
-        spaces = (spaces - ones) & ~spaces & ones << np.uint64(7)
-        up_to_last_space = spaces ^ (spaces - np.uint64(1))
-
-        symbols = symbols.astype(np.int64)
-        offsets = np.stack([symbols >> 4, symbols + 16])
-        for mask in (*(np.uint64(256**order - 1) for order in self.orders), up_to_last_space):
-            buckets = (histories & mask) * GOLDEN >> np.uint64(64 - self.bits)
-            yield (offsets + (buckets.view(np.int64) << 4)) & (self.shape[1] - 1)
-
-    def tally(self, counts: np.ndarray, blocks: Blocks, change: int = 1) -> None:
-        """Add ``change`` to the cells of every coded byte."""
-        for start in range(0, len(blocks.symbols), BLOCKS_AT_ONCE):
-            histories, symbols = blocks.coded(slice(start, start + BLOCKS_AT_ONCE))
-            for table, cells in zip(counts, self.cells(histories, symbols)):
-                np.add.at(table, cells.ravel(), table.dtype.type(change))
-
-    def count(self, docs: DataFrame, text: str) -> np.ndarray:
-        """The counts of all cells over all of ``docs``.
-
-        Each task fills one table and cuts it into pages, which Spark adds up page by page.
-        """
-
-        def count_partition(parts: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(self.shape, np.uint32)
-            for texts in parts:
-                self.tally(counts, Blocks(texts))
-            pages = counts.reshape(-1, CELLS_PER_PAGE)
-            used = np.flatnonzero(pages.any(axis=1))
-            packed = pa.array([_pack(pages[page]) for page in used], pa.binary())
-            yield pa.record_batch({"page": used, "counts": packed})
-
-        def add_pages(pages: pa.Table) -> pa.Table:
-            total = np.zeros(CELLS_PER_PAGE, np.uint64)
-            for packed in pages["counts"]:
-                total += _unpack(packed.as_py(), np.uint32)
-            packed = _pack(total.astype(np.float32))
-            return pa.table({"page": pages["page"][:1], "counts": [packed]})
-
-        schema = "page bigint, counts binary"
-        pages = per_partition(count_partition, schema, docs, text)
-        counts = np.zeros(self.shape, np.float32)
-        for page, packed in pages.groupBy("page").applyInArrow(add_pages, schema).collect():
-            counts.reshape(-1, CELLS_PER_PAGE)[page] = _unpack(packed, np.float32)
-        return counts
-
-
-def _pack(page: np.ndarray) -> bytes:
-    return zstandard.compress(page.tobytes(), 1)
-
-
-def _unpack(packed: bytes, dtype: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), dtype)
-
-
-def bit_predictors(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per bucket and tree node, the log-odds of a 1 and the gate that its evidence selects."""
-    level = cells.reshape(-1, 16)
-    odds, gates = np.zeros(level.shape, np.float16), np.zeros(level.shape, np.uint8)
-    for first in (8, 4, 2, 1):
-        zeros, ones = level[:, 0::2], level[:, 1::2]
-        level = zeros + ones
-        evidence = np.minimum(np.log2(level + 1), EVIDENCE_LEVELS - 1).astype(np.uint8)
-        odds[:, first : 2 * first] = np.log((ones + 0.2) / (zeros + 0.2))
-        gates[:, first : 2 * first] = 2 * evidence + (zeros * ones == 0)
-    return odds, gates
-
-
-def _learn_mixer(
-    contexts: Contexts, counts: np.ndarray, sample: Blocks, bytes_per_step: int = 512
-) -> tuple[np.ndarray, np.ndarray]:
-    """Gate weights and the refining map, by one online pass of Adagrad over the sample's bits."""
-    predictors = [bit_predictors(table) for table in counts]
-    weights = np.full((len(counts), 2 * EVIDENCE_LEVELS), 1.2 / len(counts))
-    corrections = np.zeros((256, 256 // STEPS_PER_BIN))
-    weight_squares, correction_squares = np.ones_like(weights), np.ones_like(corrections)
-
-    def descend(values: np.ndarray, squares: np.ndarray, places: np.ndarray, slopes: np.ndarray):
-        gradient = np.bincount(places.ravel(), slopes.ravel(), values.size).reshape(values.shape)
-        squares += gradient**2
-        values -= 0.05 * gradient / np.sqrt(squares)
-
-    histories, symbols = sample.coded()
-    order = np.random.default_rng(0).permutation(len(symbols))
-    for start in range(0, len(order), bytes_per_step):
-        chosen = order[start : start + bytes_per_step]
-        odds, gates = np.zeros((len(counts), len(chosen), 8)), []
-        for context, cells in enumerate(contexts.cells(histories[chosen], symbols[chosen])):
-            nodes = ((cells.T & ~15)[:, :, None] + TREE_PATHS[cells.T & 15]).reshape(-1, 8)
-            odds[context], gate = (table.take(nodes) for table in predictors[context])
-            gates.append(gate + np.int64(context * weights.shape[1]))
-        gates, prefixes = np.array(gates), BIT_PREFIXES[symbols[chosen]]
-
-        mixed = (weights.take(gates) * odds).sum(axis=0)
-        steps = np.clip(mixed * SCALE + 128.5, 0, 255).astype(np.int64)
-        bins = (prefixes >> 1) * corrections.shape[1] + steps // STEPS_PER_BIN
-        errors = _logistic(mixed + corrections.take(bins)) - (prefixes & 1)
-        descend(weights, weight_squares, gates, errors * odds)
-        descend(corrections, correction_squares, bins, errors)
-    return weights, corrections
+    def summed(add: Callable, weights: np.ndarray, *shape: int) -> np.ndarray:
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for batch in batches:
+                for packed in batch["page"]:
+                    add(_Page(packed, weights.reshape(contexts, GATES)), total)
+            places = np.flatnonzero(total)
+            yield pa.record_batch({"place": places, "value": total.take(places)})
+
+        sums = examples.mapInArrow(sum_partition, "place bigint, value double")
+        places, values = sums.groupBy("place").sum("value").toArrow().columns
+        total = np.zeros(shape)
+        total.put(places.to_numpy(), values.to_numpy())
+        return total
+
+    penalty, size = 10.0, contexts * GATES
+    weights = start = np.full(size, 1.2 / contexts)
+    for _ in range(GATE_STEPS):
+        total = summed(_gate_derivatives, weights, size + 1, size)
+        hessian = total[:-1] + np.triu(total[:-1], 1).T + penalty * np.eye(size)
+        step = np.linalg.solve(hessian, total[-1] + penalty * (weights - start))
+        weights = weights - np.clip(step, -0.3, 0.3)
+
+    corrections = np.zeros(256 * BINS)
+    for _ in range(MAP_STEPS):
+        slopes, curvatures = summed(partial(_map_derivatives, corrections), weights, 2, 256 * BINS)
+        corrections -= np.clip((slopes + penalty * corrections) / (curvatures + penalty), -1, 1)
+    return weights.reshape(contexts, GATES), corrections.reshape(256, BINS)
 
 
 @dataclass(frozen=True)
-class ContextMixer:
-    """A fitted model of fixed size.
+class Coder:
+    """The part of a model that is of fixed size.
 
-    ``inputs[context, bucket, node]`` are the predictors' log-odds times their gate weights, and
+    ``gate_weights[context, gate]`` scale the predictors' log-odds, and
     ``corrections[earlier bits, bin]`` is the refining map. ``rate`` is that of the online mixer.
     """
 
     contexts: Contexts
-    inputs: np.ndarray
+    gate_weights: np.ndarray
     corrections: np.ndarray
     rate: float
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        text: str = "text",
-        contexts: Contexts = Contexts(),
-        rate: float = 0.002,
-        mixer_rows: int = 200,
-        mixer_row_bytes: int = 16_384,
-    ) -> ContextMixer:
-        """Count the contexts in all of ``docs``; a null text counts as empty.
-
-        Gates and map are a classifier of bits. It is fitted on at most ``mixer_rows`` whole texts
-        of at most ``mixer_row_bytes`` each, and on at most a quarter of the corpus. Meanwhile these
-        are taken out of the counts, so that they look like unseen text. Without any documents, the
-        model takes eight bits for every byte.
-        """
-        counts = contexts.count(docs, text)
-        texts = docs.select(F.make_valid_utf8(text).alias("text"), F.xxhash64(text).alias("draw"))
-        eligible = (F.octet_length("text") <= mixer_row_bytes) & (F.col("draw") % 4 == 0)
-        sample = texts.where(eligible).orderBy("draw").limit(mixer_rows).toArrow()
-        sample = Blocks(sample["text"].combine_chunks())
-
-        others = counts.copy()
-        contexts.tally(others, sample, change=-1)
-        weights, corrections = _learn_mixer(contexts, others, sample)
-        inputs = [
-            np.clip(np.rint(gated[gates] * odds), -127, 127).astype(np.int8)
-            for gated, (odds, gates) in zip(
-                (weights * SCALE).astype(np.float32), map(bit_predictors, counts)
-            )
-        ]
-        return cls(contexts, np.array(inputs), corrections, rate)
-
-    @cached_property
-    def _paths(self) -> np.ndarray:
-        """Per context and cell, the inputs for the half-byte's four bits, packed into one word."""
-        paths = self.inputs.take(TREE_PATHS.ravel(), axis=2)
-        return paths.view(np.uint32).reshape(self.contexts.shape)
-
     @cached_property
     def _outcomes(self) -> tuple[np.ndarray, np.ndarray]:
         """The cost in bits and the prediction's error, per bit prefix and step of the log-odds."""
@@ -272,15 +193,26 @@ class ContextMixer:
         costs = np.logaddexp(0, np.where(prefixes & 1, -odds, odds)) / np.log(2)
         return costs.astype(np.float32), (_logistic(odds) - (prefixes & 1)).astype(np.float32)
 
+    def _inputs(self, blocks: Blocks, followers: list[Followers]) -> tuple[np.ndarray, np.ndarray]:
+        """The gated log-odds per distinct event, bit and context, and each byte's event."""
+        longest, symbols, codes = self.contexts.events(blocks)
+        events = np.zeros(blocks.symbols.shape, np.int32)
+        events[blocks.is_coded] = codes
+        inputs = np.empty((len(symbols), 8, len(self.contexts)), np.int8)
+        weights = (self.gate_weights * SCALE).astype(np.float32)
+        for context, keys in enumerate(self.contexts.keys(longest)):
+            zeros, ones, pairs = followers[context].bit_counts(keys, symbols)
+            for place, (odds, gates) in enumerate(map(bit_predictors, zeros, ones)):
+                gated = np.clip(np.rint(weights[context].take(gates) * odds), -127, 127)
+                inputs[:, place, context] = gated.astype(np.int8).take(pairs)
+        return inputs, events
+
     def _code_blocks(
-        self, blocks: Blocks, rows: np.ndarray, weights: np.ndarray
+        self, blocks: Blocks, rows: np.ndarray, inputs: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each row takes under its own ``weights``, and the gradient of these."""
-        symbols, histories = blocks.symbols[rows], blocks.histories[rows].astype(np.uint64)
-        inputs = np.empty((len(rows), 2, 4, len(self.inputs), BLOCK), np.float32)
-        for context, cells in enumerate(self.contexts.cells(histories, symbols)):
-            odds = self._paths[context].take(cells).view(np.int8).reshape(2, -1, BLOCK, 4)
-            inputs[:, :, :, context] = odds.transpose(1, 0, 3, 2)
+        symbols = blocks.symbols[rows]
+        inputs = inputs.reshape(len(rows), BLOCK, -1).swapaxes(1, 2).astype(np.float32, order="C")
         inputs = inputs.reshape(len(rows), 8, -1, BLOCK)
 
         mixed = (weights[:, :, None] @ inputs)[:, :, 0]
@@ -292,23 +224,59 @@ class ContextMixer:
         gradient = (inputs @ errors[..., None])[..., 0] / SCALE
         return costs.reshape(len(rows), -1).sum(axis=1), gradient
 
-    def measure(self, texts: pa.Array) -> pa.Array:
-        """A ``CODE_LENGTH`` per text. All texts advance together, one block at a time."""
+    def measure(self, texts: pa.Array, followers: list[Followers]) -> pa.Array:
+        """Per text, the ``bits`` that it takes and the ``n_bytes`` that are coded.
+
+        All texts advance together, one block at a time, but no result depends on another text. A
+        null or empty text is the end byte alone.
+        """
         blocks, bits = Blocks(texts), np.zeros(len(texts))
-        weights = np.ones((len(texts), 8, len(self.inputs)), np.float32)
+        inputs, events = self._inputs(blocks, followers)
+        weights = np.ones((len(texts), 8, len(self.contexts)), np.float32)
         for turn in range(blocks.counts.max(initial=0)):
             running = np.flatnonzero(blocks.counts > turn)
             for start in range(0, len(running), BLOCKS_AT_ONCE):
                 some = running[start : start + BLOCKS_AT_ONCE]
                 rows = blocks.firsts[some] + turn
-                cost, gradient = self._code_blocks(blocks, rows, weights[some])
+                found = inputs.take(events[rows], axis=0)
+                cost, gradient = self._code_blocks(blocks, rows, found, weights[some])
                 bits[some] += cost
                 weights[some] -= np.clip(self.rate * gradient, -0.1, 0.1)
-        return struct_array(bits=bits, n_bytes=blocks.n_bytes)
+        return struct_array(bits=bits, n_bytes=blocks.n_bytes.astype(np.int64))
+
+
+@dataclass(frozen=True)
+class ContextMixer:
+    """A fitted model: the ``counts``, which grow with the corpus, and the ``coder`` using them."""
 
-    def code_length(self, text: str = "text") -> Column:
-        """A struct of the ``bits`` that a whole text takes, and the ``n_bytes`` that are coded.
+    counts: ContextCounts
+    coder: Coder
 
-        A null or empty text is the end byte alone. The result depends on no other row.
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        text: str = "text",
+        contexts: Contexts = Contexts(),
+        rate: float = 0.002,
+        mixer_rows: int = 200,
+        mixer_row_bytes: int = 16_384,
+        max_frequent: int = 1 << 19,
+    ) -> ContextMixer:
+        """Count the contexts in all of ``docs``; a null text counts as empty.
+
+        Gates and map are a classifier of bits. It is fitted on ``mixer_rows`` short texts, each as
+        predicted from the folds that hold neither the text nor its copies. ``max_frequent`` affects
+        the cost, not the scores. Without any documents, the model takes eight bits for every byte.
         """
-        return per_text(self.measure, CODE_LENGTH, F.col(text))
+        texts = docs.select(F.make_valid_utf8(text).alias("text"), F.xxhash64(text).alias("draw"))
+        eligible = (F.octet_length("text") <= mixer_row_bytes) & (F.col("draw") % 4 == 0)
+        sample = texts.where(eligible).orderBy("draw").limit(mixer_rows)
+        spark = docs.sparkSession
+        with settings(spark, FREE_SHUFFLES):
+            events = Events.count(docs, text, contexts)
+            counts = ContextCounts.of(events).holding(max_frequent)
+            with scratch_scope(spark):
+                events = Events.count(sample, "text", contexts)
+                weights, corrections = _learn_mixer(_examples(counts, events), len(contexts))
+        return cls(counts, Coder(contexts, weights, corrections, rate))

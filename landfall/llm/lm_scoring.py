@@ -8,18 +8,19 @@ it stays a table. Tasks hold only its most frequent words, and join all others t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.context_mixing import ContextMixer
-from landfall.llm.texts import list_array, per_partition, per_text, split_words, struct_array
+from landfall.llm.context_counts import Followers
+from landfall.llm.context_mixing import CODE_LENGTH, ContextMixer
+from landfall.llm.texts import list_array, per_partition, split_words, struct_array
 from landfall.runtime.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -76,8 +77,8 @@ class Unigrams:
         is_frequent = (magnitude >= lowest) & (F.octet_length("token") <= LONGEST_FREQUENT_WORD)
         return cls(vocabulary, vocabulary.where(is_frequent).toArrow(), tokens, distinct)
 
-    def look_up(self, text: str) -> Column:
-        """A ``LOOKUP``: the totals of a text's frequent tokens, and its other tokens as a list."""
+    def look_up(self) -> Callable[[pa.Array], pa.Array]:
+        """Gives each text a ``LOOKUP``: the totals of its frequent tokens, and its other tokens."""
         known = self.frequent["token"].combine_chunks()
         gains = np.append(self.frequent["gain"].to_numpy(), 0.0)
         end = pc.index(known, END_TOKEN).as_py()
@@ -97,7 +98,7 @@ class Unigrams:
                 rare=list_array(spellings.take(codes[places < 0]), rare),
             )
 
-        return per_text(look_up_slice, LOOKUP, F.col(text))
+        return look_up_slice
 
     def finish(self, rows: DataFrame) -> DataFrame:
         """Turn the column ``lookup`` into ``n_tokens``, ``n_known`` and ``base_score``."""
@@ -133,11 +134,17 @@ def score_documents(
     model, and ``bits_per_byte`` is the model's rate, by which texts of any length compare. Rows are
     scored one by one, even with null or repeated ids. Other columns are ignored.
     """
-    scored = docs.select(
-        F.col(doc_id).alias("id"),
-        baseline.look_up(text).alias("lookup"),
-        model.code_length(text).alias("code"),
-    )
+    look_up, coder = baseline.look_up(), model.coder
+
+    def score(batch: pa.Table, followers: list[Followers]) -> pa.Table:
+        texts = batch["text"].combine_chunks()
+        code = coder.measure(texts, followers)
+        return pa.table({"id": batch["id"], "lookup": look_up(texts), "code": code})
+
+    whole = F.coalesce(F.make_valid_utf8(text), F.lit(""))
+    rows = docs.select(F.col(doc_id).alias("id"), whole.alias("text"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, lookup {LOOKUP}, code {CODE_LENGTH}"
+    scored = model.counts.map_texts(score, schema, rows)
     return baseline.finish(scored).select(
         F.col("id").alias(doc_id),
         "n_tokens",

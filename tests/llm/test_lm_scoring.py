@@ -3,23 +3,20 @@ from __future__ import annotations
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from landfall.llm.context_mixing import BLOCK, SCALE, STEPS_PER_BIN, Blocks, ContextMixer, Contexts
+from landfall.llm.context_counts import BATCH_BYTES, BLOCK, ContextCounts, Contexts, Events
+from landfall.llm.context_mixing import SCALE, STEPS_PER_BIN, ContextMixer
 from landfall.llm.lm_scoring import Unigrams, score_documents
 from landfall.llm.queries import document_likelihoods
-from landfall.llm.texts import GOLDEN
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
-SMALL = Contexts(bits=12)
-
 
 def coded(text):
     return " ".join(words_of(text)).encode() + b"\n"
@@ -34,26 +31,44 @@ def plain_baseline(training, texts):
         yield len(seen), np.count_nonzero(seen), counts.total(), score
 
 
-def plain_bits(model, text):
+def plain_contexts(text):
+    """Each coded byte, after its last 1, 3 and 5 bytes and its word so far."""
+    history = b"\n" * 8
+    for byte in coded(text):
+        contexts = history[-1:], history[-3:], history[-5:], history[max(history.rfind(b" "), 0) :]
+        yield [int.from_bytes(context, "big") for context in contexts], byte
+        history = history[1:] + bytes([byte])
+
+
+def plain_counts(texts):
+    counts = defaultdict(Counter)
+    for text in texts:
+        for keys, byte in plain_contexts(text):
+            for context in enumerate(keys):
+                counts[context][byte] += 1
+    return dict(counts)
+
+
+def plain_bits(model, counts, text):
     """The model's code length, worked out one bit after another from earlier bytes alone."""
-    history, bits = b"\n" * 8, 0.0
-    weights, gradient = np.ones((8, len(model.inputs))), np.zeros((8, len(model.inputs)))
-    for position, byte in enumerate(coded(text), start=1):
-        word = history[max(history.rfind(b" "), 0) :]
-        contexts = [*(history[8 - order :] for order in model.contexts.orders), word]
-        hashes = (int.from_bytes(context, "big") * int(GOLDEN) % 2**64 for context in contexts)
-        buckets = np.array([value >> 64 - model.contexts.bits for value in hashes])
+    weights, gradient, bits = np.ones((8, 4)), np.zeros((8, 4)), 0.0
+    for position, (keys, byte) in enumerate(plain_contexts(text), start=1):
         for place in range(8):
-            known, bit = (256 + byte) >> 8 - place, byte >> 7 - place & 1
-            node = known if place < 4 else (16 + byte % 16) >> 8 - place
-            bucket = buckets if place < 4 else (buckets + 1 + byte // 16) % 2**model.contexts.bits
-            inputs = model.inputs[range(len(buckets)), bucket, node]
+            known, bit, inputs = (256 + byte) >> 8 - place, byte >> 7 - place & 1, np.zeros(4)
+            for context, key in enumerate(keys):
+                seen = [0, 0]
+                for other, count in counts.get((context, key), {}).items():
+                    if (256 + other) >> 8 - place == known:
+                        seen[other >> 7 - place & 1] += count
+                gate = 2 * int(math.log2(sum(seen) + 1)) + (0 in seen)
+                odds = SCALE * math.log((seen[1] + 0.2) / (seen[0] + 0.2))
+                inputs[context] = round(model.gate_weights[context, gate] * odds)
+            inputs = inputs.clip(-127, 127)
             step = int(np.clip(weights[place] @ inputs + 128.5, 0, 255))
             odds = (step - 128) / SCALE + model.corrections[known, step // STEPS_PER_BIN]
             chance = 1 / (1 + math.exp(-odds))
             bits -= math.log2(chance if bit else 1 - chance)
             gradient[place] += (chance - bit) * inputs / SCALE
-        history = history[1:] + bytes([byte])
         if position % BLOCK == 0:
             weights -= np.clip(model.rate * gradient, -0.1, 0.1)
             gradient[:] = 0
@@ -61,7 +76,14 @@ def plain_bits(model, text):
 
 
 def bits_of(model, texts):
-    return model.measure(pa.array(texts)).field("bits").to_numpy()
+    coder, docs = model.coder, documents(model.counts.table.sparkSession, texts)
+
+    def measure(batch, followers):
+        code = coder.measure(batch["text"].combine_chunks(), followers)
+        return batch.select(["doc_id"]).append_column("bits", code.field("bits"))
+
+    found = model.counts.map_texts(measure, "doc_id bigint, bits double", docs.coalesce(1))
+    return found.toArrow().sort_by("doc_id")["bits"].to_numpy()
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +93,26 @@ def corpus(medium_dir):
 
 @pytest.fixture(scope="module")
 def model(spark_session, corpus):
-    return ContextMixer.fit(documents(spark_session, corpus[100:]))
+    return ContextMixer.fit(documents(spark_session, corpus[100:]), max_frequent=5000)
 
 
-def test_scoring_in_lockstep_equals_coding_bit_by_bit(model, corpus):
+@pytest.fixture(scope="module")
+def counts(corpus):
+    return plain_counts(corpus[100:])
+
+
+def test_scoring_in_lockstep_equals_coding_bit_by_bit(model, counts, corpus):
     texts = [*ODD_TEXTS[1:], "x" * (BLOCK - 1), "y" * BLOCK, *sorted(corpus[:40], key=len)[15:19]]
-    assert bits_of(model, texts) == pytest.approx([plain_bits(model, t) for t in texts], rel=1e-3)
+    expected = [plain_bits(model.coder, counts, text) for text in texts]
+    assert bits_of(model, texts) == pytest.approx(expected, rel=1e-3)
+
+
+def test_scores_depend_neither_on_batches_nor_on_the_contexts_that_tasks_hold(model, corpus):
+    whole = model.counts.holding(1 << 40)
+    assert 0 < model.counts.frequent.shape[1] <= 5000 < whole.frequent.shape[1]
+    copies = BATCH_BYTES // sum(map(len, corpus)) + 1
+    expected = np.tile(bits_of(replace(model, counts=whole), corpus), copies)
+    assert bits_of(model, corpus * copies) == pytest.approx(expected)
 
 
 def test_unseen_prose_is_cheaper_than_zlib_and_than_its_reverse(model, corpus):
@@ -88,14 +124,18 @@ def test_unseen_prose_is_cheaper_than_zlib_and_than_its_reverse(model, corpus):
 
 def test_the_mixer_adapts_to_a_foreign_text(model):
     foreign = [prose(random.Random(0), 3000)]
-    assert bits_of(model, foreign) < 0.9 * bits_of(replace(model, rate=0.0), foreign)
+    fixed = replace(model, coder=replace(model.coder, rate=0.0))
+    assert bits_of(model, foreign) < 0.9 * bits_of(fixed, foreign)
 
 
-def test_counts_from_many_tasks_equal_one_count_of_every_byte(spark, corpus):
-    expected = np.zeros(SMALL.shape, np.float32)
-    SMALL.tally(expected, Blocks(pa.array(corpus)))
-    assert (expected.sum(axis=1, dtype=int) == 2 * sum(map(len, map(coded, corpus)))).all()
-    assert (SMALL.count(documents(spark, corpus).repartition(5), "text") == expected).all()
+def test_counts_from_many_tasks_equal_one_count_of_every_byte_by_context(spark, corpus, counts):
+    docs = documents(spark, corpus[100:] * 3).repartition(5)
+    whole = ContextCounts.of(Events.count(docs, "text", Contexts())).holding(1 << 40)
+    found = defaultdict(dict)
+    for key, context, byte, *folds in whole.frequent.T.tolist():
+        found[context, key % 2**64][byte] = sum(folds) / 3
+    assert whole.pages > 1
+    assert found == counts
 
 
 @pytest.mark.parametrize("max_frequent", [0, 40, 1 << 18])
@@ -105,7 +145,7 @@ def test_odd_rows_get_the_exact_baseline_however_few_words_tasks_hold(spark, max
     texts = [*training, *ODD_TEXTS, "unseen words", prose(dice, 60_000, "abcd")]
     train, docs = documents(spark, training), documents(spark, texts, [None] * len(texts))
     baseline = Unigrams.fit(with_clashes(train), max_frequent=max_frequent)
-    model = ContextMixer.fit(with_clashes(train), contexts=SMALL)
+    model = ContextMixer.fit(with_clashes(train), max_frequent=max_frequent)
     rows = score_documents(with_clashes(docs), model, baseline).collect()
     assert_same_rows((row[1:5] for row in rows), plain_baseline(training, texts))
     assert all(-math.inf < row.score < 0 < row.bits_per_byte for row in rows)
@@ -113,7 +153,7 @@ def test_odd_rows_get_the_exact_baseline_however_few_words_tasks_hold(spark, max
 
 def test_a_model_without_training_takes_eight_bits_a_byte(spark):
     none = documents(spark, [])
-    models = ContextMixer.fit(none, contexts=SMALL), Unigrams.fit(none)
+    models = ContextMixer.fit(none), Unigrams.fit(none)
     assert rows_of(score_documents(none, *models)) == []
     scores = score_documents(documents(spark, ["a b"]), *models)
     assert_same_rows(scores.collect(), [(0, 3, 0, 0, 0.0, -32 * math.log10(2), 8.0)])
