@@ -259,24 +259,18 @@ class ContextMixer:
         text: str = "text",
         contexts: Contexts = Contexts(),
         rate: float = 0.002,
-        mixer_rows: int = 200,
-        mixer_row_bytes: int = 16_384,
         max_frequent: int = 1 << 19,
     ) -> ContextMixer:
         """Count the contexts in all of ``docs``; a null text counts as empty.
 
-        Gates and map are a classifier of bits. It is fitted on ``mixer_rows`` short texts, each as
+        Gates and map are a classifier of bits. It is fitted on every bit of every text, each as
         predicted from the folds that hold neither the text nor its copies. ``max_frequent`` affects
         the cost, not the scores. Without any documents, the model takes eight bits for every byte.
         """
-        texts = docs.select(F.make_valid_utf8(text).alias("text"), F.xxhash64(text).alias("draw"))
-        eligible = (F.octet_length("text") <= mixer_row_bytes) & (F.col("draw") % 4 == 0)
-        sample = texts.where(eligible).orderBy("draw").limit(mixer_rows)
         spark = docs.sparkSession
         with settings(spark, FREE_SHUFFLES):
             events = Events.count(docs, text, contexts)
             counts = ContextCounts.of(events).holding(max_frequent)
             with scratch_scope(spark):
-                events = Events.count(sample, "text", contexts)
                 weights, corrections = _learn_mixer(_examples(counts, events), len(contexts))
         return cls(counts, Coder(contexts, weights, corrections, rate))

@@ -138,6 +138,15 @@ def test_counts_from_many_tasks_equal_one_count_of_every_byte_by_context(spark,
     assert found == counts
 
 
+def test_gates_and_map_learn_from_long_texts_and_not_from_their_copies(spark):
+    # Noise that is made up for the test: only its own copies could predict a text.
+    dice = random.Random(0)
+    texts = ["".join(dice.choices("abcdefgh", k=17_000)) for _ in range(13)]
+    model = ContextMixer.fit(documents(spark, texts[1:] * 20).coalesce(2), rate=0.0)
+    assert model.coder.corrections.any()
+    assert bits_of(model, texts[:1]) / 17_000 == pytest.approx([3], abs=0.02)
+
+
 @pytest.mark.parametrize("max_frequent", [0, 40, 1 << 18])
 def test_odd_rows_get_the_exact_baseline_however_few_words_tasks_hold(spark, max_frequent):
     dice = random.Random(0)
