@@ -3,9 +3,10 @@
 One weighted sum of sparse term features is shared by all grades: the chance that a text reaches a
 grade is the logistic function of that sum less the grade's threshold, and thresholds are ordered.
 Terms are runs of letters and digits, case folded, and their stems, which the forms of a word share.
-Only terms that go with toxic examples become features, and weights are never negative, so padding
-an insult with harmless text does not hide it. Markers of abuse have a part of their weight in
-common, so one that was mostly seen beside others still counts where it stands alone.
+All terms that go with toxic examples become features, however rare, and an L1 penalty selects among
+them. Weights are never negative, so padding an insult with harmless text does not hide it. Markers
+of abuse have a part of their weight in common, so one that was mostly seen beside others still
+counts where it stands alone.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ STEM_LETTERS = 5
 MIN_EVIDENCE = 10.83
 # A marker of abuse is this many times more common in toxic examples than in harmless ones.
 MARKER_RATIO = 10
+# The fit weighs all terms once in so many steps. In between it skips those that rest at zero.
+STEPS_PER_SWEEP = 20
 
 SEVERITY = "struct<severity: double, grade: int, p_toxic: double>"
 
@@ -80,6 +83,13 @@ def _term_counts(texts: pa.Array, known: pa.Array) -> SparseRows:
     return _count_places(terms, terms.places_in(known))
 
 
+def _only(rows: SparseRows, is_kept: np.ndarray) -> SparseRows:
+    """The same rows with only the kept features."""
+    kept = np.flatnonzero(is_kept[rows.features])
+    lengths = np.diff(np.searchsorted(kept, offsets_of(rows.lengths)))
+    return SparseRows(rows.features[kept], rows.values[kept], lengths)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
@@ -104,8 +114,11 @@ def labelled_examples(
     return materialize(examples.agg(F.max("text").alias("text")).drop("draw"), "examples")
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The ``term``s that go most clearly with grades above 0, and the ``ratio`` of their shares."""
+def telling_terms(examples: DataFrame) -> pa.Table:
+    """Every ``term`` that leans to grades above 0, however rare, and whether it is a ``marker``.
+
+    A marker of abuse leans that way strongly, and too often for chance.
+    """
     toxic = F.col("grade") > 0
     all_toxic, all_harmless = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
     terms = per_text(_distinct_terms, "array<string>", F.col("text")).alias("terms")
@@ -125,21 +138,19 @@ def telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     pooled = log_likelihood(F.lit(all_toxic), F.lit(all_harmless))
     evidence = 2 * (log_likelihood(*with_term) + log_likelihood(*without_term) - pooled)
     ratio = F.col("toxic") / (all_toxic + 1) * (all_harmless + 1) / (F.col("harmless") + 0.5)
-    telling = counts.select("term", ratio.alias("ratio"), evidence.alias("evidence"))
-    telling = telling.where(f"ratio > 1 AND evidence >= {MIN_EVIDENCE}")
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    marker = (ratio >= MARKER_RATIO) & (evidence >= MIN_EVIDENCE)
+    leaning = counts.where(F.col("toxic") * all_harmless > F.col("harmless") * all_toxic)
+    return leaning.select("term", marker.alias("marker")).toArrow().sort_by("term")
 
 
-def grade_by_markers(
-    examples: DataFrame, steps: Sequence[int] = (4, 10), max_terms: int = 5000
-) -> DataFrame:
+def grade_by_markers(examples: DataFrame, steps: Sequence[int] = (4, 10)) -> DataFrame:
     """Spread examples that are only graded 0 or 1 over ``len(steps) + 2`` grades.
 
     Markers of abuse are learnt from the examples. A toxic one rises a grade for each of ``steps``
     that its number of marked words reaches.
     """
-    telling = telling_terms(examples, max_terms)
-    markers = telling["term"].filter(telling["ratio"].to_numpy() >= MARKER_RATIO).combine_chunks()
+    telling = telling_terms(examples)
+    markers = telling["term"].filter(telling["marker"]).combine_chunks()
 
     def rise(texts: pa.Array) -> pa.Array:
         terms = _terms(texts)
@@ -172,7 +183,7 @@ class CumulativeLink:
 
         The terms at the positions ``markers`` get a common weight on top of their own.
         """
-        values = np.log1p(counts.values)
+        whole = awake = SparseRows(counts.features, np.log1p(counts.values), counts.lengths)
         sizes = np.bincount(ranks, importance)
         below = np.cumsum(sizes)[:-1] / sizes.sum()
         # The own weights, the first threshold, the gaps to the next ones, and the common weight.
@@ -188,14 +199,16 @@ class CumulativeLink:
         mean, square = np.zeros((2, len(position)))
         for step in range(1, self.steps + 1):
             weights, thresholds = model(position)
-            sums = counts.totals(values * weights[counts.features])
+            is_sweep = (step - 1) % STEPS_PER_SWEEP == 0
+            rows = whole if is_sweep else awake
+            sums = rows.totals(rows.values * weights[rows.features])
             bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
             reached, passed = _logistic(sums - bounds[ranks]), _logistic(sums - bounds[ranks + 1])
             per_chance = importance / np.maximum(reached - passed, 1e-12)
             lower, upper = per_chance * reached * (1 - reached), per_chance * passed * (1 - passed)
 
-            by_term = values * np.repeat(upper - lower, counts.lengths)
-            by_weight = np.bincount(counts.features, by_term, terms) + self.l2 * weights
+            by_term = rows.values * np.repeat(upper - lower, rows.lengths)
+            by_weight = np.bincount(rows.features, by_term, terms) + self.l2 * weights
             by_threshold = np.bincount(ranks, lower)[1:] - np.bincount(ranks, upper)[:-1]
             by_gap, by_common = np.cumsum(by_threshold[::-1])[::-1], by_weight[is_marker].sum()
             gradient = np.concatenate([by_weight + self.l1, by_gap, [by_common + self.l1]])
@@ -204,6 +217,8 @@ class CumulativeLink:
             square += 0.01 * (gradient**2 - square)
             move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
             position = np.maximum(position - self.rate * (1 - step / self.steps) * move, floor)
+            if is_sweep:
+                awake = _only(whole, is_marker | (position[:terms] > 0) | (gradient[:terms] < 0))
         return model(position)
 
 
@@ -217,16 +232,14 @@ class SeverityModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, max_terms: int = 5000, learner: CumulativeLink = CumulativeLink()
-    ) -> SeverityModel:
+    def fit(cls, examples: DataFrame, learner: CumulativeLink = CumulativeLink()) -> SeverityModel:
         """Learn from the bounded result of ``labelled_examples``; grade 0 means harmless.
 
         If all examples have one grade, every text gets it. Without examples that is grade 0.
         """
-        telling = telling_terms(examples, max_terms)
+        telling = telling_terms(examples)
         terms = telling["term"].combine_chunks()
-        markers = np.flatnonzero(telling["ratio"].to_numpy() >= MARKER_RATIO)
+        markers = np.flatnonzero(telling["marker"].to_numpy())
         counts = per_text(lambda t: _term_counts(t, terms).to_arrow(), SPARSE_ROW, F.col("text"))
         order = F.xxhash64("text", "grade").alias("order")
         sample = examples.select("grade", "weight", counts.alias("counts"), order).toArrow()

@@ -50,6 +50,17 @@ def test_severity_rises_with_the_grade_wherever_the_insult_stands(spark):
     assert [row.p_toxic > 0.5 for row in found] == [False] * 3 + [True] * 3
 
 
+def test_insults_seen_in_only_two_examples_still_count(spark):
+    dice = random.Random(0)
+    texts = [prose(dice, 20) for _ in range(40)]
+    insults = [INSULTS[1]] * 20 + [INSULTS[2]] * 2
+    rows = [(id_, text, 0) for id_, text in enumerate(texts)]
+    rows += [(100 + id_, f"{texts[id_]} {insult}", 1) for id_, insult in enumerate(insults)]
+    model = SeverityModel.fit(examples_of(spark, rows))
+    found = judged(spark, model, ["", texts[-1], f"{texts[-1]} {INSULTS[2]}"])
+    assert [row.grade for row in found] == [0, 0, 1]
+
+
 def test_flags_become_grades_by_their_number_of_markers(spark):
     rows = [(id_, f"word{id_} " + "grumph " * (id_ % 12), int(id_ % 12 > 0)) for id_ in range(120)]
     graded = grade_by_markers(examples_of(spark, rows)).collect()
