@@ -29,7 +29,7 @@ from landfall.warehouse.integrity import (
 )
 from landfall.warehouse.loader import StarLoader
 from landfall.warehouse.preview import preview_changes
-from landfall.warehouse.star import Warehouse
+from landfall.warehouse.star import FACT_COMPRESSION, Warehouse
 
 ROWS_SHOWN = 50
 
@@ -192,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--default-members", action="store_true", help="add those that the code lists lack"
     )
-    load.add_argument("--compression", default="none", help="codec of the JSON fact, such as gzip")
+    load.add_argument(
+        "--compression", default=FACT_COMPRESSION, help="codec of the JSON fact, or none"
+    )
     load.set_defaults(run=_load)
 
     for name, run, purpose in (

@@ -96,6 +96,7 @@ def verified_refresh(warehouse: Warehouse, edition: Dimensions) -> DataFrame:
     """Refresh the code lists, and list the changed keys as the saved fact shows them.
 
     Within a delivery a key depends on its code alone, so only these pairs are kept to compare.
+    Codes that were saved with the default have no bound in number, and are known by their absence.
     """
     dimensions = warehouse.star.dimensions
 
@@ -105,9 +106,14 @@ def verified_refresh(warehouse: Warehouse, edition: Dimensions) -> DataFrame:
         return with_raw_codes(warehouse).selectExpr("cicid", SOURCE_FILE, stacked)
 
     code = [SOURCE_FILE, "key_column", "code"]
-    before = materialize(saved_keys("old_key").select(*code, "old_key").distinct(), "old-keys")
+    default = F.coalesce(
+        *(F.when(F.col("key_column") == each.key, each.default) for each in dimensions)
+    )
+    members = saved_keys("old_key").where(F.col("old_key") != default)
+    before = materialize(members.select(*code, "old_key").distinct(), "old-keys")
     refresh_code_lists(warehouse, edition)
-    changed = saved_keys("new_key").join(lookup_side(before), code).where("old_key != new_key")
+    both = saved_keys("new_key").join(lookup_side(before), code, "left")
+    changed = both.withColumn("old_key", F.coalesce("old_key", default)).where("old_key != new_key")
     return changed.select("cicid", SOURCE_FILE, "key_column", "old_key", "new_key")
 
 

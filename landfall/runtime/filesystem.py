@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -62,15 +63,17 @@ def visible_entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(visible, key=lambda entry: entry.name)
 
 
-def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
-    """Whether the files hold at most ``limit`` bytes; stops asking once they hold more."""
+def sizes(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """The bytes in each of the files."""
     for uri in uris:
         location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
         system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        limit -= system.getFileStatus(location).getLen()
-        if limit < 0:
-            return False
-    return True
+        yield system.getFileStatus(location).getLen()
+
+
+def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether the files hold at most ``limit`` bytes; stops asking once they hold more."""
+    return all(total <= limit for total in accumulate(sizes(spark, uris)))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -113,7 +113,7 @@ def rekey_fact(warehouse: Warehouse) -> DataFrame:
     if not changed.isEmpty():
         touched = has_values_of(changed, fact.partition_by)
         before = warehouse.fact_lines().where(touched).count()
-        fact.overwrite_partitions(rekeyed.where(touched).select(*fact.types))
+        warehouse.replace_partitions(rekeyed.where(touched))
         if (after := warehouse.fact_lines().where(touched).count()) != before:
             raise ReconciliationError(f"rekeying turned {before} rows into {after}")
 

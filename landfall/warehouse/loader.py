@@ -26,6 +26,7 @@ from landfall.operators.frames import from_dicts
 from landfall.operators.keys import COPIES, clean_rows, count_copies
 from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import run_together
+from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load_id
 
@@ -102,11 +103,13 @@ class StarLoader:
         return names
 
     def load_fact(self, names: Sequence[str] | None = None) -> None:
-        """Conform and save the fact alone, in one pass without calendar, reports or log."""
-        star = self.warehouse.star
+        """Conform and save the fact alone, without calendar, reports or log."""
+        spark, star = self.warehouse.spark, self.warehouse.star
         names = self.deliveries.names() if names is None else names
         records = clean_rows(self.deliveries.read(star.row_types, names), star.key)
-        self.warehouse.save_deliveries(conform(records, star, self.dimensions), names)
+        fact = conform(records, star, self.dimensions).select(*star.saved_types)
+        with scratch_scope(spark), bounded_tasks(spark, records):
+            self.warehouse.save_deliveries(materialize(fact, "conformed"), names)
 
     def load(
         self,
@@ -169,7 +172,8 @@ class StarLoader:
         star = self.warehouse.star
         distinct_rows = count_copies(self.deliveries.read(star.row_types, names))
         conformed = conform(distinct_rows, star, self.dimensions)
-        staged = materialize(conformed.select(*audited_columns(star), COPIES), "conformed")
+        with bounded_tasks(self.warehouse.spark, distinct_rows):
+            staged = materialize(conformed.select(*audited_columns(star), COPIES), "conformed")
         summary = staged.groupBy(SOURCE_FILE, star.calendar_date).agg(
             F.expr(f"count(`{star.key}`) AS records"),
             F.expr(f"sum({COPIES}) AS rec_read"),

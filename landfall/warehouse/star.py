@@ -2,7 +2,7 @@
 
 ::
 
-    <fact name>/<year>/<month>/<batch>/      the fact
+    <fact name>/<year>/<month>/<batch>/      the fact, as compressed JSON lines
     dates/<year>/<month>/                    the calendar
     <dimension name>/                        one folder per dimension
     reports/<report name>/<load id>/         what each load found
@@ -24,10 +24,15 @@ from landfall.model import BATCH, SOURCE_FILE, Dimension, Star
 from landfall.operators.conform import QUALITY_FIGURES, calendar_of
 from landfall.operators.dimensions import Dimensions
 from landfall.runtime import filesystem
-from landfall.warehouse.table import Table, batch_of, with_batch
+from landfall.runtime.tasks import bounded_tasks
+from landfall.warehouse.table import Table, batch_of, gather_scattered, with_batch
 
 LOAD_ID = "load_id"
 
+# JSON repeats every column's name in every row, which even a fast level of gzip takes out.
+FACT_COMPRESSION = "gzip"
+_FAST_GZIP = {"zlib.compress.level": "THREE"}
+
 LOAD_LOG_TYPES = {
     SOURCE_FILE: "string",
     LOAD_ID: "string",
@@ -54,7 +59,7 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, star: Star, compression: str = "none"
+        self, spark: SparkSession, root: str, star: Star, compression: str = FACT_COMPRESSION
     ) -> None:
         self.spark = spark
         self.root = root
@@ -63,7 +68,7 @@ class Warehouse:
             star.fact_name,
             {**star.saved_types, BATCH: "string"},
             partition_by=(*star.partition_by, BATCH),
-            options={"compression": compression},
+            options={"compression": compression, **_FAST_GZIP},
         )
         self.calendar = self.table(
             "dates",
@@ -140,17 +145,25 @@ class Warehouse:
             self.read_dimension(each).createOrReplaceTempView(each.name)
 
     def save_fact(self, rows: DataFrame, batches: Sequence[str]) -> None:
-        """Make the conformed ``rows`` the whole content of the named batches."""
+        """Make the conformed ``rows`` the whole content of the named batches.
+
+        They are scanned more than once, so they should come from a staged table.
+        """
         partition = self.fact.partition_by
-        if self.fact.exists():
+        with bounded_tasks(self.spark):
             earlier = self.fact.files().where(F.col(BATCH).isin(list(batches)))
-            if not earlier.isEmpty():
+            if self.fact.exists() and not earlier.isEmpty():
                 # A corrected batch may have left a month. Its new content there is a blank line,
                 # which no JSON reader takes for a row.
                 vacated = earlier.select(*partition).subtract(rows.select(*partition))
                 as_text = replace(self.fact, format="text")
                 as_text.overwrite_partitions(vacated.withColumn("value", F.lit("")))
-        self.fact.overwrite_partitions(rows.select(*self.fact.types))
+            self.replace_partitions(gather_scattered(rows.select(*self.fact.types), partition))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the fact's partitions that ``rows`` fall in. Each task writes what it holds."""
+        with bounded_tasks(self.spark):
+            replace(self.fact, rebalance=False).overwrite_partitions(rows.select(*self.fact.types))
 
     def save_deliveries(self, rows: DataFrame, names: Sequence[str]) -> None:
         """Make the conformed ``rows`` the whole content of the named deliveries."""

@@ -22,6 +22,9 @@ _FILE_COLUMNS = {
     "content": "binary",
 }
 
+# A task with fewer rows of a partition should not write a file of its own for them.
+MIN_ROWS_PER_FILE = 5_000
+
 
 def batch_of(delivery: str) -> str:
     """What stands for a delivery in paths. Its own name may be too long, empty or reserved."""
@@ -43,6 +46,19 @@ def has_values_of(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
     return partition.isin([name for (name,) in touched.collect()])
 
 
+def gather_scattered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """Regroup the partitions that are spread thinly over tasks, and leave all other rows in place.
+
+    Runs a job that fetches one number per large partition, so ``rows`` should be cheap to scan.
+    """
+    partition = F.xxhash64(*partition_columns)
+    files = rows.groupBy(partition.alias("partition"), F.spark_partition_id()).count()
+    sizes = files.groupBy("partition").agg(F.avg("count").alias("rows"))
+    large = sizes.where(F.col("rows") >= MIN_ROWS_PER_FILE).collect()
+    stays = partition.isin([row.partition for row in large])
+    return rows.where(stays).union(rows.where(~stays).hint("rebalance", *partition_columns))
+
+
 def require_table_folder(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
     """Refuse to overwrite a folder that holds anything but a table written by Spark."""
     expected = f"{partition_by[0]}=" if partition_by else "part-"
