@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans.load import open_loader
 from landfall.plans.maintenance import verified_refresh
+from landfall.registry import queries
 from landfall.runtime import tasks
 from landfall.runtime.session import settings
 from landfall.warehouse.table import gather_scattered
@@ -91,3 +92,9 @@ def test_a_refresh_runs_in_small_tasks_and_remembers_no_unknown_codes(spark, tmp
     assert_small_splits(writes, "i94records")
     (remembered,) = (each.path for each in writes if "old-keys" in each.path)
     assert spark.read.parquet(remembered).count() == 5
+
+
+def test_rekeyed_rows_are_written_without_being_regrouped(spark, data_dir, writes):
+    assert queries()["late_member_rekey"](spark, data_dir).count() == 1
+    _, rewrite = (each for each in writes if each.path.endswith("i94records"))
+    assert "FileScan json" in rewrite.plan and "REBALANCE" not in rewrite.plan
