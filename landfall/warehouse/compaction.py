@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,13 +11,21 @@ from pyspark.sql import functions as F
 from landfall.operators.frames import from_dicts
 from landfall.operators.joins import null_safe_join
 from landfall.runtime.scratch import materialize
+from landfall.runtime.session import run_together
+from landfall.runtime.tasks import bounded_tasks
 from landfall.warehouse.loader import ReconciliationError
 from landfall.warehouse.star import LOAD_ID, Warehouse, new_load_id
-from landfall.warehouse.table import Table
+from landfall.warehouse.table import Table, has_values_of
 
 # The fact shrinks about fifteenfold from JSON to Parquet, so this gives files of some 256 MB.
 JSON_BYTES_PER_FILE = 4 << 30
 
+# Months up to this size share one job, in which each is shuffled to a task and sorted there.
+SMALL_MONTH_JSON_BYTES = 32 << 20
+
+# The JSON in a data file. A compressed one holds about eight times its length.
+_JSON_BYTES = "if(endswith(name, '.json'), length, 8 * length)"
+
 
 def _fingerprints(table: Table, group: Sequence[str], suffix: str, *measures: Column) -> DataFrame:
     """Row count and a sum of row hashes, which compare two copies without shuffling either.
@@ -35,6 +44,30 @@ def _fingerprints(table: Table, group: Sequence[str], suffix: str, *measures: Co
     )
 
 
+def _copy_small_months(old: Table, new: Table, plan: DataFrame) -> None:
+    """Create the copy with the months in ``plan``, all in one job."""
+    month = new.partition_by
+    # Every file gets a task of its own. The window spans one row per month.
+    first_task = F.sum("_files").over(Window.orderBy(*month)) - F.col("_files")
+    plan = plan.withColumn("_first_task", first_task)
+    (total_files,) = plan.agg(F.sum("_files")).first()
+
+    rows = null_safe_join(old.read().where(has_values_of(plan, month)), plan, month)
+    task = F.col("_first_task") + F.pmod(F.xxhash64(*new.types), F.col("_files"))
+    new.create(rows.repartitionById(total_files or 1, task.cast("int")).select(*new.types))
+
+
+def _copy_large_months(old: Table, new: Table, plan: DataFrame) -> None:
+    """Add the months in ``plan`` from folder to folder, which takes neither shuffle nor sort."""
+
+    def copy(folder: str, files: int) -> None:
+        new.partition(folder).create(old.partition(folder).read().coalesce(files))
+
+    months = plan.orderBy(F.desc("_bytes")).select("_folder", "_files").collect()
+    with bounded_tasks(old.spark):
+        run_together(old.spark, (partial(copy, *month) for month in months))
+
+
 def compact_fact(
     warehouse: Warehouse,
     measures: Mapping[str, Column] | None = None,
@@ -49,23 +82,23 @@ def compact_fact(
     """
     old, month, load_id = warehouse.fact, warehouse.star.partition_by, new_load_id()
     new, edition = warehouse.compacted(load_id), warehouse.fact_edition()
-    sizes = old.files().groupBy(*month)
-    wanted = f"greatest(1, least(count(*), ceil(sum(length) / {json_bytes_per_file}))) AS _files"
-    plan = sizes.agg(F.count("*").alias("files_before"), F.expr(wanted))
-    # Every file gets a task of its own. The window spans one row per month.
-    first_task = F.sum("_files").over(Window.orderBy(*month)) - F.col("_files")
-    plan = materialize(plan.withColumn("_first_task", first_task), "file-plan")
-    (total_files,) = plan.agg(F.sum("_files")).first()
-
-    rows = null_safe_join(old.read(), plan, month)
-    task = F.col("_first_task") + F.pmod(F.xxhash64(*new.types), F.col("_files"))
-    new.create(rows.repartitionById(total_files or 1, task.cast("int")).select(*new.types))
+    months = old.files().groupBy(*month)
+    sizes = months.agg(
+        F.expr("count(*) AS files_before"),
+        F.expr(f"sum({_JSON_BYTES}) AS _bytes"),
+        F.expr(f"min(substring_index(folder, '/', {len(month)})) AS _folder"),
+    )
+    wanted = f"greatest(1, least(files_before, ceil(_bytes / {json_bytes_per_file}))) AS _files"
+    plan = materialize(sizes.selectExpr("*", wanted), "file-plan")
+    is_small = F.col("_bytes") <= SMALL_MONTH_JSON_BYTES
+    _copy_small_months(old, new, plan.where(is_small).select(*month, "_files"))
+    _copy_large_months(old, new, plan.where(~is_small))
 
     extra = (measure.alias(name) for name, measure in (measures or {}).items())
     before, after = _fingerprints(old, month, "before"), _fingerprints(new, month, "after", *extra)
     files_after = new.files().groupBy(*month).agg(F.count("*").alias("files_after"))
     comparison = null_safe_join(before, after, month, "full_outer")
-    for files in (plan.drop("_files", "_first_task"), files_after):
+    for files in (plan.select(*month, "files_before"), files_after):
         comparison = null_safe_join(comparison, files, month, "left")
     same = F.expr("rows_before <=> rows_after AND hashes_before <=> hashes_after")
     comparison = comparison.withColumns({"verified": same, "copy": F.lit(new.path)})

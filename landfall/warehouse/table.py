@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import secrets
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +93,22 @@ class Table:
         return self.scan(self.format, self.types).select(*map(quoted, self.types))
 
     def files(self) -> DataFrame:
-        """Partition values, ``name`` and ``length`` of each data file, from the listing alone."""
+        """Each data file's partition values, ``folder`` in the table, ``name`` and ``length``.
+
+        They come from the listing alone.
+        """
+        depth, listing = len(self.partition_by), self.scan("binaryFile", _FILE_COLUMNS)
+        folder = F.substring_index(F.substring_index("path", "/", -depth - 1), "/", depth)
         name = F.substring_index("path", "/", -1).alias("name")
-        return self.scan("binaryFile", _FILE_COLUMNS).select(*self.partition_by, name, "length")
+        return listing.select(*self.partition_by, folder.alias("folder"), name, "length")
+
+    def partition(self, folder: str) -> Table:
+        """A folder such as ``year=2016/month=8`` as a table, without the columns that it fixes."""
+        depth = folder.count("/") + 1
+        fixed, others = self.partition_by[:depth], self.partition_by[depth:]
+        types = {name: kind for name, kind in self.types.items() if name not in fixed}
+        path = filesystem.join(self.path, folder)
+        return replace(self, path=path, types=types, partition_by=others)
 
     def scan(self, file_format: str, types: Mapping[str, str]) -> DataFrame:
         """The table's files taken as any format, with the typed partition columns."""

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from landfall.plain_sql import plain_sql
 from landfall.plans.load import open_loader
 from landfall.plans.maintenance import verified_refresh
 from landfall.registry import queries
 from landfall.runtime import tasks
 from landfall.runtime.session import settings
+from landfall.warehouse import compaction
 from landfall.warehouse.table import gather_scattered
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import AUGUST, JANUARY, arrival, write_folder
 
 ROWS = [
@@ -98,3 +100,18 @@ def test_rekeyed_rows_are_written_without_being_regrouped(spark, data_dir, write
     assert queries()["late_member_rekey"](spark, data_dir).count() == 1
     _, rewrite = (each for each in writes if each.path.endswith("i94records"))
     assert "FileScan json" in rewrite.plan and "REBALANCE" not in rewrite.plan
+
+
+@pytest.mark.parametrize("small_bytes, large_months", [(0, 2), (5_000, 1)])
+def test_large_months_are_compacted_without_shuffle_or_sort(
+    spark, data_dir, writes, monkeypatch, small_bytes, large_months
+):
+    monkeypatch.setattr(compaction, "SMALL_MONTH_JSON_BYTES", small_bytes)
+    loader = open_loader(spark, data_dir)
+    loader.load_fact()
+    report = compaction.compact_fact(loader.warehouse).select("i94yr", "rows_after", "files_after")
+    assert rows_of(report) == [(None, 1, 1), (2016, 201, 1)]
+    plans = [each.plan for each in writes if "/i94yr=" in each.path]
+    assert len(plans) == large_months
+    assert not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert_matches_sql(loader.warehouse.read_fact(), plain_sql(queries()["star_load"]), data_dir)
