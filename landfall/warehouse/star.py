@@ -155,7 +155,7 @@ class Warehouse:
             if self.fact.exists() and not earlier.isEmpty():
                 # A corrected batch may have left a month. Its new content there is a blank line,
                 # which no JSON reader takes for a row.
-                vacated = earlier.select(*partition).subtract(rows.select(*partition))
+                vacated = earlier.select(*partition).subtract(rows.select(*partition).distinct())
                 as_text = replace(self.fact, format="text")
                 as_text.overwrite_partitions(vacated.withColumn("value", F.lit("")))
             self.replace_partitions(gather_scattered(rows.select(*self.fact.types), partition))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from landfall.runtime import tasks
 from landfall.runtime.session import settings
 from landfall.warehouse import compaction
 from landfall.warehouse.table import gather_scattered
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, data_files, rows_of
 from tests.made_up import AUGUST, JANUARY, arrival, write_folder
 
 ROWS = [
@@ -115,3 +116,25 @@ def test_large_months_are_compacted_without_shuffle_or_sort(
     assert len(plans) == large_months
     assert not any("Exchange" in plan or "Sort" in plan for plan in plans)
     assert_matches_sql(loader.warehouse.read_fact(), plain_sql(queries()["star_load"]), data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "file_reload",
+    ],
+)
+def test_the_fact_is_saved_compressed_and_in_small_tasks(spark, data_dir, out, writes, name):
+    queries()[name](spark, data_dir, str(out))
+    saved = [(out / "i94records" / file).read_bytes() for file in data_files(out / "i94records")]
+    lines = b"".join(map(gzip.decompress, saved))
+    assert lines.count(b"cicid") == len(ROWS) and sum(map(len, saved)) < len(lines) / 5
+    assert_small_splits(writes, "i94records")
+
+
+def test_a_reload_finds_vacated_months_without_joining_every_row(spark, data_dir, writes):
+    loader = open_loader(spark, data_dir)
+    loader.load_fact()
+    loader.load_fact([AUGUST])
+    (vacating,) = (each.plan for each in writes if "LeftAnti" in each.plan)
+    assert "HashAggregate" in vacating.partition("FileScan binaryFile")[2]
