@@ -16,6 +16,7 @@ from landfall.model import ddl
 from landfall.runtime import filesystem
 from landfall.runtime.scratch import scratch_folder, scratch_scope
 from landfall.runtime.session import settings
+from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.code_lists import CodeLists
 from landfall.sources.dataset import Arrivals
 from landfall.sources.deliveries import DeliveryTable
@@ -83,7 +84,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         state = {name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
-        with settings(self.spark, state):
+        with settings(self.spark, state), bounded_tasks(self.spark):
             return writer.start()
 
     def _save_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,6 +122,10 @@ def replay(
     data = watch_folder(spark, watched, CodeLists.from_tables(spark, data_dir))
     output_dir = output_dir or scratch_folder(spark, "stream")
     for drop in filesystem.visible_entries(spark, waiting):
-        filesystem.move(spark, drop.path, filesystem.join(watched, drop.name))
-        job(spark, data, output_dir).start().awaitTermination()
+        landed = filesystem.join(watched, drop.name)
+        filesystem.move(spark, drop.path, landed)
+        # A stream's shuffles do not adapt, so its state is partitioned for the size of a drop.
+        with bounded_tasks(spark, Table(spark, landed, TABLES["arrivals"], "parquet").read()):
+            query = job(spark, data, output_dir).start()
+        query.awaitTermination()
     return job(spark, data, output_dir).result()

@@ -124,6 +124,7 @@ def test_large_months_are_compacted_without_shuffle_or_sort(
         "file_reload",
         "saved_quality_read",
         "star_load",
+        "stream_star_load",
     ],
 )
 def test_the_fact_is_saved_compressed_and_in_small_tasks(spark, data_dir, out, writes, name):
@@ -140,3 +141,13 @@ def test_a_reload_finds_vacated_months_without_joining_every_row(spark, data_dir
     loader.load_fact([AUGUST])
     (vacating,) = (each.plan for each in writes if "LeftAnti" in each.plan)
     assert "HashAggregate" in vacating.partition("FileScan binaryFile")[2]
+
+
+def test_a_replay_has_more_state_partitions_for_larger_drops(spark, data_dir, out, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_BYTES", 4_000)
+    query = queries()["stream_star_load"]
+    with settings(spark, {tasks.SHUFFLE_SETTING: "1"}):
+        fact = query(spark, data_dir, str(out))
+        assert spark.conf.get(tasks.SHUFFLE_SETTING) == "1"
+    assert (out / "_checkpoint" / "state" / "0" / "1").is_dir()
+    assert_matches_sql(fact, plain_sql(query), data_dir)
