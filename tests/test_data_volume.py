@@ -129,6 +129,7 @@ def test_large_months_are_compacted_without_shuffle_or_sort(
         "calendar_integrity_check",
         "saved_month_read",
         "star_integrity_check",
+        "dimension_changes",
     ],
 )
 def test_the_fact_is_saved_compressed_and_in_small_tasks(spark, data_dir, out, writes, name):
