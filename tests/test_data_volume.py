@@ -130,6 +130,7 @@ def test_large_months_are_compacted_without_shuffle_or_sort(
         "saved_month_read",
         "star_integrity_check",
         "dimension_changes",
+        "load_restart",
     ],
 )
 def test_the_fact_is_saved_compressed_and_in_small_tasks(spark, data_dir, out, writes, name):
