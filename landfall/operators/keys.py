@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.model import SOURCE_FILE
+from landfall.operators.joins import lookup_side
+from landfall.runtime.scratch import materialize
+from landfall.runtime.tasks import tasks_for
 
 COPIES = "copies"
 
+# A key with more rows than this in one file is shared between tasks.
+HOT_KEY_ROWS = 5_000
+
 
 def clean_rows(rows: DataFrame, key: str) -> DataFrame:
     """The distinct rows that have a key.
@@ -47,3 +53,17 @@ def file_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataF
     return rows.groupBy(key, SOURCE_FILE).agg(
         F.max(F.struct(*attributes)).alias("version"), F.count("*").alias("versions")
     )
+
+
+def distinct_file_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The :func:`file_versions` of the :func:`clean_rows`, for one shuffle of whole rows.
+
+    A count of the keys alone finds the hot ones. Only their rows take a shuffle for each step.
+    """
+    rows, entry = rows.where(F.isnotnull(key)), [key, SOURCE_FILE]
+    counts = rows.groupBy(*entry).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = lookup_side(materialize(counts.select(*entry), "hot-keys"))
+    ordinary = rows.join(hot, entry, "left_anti").repartition(tasks_for(rows), *entry)
+    crowded = rows.join(hot, entry, "left_semi")
+    versions = file_versions(ordinary.distinct(), key, attributes)
+    return versions.union(file_versions(crowded.distinct(), key, attributes))

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from landfall.arrivals import COLUMNS, LAST_DEPARTURE_DAY, PORTS
 from landfall.functions.days import valid_day
 from landfall.model import BATCH, SOURCE_FILE, ddl
+from landfall.operators.keys import distinct_file_versions
 from landfall.runtime import filesystem
 from landfall.runtime.scratch import scratch_folder, scratch_scope
+from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.layers import LayeredTable
@@ -36,7 +38,7 @@ def _merge_deliveries(
     names = [name for name in wanted if name not in merged]
     if not names:
         return
-    with scratch_scope(table.spark):
+    with scratch_scope(table.spark), bounded_tasks(table.spark):
         changes = with_batch(changes_of(names))
         path, types = scratch_folder(table.spark, "changes"), dict(changes.dtypes)
         staged = Table(table.spark, path, types, "parquet", (BATCH,), rebalance=False)
@@ -74,12 +76,11 @@ def fact_upsert(
     )
 
     def entries_of(names: Sequence[str]) -> DataFrame:
-        return (
-            data.records(names)
-            .groupBy("cicid", SOURCE_FILE)
-            .agg(F.max(F.struct(*version)).alias("latest"), F.count("*").alias("versions"))
-            .withColumn("first_file", F.col(SOURCE_FILE))
-        )
+        rows = data.rows(names)
+        with bounded_tasks(spark, rows):
+            entries = distinct_file_versions(rows, "cicid", list(version))
+        entries = entries.withColumnRenamed("version", "latest")
+        return entries.withColumn("first_file", F.col(SOURCE_FILE))
 
     _merge_deliveries(table, data.deliveries, names, entries_of)
     entries = table.read().select("*", "latest.*")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from landfall.model import ddl
 from landfall.operators.frames import empty, from_dicts
 from landfall.runtime import filesystem
+from landfall.runtime.tasks import tasks_for
 from landfall.warehouse.loader import ReconciliationError
 from landfall.warehouse.table import Table
 
@@ -116,6 +117,8 @@ class LayeredTable:
         return self.spark.read.schema(ddl(types)).parquet(*folders)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
+        """A layer has each key once, so nothing would merge before the shuffle."""
         key = [name for name in self.types if name not in self.combine]
+        rows = rows.repartition(tasks_for(rows), *key)
         aggregates = {**self.combine, CHANGES: "sum"}.items()
         return rows.groupBy(*key).agg(*(F.expr(f"{how}({n}) AS {n}") for n, how in aggregates))

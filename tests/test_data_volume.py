@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from landfall.operators import keys
 from landfall.plain_sql import plain_sql
 from landfall.plans.load import open_loader
 from landfall.plans.maintenance import verified_refresh
 from landfall.registry import queries
 from landfall.runtime import tasks
+from landfall.runtime.scratch import materialize
 from landfall.runtime.session import settings
 from landfall.warehouse import compaction
 from landfall.warehouse.table import gather_scattered
@@ -157,3 +159,21 @@ def test_a_replay_has_more_state_partitions_for_larger_drops(spark, data_dir, ou
         assert spark.conf.get(tasks.SHUFFLE_SETTING) == "1"
     assert (out / "_checkpoint" / "state" / "0" / "1").is_dir()
     assert_matches_sql(fact, plain_sql(query), data_dir)
+
+
+def test_hot_and_ordinary_keys_get_the_same_versions(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 7, nullif(id % 100, 1)) AS k",
+        "nullif(id % 7, 0) AS value",
+        "if(id < 300, 'b', 'a') AS source_file",
+    )
+    rows = materialize(rows, "test")
+    expected = keys.file_versions(keys.clean_rows(rows, "k"), "k", ["value"])
+    found = keys.distinct_file_versions(rows, "k", ["value"])
+    columns = "k", "source_file", "version.value", "versions"
+    assert rows_of(found.select(*columns)) == rows_of(expected.select(*columns))
+
+
+def test_merged_layers_are_sorted_only_after_their_shuffle(spark, data_dir, writes):
+    assert plan_of(queries()["fact_upsert"](spark, data_dir)).count("Sort [") == 1
+    assert_small_splits(writes, "landfall-changes")
