@@ -116,7 +116,8 @@ def replay(
     """
     waiting, watched = scratch_folder(spark, "drops"), scratch_folder(spark, "watched")
     rows = read_table(spark, data_dir, "arrivals").withColumn("drop", F.floor(F.rand(0) * drops))
-    rows.write.partitionBy("drop").parquet(waiting)
+    with bounded_tasks(spark):
+        rows.write.partitionBy("drop").parquet(waiting)
     filesystem.make_folder(spark, watched)
 
     data = watch_folder(spark, watched, CodeLists.from_tables(spark, data_dir))

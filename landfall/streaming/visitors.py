@@ -11,6 +11,7 @@ from landfall.arrivals import LAST_DEPARTURE_DAY
 from landfall.functions.days import day_to_date, valid_day
 from landfall.model import SOURCE_FILE
 from landfall.runtime import filesystem
+from landfall.runtime.tasks import tasks_for
 from landfall.streaming.runner import StreamJob, replay
 from landfall.warehouse.layers import LayeredTable
 from landfall.warehouse.table import Table
@@ -91,7 +92,9 @@ class EntrySessions(StreamJob):
         self.sessions.overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        visitors = self.sessions.read().groupBy("admnum")
+        # A batch has each visitor once, so nothing would merge before the shuffle.
+        saved = self.sessions.read()
+        visitors = saved.repartition(tasks_for(saved), "admnum").groupBy("admnum")
         latest = visitors.agg(F.max_by("sessions", "batch").alias("sessions"))
         return latest.select("admnum", F.inline("sessions")).select(
             "admnum",

@@ -177,3 +177,13 @@ def test_hot_and_ordinary_keys_get_the_same_versions(spark):
 def test_merged_layers_are_sorted_only_after_their_shuffle(spark, data_dir, writes):
     assert plan_of(queries()["fact_upsert"](spark, data_dir)).count("Sort [") == 1
     assert_small_splits(writes, "landfall-changes")
+
+
+def test_saved_sessions_are_read_by_more_tasks_as_they_grow(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_BYTES", 2_000)
+    query = queries()["stream_entry_sessions"]
+    with settings(spark, {tasks.SHUFFLE_SETTING: "1"}):
+        sessions = query(spark, data_dir)
+        assert "Aggregate" not in plan_of(sessions).partition("Exchange")[2]
+        assert sessions.rdd.getNumPartitions() > 1
+    assert_matches_sql(sessions, plain_sql(query), data_dir)
