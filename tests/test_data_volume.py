@@ -133,6 +133,7 @@ def test_large_months_are_compacted_without_shuffle_or_sort(
         "star_integrity_check",
         "dimension_changes",
         "load_restart",
+        "new_files_load",
     ],
 )
 def test_the_fact_is_saved_compressed_and_in_small_tasks(spark, data_dir, out, writes, name):
