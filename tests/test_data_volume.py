@@ -18,6 +18,8 @@ from landfall.registry import queries
 from landfall.runtime import tasks
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import settings
+from landfall.sources.export import export_deliveries
+from landfall.sources.tables import read_table
 from landfall.warehouse import compaction
 from landfall.warehouse.table import gather_scattered
 from tests.comparison import assert_matches_sql, data_files, rows_of
@@ -188,3 +190,8 @@ def test_saved_sessions_are_read_by_more_tasks_as_they_grow(spark, data_dir, mon
         assert "Aggregate" not in plan_of(sessions).partition("Exchange")[2]
         assert sessions.rdd.getNumPartitions() > 1
     assert_matches_sql(sessions, plain_sql(query), data_dir)
+
+
+def test_deliveries_are_laid_out_in_small_tasks(spark, data_dir, out, writes):
+    export_deliveries(read_table(spark, data_dir, "arrivals"), str(out), "parquet")
+    assert_small_splits(writes, ".export-")
