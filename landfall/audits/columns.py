@@ -12,6 +12,7 @@ from landfall.operators.frames import from_dicts
 from landfall.operators.joins import splittable
 from landfall.operators.profile import value_counts
 from landfall.runtime.scratch import materialize
+from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.sources.tables import read_table
 
@@ -45,9 +46,10 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per column of all delivered rows: nulls, distinct values, lengths and the commonest value."""
-    counts = value_counts(open_arrivals(spark, source).rows(), list(COLUMNS))
-    return (
-        counts.groupBy("column_name")
+    rows = open_arrivals(spark, source).rows()
+    profile = (
+        value_counts(rows, list(COLUMNS))
+        .groupBy("column_name")
         .agg(
             F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
             F.expr("count(value) AS distinct_values"),
@@ -60,6 +62,8 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
         .drop("top")
         .fillna(0, ["null_count", "distinct_values", "top_count"])
     )
+    with bounded_tasks(spark, rows):
+        return materialize(profile, "profile")
 
 
 def _column_names(spark: SparkSession) -> DataFrame:
@@ -74,7 +78,8 @@ def delivery_drift(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_arrivals(spark, source).records()
     columns = [dimension.raw for dimension in DIMENSIONS]
-    counts = materialize(value_counts(records, columns, SOURCE_FILE), "value-counts")
+    with bounded_tasks(spark, records):
+        counts = materialize(value_counts(records, columns, SOURCE_FILE), "value-counts")
     in_order = Window.partitionBy("column_name").orderBy(SOURCE_FILE)
     neighbours = {
         "previous_file": F.lag(SOURCE_FILE).over(in_order),

@@ -195,3 +195,9 @@ def test_saved_sessions_are_read_by_more_tasks_as_they_grow(spark, data_dir, mon
 def test_deliveries_are_laid_out_in_small_tasks(spark, data_dir, out, writes):
     export_deliveries(read_table(spark, data_dir, "arrivals"), str(out), "parquet")
     assert_small_splits(writes, ".export-")
+
+
+@pytest.mark.parametrize("name", ["column_profile", "delivery_drift"])
+def test_values_are_counted_in_small_tasks(spark, data_dir, writes, name):
+    assert "_integer" not in plan_of(queries()[name](spark, data_dir))
+    assert_small_splits(writes, "landfall-")
