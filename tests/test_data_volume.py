@@ -201,3 +201,8 @@ def test_deliveries_are_laid_out_in_small_tasks(spark, data_dir, out, writes):
 def test_values_are_counted_in_small_tasks(spark, data_dir, writes, name):
     assert "_integer" not in plan_of(queries()[name](spark, data_dir))
     assert_small_splits(writes, "landfall-")
+
+
+def test_a_replay_deals_its_drops_in_small_tasks(spark, data_dir, writes):
+    queries()["stream_quality_monitor"](spark, data_dir)
+    assert_small_splits(writes, "landfall-drops")
