@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date
 
@@ -35,9 +36,14 @@ def out(tmp_path):
     return tmp_path / "star"
 
 
+def text_of(file) -> str:
+    content = file.read_bytes()
+    return (gzip.decompress(content) if file.suffix == ".gz" else content).decode("utf-8")
+
+
 def json_rows(folder):
     """What any JSON reader finds in a folder, without the help of the library."""
-    texts = ((folder / name).read_text("utf-8") for name in data_files(folder))
+    texts = (text_of(folder / name) for name in data_files(folder))
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
