@@ -23,11 +23,12 @@ from landfall.operators.conform import (
 )
 from landfall.operators.dimensions import Dimensions
 from landfall.operators.frames import from_dicts
-from landfall.operators.keys import COPIES, clean_rows, count_copies
+from landfall.operators.keys import COPIES, count_copies
 from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import run_together
 from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.deliveries import Deliveries
+from landfall.warehouse.staging import stage_distinct
 from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load_id
 
 log = logging.getLogger(__name__)
@@ -106,10 +107,9 @@ class StarLoader:
         """Conform and save the fact alone, without calendar, reports or log."""
         spark, star = self.warehouse.spark, self.warehouse.star
         names = self.deliveries.names() if names is None else names
-        records = clean_rows(self.deliveries.read(star.row_types, names), star.key)
-        fact = conform(records, star, self.dimensions).select(*star.saved_types)
-        with scratch_scope(spark), bounded_tasks(spark, records):
-            self.warehouse.save_deliveries(materialize(fact, "conformed"), names)
+        with scratch_scope(spark):
+            records = self._distinct_rows(names).where(F.isnotnull(star.key))
+            self.warehouse.save_deliveries(records, names)
 
     def load(
         self,
@@ -167,6 +167,17 @@ class StarLoader:
     def _log(self, entries: Iterable[dict]) -> None:
         self.warehouse.load_log.append(from_dicts(self.warehouse.spark, entries, LOAD_LOG_TYPES))
 
+    def _distinct_rows(self, names: Sequence[str] | None) -> DataFrame:
+        """The deliveries' distinct rows, conformed and staged, with the number of their copies.
+
+        The findings keep every raw value that conforming replaces, so rows are equal afterwards
+        only if they were delivered equal.
+        """
+        star = self.warehouse.star
+        conformed = conform(self.deliveries.read(star.row_types, names), star, self.dimensions)
+        audited = conformed.select(*audited_columns(star))
+        return stage_distinct(audited, [star.key, SOURCE_FILE], "conformed")
+
     def _stage(self, names: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
         """The conformed records, and per delivery and date all counts that the load reports."""
         star = self.warehouse.star
