@@ -23,10 +23,9 @@ from landfall.operators.conform import (
 )
 from landfall.operators.dimensions import Dimensions
 from landfall.operators.frames import from_dicts
-from landfall.operators.keys import COPIES, count_copies
+from landfall.operators.keys import COPIES
 from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import run_together
-from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.staging import stage_distinct
 from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load_id
@@ -180,11 +179,7 @@ class StarLoader:
 
     def _stage(self, names: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
         """The conformed records, and per delivery and date all counts that the load reports."""
-        star = self.warehouse.star
-        distinct_rows = count_copies(self.deliveries.read(star.row_types, names))
-        conformed = conform(distinct_rows, star, self.dimensions)
-        with bounded_tasks(self.warehouse.spark, distinct_rows):
-            staged = materialize(conformed.select(*audited_columns(star), COPIES), "conformed")
+        star, staged = self.warehouse.star, self._distinct_rows(names)
         summary = staged.groupBy(SOURCE_FILE, star.calendar_date).agg(
             F.expr(f"count(`{star.key}`) AS records"),
             F.expr(f"sum({COPIES}) AS rec_read"),

@@ -17,6 +17,7 @@ from tests.made_up import arrival, write_folder
 
 LOADS = [
     "late_member_rekey",
+    "star_load",
 ]
 
 
