@@ -31,6 +31,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def watch_folder(
     spark: SparkSession,
@@ -116,7 +118,8 @@ def replay(
     """
     waiting, watched = scratch_folder(spark, "drops"), scratch_folder(spark, "watched")
     rows = read_table(spark, data_dir, "arrivals").withColumn("drop", F.floor(F.rand(0) * drops))
-    with bounded_tasks(spark):
+    # With a file open for each drop, no task sorts its rows, however large a row group it reads.
+    with bounded_tasks(spark), settings(spark, {OPEN_FILES_SETTING: str(drops + 1)}):
         rows.write.partitionBy("drop").parquet(waiting)
     filesystem.make_folder(spark, watched)
 

@@ -206,3 +206,20 @@ def test_values_are_counted_in_small_tasks(spark, data_dir, writes, name):
 def test_a_replay_deals_its_drops_in_small_tasks(spark, data_dir, writes):
     queries()["stream_quality_monitor"](spark, data_dir)
     assert_small_splits(writes, "landfall-drops")
+
+
+def test_a_replay_deals_its_drops_without_sorting(spark, data_dir, monkeypatch):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if "landfall-drops" in path:
+            open_files.append(int(spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    query = queries()["stream_quality_monitor"]
+    assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+    # Spark sorts the rest of a task's rows as soon as it has opened as many files as it may.
+    assert min(open_files) > 3
+    assert spark.conf.get(setting) == before
