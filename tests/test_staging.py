@@ -21,6 +21,7 @@ LOADS = [
     "star_load",
     "completeness_report",
     "calendar_integrity_check",
+    "saved_month_read",
 ]
 
 
