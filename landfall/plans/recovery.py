@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from landfall.model import SOURCE_FILE
 from landfall.plans.load import PEAK_DELIVERY, open_loader
-from landfall.runtime.scratch import scratch_folder
+from landfall.runtime.scratch import materialize, scratch_folder
+from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.dataset import Source, open_arrivals
 from landfall.sources.deliveries import DeliveriesBefore
 from landfall.warehouse.star import Warehouse
@@ -47,16 +48,16 @@ def load_restart(spark: SparkSession, source: Source, output_dir: str | None = N
 
     second = open_loader(spark, source, first.warehouse.root)
     second.load_pending()
-    return (
-        second.warehouse.read_fact()
-        .groupBy(SOURCE_FILE, "i94yr", "i94mon")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("cicid").alias("record_ids"),
-            F.min("arr_date").alias("first_arrival"),
-            F.max("arr_date").alias("last_arrival"),
-        )
+    fact = second.warehouse.read_fact()
+    months = fact.groupBy(SOURCE_FILE, "i94yr", "i94mon").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("cicid").alias("record_ids"),
+        F.min("arr_date").alias("first_arrival"),
+        F.max("arr_date").alias("last_arrival"),
     )
+    # A task holds every id that it reads, and a default split of the compressed fact has millions.
+    with bounded_tasks(spark, fact):
+        return materialize(months, "months")
 
 
 def new_files_load(

@@ -208,6 +208,11 @@ def test_a_replay_deals_its_drops_in_small_tasks(spark, data_dir, writes):
     assert_small_splits(writes, "landfall-drops")
 
 
+def test_a_restart_counts_its_ids_in_small_tasks(spark, data_dir, writes):
+    assert "cicid" not in plan_of(queries()["load_restart"](spark, data_dir))
+    assert_small_splits(writes, "landfall-months")
+
+
 def test_a_replay_deals_its_drops_without_sorting(spark, data_dir, monkeypatch):
     setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
     before, write = spark.conf.get(setting), DataFrameWriter.parquet

@@ -24,6 +24,7 @@ LOADS = [
     "saved_month_read",
     "star_integrity_check",
     "dimension_changes",
+    "load_restart",
 ]
 
 
