@@ -25,6 +25,7 @@ LOADS = [
     "star_integrity_check",
     "dimension_changes",
     "load_restart",
+    "new_files_load",
 ]
 
 
