@@ -2,22 +2,25 @@
 
 A context is at most eight bytes, which are its key, so no two contexts share a count. Their number
 has no bound, so the counts stay a table. Tasks hold only the most frequent contexts, and each batch
-of rows is joined to the others that it needs.
+of rows is joined to the others that it needs. A batch of texts asks only for the bytes that it has
+after each context, not for all that ever followed.
 
 Texts fall into folds by their coded bytes, so copies share a fold. Counts are kept by fold, and to
 those of the other folds a training text is unseen.
 
 Inside tasks, counts are a matrix with a column for each entry. Its rows are the key, the context's
 number, the byte that followed, and the count in each fold. Between tasks they travel compressed, in
-pages whose number grows with the corpus. A hash only picks the page.
+pages whose number grows with the corpus. A hash only picks the page. The pages of a table are
+ordered by key, context and byte.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import islice, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,38 +30,52 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import offsets_of, per_partition, runs_of, scramble, word_lists
+from landfall.llm.texts import GOLDEN, offsets_of, per_partition, runs_of, scramble, word_lists
 from landfall.runtime.scratch import materialize
 
 END = b"\n"
 BLOCK = 256
 BLOCKS_AT_ONCE = 64
+PAIRS_AT_ONCE = 1 << 13
 
 FOLDS = 4
 KEY, CONTEXT, SYMBOL, COUNTS = 0, 1, 2, slice(3, None)
 PAGES = "page bigint, entries binary"
 
 # These bound the memory of a Python worker, and affect no count.
-SLICES_PER_COUNT = 9
 BATCH_BYTES = 1 << 22
-BATCH_EVENTS = 1 << 18
+PAGE_EVENTS = 1 << 17
+QUESTION_BYTES = 1 << 22
+SLOT_BITS = 21
+
+# From a context's number and its counts of zeros and of ones, by bit and pair, some numbers with a
+# column for each pair. A column takes a multiple of eight bytes.
+Digest = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
+
+def coded_texts(texts: pa.Array) -> list[bytes]:
+    """The words of each text, with A-Z in lower case and one space between them."""
+    joined = pc.binary_join(word_lists(pc.ascii_lower(texts)), pa.scalar(" ", texts.type))
+    return joined.fill_null("").cast(pa.large_binary()).to_pylist()
+
+
+def _filled(coded: bytes) -> bytes:
+    return coded.ljust(-(-(len(coded) + len(END) + 8) // BLOCK) * BLOCK, END)
 
 
 class Blocks:
-    """The coded bytes of a slice of texts, in rows of ``BLOCK`` bytes that no two texts share.
+    """The bytes of some :func:`coded_texts`, in rows of ``BLOCK`` bytes that no two texts share.
 
     ``histories`` holds for each byte the eight before it, the latest lowest. Filling between the
     texts is ``END``, so no history reaches into another text.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
-        joined = pc.binary_join(word_lists(pc.ascii_lower(texts)), pa.scalar(" ", texts.type))
-        joined = joined.fill_null("").cast(pa.large_binary())
-        self.n_bytes = pc.binary_length(joined).to_numpy() + len(END)
-        self.counts = -(-(self.n_bytes + 8) // BLOCK)
+    def __init__(self, coded: list[bytes]) -> None:
+        filled = list(map(_filled, coded))
+        self.n_bytes = np.fromiter(map(len, coded), np.int64) + len(END)
+        self.counts = np.fromiter(map(len, filled), np.int64) // BLOCK
         self.firsts = offsets_of(self.counts)[:-1]
 
-        filled = (text.ljust(n * BLOCK, END) for text, n in zip(joined.to_pylist(), self.counts))
         data, shape = b"".join([END * 8, *filled]), (self.counts.sum(), BLOCK)
         self.symbols = np.frombuffer(data, np.uint8)[8:].reshape(shape)
         self.histories = np.ndarray(shape, ">u8", data, strides=(BLOCK, 1))
@@ -66,52 +83,129 @@ class Blocks:
         self.is_coded = np.arange(BLOCK) < (ends - np.arange(len(ends)) * BLOCK)[:, None]
 
 
+def steps(length: int, size: int = BLOCK * BLOCKS_AT_ONCE) -> Iterator[slice]:
+    """Consecutive slices, by default so short that work on them stays in the processor's cache."""
+    return (slice(start, min(start + size, length)) for start in range(0, length, size))
+
+
+def _spans(offsets: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """All positions in the chosen ``runs``, which begin at their ``offsets``."""
+    ends = offsets.take(runs + 1)
+    sizes = ends - offsets.take(runs)
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Sorts ``values`` in place."""
+    values.sort()
+    return values.take(runs_of(values)[0])
+
+
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and the position of each value among them."""
     coded = pa.array(values).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
 
-def _distinct_pairs(keys: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys and bytes of the distinct pairs, and the position of each pair among them."""
-    keys, codes = _distinct(keys)
-    pairs, codes = _distinct(codes.astype(np.int64) << 8 | symbols)
-    return keys[pairs >> 8], (pairs & 255).astype(np.int16), codes
+def distinct_pairs(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys and 16-bit tags of the distinct pairs, and the position of each pair among them.
+
+    One pair wins each slot of a bounded table. A key has another slot with each tag, so equal keys
+    in a slot are equal pairs. Only the pairs that lost their slot need a growing hash table.
+    """
+    bits = min(max(len(keys).bit_length() + 1, 16), SLOT_BITS)
+    slots, codes = np.full(1 << bits, -1, np.int32), np.empty(len(keys), np.int32)
+    for some in steps(len(keys)):
+        hashes = scramble(keys[some].view(np.uint64)) * GOLDEN >> np.uint64(64 - bits)
+        codes[some] = claimed = hashes.view(np.int64) ^ tags[some]
+        slots[claimed] = np.arange(some.start, some.stop, dtype=np.int32)
+    taken = np.flatnonzero(slots >= 0)
+    winners = slots.take(taken)
+    slots[taken] = np.arange(len(taken), dtype=np.int32)
+
+    won, has_lost = keys.take(winners), np.empty(len(keys), bool)
+    for some in steps(len(keys)):
+        codes[some] = slots.take(codes[some])
+        has_lost[some] = won.take(codes[some]) != keys[some]
+    losers = np.flatnonzero(has_lost)
+    lost, places = _distinct(keys.take(losers))
+    pairs, places = _distinct(places.astype(np.int64) << 16 | tags.take(losers))
+    codes[losers] = places + len(won)
+    tags = np.append(tags.take(winners), (pairs & 0xFFFF).astype(tags.dtype))
+    return np.append(won, lost.take(pairs >> 16)), tags, codes
+
+
+def _tags(entries: np.ndarray) -> np.ndarray:
+    return (entries[CONTEXT] << 8 | entries[SYMBOL]).astype(np.uint16)
 
 
 def _summed(entries: np.ndarray) -> np.ndarray:
     """One entry for each key, context and byte."""
-    keys = _distinct(entries[KEY])[1].astype(np.int64)
-    cells, codes = _distinct(entries[CONTEXT] << 40 | keys << 8 | entries[SYMBOL])
-    sums = np.zeros((len(entries), len(cells)), np.int64)
-    for row in KEY, CONTEXT, SYMBOL:
-        sums[row, codes] = entries[row]
+    keys, tags, codes = distinct_pairs(entries[KEY], _tags(entries))
+    sums, codes = np.zeros((len(entries), len(keys)), np.int64), codes.astype(np.intp)
+    sums[KEY], sums[CONTEXT], sums[SYMBOL] = keys, tags >> 8, tags & 255
     for total, counts in zip(sums[COUNTS], entries[COUNTS]):
         np.add.at(total, codes, counts)
     return sums
 
 
+def _ordered(entries: np.ndarray) -> np.ndarray:
+    return entries.take(np.lexsort([_tags(entries), entries[KEY]]), axis=1)
+
+
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same entries, in matrices of mostly ``PAGE_EVENTS`` or more and at most twice as many."""
+    held, size = [], 0
+    for part in parts:
+        for some in steps(part.shape[1], PAGE_EVENTS):
+            held.append(part[:, some])
+            size += some.stop - some.start
+            if size >= PAGE_EVENTS:
+                whole, held, size = np.hstack(held), [], 0
+                yield whole
+    if held:
+        yield np.hstack(held)
+
+
+def _planes(entries: np.ndarray) -> np.ndarray:
+    return entries.view(np.uint8).reshape(*entries.shape, 8).swapaxes(1, 2)
+
+
 def _compress(entries: np.ndarray) -> bytes:
-    """Keys as differences, and numbers byte plane by byte plane, as most planes are empty."""
+    """Keys as differences, and numbers byte plane by byte plane, without the many empty planes."""
     entries = entries.copy()
-    entries[KEY] = np.diff(entries[KEY], prepend=0)
-    planes = entries.view(np.uint8).reshape(*entries.shape, 8).swapaxes(1, 2)
-    return bytes([len(entries)]) + zstandard.compress(planes.tobytes(), 1)
+    entries[KEY, 1:] -= entries[KEY, :-1]
+    is_used = np.bitwise_or.reduce(entries, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    is_used[KEY, 0] = True
+    parts = [bytes([len(entries)]), np.packbits(is_used).tobytes()]
+    planes = np.ascontiguousarray(_planes(entries)[is_used])
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    for plane in planes:
+        # Planes differ in their bytes, and each block has a code of its own.
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def _expand(packed: pa.BinaryScalar) -> np.ndarray:
-    packed = packed.as_py()
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    entries = np.stack(list(planes.swapaxes(0, 1)), axis=2).view(np.int64)[..., 0]
-    entries[KEY] = np.cumsum(entries[KEY])
+    packed = np.frombuffer(packed.as_buffer(), np.uint8)
+    rows = int(packed[0])
+    is_used = np.unpackbits(packed[1 : rows + 1]).view(bool).reshape(rows, 8)
+    planes = np.frombuffer(zstandard.decompress(packed[rows + 1 :]), np.uint8)
+    planes = planes.reshape(np.count_nonzero(is_used), -1)
+    entries = np.zeros((rows, planes.shape[1]), np.int64)
+    _planes(entries)[is_used] = planes
+    np.cumsum(entries[KEY], out=entries[KEY])
     return entries
 
 
+def _homes(keys: np.ndarray, pages: int) -> np.ndarray:
+    return (scramble(keys.view(np.uint64)) % np.uint64(pages)).astype(np.min_scalar_type(pages))
+
+
 def _deal(entries: np.ndarray, keys: np.ndarray, pages: int) -> pa.RecordBatch:
-    """``PAGES`` of the entries, where those with equal ``keys`` meet."""
-    homes = (scramble(keys.view(np.uint64)) % np.uint64(pages)).astype(np.min_scalar_type(pages))
-    order = np.argsort(entries[KEY])
-    order = order[np.argsort(homes[order], kind="stable")]
+    """``PAGES`` of the entries in their given order, where those with equal ``keys`` meet."""
+    homes = _homes(keys, pages)
+    order = np.argsort(homes, kind="stable")
     starts, sizes = runs_of(homes[order])
     parts = [_compress(entries.take(order[a : a + n], axis=1)) for a, n in zip(starts, sizes)]
     numbers = homes[order[starts]].astype(np.int64)
@@ -119,12 +213,18 @@ def _deal(entries: np.ndarray, keys: np.ndarray, pages: int) -> pa.RecordBatch:
 
 
 def _add_pages(pages: DataFrame, purpose: str) -> DataFrame:
+    """A table of the summed ``PAGES``, each with the ``size`` of its entries."""
+
     def add(parts: pa.Table) -> pa.Table:
-        entries = _summed(np.hstack([_expand(part) for part in parts["entries"]]))
-        packed = _compress(entries.take(np.argsort(entries[KEY]), axis=1))
-        return pa.table({"page": parts["page"][:1], "entries": [packed]})
+        entries = np.zeros((COUNTS.start + FOLDS, 0), np.int64)
+        for more in _gathered(map(_expand, parts["entries"])):
+            entries = np.hstack([entries, more])
+            entries = _summed(entries)
+        entries = _ordered(entries)
+        page = {"entries": [_compress(entries)], "size": [entries.shape[1]]}
+        return pa.table({"page": parts["page"][:1], **page})
 
-    return materialize(pages.groupBy("page").applyInArrow(add, PAGES), purpose)
+    return materialize(pages.groupBy("page").applyInArrow(add, f"{PAGES}, size bigint"), purpose)
 
 
 def _entries_of(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -159,6 +259,14 @@ def unpack(packed: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_py(), options=options).read_all()
 
 
+def _up_to_last_space(histories: np.ndarray) -> np.ndarray:
+    """A mask of each history's bytes back to its latest space, or of all eight."""
+    ones = np.uint64(0x0101010101010101)
+    spaces = histories ^ ones * np.uint64(ord(" "))
+    spaces = (spaces - ones) & ~spaces & ones << np.uint64(7)
+    return spaces ^ (spaces - np.uint64(1))
+
+
 @dataclass(frozen=True)
 class Contexts:
     """The last ``orders`` bytes and the word so far.
@@ -177,25 +285,42 @@ class Contexts:
 
     def keys(self, histories: np.ndarray) -> list[np.ndarray]:
         """Per context, the bytes of each history that belong to it."""
-        histories, ones = histories.astype(np.uint64), np.uint64(0x0101010101010101)
-        spaces = histories ^ ones * np.uint64(ord(" "))
-        spaces = (spaces - ones) & ~spaces & ones << np.uint64(7)
-        up_to_last_space = spaces ^ (spaces - np.uint64(1))
-        masks = *(np.uint64(256**order - 1) for order in self.orders), up_to_last_space
+        histories = histories.view(np.uint64)
+        masks = *(np.uint64(256**order - 1) for order in self.orders), _up_to_last_space(histories)
         return [(histories & mask).view(np.int64) for mask in masks]
 
     def longest(self, blocks: Blocks) -> np.ndarray:
         """For each coded byte, the key of its longest context."""
-        longest = [np.zeros(0, np.int64)]
-        for start in range(0, len(blocks.symbols), BLOCKS_AT_ONCE):
-            rows = slice(start, start + BLOCKS_AT_ONCE)
-            keys = np.bitwise_or.reduce(self.keys(blocks.histories[rows]))
-            longest.append(keys[blocks.is_coded[rows]])
-        return np.concatenate(longest)
+        longest, done = np.empty(blocks.n_bytes.sum(), np.uint64), 0
+        highest_order = np.uint64(256 ** max(self.orders, default=0) - 1)
+        for rows in steps(len(blocks.symbols), BLOCKS_AT_ONCE):
+            keys = blocks.histories[rows].astype(np.uint64)[blocks.is_coded[rows]]
+            longest[done : done + len(keys)] = keys & (_up_to_last_space(keys) | highest_order)
+            done += len(keys)
+        return longest.view(np.int64)
 
     def events(self, blocks: Blocks) -> tuple[np.ndarray, ...]:
         """The keys and bytes of the distinct events, and the event of each coded byte."""
-        return _distinct_pairs(self.longest(blocks), blocks.symbols[blocks.is_coded])
+        return distinct_pairs(self.longest(blocks), blocks.symbols[blocks.is_coded])
+
+    def tallies(self, blocks: Blocks) -> Iterator[np.ndarray]:
+        """Matrices of the keys, bytes and counts of the distinct events.
+
+        An event has nine bytes. Those that share the oldest, mostly 0, are sorted by the others.
+        """
+        events = self.longest(blocks).view(np.uint64)
+        is_long = events >= np.uint64(1 << 56)
+        oldest = (events[is_long] >> np.uint64(56)).astype(np.uint8)
+        events <<= np.uint64(8)
+        events |= blocks.symbols[blocks.is_coded]
+        events, long = events[~is_long], events[is_long].take(np.argsort(oldest, kind="stable"))
+        groups = events, *np.split(long, np.cumsum(np.bincount(oldest))[1:-1])
+        for byte, group in enumerate(groups):
+            group.sort()
+            starts, sizes = runs_of(group)
+            found = group.take(starts)
+            keys = found >> np.uint64(8) | np.uint64(byte << 56)
+            yield np.vstack([keys.view(np.int64), found.view(np.int64) & 255, sizes])
 
 
 @dataclass(frozen=True)
@@ -212,70 +337,162 @@ class Events:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
         pages, highest = size // BATCH_BYTES + 1, np.argmax([*contexts.orders, 0.5])
 
-        def count_slice(texts: pa.Array) -> np.ndarray:
-            blocks = Blocks(texts)
-            keys, symbols, codes = contexts.events(blocks)
-            spans = pairwise(offsets_of(blocks.counts))
-            folds = [xxhash.xxh3_64_intdigest(blocks.symbols[a:b]) % FOLDS for a, b in spans]
-            cells = np.repeat(np.array(folds, np.int64) * len(keys), blocks.n_bytes) + codes
-            counts = np.bincount(cells, minlength=FOLDS * len(keys)).reshape(FOLDS, len(keys))
-            return np.vstack([keys, np.zeros_like(keys), symbols, counts])
-
-        def added_up(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-            while some := list(islice(parts, math.isqrt(SLICES_PER_COUNT))):
-                some = np.hstack(some)
-                some = _summed(some)
-                yield some
+        def count_fold(coded: list[bytes], fold: int) -> pa.RecordBatch:
+            tallies = np.hstack(list(contexts.tallies(Blocks(coded))))
+            endings = contexts.keys(tallies[KEY])[highest]
+            entries = np.zeros((COUNTS.start + FOLDS, len(endings)), np.int64)
+            entries[[KEY, SYMBOL, COUNTS.start + fold]] = tallies
+            return _deal(entries, endings, pages)
 
         def count_partition(parts: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
-            for entries in added_up(added_up(map(count_slice, parts))):
-                yield _deal(entries, contexts.keys(entries[KEY])[highest], pages)
+            waiting, sizes = defaultdict(list), Counter()
+            for coded in chain.from_iterable(map(coded_texts, parts)):
+                filled = _filled(coded)
+                fold = xxhash.xxh3_64_intdigest(filled) % FOLDS
+                waiting[fold].append(coded)
+                sizes[fold] += len(filled)
+                if sizes[fold] >= BATCH_BYTES:
+                    del sizes[fold]
+                    yield count_fold(waiting.pop(fold), fold)
+            yield from (count_fold(coded, fold) for fold, coded in waiting.items())
 
         table = _add_pages(per_partition(count_partition, PAGES, docs, text), "events")
         return cls(contexts, table, pages)
 
 
 class Followers:
-    """The counts of the bytes after some keys of one context, as a task holds them."""
+    """The counts of the bytes after some keys of one context, as a task holds them.
+
+    The entries of a key must come together, in the order of their bytes.
+    """
 
     def __init__(self, entries: np.ndarray) -> None:
-        keys, codes = _distinct(entries[KEY])
-        cells = codes.astype(np.int64) << 8 | entries[SYMBOL]
-        order = np.argsort(cells)
-        self.keys, self.cells = pa.array(keys), cells[order]
-        self.running = [offsets_of(counts[order]) for counts in entries[COUNTS]]
+        starts, sizes = runs_of(entries[KEY])
+        self.keys, self.offsets = pa.array(entries[KEY].take(starts)), offsets_of(sizes)
+        self.cells = np.repeat(np.arange(len(starts)) << 8, sizes) | entries[SYMBOL]
+        self.counts = entries[COUNTS].copy()
+
+    def _around(self, asked: np.ndarray, without_fold: int | None) -> tuple[np.ndarray, ...]:
+        """All cells of the ``asked`` keys, their counts, and where the asked cells are among them.
+
+        These must be in order. Those that were never seen are added with no count.
+        """
+        places = (asked >> 8).take(runs_of(asked >> 8)[0])
+        found = _spans(self.offsets, places[places < len(self.keys)])
+        cells = self.cells.take(found)
+        counts = sum(own.take(found) for n, own in enumerate(self.counts) if n != without_fold)
+        at = np.searchsorted(cells, asked)
+        is_new = np.append(cells, -1).take(at) != asked
+        cells = np.insert(cells, at[is_new], asked[is_new])
+        return cells, np.insert(counts, at[is_new], 0), at + np.cumsum(is_new) - is_new
 
     def bit_counts(
         self, keys: np.ndarray, symbols: np.ndarray, without_fold: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often a 0 and a 1 followed a key and the earlier bits of a byte.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """How often a 0 and a 1 followed a key and the earlier bits of a byte, for distinct pairs.
 
-        Both are given per bit and distinct pair, followed by the position of each pair among these.
+        Each step gives the positions of some pairs, and both counts per bit and pair.
         """
         places = pc.index_in(keys, self.keys).fill_null(len(self.keys)).to_numpy()
-        cells, codes = np.unique(places.astype(np.int64) << 8 | symbols, return_inverse=True)
-        running = sum(sums for fold, sums in enumerate(self.running) if fold != without_fold)
+        wanted = places.astype(np.int64) << 8 | symbols
+        order = np.argsort(wanted)
+        for some in steps(len(order), PAIRS_AT_ONCE):
+            asked = wanted.take(order[some])
+            cells, counts, at = self._around(asked, without_fold)
+            running, changes = offsets_of(counts), np.full(len(cells) + 1, 256, np.int16)
+            changes[1:-1] = np.minimum(cells[1:] ^ cells[:-1], 256)
+
+            # Row n counts the bytes that begin with the same n bits. These are a run of cells.
+            alike = np.empty((9, len(asked)), np.int64)
+            for n, totals in enumerate(alike):
+                begins = changes >= 256 >> n
+                bounds = running.take(np.flatnonzero(begins))
+                runs = np.cumsum(begins).take(at)
+                np.subtract(bounds.take(runs), bounds.take(runs - 1), out=totals)
+            is_one = np.unpackbits(asked.astype(np.uint8)[None], axis=0).view(bool)
+            same, other = alike[1:].astype(np.float32), (alike[:-1] - alike[1:]).astype(np.float32)
+            yield order[some], np.where(is_one, other, same), np.where(is_one, same, other)
+
+
+def _entry_totals(entries: np.ndarray) -> np.ndarray:
+    return entries[COUNTS].sum(axis=0)
 
-        def below(bounds: np.ndarray) -> np.ndarray:
-            return running[np.searchsorted(self.cells, bounds)]
 
-        zeros, ones = np.empty((2, 8, len(cells)), np.float32)
-        low, high = below(cells & ~255), below((cells | 255) + 1)
-        for place, shift in enumerate(range(7, -1, -1)):
-            middle, is_one = below((cells >> shift | 1) << shift), cells & 1 << shift > 0
-            zeros[place], ones[place] = middle - low, high - middle
-            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-        return zeros, ones, codes
+def _key_totals(entries: np.ndarray) -> np.ndarray:
+    """For each entry of a page, the total of its key."""
+    codes = distinct_pairs(entries[KEY], entries[CONTEXT])[2]
+    return np.bincount(codes, _entry_totals(entries))[codes]
 
 
-def _magnitudes(entries: np.ndarray) -> np.ndarray:
-    """For each entry of a page, the class of its key's total. There are a few hundred at most."""
-    codes = _distinct(entries[CONTEXT] << 32 | _distinct(entries[KEY])[1])[1]
-    return (np.log2(np.bincount(codes, entries[COUNTS].sum(axis=0))) * 4).astype(np.int64)[codes]
+def _by_context(entries: np.ndarray, contexts: Contexts) -> Iterator[np.ndarray]:
+    return (entries.compress(entries[CONTEXT] == n, axis=1) for n in range(len(contexts)))
 
 
-def _without_folds(entries: np.ndarray) -> np.ndarray:
-    return np.vstack([entries[: COUNTS.start], entries[COUNTS].sum(axis=0)])
+def _followers_of_page(entries: np.ndarray, contexts: Contexts) -> list[Followers]:
+    without_folds = np.vstack([entries[: COUNTS.start], _entry_totals(entries)])
+    return list(map(Followers, _by_context(without_folds, contexts)))
+
+
+def _whole_counts(context: int, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.vstack([zeros, ones])
+
+
+def _as_words(digests: np.ndarray) -> np.ndarray:
+    """The bytes of each column, as a column of 64-bit numbers."""
+    return np.stack(list(digests), axis=1).view(np.int64).T
+
+
+def _digests(followers: list[Followers], pairs: np.ndarray, digest: Digest) -> np.ndarray:
+    """The words of the ``digest`` for each of some distinct entries, even if it was never seen."""
+    width = len(_as_words(digest(0, *np.zeros((2, 8, 1), np.float32))))
+    words = np.empty((width, pairs.shape[1]), np.int64)
+    for context, own in enumerate(followers):
+        places = np.flatnonzero(pairs[CONTEXT] == context)
+        for some, *counts in own.bit_counts(pairs[KEY].take(places), pairs[SYMBOL].take(places)):
+            words[:, places.take(some)] = _as_words(digest(context, *counts))
+    return words
+
+
+@dataclass(frozen=True)
+class Predictions:
+    """What one context says about the pairs of key and byte in one batch of texts.
+
+    ``held`` are the entries of the most frequent pairs, with the words of a digest for counts.
+    ``answers`` are these words for all other pairs, in the order of :meth:`rare`.
+    """
+
+    context: int
+    pages: int
+    held: np.ndarray
+    answers: np.ndarray | None = None
+    is_digested: bool = False
+
+    def rare(self, keys: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs that are not held, as entries in the order of page, key and byte.
+
+        They come with the position of each given pair among the held ones followed by these.
+        """
+        held, symbols = self.held.shape[1], np.append(self.held[SYMBOL], symbols).astype(np.uint8)
+        keys, symbols, codes = distinct_pairs(np.append(self.held[KEY], keys), symbols)
+        places = np.full(len(keys), -1, np.int32)
+        places[codes[:held]] = np.arange(held)
+        rare = np.flatnonzero(places < 0)
+        keys, symbols = keys.take(rare), symbols.take(rare)
+        order = np.lexsort([symbols, keys, _homes(keys, self.pages)])
+        places[rare.take(order)] = np.arange(held, held + len(rare))
+        entries = keys.take(order), np.full(len(rare), self.context), symbols.take(order)
+        return np.vstack(entries), places.take(codes[held:])
+
+    def look_up(self, keys: np.ndarray, symbols: np.ndarray, digest: Digest) -> np.ndarray:
+        """The words of the ``digest`` for each pair. All pairs of the batch must come at once."""
+        rare, places = self.rare(keys, symbols)
+        if rare.shape[1] != self.answers.shape[1]:
+            raise ValueError("these predictions were fetched for other texts")
+        words = np.hstack([self.held[COUNTS], self.answers])
+        if not self.is_digested:
+            counts = words.T.copy().view(np.float32).T
+            words = _as_words(digest(self.context, counts[:8], counts[8:]))
+        return words.take(places, axis=1)
 
 
 @dataclass(frozen=True)
@@ -292,15 +509,18 @@ class ContextCounts:
 
     @classmethod
     def of(cls, events: Events) -> ContextCounts:
-        contexts, pages = events.contexts, events.pages
+        size = events.table.agg(F.sum("size")).first()[0] or 0
+        # A page must hold its own entries, and its share of what all texts ask.
+        contexts, pages = events.contexts, max(size // PAGE_EVENTS, events.pages // 4) + 1
 
         def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entries in _entries_of(batches):
+            for entries in _gathered(_entries_of(batches)):
                 sums = []
                 for context, keys in enumerate(contexts.keys(entries[KEY])):
                     entries[KEY], entries[CONTEXT] = keys, context
                     sums.append(_summed(entries))
                 sums = np.hstack(sums)
+                sums = sums.take(np.argsort(sums[KEY]), axis=1)
                 yield _deal(sums, sums[KEY], pages)
 
         table = _add_pages(events.table.mapInArrow(by_context, PAGES), "contexts")
@@ -308,100 +528,172 @@ class ContextCounts:
 
     def holding(self, max_frequent: int) -> ContextCounts:
         """The same counts, of which tasks hold whole classes of keys while their entries fit."""
+        chosen = self._most_frequent(max_frequent, _key_totals, lambda _, chosen: chosen)
+        return replace(self, frequent=np.hstack([self.frequent[:, :0], *map(_expand, chosen)]))
+
+    def _most_frequent(self, most: int, totals: Callable, describe: Callable) -> pa.ChunkedArray:
+        """Whole classes of the entries with the highest ``totals``, at ``most`` so many.
+
+        They are returned compressed, as ``describe`` makes them from a page and its chosen entries.
+        """
+
+        def levels_of(entries: np.ndarray) -> np.ndarray:
+            """There are a few hundred at most."""
+            return (np.log2(totals(entries)) * 4).astype(np.int64)
 
         def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entries in _entries_of(batches):
-                levels, sizes = np.unique(_magnitudes(entries), return_counts=True)
+                levels, sizes = np.unique(levels_of(entries), return_counts=True)
                 yield pa.record_batch({"level": levels, "size": sizes})
 
         classes = self.table.mapInArrow(sizes, "level bigint, size bigint").groupBy("level")
         held, lowest = 0, math.inf
         for level, size in sorted(classes.sum("size").collect(), reverse=True):
             held += size
-            lowest = level if held <= max_frequent else lowest
+            lowest = level if held <= most else lowest
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entries in _entries_of(batches):
-                entries = entries.compress(_magnitudes(entries) >= lowest, axis=1)
-                yield _deal(entries, entries[KEY], 1)
+                chosen = describe(entries, entries.compress(levels_of(entries) >= lowest, axis=1))
+                yield _deal(chosen, chosen[KEY], 1)
 
-        chosen = self.table.mapInArrow(choose, PAGES).toArrow()["entries"]
-        return replace(self, frequent=np.hstack([self.frequent[:, :0], *map(_expand, chosen)]))
+        return self.table.mapInArrow(choose, PAGES).toArrow()["entries"]
 
     def map_texts(
-        self, work: Callable[[pa.Table, list[Followers]], pa.Table], schema: str, rows: DataFrame
+        self,
+        work: Callable[[pa.Table, list[Predictions]], pa.Table],
+        schema: str,
+        rows: DataFrame,
+        digest: Digest = _whole_counts,
     ) -> DataFrame:
-        """Apply ``work`` to batches of ``rows`` and the followers of all their contexts.
+        """Apply ``work`` to batches of ``rows`` and the predictions of each context for them.
 
-        The column ``text`` must be valid UTF-8 and not null.
+        The column ``text`` must be valid UTF-8 and not null. Name the ``digest`` that ``work``
+        looks up, and it is made where the counts are and travels in their place.
         """
-        contexts = self.contexts
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray]]:
-            for batch in _text_batches(batches):
-                keys = _distinct(contexts.longest(Blocks(batch["text"].combine_chunks())))[0]
-                yield pack(batch), keys
-
-        return self._map(rows, cut, _without_folds, lambda b, f: work(unpack(b), f), schema)
+        contexts, pages, nothing = self.contexts, self.pages, self.frequent[:, :0].copy()
+        is_digested = digest is not _whole_counts
+
+        def describe(page: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            words = _digests(_followers_of_page(page, contexts), chosen, digest)
+            return np.vstack([chosen[: COUNTS.start], words])
+
+        frequent = self._most_frequent(self.frequent.shape[1], _entry_totals, describe)
+        no_pairs = describe(nothing, nothing)
+
+        def held() -> list[Predictions]:
+            parts = _by_context(np.hstack([no_pairs, *map(_expand, frequent)]), contexts)
+            return [Predictions(context, pages, part) for context, part in enumerate(parts)]
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+            return map(pack, _text_batches(batches))
+
+        def ask(batch: pa.BinaryScalar) -> np.ndarray:
+            blocks = Blocks(coded_texts(unpack(batch)["text"].combine_chunks()))
+            longest, symbols, _ = np.hstack(list(contexts.tallies(blocks)))
+            by_context = zip(held(), contexts.keys(longest))
+            return np.hstack([own.rare(keys, symbols)[0] for own, keys in by_context])
+
+        def answer(page: np.ndarray, questions: pa.ChunkedArray) -> Iterator[np.ndarray]:
+            followers = _followers_of_page(page, contexts)
+            reached = np.cumsum(pc.binary_length(questions).to_numpy(), dtype=np.int64)
+            for start, size in zip(*runs_of(reached // QUESTION_BYTES)):
+                asked = map(_expand, questions[start : start + size])
+                keys, tags = zip(*((rare[KEY].copy(), _tags(rare)) for rare in asked))
+                bounds = offsets_of(list(map(len, keys)))
+                keys, tags, codes = distinct_pairs(np.concatenate(keys), np.concatenate(tags))
+                words = _digests(followers, np.vstack([keys, tags >> 8, tags & 255]), digest)
+                for first, end in pairwise(bounds):
+                    # The asker knows its keys and bytes, and zeros take no room.
+                    found = np.zeros((len(no_pairs), end - first), np.int64)
+                    found[CONTEXT] = tags.take(codes[first:end]) >> 8
+                    found[COUNTS] = words.take(codes[first:end], axis=1)
+                    yield found
+
+        def with_answers(answers: Iterable[pa.BinaryScalar]) -> list[Predictions]:
+            parts = _by_context(np.hstack([no_pairs, *map(_expand, answers)]), contexts)
+            return [
+                replace(own, answers=part[COUNTS].copy(), is_digested=is_digested)
+                for own, part in zip(held(), parts)
+            ]
+
+        return self._join(
+            rows, cut, ask, answer, lambda b, a: work(unpack(b), with_answers(a)), schema
+        )
 
     def map_events(
         self, work: Callable[[np.ndarray, list[Followers]], pa.Table], schema: str, events: Events
     ) -> DataFrame:
         """Apply ``work`` to batches of ``events`` and the followers of their contexts, by fold."""
+        contexts, frequent = self.contexts, pa.scalar(_compress(self.frequent))
+        held = [pc.unique(part[KEY]) for part in _by_context(self.frequent, contexts)]
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+            return map(_compress, _gathered(_entries_of(batches)))
+
+        def ask(batch: pa.BinaryScalar) -> np.ndarray:
+            rare, longest = [], _expand(batch)[KEY]
+            for context, keys in enumerate(map(_sorted_distinct, contexts.keys(longest))):
+                keys = pc.filter(keys, pc.invert(pc.is_in(keys, held[context])))
+                rare.append(np.vstack([keys, np.full(len(keys), context)]))
+            return np.hstack(rare)
+
+        def answer(page: np.ndarray, questions: pa.ChunkedArray) -> Iterator[np.ndarray]:
+            starts, sizes = runs_of(page[KEY])
+            keys, width = page[KEY].take(starts), len(contexts)
+            cells = np.repeat(np.arange(len(keys)) * width, sizes) + page[CONTEXT]
+            offsets = offsets_of(np.bincount(cells, minlength=len(keys) * width))
+            for rare in map(_expand, questions):
+                places = np.searchsorted(keys, rare[KEY])
+                is_known = np.searchsorted(keys, rare[KEY], "right") > places
+                yield page.take(_spans(offsets, (places * width + rare[CONTEXT])[is_known]), axis=1)
+
+        def followers(answers: Iterable[pa.BinaryScalar]) -> list[Followers]:
+            parts = zip(*(_by_context(_expand(part), contexts) for part in [frequent, *answers]))
+            return [Followers(np.hstack(own)) for own in parts]
+
+        return self._join(
+            events.table, cut, ask, answer, lambda b, a: work(_expand(b), followers(a)), schema
+        )
+
+    def _join(
+        self,
+        rows: DataFrame,
+        cut: Callable,
+        ask: Callable,
+        answer: Callable,
+        work: Callable,
+        schema: str,
+    ) -> DataFrame:
+        """``cut`` packs the rows into batches, and ``ask`` lists what a batch needs of the table.
 
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray]]:
-            for entries in _entries_of(batches):
-                for some in np.array_split(entries, entries.shape[1] // BATCH_EVENTS + 1, axis=1):
-                    yield _compress(some), some[KEY]
+        ``answer`` gives one matrix for each question to a page, and ``work`` gets each batch with
+        its answers, in the order of the pages.
+        """
+        pages, nothing = self.pages, self.frequent[:, :0].copy()
 
-        return self._map(events.table, cut, np.asarray, lambda b, f: work(_expand(b), f), schema)
+        def cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"rows": [packed]}) for packed in cut(batches))
 
-    def _map(
-        self, rows: DataFrame, cut: Callable, needed: Callable, work: Callable, schema: str
-    ) -> DataFrame:
-        """Each batch that ``cut`` makes asks once for the ``needed`` counts of its rare keys."""
-        contexts, pages, frequent = self.contexts, self.pages, needed(self.frequent)
-        held = [np.unique(frequent[KEY, frequent[CONTEXT] == n]) for n in range(len(contexts))]
-        frequent = [pa.scalar(_compress(frequent))] if frequent.size else []
-        nothing = needed(self.frequent[:, :0]).copy()
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packed, longest in cut(batches):
-                rare = []
-                for context, keys in enumerate(map(pc.unique, contexts.keys(longest))):
-                    keys = keys.filter(pc.invert(pc.is_in(keys, pa.array(held[context]))))
-                    rare.append(np.vstack([keys, np.full(len(keys), context)]))
-                rare = np.hstack(rare)
-                rare = _deal(rare, rare[KEY], pages).to_struct_array()
-                rare = pa.ListArray.from_arrays([0, len(rare)], rare)
-                yield pa.record_batch({"rows": [packed], "rare": rare})
-
-        def answer(questions: pa.Table, page: pa.Table) -> pa.Table:
-            entries = np.hstack([nothing, *(needed(_expand(part)) for part in page["counts"])])
-            keys, codes = np.unique(entries[KEY], return_inverse=True)
-            cells, askers, answers = codes * len(contexts) + entries[CONTEXT], [], []
-            for asker, packed in zip(questions["asker"].to_pylist(), questions["entries"]):
-                rare = _expand(packed)
-                places = np.searchsorted(keys, rare[KEY])
-                is_known = np.searchsorted(keys, rare[KEY], "right") > places
-                is_asked = np.zeros((len(keys), len(contexts)), bool)
-                is_asked[places[is_known], rare[CONTEXT, is_known]] = True
-                if len(found := np.flatnonzero(is_asked.take(cells))):
-                    askers.append(asker)
-                    answers.append(_compress(entries.take(found, axis=1)))
-            askers, answers = pa.array(askers, pa.int64()), pa.array(answers, pa.binary())
-            return pa.table({"asker": askers, "entries": answers})
+        def ask_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in batches:
+                for asker, rare in zip(some["batch"], map(ask, some["rows"])):
+                    rare = _deal(rare, rare[KEY], pages)
+                    yield rare.add_column(0, "asker", pa.repeat(asker, len(rare)))
+
+        def answer_page(questions: pa.Table, page: pa.Table) -> pa.Table:
+            entries = np.hstack([nothing, *map(_expand, page["counts"])])
+            answers = pa.array(map(_compress, answer(entries, questions["entries"])), pa.binary())
+            return questions.select(["asker", "page"]).append_column("entries", answers)
 
         def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
-            entries = np.hstack([nothing, *map(_expand, [*frequent, *answers["entries"]])])
-            parts = (entries.compress(entries[CONTEXT] == n, axis=1) for n in range(len(contexts)))
-            followers, entries = list(map(Followers, parts)), None
-            return work(batch["rows"][0], followers)
-
-        asked = rows.mapInArrow(ask, f"rows binary, rare array<struct<{PAGES}>>")
-        asked = materialize(asked.withColumn("batch", F.monotonically_increasing_id()), "batches")
-        questions = asked.select(F.col("batch").alias("asker"), F.inline("rare")).groupBy("page")
-        table = self.table.toDF("home", "counts").groupBy("home")
-        answers = questions.cogroup(table).applyInArrow(answer, "asker bigint, entries binary")
-        batches = asked.select("batch", "rows").groupBy("batch")
-        return batches.cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+            return work(batch["rows"][0], answers.sort_by("page")["entries"])
+
+        batches = rows.mapInArrow(cut_rows, "rows binary")
+        batches = batches.select(F.monotonically_increasing_id().alias("batch"), "rows")
+        batches = materialize(batches, "batches")
+        questions = batches.mapInArrow(ask_pages, f"asker bigint, {PAGES}").groupBy("page")
+        table = self.table.select("page", "entries").toDF("home", "counts").groupBy("home")
+        answers = questions.cogroup(table).applyInArrow(answer_page, f"asker bigint, {PAGES}")
+        answered = batches.groupBy("batch").cogroup(answers.groupBy("asker"))
+        return answered.applyInArrow(finish, schema)

@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +36,14 @@ from landfall.llm.context_counts import (
     Contexts,
     Events,
     Followers,
+    Predictions,
+    coded_texts,
+    distinct_pairs,
     pack,
+    steps,
     unpack,
 )
-from landfall.llm.texts import struct_array
+from landfall.llm.texts import SLICE_BYTES, list_array, offsets_of, struct_array
 from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import settings
 
@@ -51,22 +54,28 @@ GATES = 2 * EVIDENCE_LEVELS
 STEPS_PER_BIN = 16
 BINS = 256 // STEPS_PER_BIN
 
-EVENTS_PER_PAGE = 1 << 12
+EVENTS_PER_SORT = 1 << 16
+BITS_PER_PAGE = 1 << 14
 # Newton steps, each of them over all examples.
 GATE_STEPS = 5
 MAP_STEPS = 2
 
-# For each byte and each of its bits: a leading 1, the bits before it, and the bit itself.
-BIT_PREFIXES = (256 + np.arange(256)[:, None]) >> np.arange(7, -1, -1)
+# For each place of a bit and each byte: a leading 1, the bits before it, and the bit itself.
+BIT_PREFIXES = (np.arange(256, 512) >> np.arange(7, -1, -1)[:, None]).astype(np.int16)
 
-# Every step of a fit ends in a table or a sum, so its shuffle files are not read again.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark sizes its batches for thousands of short rows, but here a row is a whole text or page. Every
+# step ends in a table or a sum, so its shuffle files are not read again.
+LARGE_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 CODE_LENGTH = "struct<bits: double, n_bytes: bigint>"
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+    return 1 / (1 + np.exp(-values))
 
 
 def bit_predictors(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,63 +84,98 @@ def bit_predictors(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.
     return np.log((ones + 0.2) / (zeros + 0.2)), 2 * evidence + (zeros * ones == 0)
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """For each column, whether it is the first or differs from the one before."""
+    return np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0))
+
+
+def _pages(predictors: np.ndarray, symbols: np.ndarray, times: np.ndarray) -> Iterator[bytes]:
+    """The bits of some events, in runs that share all gates. Equal neighbours are counted as one.
+
+    ``predictors`` holds the log-odds and the gates, each by context, bit and event.
+    """
+    odds, gates = predictors.reshape(*predictors.shape[:2], -1)
+    gates = gates.astype(np.uint8)
+    order = np.lexsort(gates)
+    bits = np.vstack([odds, BIT_PREFIXES.take(symbols, axis=1).ravel()]).take(order, axis=1)
+    gates = gates.take(order, axis=1)
+    firsts = np.flatnonzero(_changes(gates) | _changes(bits))
+    times = np.diff(offsets_of(np.tile(times, 8).take(order))[np.append(firsts, len(order))])
+    for some in steps(len(firsts), BITS_PER_PAGE):
+        own = gates.take(firsts[some], axis=1)
+        starts = np.flatnonzero(_changes(own))
+        fields = {
+            "bits": bits.take(firsts[some], axis=1),
+            "times": times[some].astype(np.min_scalar_type(times[some].max())),
+            "gates": own.take(starts, axis=1),
+            "starts": starts,
+        }
+        yield pack(pa.table({name: list_array(x.ravel(), [x.size]) for name, x in fields.items()}))
+
+
 def _examples(counts: ContextCounts, events: Events) -> DataFrame:
-    """Pages of the events of each fold, with what the counts of the other folds predict."""
+    """Pages of the bits of each fold, with what the counts of the other folds predict."""
     contexts = counts.contexts
 
     def predict(entries: np.ndarray, followers: list[Followers]) -> pa.Table:
         pages = []
         for fold, times in enumerate(entries[COUNTS]):
             longest, symbols = entries[KEY, times > 0], entries[SYMBOL, times > 0].astype(np.uint8)
-            times, shape = times[times > 0], (len(contexts), 8, len(symbols))
-            odds, gates = np.empty(shape, np.int16), np.empty(shape, np.uint8)
+            times = times[times > 0]
+            predictors = np.empty((2, len(contexts), 8, len(symbols)), np.int16)
             for context, keys in enumerate(contexts.keys(longest)):
-                zeros, ones, codes = followers[context].bit_counts(keys, symbols, fold)
-                found, gate = bit_predictors(zeros, ones)
-                odds[context] = np.rint(found * SCALE).take(codes, axis=1)
-                gates[context] = gate.take(codes, axis=1)
-            fields = {"odds": odds, "gates": gates, "symbols": symbols, "times": times}
-            for start in range(0, len(symbols), EVENTS_PER_PAGE):
-                some = slice(start, start + EVENTS_PER_PAGE)
-                page = {name: [values[..., some].ravel()] for name, values in fields.items()}
-                pages.append(pack(pa.table(page)))
+                *pairs, codes = distinct_pairs(keys, symbols)
+                found = np.empty((len(pairs[0]), 2, 8), np.int16)
+                for some, zeros, ones in followers[context].bit_counts(*pairs, fold):
+                    odds, gates = bit_predictors(zeros, ones)
+                    found[some, 0], found[some, 1] = np.rint(odds * SCALE).T, gates.T
+                predictors[:, context] = found.take(codes, axis=0).transpose(1, 2, 0)
+            for some in steps(len(symbols), EVENTS_PER_SORT):
+                pages += _pages(predictors[..., some], symbols[some], times[some])
         return pa.table({"page": pa.array(pages, pa.binary())})
 
     return materialize(counts.map_events(predict, "page binary", events), "bits")
 
 
 class _Page:
-    """``odds`` and ``gates`` by context and bit, ``mixed`` by these gate ``weights``."""
+    """``odds`` by context and bit, in steps of 1 / SCALE, and ``mixed`` by these gate ``weights``.
+
+    ``gates`` are by context and run. ``starts`` says where the runs begin.
+    """
 
     def __init__(self, packed: pa.BinaryScalar, weights: np.ndarray) -> None:
-        odds, gates, symbols, times = (part[0].values.to_numpy() for part in unpack(packed).columns)
-        self.odds = odds.reshape(len(weights), -1) / SCALE
-        self.gates = gates.reshape(len(weights), -1).astype(np.intp)
-        self.prefixes, self.times = BIT_PREFIXES[symbols].T.ravel(), np.tile(times, 8)
-        self.mixed = sum(w.take(g) * o for w, g, o in zip(weights, self.gates, self.odds))
+        bits, times, gates, starts = (part[0].values.to_numpy() for part in unpack(packed).columns)
+        bits = bits.reshape(len(weights) + 1, -1)
+        self.odds, self.prefixes = bits[:-1].astype(float), bits[-1]
+        self.gates, self.starts = gates.reshape(len(weights), -1).astype(np.intp), starts
+        self.times, sizes = times.astype(float), np.diff(starts, append=len(times))
+        selected = np.take_along_axis(weights, self.gates, axis=1) / SCALE
+        self.mixed = np.einsum("cb,cb->b", selected.repeat(sizes, axis=1), self.odds)
 
     def derivatives(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slope and the curvature of the cost in each bit's log-odds."""
         chances = _logistic(odds)
         return self.times * (chances - (self.prefixes & 1)), self.times * chances * (1 - chances)
 
+    def by_run(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.starts)
+
 
 def _gate_derivatives(page: _Page, total: np.ndarray) -> None:
     """Add the upper half of the gate weights' Hessian, and their gradient as the last row."""
     slopes, curvatures = page.derivatives(page.mixed)
-    hessian, size = total[:-1].reshape((len(page.odds), GATES) * 2), len(page.odds)
-    for gradient, gates, odds in zip(total[-1].reshape(size, -1), page.gates, page.odds):
-        gradient += np.bincount(gates, slopes * odds, GATES)
-    rows, curved = page.gates * GATES, page.odds * curvatures
-    for a, b in combinations_with_replacement(range(size), 2):
-        sums = np.bincount(rows[a] + page.gates[b], curved[a] * page.odds[b], GATES**2)
-        hessian[a, :, b] += sums.reshape(GATES, GATES)
+    places = page.gates + GATES * np.arange(len(page.odds))[:, None]
+    for a, odds in enumerate(page.odds):
+        np.add.at(total[-1], places[a], page.by_run(slopes * odds) / SCALE)
+        rows, curved = places[a] * total.shape[1], odds * curvatures
+        for columns, others in zip(places[a:], page.odds[a:]):
+            np.add.at(total.ravel(), rows + columns, page.by_run(curved * others) / SCALE**2)
 
 
 def _map_derivatives(corrections: np.ndarray, page: _Page, total: np.ndarray) -> None:
     """Add the slope and the curvature in each of the ``corrections``."""
-    steps = np.clip(page.mixed * SCALE + 128.5, 0, 255).astype(np.int64)
-    bins = (page.prefixes >> 1) * BINS + steps // STEPS_PER_BIN
+    levels = np.clip(page.mixed * SCALE + 128.5, 0, 255).astype(np.int16)
+    bins = ((page.prefixes >> 1) * BINS + levels // STEPS_PER_BIN).astype(np.intp)
     for sums, values in zip(total, page.derivatives(page.mixed + corrections.take(bins))):
         sums += np.bincount(bins, values, len(sums))
 
@@ -187,51 +231,60 @@ class Coder:
 
     @cached_property
     def _outcomes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The cost in bits and the prediction's error, per bit prefix and step of the log-odds."""
-        prefixes, steps = np.arange(512)[:, None], np.arange(256)
-        odds = (steps - 128) / SCALE + self.corrections[prefixes >> 1, steps // STEPS_PER_BIN]
-        costs = np.logaddexp(0, np.where(prefixes & 1, -odds, odds)) / np.log(2)
-        return costs.astype(np.float32), (_logistic(odds) - (prefixes & 1)).astype(np.float32)
+        """The cost in bits and the prediction's error, per bit prefix and step of the log-odds.
 
-    def _inputs(self, blocks: Blocks, followers: list[Followers]) -> tuple[np.ndarray, np.ndarray]:
-        """The gated log-odds per distinct event, bit and context, and each byte's event."""
+        The prefix 0 stands for filling, which has neither.
+        """
+        prefixes, levels = np.arange(512)[:, None], np.arange(256)
+        odds = (levels - 128) / SCALE + self.corrections[prefixes >> 1, levels // STEPS_PER_BIN]
+        costs = np.logaddexp(0, np.where(prefixes & 1, -odds, odds)) / np.log(2)
+        errors = _logistic(odds) - (prefixes & 1)
+        costs[0] = errors[0] = 0
+        return costs.astype(np.float32), errors.astype(np.float32)
+
+    def gated(self, context: int, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        """From a context's counts of some bits, its weighted log-odds for them."""
+        odds, gates = bit_predictors(zeros, ones)
+        weights = (self.gate_weights[context] * SCALE).astype(np.float32)
+        return np.clip(np.rint(weights.take(gates) * odds), -127, 127).astype(np.int8)
+
+    def _inputs(self, blocks: Blocks, predictions: list[Predictions]) -> tuple[np.ndarray, ...]:
+        """The gated log-odds per distinct event, context and bit, and each byte's event."""
         longest, symbols, codes = self.contexts.events(blocks)
         events = np.zeros(blocks.symbols.shape, np.int32)
-        events[blocks.is_coded] = codes
-        inputs = np.empty((len(symbols), 8, len(self.contexts)), np.int8)
-        weights = (self.gate_weights * SCALE).astype(np.float32)
+        events[blocks.is_coded], codes = codes, None
+        # The eight bits of a byte have a signed byte each, and move together as one number.
+        inputs = np.empty((len(symbols), len(self.contexts)), np.int64)
         for context, keys in enumerate(self.contexts.keys(longest)):
-            zeros, ones, pairs = followers[context].bit_counts(keys, symbols)
-            for place, (odds, gates) in enumerate(map(bit_predictors, zeros, ones)):
-                gated = np.clip(np.rint(weights[context].take(gates) * odds), -127, 127)
-                inputs[:, place, context] = gated.astype(np.int8).take(pairs)
-        return inputs, events
+            (inputs[:, context],) = predictions[context].look_up(keys, symbols, self.gated)
+        return inputs.view(np.int8), events
 
     def _code_blocks(
         self, blocks: Blocks, rows: np.ndarray, inputs: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each row takes under its own ``weights``, and the gradient of these."""
-        symbols = blocks.symbols[rows]
-        inputs = inputs.reshape(len(rows), BLOCK, -1).swapaxes(1, 2).astype(np.float32, order="C")
-        inputs = inputs.reshape(len(rows), 8, -1, BLOCK)
+        symbols = (blocks.symbols[rows] + np.int32(256)) * blocks.is_coded[rows]
+        inputs = inputs.reshape(len(rows), BLOCK, -1, 8).swapaxes(1, 3)
+        inputs = inputs.astype(np.float32, order="C")
 
         mixed = (weights[:, :, None] @ inputs)[:, :, 0]
         shifts = np.arange(7, -1, -1, dtype=np.int32)[:, None]
-        prefixes = (symbols[:, None] + np.int32(256)) >> shifts
-        outcomes = (prefixes << 8) + np.clip(mixed + 128.5, 0, 255).astype(np.int32)
-        outcomes, is_coded = outcomes.astype(np.intp), blocks.is_coded[rows, None]
-        costs, errors = (table.take(outcomes) * is_coded for table in self._outcomes)
+        outcomes = symbols[:, None] >> shifts << 8
+        mixed += 128.5
+        outcomes += mixed.clip(0, 255, out=mixed).astype(np.int32)
+        outcomes = outcomes.astype(np.intp)
+        costs, errors = (table.take(outcomes) for table in self._outcomes)
         gradient = (inputs @ errors[..., None])[..., 0] / SCALE
         return costs.reshape(len(rows), -1).sum(axis=1), gradient
 
-    def measure(self, texts: pa.Array, followers: list[Followers]) -> pa.Array:
+    def measure(self, texts: pa.Array, predictions: list[Predictions]) -> pa.Array:
         """Per text, the ``bits`` that it takes and the ``n_bytes`` that are coded.
 
         All texts advance together, one block at a time, but no result depends on another text. A
         null or empty text is the end byte alone.
         """
-        blocks, bits = Blocks(texts), np.zeros(len(texts))
-        inputs, events = self._inputs(blocks, followers)
+        blocks, bits = Blocks(coded_texts(texts)), np.zeros(len(texts))
+        inputs, events = self._inputs(blocks, predictions)
         weights = np.ones((len(texts), 8, len(self.contexts)), np.float32)
         for turn in range(blocks.counts.max(initial=0)):
             running = np.flatnonzero(blocks.counts > turn)
@@ -242,7 +295,7 @@ class Coder:
                 cost, gradient = self._code_blocks(blocks, rows, found, weights[some])
                 bits[some] += cost
                 weights[some] -= np.clip(self.rate * gradient, -0.1, 0.1)
-        return struct_array(bits=bits, n_bytes=blocks.n_bytes.astype(np.int64))
+        return struct_array(bits=bits, n_bytes=blocks.n_bytes)
 
 
 @dataclass(frozen=True)
@@ -268,7 +321,7 @@ class ContextMixer:
         the cost, not the scores. Without any documents, the model takes eight bits for every byte.
         """
         spark = docs.sparkSession
-        with settings(spark, FREE_SHUFFLES):
+        with settings(spark, LARGE_ROWS):
             events = Events.count(docs, text, contexts)
             counts = ContextCounts.of(events).holding(max_frequent)
             with scratch_scope(spark):

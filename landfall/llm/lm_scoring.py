@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.context_counts import Followers
-from landfall.llm.context_mixing import CODE_LENGTH, ContextMixer
+from landfall.llm.context_counts import Predictions
+from landfall.llm.context_mixing import CODE_LENGTH, LARGE_ROWS, ContextMixer
 from landfall.llm.texts import list_array, per_partition, split_words, struct_array
 from landfall.runtime.scratch import materialize
+from landfall.runtime.session import settings
 
 # No word is empty, so the empty string can stand for the end of a text.
 END_TOKEN = ""
@@ -64,7 +65,8 @@ class Unigrams:
         """Count the tokens of all ``docs``. ``max_frequent`` affects the cost, not the scores."""
         counts = per_partition(_count_tokens, "token string, count bigint", docs, text)
         counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
-        counts = materialize(counts, "vocabulary")
+        with settings(docs.sparkSession, LARGE_ROWS):
+            counts = materialize(counts, "vocabulary")
         vocabulary = counts.select("token", F.log10(F.col("count") / SMOOTHING + 1).alias("gain"))
 
         # Counts fall into a few hundred classes at most. Whole classes are taken while they fit.
@@ -136,16 +138,17 @@ def score_documents(
     """
     look_up, coder = baseline.look_up(), model.coder
 
-    def score(batch: pa.Table, followers: list[Followers]) -> pa.Table:
+    def score(batch: pa.Table, predictions: list[Predictions]) -> pa.Table:
         texts = batch["text"].combine_chunks()
-        code = coder.measure(texts, followers)
+        code = coder.measure(texts, predictions)
         return pa.table({"id": batch["id"], "lookup": look_up(texts), "code": code})
 
     whole = F.coalesce(F.make_valid_utf8(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("id"), whole.alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, lookup {LOOKUP}, code {CODE_LENGTH}"
-    scored = model.counts.map_texts(score, schema, rows)
-    return baseline.finish(scored).select(
+    with settings(docs.sparkSession, LARGE_ROWS):
+        scored = baseline.finish(model.counts.map_texts(score, schema, rows, coder.gated))
+    return scored.select(
         F.col("id").alias(doc_id),
         "n_tokens",
         "n_known",

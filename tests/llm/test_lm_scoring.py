@@ -9,11 +9,14 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from landfall.llm import context_counts
 from landfall.llm.context_counts import BATCH_BYTES, BLOCK, ContextCounts, Contexts, Events
 from landfall.llm.context_mixing import SCALE, STEPS_PER_BIN, ContextMixer
 from landfall.llm.lm_scoring import Unigrams, score_documents
 from landfall.llm.queries import document_likelihoods
+from landfall.llm.texts import SLICE_BYTES
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -115,6 +118,50 @@ def test_scores_depend_neither_on_batches_nor_on_the_contexts_that_tasks_hold(mo
     assert bits_of(model, corpus * copies) == pytest.approx(expected)
 
 
+def test_predictions_made_at_the_pages_score_as_the_counts_do(spark, model, corpus):
+    texts = [*ODD_TEXTS[1:], *corpus[80:120]]
+    docs = documents(spark, texts)
+    scores = score_documents(docs, model, Unigrams.fit(docs)).toArrow().sort_by("doc_id")
+    assert scores["score"].to_pylist() == (bits_of(model, texts) * -math.log10(2)).tolist()
+
+
+def test_a_batch_fetches_eight_bytes_for_each_of_its_own_pairs(spark, model):
+    text = "the other one"
+    pairs = {(*context, byte) for keys, byte in plain_contexts(text) for context in enumerate(keys)}
+
+    def fetched(batch, predictions):
+        size = sum(own.answers.nbytes for own in predictions)
+        return batch.select(["doc_id"]).append_column("size", [[size]])
+
+    counts, docs = model.counts.holding(0), documents(spark, [text])
+    found = counts.map_texts(fetched, "doc_id bigint, size bigint", docs, model.coder.gated)
+    assert rows_of(found) == [(0, 8 * len(pairs))]
+
+
+def test_texts_and_pages_reach_the_workers_in_small_batches(spark, small_dir, monkeypatch):
+    setting, limits = "spark.sql.execution.arrow.maxBytesPerBatch", set()
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        limits.add(spark.conf.get(setting))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    document_likelihoods(spark, small_dir)
+    assert limits == {str(SLICE_BYTES)}
+    assert spark.conf.get(setting) == before
+
+
+def test_pairs_stay_apart_when_they_outnumber_their_slots(monkeypatch):
+    monkeypatch.setattr(context_counts, "SLOT_BITS", 16)
+    dice = np.random.default_rng(0)
+    keys = dice.choice(dice.integers(-(2**63), 2**63, 50_000), 300_000)
+    tags = dice.choice(np.array([0, 1, 255, 65_535], np.uint16), len(keys))
+    found_keys, found_tags, codes = context_counts.distinct_pairs(keys, tags)
+    assert len(found_keys) == len(set(zip(keys.tolist(), tags.tolist())))
+    assert np.array_equal(found_keys[codes], keys) and np.array_equal(found_tags[codes], tags)
+
+
 def test_unseen_prose_is_cheaper_than_zlib_and_than_its_reverse(model, corpus):
     unseen = corpus[:100]
     bits = bits_of(model, unseen)
