@@ -17,9 +17,11 @@ ordered by key, context and byte.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -30,7 +32,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.texts import GOLDEN, offsets_of, per_partition, runs_of, scramble, word_lists
+from landfall.llm.indexes import LOW_BYTES, KeyIndex
+from landfall.llm.texts import (
+    BLANKS,
+    GOLDEN,
+    SPACE,
+    offsets_of,
+    owners_of,
+    per_partition,
+    runs_of,
+    scramble,
+    steps,
+)
 from landfall.runtime.scratch import materialize
 
 END = b"\n"
@@ -43,10 +56,18 @@ KEY, CONTEXT, SYMBOL, COUNTS = 0, 1, 2, slice(3, None)
 PAGES = "page bigint, entries binary"
 
 # These bound the memory of a Python worker, and affect no count.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 6 << 20
+TALLY_BYTES = 1 << 23
 PAGE_EVENTS = 1 << 17
 QUESTION_BYTES = 1 << 22
 SLOT_BITS = 21
+RECENT_BITS = 20
+
+# Eight bytes 0xFF, which UTF-8 never has.
+NO_KEY = -1
+
+_CODED_BYTES = bytes.maketrans(BLANKS.encode(), b" " * len(BLANKS)).lower()
+_SPACES = re.compile(b"  [ ]*")
 
 # From a context's number and its counts of zeros and of ones, by bit and pair, some numbers with a
 # column for each pair. A column takes a multiple of eight bytes.
@@ -55,8 +76,8 @@ Digest = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 def coded_texts(texts: pa.Array) -> list[bytes]:
     """The words of each text, with A-Z in lower case and one space between them."""
-    joined = pc.binary_join(word_lists(pc.ascii_lower(texts)), pa.scalar(" ", texts.type))
-    return joined.fill_null("").cast(pa.large_binary()).to_pylist()
+    whole = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return [_SPACES.sub(b" ", text.translate(_CODED_BYTES)).strip(b" ") for text in whole]
 
 
 def _filled(coded: bytes) -> bytes:
@@ -77,15 +98,12 @@ class Blocks:
         self.firsts = offsets_of(self.counts)[:-1]
 
         data, shape = b"".join([END * 8, *filled]), (self.counts.sum(), BLOCK)
-        self.symbols = np.frombuffer(data, np.uint8)[8:].reshape(shape)
+        self.data = np.frombuffer(data, np.uint8)
+        self.symbols = self.data[8:].reshape(shape)
         self.histories = np.ndarray(shape, ">u8", data, strides=(BLOCK, 1))
         ends = np.repeat(self.firsts * BLOCK + self.n_bytes, self.counts)
-        self.is_coded = np.arange(BLOCK) < (ends - np.arange(len(ends)) * BLOCK)[:, None]
-
-
-def steps(length: int, size: int = BLOCK * BLOCKS_AT_ONCE) -> Iterator[slice]:
-    """Consecutive slices, by default so short that work on them stays in the processor's cache."""
-    return (slice(start, min(start + size, length)) for start in range(0, length, size))
+        coded_bytes = (ends - np.arange(len(ends)) * BLOCK).clip(0, BLOCK).astype(np.int16)
+        self.is_coded = np.arange(BLOCK, dtype=np.int16) < coded_bytes[:, None]
 
 
 def _spans(offsets: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -135,6 +153,20 @@ def distinct_pairs(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]
     return np.append(won, lost.take(pairs >> 16)), tags, codes
 
 
+def _without_repeats(keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys stay if those equal to the winner of their 16-bit slot give way to it.
+
+    They come with the position of each given key among them.
+    """
+    table, numbers = np.empty(1 << 16, np.int32), np.arange(len(keys), dtype=np.int32)
+    table[slots] = numbers
+    winners = table.take(slots)
+    winners = np.where(keys.take(winners) == keys, winners, numbers)
+    staying = np.flatnonzero(winners == numbers)
+    numbers[staying] = np.arange(len(staying), dtype=np.int32)
+    return staying, numbers.take(winners)
+
+
 def _tags(entries: np.ndarray) -> np.ndarray:
     return (entries[CONTEXT] << 8 | entries[SYMBOL]).astype(np.uint16)
 
@@ -193,7 +225,9 @@ def _expand(packed: pa.BinaryScalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[rows + 1 :]), np.uint8)
     planes = planes.reshape(np.count_nonzero(is_used), -1)
     entries = np.zeros((rows, planes.shape[1]), np.int64)
-    _planes(entries)[is_used] = planes
+    wide = _planes(entries)
+    for row, byte, plane in zip(*np.nonzero(is_used), planes):
+        wide[row, byte] = plane
     np.cumsum(entries[KEY], out=entries[KEY])
     return entries
 
@@ -202,12 +236,14 @@ def _homes(keys: np.ndarray, pages: int) -> np.ndarray:
     return (scramble(keys.view(np.uint64)) % np.uint64(pages)).astype(np.min_scalar_type(pages))
 
 
-def _deal(entries: np.ndarray, keys: np.ndarray, pages: int) -> pa.RecordBatch:
+def _deal(
+    entries: np.ndarray, keys: np.ndarray, pages: int, compress: Callable = _compress
+) -> pa.RecordBatch:
     """``PAGES`` of the entries in their given order, where those with equal ``keys`` meet."""
     homes = _homes(keys, pages)
     order = np.argsort(homes, kind="stable")
     starts, sizes = runs_of(homes[order])
-    parts = [_compress(entries.take(order[a : a + n], axis=1)) for a, n in zip(starts, sizes)]
+    parts = [compress(entries.take(order[a : a + n], axis=1)) for a, n in zip(starts, sizes)]
     numbers = homes[order[starts]].astype(np.int64)
     return pa.record_batch({"page": numbers, "entries": pa.array(parts, pa.binary())})
 
@@ -261,10 +297,12 @@ def unpack(packed: pa.BinaryScalar) -> pa.Table:
 
 def _up_to_last_space(histories: np.ndarray) -> np.ndarray:
     """A mask of each history's bytes back to its latest space, or of all eight."""
-    ones = np.uint64(0x0101010101010101)
-    spaces = histories ^ ones * np.uint64(ord(" "))
-    spaces = (spaces - ones) & ~spaces & ones << np.uint64(7)
-    return spaces ^ (spaces - np.uint64(1))
+    ones, masks = np.uint64(0x0101010101010101), np.empty_like(histories)
+    for some in steps(len(histories)):
+        spaces = histories[some] ^ ones * np.uint64(SPACE)
+        spaces = (spaces - ones) & ~spaces & ones << np.uint64(7)
+        np.bitwise_xor(spaces, spaces - np.uint64(1), out=masks[some])
+    return masks
 
 
 @dataclass(frozen=True)
@@ -289,32 +327,65 @@ class Contexts:
         masks = *(np.uint64(256**order - 1) for order in self.orders), _up_to_last_space(histories)
         return [(histories & mask).view(np.int64) for mask in masks]
 
-    def longest(self, blocks: Blocks) -> np.ndarray:
-        """For each coded byte, the key of its longest context."""
-        longest, done = np.empty(blocks.n_bytes.sum(), np.uint64), 0
-        highest_order = np.uint64(256 ** max(self.orders, default=0) - 1)
+    def longest(self, blocks: Blocks, rows: slice) -> np.ndarray:
+        """For each byte of the ``rows``, the key of its longest context."""
+        keys = blocks.histories[rows].astype(np.uint64, order="C").ravel().view(np.int64)
+        in_word = blocks.data[rows.start * BLOCK : rows.stop * BLOCK + 8] != SPACE
+        lengths, goes_on = np.ones(len(keys), np.uint8), np.ones(len(keys), bool)
+        for back in range(1, 8):
+            goes_on &= in_word[8 - back : -back]
+            lengths += goes_on.view(np.uint8)
+        keys &= (LOW_BYTES | LOW_BYTES[max(self.orders, default=0)]).take(lengths)
+        return keys
+
+    def events(self, blocks: Blocks, places: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The keys and bytes of all events. ``places`` gets each coded byte's position among them.
+
+        A bounded table remembers the latest event in each of its slots, so one pass finds nearly
+        all repeats; the others are listed again. A key has another slot with each byte, so equal
+        keys in a slot are equal events.
+        """
+        recent, numbers = np.full(1 << RECENT_BITS, NO_KEY), np.zeros(1 << RECENT_BITS, np.int32)
+        found, listed = [(np.empty(0, np.int64), np.empty(0, np.uint8))], 0
         for rows in steps(len(blocks.symbols), BLOCKS_AT_ONCE):
-            keys = blocks.histories[rows].astype(np.uint64)[blocks.is_coded[rows]]
-            longest[done : done + len(keys)] = keys & (_up_to_last_space(keys) | highest_order)
-            done += len(keys)
-        return longest.view(np.int64)
-
-    def events(self, blocks: Blocks) -> tuple[np.ndarray, ...]:
-        """The keys and bytes of the distinct events, and the event of each coded byte."""
-        return distinct_pairs(self.longest(blocks), blocks.symbols[blocks.is_coded])
+            keys, symbols = self.longest(blocks, rows), blocks.symbols[rows].ravel()
+            slots = (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - RECENT_BITS)).view(np.int64)
+            slots ^= symbols
+            missed = np.flatnonzero((recent.take(slots) != keys) & blocks.is_coded[rows].ravel())
+            new, codes = _without_repeats(keys.take(missed), slots.take(missed) & 0xFFFF)
+            new = missed.take(new)
+            keys, claimed = keys.take(new), slots.take(new)
+            # Of several claims to a slot the last wins, here and in the numbers.
+            recent[claimed] = keys
+            if places is not None:
+                own = numbers.take(slots)
+                own[missed], numbers[claimed] = listed + codes, listed + np.arange(len(new))
+                places[rows] = own.reshape(-1, BLOCK)
+            found.append((keys, symbols.take(new)))
+            listed += len(new)
+        return tuple(map(np.concatenate, zip(*found)))
 
     def tallies(self, blocks: Blocks) -> Iterator[np.ndarray]:
         """Matrices of the keys, bytes and counts of the distinct events.
 
         An event has nine bytes. Those that share the oldest, mostly 0, are sorted by the others.
         """
-        events = self.longest(blocks).view(np.uint64)
-        is_long = events >= np.uint64(1 << 56)
-        oldest = (events[is_long] >> np.uint64(56)).astype(np.uint8)
-        events <<= np.uint64(8)
-        events |= blocks.symbols[blocks.is_coded]
-        events, long = events[~is_long], events[is_long].take(np.argsort(oldest, kind="stable"))
-        groups = events, *np.split(long, np.cumsum(np.bincount(oldest))[1:-1])
+        events, done, long, oldest = np.empty(blocks.n_bytes.sum(), np.uint64), 0, [], []
+        for rows in steps(len(blocks.symbols), BLOCKS_AT_ONCE):
+            keys = self.longest(blocks, rows).view(np.uint64)
+            is_coded = blocks.is_coded[rows].ravel()
+            is_long = (keys >= np.uint64(1 << 56)) & is_coded
+            places = np.flatnonzero(is_long)
+            oldest.append((keys.take(places) >> np.uint64(56)).astype(np.uint8))
+            keys <<= np.uint64(8)
+            keys |= blocks.symbols[rows].ravel()
+            long.append(keys.take(places))
+            keys = keys[is_coded ^ is_long]
+            events[done : done + len(keys)] = keys
+            done += len(keys)
+        oldest = np.concatenate(oldest)
+        long = np.concatenate(long).take(np.argsort(oldest, kind="stable"))
+        groups = events[:done], *np.split(long, np.cumsum(np.bincount(oldest))[1:-1])
         for byte, group in enumerate(groups):
             group.sort()
             starts, sizes = runs_of(group)
@@ -340,9 +411,13 @@ class Events:
         def count_fold(coded: list[bytes], fold: int) -> pa.RecordBatch:
             tallies = np.hstack(list(contexts.tallies(Blocks(coded))))
             endings = contexts.keys(tallies[KEY])[highest]
-            entries = np.zeros((COUNTS.start + FOLDS, len(endings)), np.int64)
-            entries[[KEY, SYMBOL, COUNTS.start + fold]] = tallies
-            return _deal(entries, endings, pages)
+
+            def compress(some: np.ndarray) -> bytes:
+                entries = np.zeros((COUNTS.start + FOLDS, some.shape[1]), np.int64)
+                entries[[KEY, SYMBOL, COUNTS.start + fold]] = some
+                return _compress(entries)
+
+            return _deal(tallies, endings, pages, compress)
 
         def count_partition(parts: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
             waiting, sizes = defaultdict(list), Counter()
@@ -351,7 +426,7 @@ class Events:
                 fold = xxhash.xxh3_64_intdigest(filled) % FOLDS
                 waiting[fold].append(coded)
                 sizes[fold] += len(filled)
-                if sizes[fold] >= BATCH_BYTES:
+                if sizes[fold] >= TALLY_BYTES:
                     del sizes[fold]
                     yield count_fold(waiting.pop(fold), fold)
             yield from (count_fold(coded, fold) for fold, coded in waiting.items())
@@ -457,12 +532,13 @@ def _digests(followers: list[Followers], pairs: np.ndarray, digest: Digest) -> n
 class Predictions:
     """What one context says about the pairs of key and byte in one batch of texts.
 
-    ``held`` are the entries of the most frequent pairs, with the words of a digest for counts.
+    ``held`` are the words of a digest for the most frequent pairs, which the ``index`` finds.
     ``answers`` are these words for all other pairs, in the order of :meth:`rare`.
     """
 
     context: int
     pages: int
+    index: KeyIndex
     held: np.ndarray
     answers: np.ndarray | None = None
     is_digested: bool = False
@@ -472,29 +548,47 @@ class Predictions:
 
         They come with the position of each given pair among the held ones followed by these.
         """
-        held, symbols = self.held.shape[1], np.append(self.held[SYMBOL], symbols).astype(np.uint8)
-        keys, symbols, codes = distinct_pairs(np.append(self.held[KEY], keys), symbols)
-        places = np.full(len(keys), -1, np.int32)
-        places[codes[:held]] = np.arange(held)
-        rare = np.flatnonzero(places < 0)
+        places = self.index.find([keys], symbols)
+        rare = np.flatnonzero(places == self.index.size)
         keys, symbols = keys.take(rare), symbols.take(rare)
-        order = np.lexsort([symbols, keys, _homes(keys, self.pages)])
-        places[rare.take(order)] = np.arange(held, held + len(rare))
-        entries = keys.take(order), np.full(len(rare), self.context), symbols.take(order)
-        return np.vstack(entries), places.take(codes[held:])
+        # NumPy sorts 16-bit numbers in linear time.
+        digits = keys.view("<u2").reshape(-1, 4).T.copy()
+        order = np.lexsort([symbols, *digits, _homes(keys, self.pages)])
+        keys, symbols, is_first = keys.take(order), symbols.take(order), np.ones(len(order), bool)
+        is_first[1:] = (keys[1:] != keys[:-1]) | (symbols[1:] != symbols[:-1])
+        places[rare.take(order)] = np.cumsum(is_first) + (self.index.size - 1)
+        keys, symbols = keys.compress(is_first), symbols.compress(is_first)
+        return np.vstack([keys, np.full(len(keys), self.context), symbols]), places
 
     def look_up(self, keys: np.ndarray, symbols: np.ndarray, digest: Digest) -> np.ndarray:
         """The words of the ``digest`` for each pair. All pairs of the batch must come at once."""
         rare, places = self.rare(keys, symbols)
         if rare.shape[1] != self.answers.shape[1]:
             raise ValueError("these predictions were fetched for other texts")
-        words = np.hstack([self.held[COUNTS], self.answers])
+        words = np.hstack([self.held, self.answers])
         if not self.is_digested:
             counts = words.T.copy().view(np.float32).T
             words = _as_words(digest(self.context, counts[:8], counts[8:]))
         return words.take(places, axis=1)
 
 
+@dataclass(frozen=True)
+class _HeldPairs:
+    """The most frequent pairs, in compressed ``parts`` that a task unpacks once for all batches."""
+
+    contexts: Contexts
+    pages: int
+    parts: list[pa.BinaryScalar]
+
+    @cached_property
+    def predictions(self) -> list[Predictions]:
+        parts = _by_context(np.hstack(list(map(_expand, self.parts))), self.contexts)
+        return [
+            Predictions(context, self.pages, KeyIndex([own[KEY]], own[SYMBOL]), own[COUNTS].copy())
+            for context, own in enumerate(parts)
+        ]
+
+
 @dataclass(frozen=True)
 class ContextCounts:
     """The counts of all contexts, as a ``table`` of at most so many ``pages``.
@@ -580,18 +674,15 @@ class ContextCounts:
 
         frequent = self._most_frequent(self.frequent.shape[1], _entry_totals, describe)
         no_pairs = describe(nothing, nothing)
-
-        def held() -> list[Predictions]:
-            parts = _by_context(np.hstack([no_pairs, *map(_expand, frequent)]), contexts)
-            return [Predictions(context, pages, part) for context, part in enumerate(parts)]
+        held = _HeldPairs(contexts, pages, [pa.scalar(_compress(no_pairs)), *frequent])
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
             return map(pack, _text_batches(batches))
 
         def ask(batch: pa.BinaryScalar) -> np.ndarray:
             blocks = Blocks(coded_texts(unpack(batch)["text"].combine_chunks()))
-            longest, symbols, _ = np.hstack(list(contexts.tallies(blocks)))
-            by_context = zip(held(), contexts.keys(longest))
+            longest, symbols = contexts.events(blocks)
+            by_context = zip(held.predictions, contexts.keys(longest))
             return np.hstack([own.rare(keys, symbols)[0] for own, keys in by_context])
 
         def answer(page: np.ndarray, questions: pa.ChunkedArray) -> Iterator[np.ndarray]:
@@ -614,7 +705,7 @@ class ContextCounts:
             parts = _by_context(np.hstack([no_pairs, *map(_expand, answers)]), contexts)
             return [
                 replace(own, answers=part[COUNTS].copy(), is_digested=is_digested)
-                for own, part in zip(held(), parts)
+                for own, part in zip(held.predictions, parts)
             ]
 
         return self._join(

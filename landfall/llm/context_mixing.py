@@ -40,10 +40,9 @@ from landfall.llm.context_counts import (
     coded_texts,
     distinct_pairs,
     pack,
-    steps,
     unpack,
 )
-from landfall.llm.texts import SLICE_BYTES, list_array, offsets_of, struct_array
+from landfall.llm.texts import SLICE_BYTES, list_array, offsets_of, steps, struct_array
 from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import settings
 
@@ -54,7 +53,7 @@ GATES = 2 * EVIDENCE_LEVELS
 STEPS_PER_BIN = 16
 BINS = 256 // STEPS_PER_BIN
 
-EVENTS_PER_SORT = 1 << 16
+EVENTS_PER_SORT = 1 << 17
 BITS_PER_PAGE = 1 << 14
 # Newton steps, each of them over all examples.
 GATE_STEPS = 5
@@ -90,15 +89,16 @@ def _changes(values: np.ndarray) -> np.ndarray:
 
 
 def _pages(predictors: np.ndarray, symbols: np.ndarray, times: np.ndarray) -> Iterator[bytes]:
-    """The bits of some events, in runs that share all gates. Equal neighbours are counted as one.
+    """The bits of some events, in runs that share all gates. Equal bits are counted as one.
 
     ``predictors`` holds the log-odds and the gates, each by context, bit and event.
     """
     odds, gates = predictors.reshape(*predictors.shape[:2], -1)
     gates = gates.astype(np.uint8)
-    order = np.lexsort(gates)
-    bits = np.vstack([odds, BIT_PREFIXES.take(symbols, axis=1).ravel()]).take(order, axis=1)
-    gates = gates.take(order, axis=1)
+    bits = np.vstack([odds, BIT_PREFIXES.take(symbols, axis=1).ravel()])
+    # The lowest byte of each number is enough to make neighbours of nearly all equal bits.
+    order = np.lexsort([*odds[::-1].astype(np.uint8), bits[-1].astype(np.uint8), *gates])
+    gates, bits = gates.take(order, axis=1), bits.take(order, axis=1)
     firsts = np.flatnonzero(_changes(gates) | _changes(bits))
     times = np.diff(offsets_of(np.tile(times, 8).take(order))[np.append(firsts, len(order))])
     for some in steps(len(firsts), BITS_PER_PAGE):
@@ -140,16 +140,17 @@ def _examples(counts: ContextCounts, events: Events) -> DataFrame:
 class _Page:
     """``odds`` by context and bit, in steps of 1 / SCALE, and ``mixed`` by these gate ``weights``.
 
-    ``gates`` are by context and run. ``starts`` says where the runs begin.
+    ``places`` are those of the gates among all weights, by context and run. ``starts`` says where
+    the runs begin.
     """
 
     def __init__(self, packed: pa.BinaryScalar, weights: np.ndarray) -> None:
         bits, times, gates, starts = (part[0].values.to_numpy() for part in unpack(packed).columns)
         bits = bits.reshape(len(weights) + 1, -1)
         self.odds, self.prefixes = bits[:-1].astype(float), bits[-1]
-        self.gates, self.starts = gates.reshape(len(weights), -1).astype(np.intp), starts
-        self.times, sizes = times.astype(float), np.diff(starts, append=len(times))
-        selected = np.take_along_axis(weights, self.gates, axis=1) / SCALE
+        self.places = gates.reshape(len(weights), -1) + GATES * np.arange(len(weights))[:, None]
+        self.starts, self.times = starts, times.astype(float)
+        selected, sizes = (weights / SCALE).take(self.places), np.diff(starts, append=len(times))
         self.mixed = np.einsum("cb,cb->b", selected.repeat(sizes, axis=1), self.odds)
 
     def derivatives(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,11 +165,10 @@ class _Page:
 def _gate_derivatives(page: _Page, total: np.ndarray) -> None:
     """Add the upper half of the gate weights' Hessian, and their gradient as the last row."""
     slopes, curvatures = page.derivatives(page.mixed)
-    places = page.gates + GATES * np.arange(len(page.odds))[:, None]
     for a, odds in enumerate(page.odds):
-        np.add.at(total[-1], places[a], page.by_run(slopes * odds) / SCALE)
-        rows, curved = places[a] * total.shape[1], odds * curvatures
-        for columns, others in zip(places[a:], page.odds[a:]):
+        np.add.at(total[-1], page.places[a], page.by_run(slopes * odds) / SCALE)
+        rows, curved = page.places[a] * total.shape[1], odds * curvatures
+        for columns, others in zip(page.places[a:], page.odds[a:]):
             np.add.at(total.ravel(), rows + columns, page.by_run(curved * others) / SCALE**2)
 
 
@@ -230,17 +230,17 @@ class Coder:
     rate: float
 
     @cached_property
-    def _outcomes(self) -> tuple[np.ndarray, np.ndarray]:
+    def _outcomes(self) -> np.ndarray:
         """The cost in bits and the prediction's error, per bit prefix and step of the log-odds.
 
-        The prefix 0 stands for filling, which has neither.
+        They lie side by side, to be fetched at once. The prefix 0 is filling, which has neither.
         """
         prefixes, levels = np.arange(512)[:, None], np.arange(256)
         odds = (levels - 128) / SCALE + self.corrections[prefixes >> 1, levels // STEPS_PER_BIN]
         costs = np.logaddexp(0, np.where(prefixes & 1, -odds, odds)) / np.log(2)
         errors = _logistic(odds) - (prefixes & 1)
         costs[0] = errors[0] = 0
-        return costs.astype(np.float32), errors.astype(np.float32)
+        return np.column_stack([costs.ravel(), errors.ravel()]).astype(np.float32)
 
     def gated(self, context: int, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
         """From a context's counts of some bits, its weighted log-odds for them."""
@@ -249,10 +249,9 @@ class Coder:
         return np.clip(np.rint(weights.take(gates) * odds), -127, 127).astype(np.int8)
 
     def _inputs(self, blocks: Blocks, predictions: list[Predictions]) -> tuple[np.ndarray, ...]:
-        """The gated log-odds per distinct event, context and bit, and each byte's event."""
-        longest, symbols, codes = self.contexts.events(blocks)
-        events = np.zeros(blocks.symbols.shape, np.int32)
-        events[blocks.is_coded], codes = codes, None
+        """The gated log-odds per event, context and bit, and each byte's event."""
+        events = np.empty(blocks.symbols.shape, np.int32)
+        longest, symbols = self.contexts.events(blocks, events)
         # The eight bits of a byte have a signed byte each, and move together as one number.
         inputs = np.empty((len(symbols), len(self.contexts)), np.int64)
         for context, keys in enumerate(self.contexts.keys(longest)):
@@ -263,19 +262,21 @@ class Coder:
         self, blocks: Blocks, rows: np.ndarray, inputs: np.ndarray, weights: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each row takes under its own ``weights``, and the gradient of these."""
-        symbols = (blocks.symbols[rows] + np.int32(256)) * blocks.is_coded[rows]
-        inputs = inputs.reshape(len(rows), BLOCK, -1, 8).swapaxes(1, 3)
-        inputs = inputs.astype(np.float32, order="C")
+        symbols = (blocks.symbols.take(rows, axis=0).astype(np.int32) + 256).ravel()
+        symbols *= blocks.is_coded.take(rows, axis=0).view(np.uint8).ravel()
+        # Turning the bytes first and widening them afterwards is faster than both in one step.
+        inputs = inputs.reshape(len(rows), BLOCK, -1, 8).swapaxes(1, 3).copy().astype(np.float32)
 
-        mixed = (weights[:, :, None] @ inputs)[:, :, 0]
-        shifts = np.arange(7, -1, -1, dtype=np.int32)[:, None]
-        outcomes = symbols[:, None] >> shifts << 8
+        mixed = np.einsum("rpc,rpcb->rpb", weights, inputs)
         mixed += 128.5
-        outcomes += mixed.clip(0, 255, out=mixed).astype(np.int32)
-        outcomes = outcomes.astype(np.intp)
-        costs, errors = (table.take(outcomes) for table in self._outcomes)
+        levels = mixed.clip(0, 255, out=mixed).swapaxes(0, 1).astype(np.int32, order="C")
+        outcomes = symbols >> np.arange(7, -1, -1, dtype=np.int32)[:, None]
+        outcomes <<= 8
+        outcomes += levels.reshape(8, -1)
+        found = self._outcomes.take(outcomes.astype(np.intp), axis=0).reshape(8, -1, BLOCK, 2)
+        costs, errors = found[..., 0].sum(axis=2), found[..., 1].copy().swapaxes(0, 1)
         gradient = (inputs @ errors[..., None])[..., 0] / SCALE
-        return costs.reshape(len(rows), -1).sum(axis=1), gradient
+        return costs.T.copy().sum(axis=1), gradient
 
     def measure(self, texts: pa.Array, predictions: list[Predictions]) -> pa.Array:
         """Per text, the ``bits`` that it takes and the ``n_bytes`` that are coded.
@@ -291,7 +292,7 @@ class Coder:
             for start in range(0, len(running), BLOCKS_AT_ONCE):
                 some = running[start : start + BLOCKS_AT_ONCE]
                 rows = blocks.firsts[some] + turn
-                found = inputs.take(events[rows], axis=0)
+                found = inputs.take(events.take(rows, axis=0), axis=0)
                 cost, gradient = self._code_blocks(blocks, rows, found, weights[some])
                 bits[some] += cost
                 weights[some] -= np.clip(self.rate * gradient, -0.1, 0.1)

@@ -20,31 +20,43 @@ from pyspark.sql import functions as F
 
 from landfall.llm.context_counts import Predictions
 from landfall.llm.context_mixing import CODE_LENGTH, LARGE_ROWS, ContextMixer
-from landfall.llm.texts import list_array, per_partition, split_words, struct_array
+from landfall.llm.indexes import WordIndex
+from landfall.llm.texts import list_array, owners_of, per_partition, struct_array, word_lists
 from landfall.runtime.scratch import materialize
 from landfall.runtime.session import settings
+from landfall.runtime.tasks import TASK_BYTES, bounded_tasks
 
 # No word is empty, so the empty string can stand for the end of a text.
 END_TOKEN = ""
 SMOOTHING = 0.5
-SLICES_PER_COUNT = 16
+SLICES_PER_COUNT = 48
 LONGEST_FREQUENT_WORD = 64
 
+# Spark then joins without sorting, if it finds that every partition of one side is small.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(TASK_BYTES)}
+
 LOOKUP = "struct<n_tokens: bigint, n_known: bigint, gain: double, rare: array<string>>"
 
 
-def _token_counts(texts: pa.Array) -> pa.Table:
-    words = split_words(pc.ascii_lower(texts))
-    tokens = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([END_TOKEN])])
-    return pa.table({"token": tokens, "count": np.append(np.bincount(words.codes), len(texts))})
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All tokens of the texts in order, and how many each text has."""
+    lists = word_lists(pc.ascii_lower(texts))
+    words = lists.flatten().cast(pa.string())
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    if not len(words):
+        return pa.repeat(END_TOKEN, len(texts)), lengths + 1
+    # The end token is empty, so repeating an offset inserts it.
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    ends = np.cumsum(lengths)
+    offsets = pa.py_buffer(np.insert(offsets, ends, offsets.take(ends)))
+    return pa.StringArray.from_buffers(len(words) + len(texts), offsets, data), lengths + 1
 
 
 def _count_tokens(parts: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
-    tables = map(_token_counts, parts)
-    while some := list(islice(tables, SLICES_PER_COUNT)):
-        grouped = pa.concat_tables(some).group_by("token", use_threads=False)
-        summed = grouped.aggregate([("count", "sum")])
-        yield from summed.rename_columns(["token", "count"]).to_batches()
+    tokens = (_tokens(texts)[0] for texts in parts)
+    while some := list(islice(tokens, SLICES_PER_COUNT)):
+        yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["token", "count"])
 
 
 @dataclass(frozen=True)
@@ -64,7 +76,8 @@ class Unigrams:
     def fit(cls, docs: DataFrame, text: str = "text", max_frequent: int = 1 << 18) -> Unigrams:
         """Count the tokens of all ``docs``. ``max_frequent`` affects the cost, not the scores."""
         counts = per_partition(_count_tokens, "token string, count bigint", docs, text)
-        counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
+        # Tasks have summed their tokens already, so another sum before the shuffle saves little.
+        counts = counts.repartition("token").groupBy("token").agg(F.sum("count").alias("count"))
         with settings(docs.sparkSession, LARGE_ROWS):
             counts = materialize(counts, "vocabulary")
         vocabulary = counts.select("token", F.log10(F.col("count") / SMOOTHING + 1).alias("gain"))
@@ -81,23 +94,19 @@ class Unigrams:
 
     def look_up(self) -> Callable[[pa.Array], pa.Array]:
         """Gives each text a ``LOOKUP``: the totals of its frequent tokens, and its other tokens."""
-        known = self.frequent["token"].combine_chunks()
+        known = WordIndex(self.frequent["token"].combine_chunks())
         gains = np.append(self.frequent["gain"].to_numpy(), 0.0)
-        end = pc.index(known, END_TOKEN).as_py()
 
         def look_up_slice(texts: pa.Array) -> pa.Array:
-            words = split_words(pc.ascii_lower(texts))
-            spellings = pa.concat_arrays([words.vocabulary, pa.array([END_TOKEN], texts.type)])
-            ends = np.cumsum(words.lengths)
-            codes = np.insert(words.codes, ends, len(words.vocabulary))
-            places = np.insert(words.places_in(known), ends, end)
-            owners = np.insert(words.owners, ends, np.arange(len(texts)))
-            rare = np.bincount(owners[places < 0], minlength=len(texts))
+            tokens, lengths = _tokens(texts)
+            places, owners = known.find(tokens), owners_of(lengths)
+            others = np.flatnonzero(places == len(known.words))
+            rare = np.bincount(owners.take(others), minlength=len(texts))
             return struct_array(
-                n_tokens=words.lengths + 1,
-                n_known=words.lengths + 1 - rare,
-                gain=np.bincount(owners, gains[places], len(texts)),
-                rare=list_array(spellings.take(codes[places < 0]), rare),
+                n_tokens=lengths,
+                n_known=lengths - rare,
+                gain=np.bincount(owners, gains.take(places), len(texts)),
+                rare=list_array(tokens.take(others), rare),
             )
 
         return look_up_slice
@@ -111,6 +120,8 @@ class Unigrams:
             .groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum("gain").alias("rare_gain"))
         )
+        with bounded_tasks(rows.sparkSession), settings(rows.sparkSession, HASH_JOINS):
+            found = materialize(found, "gains")
         unseen = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))
         gain = F.col("lookup.gain") + F.coalesce("rare_gain", F.lit(0.0))
         return rows.join(found, "row", "left").withColumns(

@@ -96,6 +96,11 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
 
 
+def steps(length: int, size: int = 1 << 14) -> Iterator[slice]:
+    """Consecutive slices, by default so short that work on them stays in the processor's cache."""
+    return (slice(start, min(start + size, length)) for start in range(0, length, size))
+
+
 def runs_of(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of equal values begin, and how long they are."""
     begins = np.ones(len(ordered), bool)

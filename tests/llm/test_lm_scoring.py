@@ -7,16 +7,18 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from landfall.llm import context_counts
+from landfall.llm import context_counts, context_mixing
 from landfall.llm.context_counts import BATCH_BYTES, BLOCK, ContextCounts, Contexts, Events
 from landfall.llm.context_mixing import SCALE, STEPS_PER_BIN, ContextMixer
 from landfall.llm.lm_scoring import Unigrams, score_documents
 from landfall.llm.queries import document_likelihoods
 from landfall.llm.texts import SLICE_BYTES
+from landfall.runtime.session import settings
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -162,6 +164,37 @@ def test_pairs_stay_apart_when_they_outnumber_their_slots(monkeypatch):
     assert np.array_equal(found_keys[codes], keys) and np.array_equal(found_tags[codes], tags)
 
 
+def test_a_task_unpacks_the_frequent_pairs_once_for_all_its_batches(spark, model):
+    seen = []
+
+    def unpacked(batch, predictions):
+        seen.append(predictions[0].held)
+        return pa.table({"batches": [len(seen)], "times": [len(set(map(id, seen)))]})
+
+    docs = documents(spark, ["a" * BATCH_BYTES] * 3)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = model.counts.map_texts(unpacked, "batches bigint, times bigint", docs)
+        assert sorted(rows_of(found)) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_equal_bits_are_one_example_wherever_they_stand():
+    symbols, times = np.tile(np.array([0, 255], np.uint8), 500), np.full(1000, 3)
+    (page,) = context_mixing._pages(np.ones((2, 4, 8, 1000), np.int16), symbols, times)
+    assert context_counts.unpack(pa.scalar(page))["times"].to_pylist() == [[1500] * 16]
+
+
+@pytest.mark.parametrize("bits", [8, 20])
+def test_every_byte_gets_its_own_event_however_few_are_remembered(monkeypatch, corpus, bits):
+    monkeypatch.setattr(context_counts, "RECENT_BITS", bits)
+    texts = [*ODD_TEXTS, "\0" * 20, *corpus[:40]]
+    blocks = context_counts.Blocks(context_counts.coded_texts(pa.array(texts)))
+    places = np.empty(blocks.symbols.shape, np.int32)
+    longest, symbols = (part[places[blocks.is_coded]] for part in Contexts().events(blocks, places))
+    keys = np.column_stack(Contexts().keys(longest)).view(np.uint64)
+    expected = [event for text in texts for event in plain_contexts(text)]
+    assert list(zip(keys.tolist(), symbols.tolist())) == expected
+
+
 def test_unseen_prose_is_cheaper_than_zlib_and_than_its_reverse(model, corpus):
     unseen = corpus[:100]
     bits = bits_of(model, unseen)
