code_list_refresh: parse the saved fact once before rewriting it

Symptom: A verified refresh parsed the JSON fact four times, and saved a copy of every changed row only to learn which partitions to rewrite.
Evidence: On 4 M arrivals it read 62.3 M rows and wrote 417 MB; one scan collected the old keys, and a second wrote 2.0 M changed rows that were then read again.
Fix: One scan now yields the old keys and the outdated partitions (rekey_fact with read_back), and new keys are read from the rewritten partitions. The row counts around the rewrite stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3374 -> 2879 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 14.47 -> 12.80 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 17811 -> 13637 s, shuffle 4.06 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 86.85 -> 76.87 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 3453 -> 2769 s, shuffle 0.70 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 12.85 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from landfall.arrivals import PORTS
 from landfall.model import SOURCE_FILE
 from landfall.operators.dimensions import Dimensions
-from landfall.operators.joins import lookup_side
 from landfall.plans.load import open_loader
-from landfall.runtime.scratch import materialize, scratch_folder
+from landfall.runtime.scratch import scratch_folder
 from landfall.runtime.session import run_together
 from landfall.sources.dataset import Arrivals, Source, open_arrivals
 from landfall.warehouse.compaction import compact_fact
@@ -22,7 +21,6 @@ from landfall.warehouse.integrity import (
     insert_members,
     refresh_code_lists,
     rekey_fact,
-    with_raw_codes,
 )
 from landfall.warehouse.loader import StarLoader, save_dimensions
 from landfall.warehouse.preview import preview_changes
@@ -93,27 +91,8 @@ def late_member_rekey(
 
 
 def verified_refresh(warehouse: Warehouse, edition: Dimensions) -> DataFrame:
-    """Refresh the code lists, and list the changed keys as the saved fact shows them.
-
-    Within a delivery a key depends on its code alone, so only these pairs are kept to compare.
-    Codes that were saved with the default have no bound in number, and are known by their absence.
-    """
-    dimensions = warehouse.star.dimensions
-
-    def saved_keys(name: str) -> DataFrame:
-        keys = ", ".join(f"'{each.key}', string({each.raw}), {each.key}" for each in dimensions)
-        stacked = f"stack({len(dimensions)}, {keys}) AS (key_column, code, {name})"
-        return with_raw_codes(warehouse).selectExpr("cicid", SOURCE_FILE, stacked)
-
-    code = [SOURCE_FILE, "key_column", "code"]
-    default = F.coalesce(
-        *(F.when(F.col("key_column") == each.key, each.default) for each in dimensions)
-    )
-    members = saved_keys("old_key").where(F.col("old_key") != default)
-    before = materialize(members.select(*code, "old_key").distinct(), "old-keys")
-    refresh_code_lists(warehouse, edition)
-    both = saved_keys("new_key").join(lookup_side(before), code, "left")
-    changed = both.withColumn("old_key", F.coalesce("old_key", default)).where("old_key != new_key")
+    """Refresh the code lists, and list the changed keys as the saved fact shows them."""
+    changed = refresh_code_lists(warehouse, edition, read_back=True)
     return changed.select("cicid", SOURCE_FILE, "key_column", "old_key", "new_key")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.numbers import text_to_integer
@@ -92,12 +92,58 @@ def with_raw_codes(warehouse: Warehouse) -> DataFrame:
     return warehouse.fact.read().withColumns(codes)
 
 
-def rekey_fact(warehouse: Warehouse) -> DataFrame:
+def _rewrite(warehouse: Warehouse, rekeyed: DataFrame, changed: DataFrame) -> Column:
+    """Save ``rekeyed`` in the partitions that ``changed`` names, and return a filter for them."""
+    if changed.isEmpty():
+        return F.lit(False)
+    touched = has_values_of(changed, warehouse.fact.partition_by)
+    before = warehouse.fact_lines().where(touched).count()
+    warehouse.replace_partitions(rekeyed.where(touched))
+    if (after := warehouse.fact_lines().where(touched).count()) != before:
+        raise ReconciliationError(f"rekeying turned {before} rows into {after}")
+    return touched
+
+
+def _rewrite_and_read_back(warehouse: Warehouse, rekeyed: DataFrame) -> DataFrame:
+    """Rewrite the outdated partitions, and list the keys that their files then show as changed.
+
+    Within a delivery a key depends on its code alone, so only these pairs are kept to compare.
+    Codes that were saved with the default have no bound in number, and are known by their absence.
+    """
+    dimensions = warehouse.star.dimensions
+
+    def saved_keys(rows: DataFrame, name: str, prefix: str = "") -> DataFrame:
+        keys = (f"'{each.key}', string(`{each.raw}`), `{prefix}{each.key}`" for each in dimensions)
+        stacked = f"stack({len(dimensions)}, {', '.join(keys)}) AS (key_column, code, {name})"
+        kept = {warehouse.star.key, SOURCE_FILE, *warehouse.fact.partition_by, "_outdated"}
+        return rows.selectExpr(*(column for column in rows.columns if column in kept), stacked)
+
+    code = [SOURCE_FILE, "key_column", "code"]
+    default = F.coalesce(
+        *(F.when(F.col("key_column") == each.key, each.default) for each in dimensions)
+    )
+    is_member = F.col("old_key") != default
+    found = saved_keys(rekeyed, "old_key", prefix="old_")
+    found = found.withColumn("code", F.when(is_member, F.col("code")))
+    found = found.groupBy(*warehouse.fact.partition_by, *code, "old_key")
+    found = materialize(found.agg(F.bool_or("_outdated").alias("_outdated")), "saved-keys")
+    before = materialize(found.where(is_member).select(*code, "old_key").distinct(), "old-keys")
+
+    touched = _rewrite(warehouse, rekeyed, found.where("_outdated"))
+    after = saved_keys(with_raw_codes(warehouse).where(touched), "new_key")
+    both = after.join(lookup_side(before), code, "left")
+    return both.withColumn("old_key", F.coalesce("old_key", default)).where("old_key != new_key")
+
+
+def rekey_fact(warehouse: Warehouse, read_back: bool = False) -> DataFrame:
     """Give the saved rows the keys that a fresh load under the saved dimensions would give them.
 
     One scan finds the changes for all dimensions, and only the partitions that have any are
     rewritten. Returns a row per record and changed ``key_column``, with ``old_key`` and
     ``new_key``. Raises if the rewritten partitions don't hold as many rows as before.
+
+    With ``read_back`` the result comes from the rewritten files instead of a copy of the changed
+    rows, so it must be used before the fact is written again.
     """
     fact, dimensions = warehouse.fact, warehouse.star.dimensions
     former = {name: f"old_{name}" for each in dimensions for name in (each.key, each.invalid)}
@@ -107,26 +153,27 @@ def rekey_fact(warehouse: Warehouse) -> DataFrame:
     )
     identity = dict.fromkeys((warehouse.star.key, SOURCE_FILE, *fact.partition_by))
     differs = " OR ".join(f"`{new}` IS DISTINCT FROM `{old}`" for new, old in former.items())
-    changed = rekeyed.where(differs).select(*identity, *former, *former.values())
-    changed = materialize(changed, "rekeyed")
+    rekeyed = rekeyed.withColumn("_outdated", F.expr(differs))
+    if read_back:
+        changes = _rewrite_and_read_back(warehouse, rekeyed)
+        return changes.select(*identity, "key_column", "old_key", "new_key")
 
-    if not changed.isEmpty():
-        touched = has_values_of(changed, fact.partition_by)
-        before = warehouse.fact_lines().where(touched).count()
-        warehouse.replace_partitions(rekeyed.where(touched))
-        if (after := warehouse.fact_lines().where(touched).count()) != before:
-            raise ReconciliationError(f"rekeying turned {before} rows into {after}")
+    changed = rekeyed.where("_outdated").select(*identity, *former, *former.values())
+    changed = materialize(changed, "rekeyed")
+    _rewrite(warehouse, rekeyed, changed)
 
     keys = ", ".join(f"'{each.key}', `{former[each.key]}`, `{each.key}`" for each in dimensions)
     stacked = f"stack({len(dimensions)}, {keys}) AS (key_column, old_key, new_key)"
     return changed.selectExpr(*identity, stacked).where("old_key != new_key")
 
 
-def refresh_code_lists(warehouse: Warehouse, edition: Dimensions) -> DataFrame:
+def refresh_code_lists(
+    warehouse: Warehouse, edition: Dimensions, read_back: bool = False
+) -> DataFrame:
     """Replace the saved dimensions by a new edition and rekey the fact; needs no delivery.
 
     Codes of added members leave the default, and those of removed members fall to it. Returns the
     changes as :func:`rekey_fact` does. A second call changes no row.
     """
     save_dimensions(edition, warehouse)
-    return rekey_fact(warehouse)
+    return rekey_fact(warehouse, read_back)
