@@ -144,9 +144,9 @@ class StarLoader:
                 # An entry without counts makes a delivery pending again, in case this load stops.
                 self._log({SOURCE_FILE: name, LOAD_ID: new_load_id()} for name in reloaded)
 
-            load_id = new_load_id()
+            load_id, tallies = new_load_id(), summary.where("records > 0")
             outputs = (
-                partial(self.warehouse.save_deliveries, records, names),
+                partial(self.warehouse.save_deliveries, records, names, tallies),
                 partial(self._report_quality, summary, load_id),
                 partial(self._report_examples, records, load_id),
             )
@@ -178,9 +178,10 @@ class StarLoader:
         return stage_distinct(audited, [star.key, SOURCE_FILE], "conformed")
 
     def _stage(self, names: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
-        """The conformed records, and per delivery and date all counts that the load reports."""
+        """The conformed records, and all counts of the load per delivery, date and partition."""
         star, staged = self.warehouse.star, self._distinct_rows(names)
-        summary = staged.groupBy(SOURCE_FILE, star.calendar_date).agg(
+        group = dict.fromkeys((SOURCE_FILE, star.calendar_date, *star.partition_by))
+        summary = staged.groupBy(*group).agg(
             F.expr(f"count(`{star.key}`) AS records"),
             F.expr(f"sum({COPIES}) AS rec_read"),
             F.expr(f"sum(if(`{star.key}` IS NULL, {COPIES}, 0)) AS null_key_rows"),

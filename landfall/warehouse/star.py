@@ -144,10 +144,13 @@ class Warehouse:
         for each in self.star.dimensions:
             self.read_dimension(each).createOrReplaceTempView(each.name)
 
-    def save_fact(self, rows: DataFrame, batches: Sequence[str]) -> None:
+    def save_fact(
+        self, rows: DataFrame, batches: Sequence[str], tallies: DataFrame | None = None
+    ) -> None:
         """Make the conformed ``rows`` the whole content of the named batches.
 
-        They are scanned more than once, so they should come from a staged table.
+        They are scanned more than once, so they should come from a staged table. A caller that has
+        counted them by partition already saves a scan by passing these ``tallies``.
         """
         partition = self.fact.partition_by
         with bounded_tasks(self.spark):
@@ -155,7 +158,8 @@ class Warehouse:
             if self.fact.exists() and not earlier.isEmpty():
                 # A corrected batch may have left a month. Its new content there is a blank line,
                 # which no JSON reader takes for a row.
-                vacated = earlier.select(*partition).subtract(rows.select(*partition).distinct())
+                filled = (rows if tallies is None else tallies).select(*partition).distinct()
+                vacated = earlier.select(*partition).subtract(filled)
                 as_text = replace(self.fact, format="text")
                 as_text.overwrite_partitions(vacated.withColumn("value", F.lit("")))
             self.replace_partitions(gather_scattered(rows.select(*self.fact.types), partition))
@@ -165,9 +169,15 @@ class Warehouse:
         with bounded_tasks(self.spark):
             replace(self.fact, rebalance=False).overwrite_partitions(rows.select(*self.fact.types))
 
-    def save_deliveries(self, rows: DataFrame, names: Sequence[str]) -> None:
-        """Make the conformed ``rows`` the whole content of the named deliveries."""
-        self.save_fact(with_batch(rows), list(map(batch_of, names)))
+    def save_deliveries(
+        self, rows: DataFrame, names: Sequence[str], tallies: DataFrame | None = None
+    ) -> None:
+        """Make the conformed ``rows`` the whole content of the named deliveries.
+
+        ``tallies`` are those of :meth:`save_fact`, with the delivery's name in place of its batch.
+        """
+        tallies = None if tallies is None else with_batch(tallies)
+        self.save_fact(with_batch(rows), list(map(batch_of, names)), tallies)
 
     def fact_lines(self) -> DataFrame:
         """The partition of each row in the fact's files, found without parsing any."""

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from landfall.operators.dimensions import Dimensions
+from landfall.plain_sql import plain_sql
 from landfall.plans.load import open_loader
 from landfall.plans.maintenance import verified_refresh
+from landfall.plans.recovery import load_restart
 from landfall.warehouse.loader import ReconciliationError
-from tests.comparison import data_files, rows_of
+from tests.comparison import assert_matches_sql, data_files, rows_of
 from tests.made_up import AUGUST, JANUARY, arrival, write_folder
 
 NEW_LISTS = {
@@ -104,3 +106,27 @@ def test_a_refresh_that_doubles_rows_raises(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Dimensions, "with_keys", doubling)
     with pytest.raises(ReconciliationError, match="1 rows into 2"):
         verified_refresh(old.warehouse, fresh.dimensions)
+
+
+def test_a_restart_scans_its_staged_rows_no_more_often_than_a_first_load(spark, tmp_path, jobs):
+    rows = [arrival(), arrival(), arrival(gender=None), arrival(cicid=None), arrival(i94mon=None)]
+    data_dir = write_folder(tmp_path, arrivals=rows)
+    open_loader(spark, data_dir).load(None)
+    first_load = reading(jobs, "landfall-conformed")
+    jobs.clear()
+    assert_matches_sql(load_restart(spark, data_dir), plain_sql(load_restart), data_dir)
+    # The only delivery is staged for the broken attempt, and again for the restart.
+    assert reading(jobs, "landfall-conformed") == 2 * first_load > 0
+
+
+def test_a_reload_empties_the_months_in_which_no_row_has_an_id_any_more(spark, tmp_path):
+    def load(folder, ids):
+        rows = [arrival(cicid=n, i94mon=month) for n, month in zip(ids, (1, 2, None))]
+        data_dir = write_folder(tmp_path / folder, arrivals=rows * 2)
+        loader = open_loader(spark, data_dir, str(tmp_path / "star"))
+        loader.load([JANUARY])
+        return rows_of(loader.warehouse.read_fact().select("cicid", "i94mon"))
+
+    assert load("first", [1, 2, 3]) == [(1, 1), (2, 2), (3, None)]
+    assert load("corrected", [4, None, 4]) == [(4, None), (4, 1)]
+    assert load("withdrawn", []) == []
