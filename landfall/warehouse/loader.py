@@ -26,9 +26,11 @@ from landfall.operators.frames import from_dicts
 from landfall.operators.keys import COPIES
 from landfall.runtime.scratch import materialize, scratch_scope
 from landfall.runtime.session import run_together
+from landfall.runtime.tasks import bounded_tasks
 from landfall.sources.deliveries import Deliveries
 from landfall.warehouse.staging import stage_distinct
 from landfall.warehouse.star import LOAD_ID, LOAD_LOG_TYPES, Warehouse, new_load_id
+from landfall.warehouse.table import TASK
 
 log = logging.getLogger(__name__)
 
@@ -178,17 +180,19 @@ class StarLoader:
         return stage_distinct(audited, [star.key, SOURCE_FILE], "conformed")
 
     def _stage(self, names: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
-        """The conformed records, and all counts of the load per delivery, date and partition."""
+        """The conformed records, and the load's counts per delivery, date, partition and task."""
         star, staged = self.warehouse.star, self._distinct_rows(names)
         group = dict.fromkeys((SOURCE_FILE, star.calendar_date, *star.partition_by))
-        summary = staged.groupBy(*group).agg(
+        summary = staged.groupBy(*group, F.spark_partition_id().alias(TASK)).agg(
             F.expr(f"count(`{star.key}`) AS records"),
             F.expr(f"sum({COPIES}) AS rec_read"),
             F.expr(f"sum(if(`{star.key}` IS NULL, {COPIES}, 0)) AS null_key_rows"),
             F.expr(f"sum(if(`{star.key}` IS NULL, 0, {COPIES} - 1)) AS repeated_rows"),
             *quality_tallies(star),
         )
-        return staged.where(F.isnotnull(star.key)), materialize(summary, "summary")
+        # The tasks that count must be split like those that will write the fact.
+        with bounded_tasks(self.warehouse.spark, staged):
+            return staged.where(F.isnotnull(star.key)), materialize(summary, "summary")
 
     def _report_quality(self, summary: DataFrame, load_id: str) -> None:
         """Save the figures, and show them; as a warning for a delivery with incorrect values."""

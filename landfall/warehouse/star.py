@@ -150,7 +150,7 @@ class Warehouse:
         """Make the conformed ``rows`` the whole content of the named batches.
 
         They are scanned more than once, so they should come from a staged table. A caller that has
-        counted them by partition already saves a scan by passing these ``tallies``.
+        counted them already saves up to two scans with the ``tallies`` of :func:`gather_scattered`.
         """
         partition = self.fact.partition_by
         with bounded_tasks(self.spark):
@@ -162,7 +162,8 @@ class Warehouse:
                 vacated = earlier.select(*partition).subtract(filled)
                 as_text = replace(self.fact, format="text")
                 as_text.overwrite_partitions(vacated.withColumn("value", F.lit("")))
-            self.replace_partitions(gather_scattered(rows.select(*self.fact.types), partition))
+            rows = rows.select(*self.fact.types)
+            self.replace_partitions(gather_scattered(rows, partition, tallies))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the fact's partitions that ``rows`` fall in. Each task writes what it holds."""

@@ -25,6 +25,9 @@ _FILE_COLUMNS = {
 # A task with fewer rows of a partition should not write a file of its own for them.
 MIN_ROWS_PER_FILE = 5_000
 
+# The column that says which task read a row.
+TASK = "_task"
+
 
 def batch_of(delivery: str) -> str:
     """What stands for a delivery in paths. Its own name may be too long, empty or reserved."""
@@ -46,14 +49,19 @@ def has_values_of(rows: DataFrame, partition_columns: Sequence[str]) -> Column:
     return partition.isin([name for (name,) in touched.collect()])
 
 
-def gather_scattered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+def gather_scattered(
+    rows: DataFrame, partition_columns: Sequence[str], tallies: DataFrame | None = None
+) -> DataFrame:
     """Regroup the partitions that are spread thinly over tasks, and leave all other rows in place.
 
-    Runs a job that fetches one number per large partition, so ``rows`` should be cheap to scan.
+    Runs a job that fetches one number per large partition. It scans ``rows``, unless ``tallies``
+    has their number as ``records``, by partition and ``TASK`` or finer.
     """
+    if tallies is None:
+        tallies = rows.withColumns({TASK: F.spark_partition_id(), "records": F.lit(1)})
     partition = F.xxhash64(*partition_columns)
-    files = rows.groupBy(partition.alias("partition"), F.spark_partition_id()).count()
-    sizes = files.groupBy("partition").agg(F.avg("count").alias("rows"))
+    files = tallies.groupBy(partition.alias("partition"), TASK).agg(F.sum("records").alias("rows"))
+    sizes = files.groupBy("partition").agg(F.avg("rows").alias("rows"))
     large = sizes.where(F.col("rows") >= MIN_ROWS_PER_FILE).collect()
     stays = partition.isin([row.partition for row in large])
     return rows.where(stays).union(rows.where(~stays).hint("rebalance", *partition_columns))

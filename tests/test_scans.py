@@ -9,8 +9,10 @@ from landfall.operators.dimensions import Dimensions
 from landfall.plain_sql import plain_sql
 from landfall.plans.load import open_loader
 from landfall.plans.maintenance import verified_refresh
-from landfall.plans.recovery import load_restart
+from landfall.plans.recovery import load_restart, saved_quality_read
+from landfall.warehouse import star
 from landfall.warehouse.loader import ReconciliationError
+from landfall.warehouse.table import MIN_ROWS_PER_FILE, gather_scattered
 from tests.comparison import assert_matches_sql, data_files, rows_of
 from tests.made_up import AUGUST, JANUARY, arrival, write_folder
 
@@ -130,3 +132,29 @@ def test_a_reload_empties_the_months_in_which_no_row_has_an_id_any_more(spark, t
     assert load("first", [1, 2, 3]) == [(1, 1), (2, 2), (3, None)]
     assert load("corrected", [4, None, 4]) == [(4, None), (4, 1)]
     assert load("withdrawn", []) == []
+
+
+def test_a_load_counts_its_staged_rows_once(spark, tmp_path, jobs):
+    rows = [arrival(), arrival(), arrival(cicid=None), arrival(i94mon=None, source_file=AUGUST)]
+    data_dir = write_folder(tmp_path, arrivals=rows)
+    assert_matches_sql(saved_quality_read(spark, data_dir), plain_sql(saved_quality_read), data_dir)
+    # In each of two loads: repeated ids, their copies, the summary, the examples and the fact.
+    assert reading(jobs, "landfall-conformed") == 2 * 5
+
+
+def test_the_summary_regroups_the_same_partitions_as_a_scan_would(spark, tmp_path, monkeypatch):
+    alike = []
+
+    def comparing(rows, partition, tallies):
+        gathered = gather_scattered(rows, partition, tallies)
+        for other in (None, tallies.limit(0)):
+            alike.append(gathered.sameSemantics(gather_scattered(rows, partition, other)))
+        return gathered
+
+    monkeypatch.setattr(star, "gather_scattered", comparing)
+    many = range(MIN_ROWS_PER_FILE)
+    large = [arrival(cicid=n, i94mon=None, arrdate=20460 + n % 9) for n in many]
+    thin = [arrival(cicid=-1), *(arrival(cicid=None, admnum=n) for n in many)]
+    open_loader(spark, write_folder(tmp_path, arrivals=large + thin)).load(None)
+    # Without any tallies, the large partition would be regrouped too.
+    assert alike == [True, False]
